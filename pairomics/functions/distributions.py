@@ -55,49 +55,55 @@ def _beta_fraction(a: np.ndarray, b: np.ndarray, x: np.ndarray) -> np.ndarray:
             return value
 
 
-def hypergeometric_tail(observed: str, marked: str, drawn: str, population: str) -> dict[str, str]:
-    """Steps for ``derive`` that end in ``p_value``: the chance of ``observed`` or more marked items
-    among ``drawn`` taken from ``population``. This is also the one-sided Fisher exact test.
+@F.pandas_udf(DoubleType())
+def hypergeometric_tail(
+    observed: pd.Series, marked: pd.Series, drawn: pd.Series, population: pd.Series
+) -> pd.Series:
+    """The chance of ``observed`` or more marked items among ``drawn`` taken from ``population``.
 
-    The counts form a two-by-two table. Its probabilities are summed away from the mean, so for a
-    count below the mean the table is mirrored and the result is the complement. From there on the
-    terms shrink so fast that all after ``_terms`` lie below double precision.
+    This is also the one-sided Fisher exact test of the two-by-two table that the counts form. Tables
+    are summed away from the mean, where they shrink fast, so below the mean the complement is taken.
+    """
+    both = observed.to_numpy(float)
+    only_marked, only_drawn = marked.to_numpy(float) - both, drawn.to_numpy(float) - both
+    neither = population.to_numpy(float) - both - only_marked - only_drawn
+    above = both * neither > only_marked * only_drawn
+    fewer = [only_marked + 1, both - 1, neither - 1, only_drawn + 1]
+    table = np.where(above, [both, only_marked, only_drawn, neither], fewer)
+
+    possible = (table >= 0).all(axis=0)
+    tail = np.zeros_like(both)
+    tail[possible] = _tables_from(*table[:, possible])
+    return pd.Series(np.where(above, tail, 1 - tail))
+
+
+def _tables_from(a: np.ndarray, b: np.ndarray, c: np.ndarray, d: np.ndarray) -> np.ndarray:
+    """The chance of the table [[a, b], [c, d]] or one with a larger ``a`` and the same margins."""
+    total, term, rows = np.ones_like(a), np.ones_like(a), np.arange(len(a))
+    for step in count():
+        term *= (b[rows] - step) * (c[rows] - step) / ((a[rows] + step + 1) * (d[rows] + step + 1))
+        total[rows] += term
+        rows, term = rows[term > 1e-18], term[term > 1e-18]
+        if not len(rows):
+            return np.exp(_log_chance(a, b, c, d) + np.log(total))
+
+
+def _log_chance(a: np.ndarray, b: np.ndarray, c: np.ndarray, d: np.ndarray) -> np.ndarray:
+    """The log chance of exactly this table, in the saddle-point form of Loader (2000).
+
+    The large parts of its nine factorials cancel on paper, so it stays precise for huge counts.
     """
-    margins = "array(_a + _b, _c + _d, _a + _c, _b + _d)"
-    return {
-        "_both": f"double({observed})",
-        "_marked": f"{marked} - _both",
-        "_drawn": f"{drawn} - _both",
-        "_neither": f"{population} - _both - _marked - _drawn",
-        "_above": "_both * _neither > _marked * _drawn",
-        "_a": "IF(_above, _both, _marked + 1)",
-        "_b": "IF(_above, _marked, _both - 1)",
-        "_c": "IF(_above, _drawn, _neither - 1)",
-        "_d": "IF(_above, _neither, _drawn + 1)",
-        "_excess": "_a * _d - _b * _c",
-        "_log_first": f"""
-            aggregate({margins}, 0d, (total, n) -> total + {_stirling_rest("n")})
-            - aggregate(array(_a, _b, _c, _d, _a + _b + _c + _d), 0d,
-                        (total, n) -> total + {_stirling_rest("n")})
-            - {_deviance("_a", "_b", "_c", "_excess")} - {_deviance("_d", "_b", "_c", "_excess")}
-            - {_deviance("_b", "_a", "_d", "-_excess")} - {_deviance("_c", "_a", "_d", "-_excess")}
-        """,
-        "_terms": "int(least(_b, _c, 9 * sqrt(greatest(least(_a, _b, _c, _d), 0)) + 13))",
-        "_tail": """exp(_log_first + ln(aggregate(sequence(greatest(_terms, 1), 1, -1), 1d,
-            (rest, j) -> 1 + rest * (_b - j + 1) * (_c - j + 1) / ((_a + j) * (_d + j)))))""",
-        "p_value": "CASE WHEN least(_b, _c) < 0 THEN 1d WHEN _above THEN _tail ELSE 1 - _tail END",
-    }
-
-
-def _stirling_rest(n: str) -> str:
-    """``ln(n!) - (n ln n - n)``. Leaving the large part out keeps sums of these precise."""
-    series = f"(1d / 12 - (1d / 360 - (1d / 1260 - 1d / 1680 / {n} / {n}) / {n} / {n}) / {n} / {n})"
-    return f"""CASE WHEN {n} < 1 THEN 0d
-        WHEN {n} <= 20 THEN ln(factorial(int({n}))) - {n} * ln({n}) + {n}
-        ELSE ln(2 * pi() * {n}) / 2 + {series} / {n} END"""
-
-
-def _deviance(cell: str, beside: str, below: str, excess: str) -> str:
-    """``cell * ln(cell / expected)``: what the large parts of the factorials come to."""
-    relative = f"try_divide({excess}, ({cell} + {beside}) * ({cell} + {below}))"
-    return f"IF({cell} > 0, {cell} * log1p({relative}), 0d)"
+    log = sum(map(_stirling_rest, (a + b, c + d, a + c, b + d))) - _stirling_rest(a + b + c + d)
+    for cell, beside, below, opposite in ((a, b, c, d), (b, a, d, c), (c, d, a, b), (d, c, b, a)):
+        margins = ((cell + beside) * (cell + below)).clip(min=1)
+        surplus = np.where(cell > 0, (cell * opposite - beside * below) / margins, 0)
+        log -= _stirling_rest(cell) + cell * np.log1p(surplus)
+    return log
+
+
+def _stirling_rest(n: np.ndarray) -> np.ndarray:
+    """``ln(n!) - (n ln n - n)``, from Stirling's series once that is exact to double precision."""
+    exact = np.array([math.lgamma(i + 1) - i * math.log(i or 1) + i for i in range(64)])
+    large = n.clip(min=len(exact))
+    series = np.log(2 * np.pi * large) / 2 + (1 / 12 - (1 / 360 - 1 / 1260 / large**2) / large**2) / large
+    return np.where(n < len(exact), exact.take(n.astype(np.int64), mode="clip"), series)

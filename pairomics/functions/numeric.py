@@ -22,9 +22,12 @@ def rounded(value: str) -> str:
     return f"(rint(({value}) * 1e9) / 1e9 + 0d)"
 
 
-def significant_digits(value: str) -> str:
-    """The value at 9 significant digits, for ordering p-values of any magnitude."""
-    return f"try_cast(format_string('%.8e', {value}) AS DOUBLE)"
+def p_value_order(p: str) -> str:
+    """A sort key that orders p-values of any magnitude and ties those equal at 9 significant digits."""
+    exponent = f"floor(log10({p}))"
+    # A decade holds 9e8 such values, so the keys of one decade end where those of the next begin.
+    key = f"{exponent} * 9e8 + rint(pow(10, log10({p}) - {exponent} + 8))"
+    return f"IF({p} = 0, -{INFINITY}, {key})"
 
 
 def count_present(values: Iterable[str]) -> str:

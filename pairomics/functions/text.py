@@ -21,6 +21,9 @@ WHITE_SPACE = "".join(map(chr, _SPACES))
 BYTE_ORDER_MARK = chr(0xFEFF)
 TAB = literal("\t")
 
+_ONE_PLAIN_SYMBOL = r"\A[!-:<-~]+\z"
+_PADDING = r"(?U)\s*(;|\A|\z)\s*"
+_PLAIN_DECIMAL = r"\A ?-?[0-9]{1,20}+(?:\.[0-9]*+)?\z"
 _DECIMAL = r"(?U)\A\s*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)\s*+\z"
 
 # Possessive quantifiers keep the regex engine from recursing through long quoted fields.
@@ -31,8 +34,13 @@ _UNCLOSED_LINE = rf'\A(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}
 
 
 def trimmed(text: str) -> str:
-    """The text without Unicode white space at either end."""
-    return f"btrim({text}, {literal(WHITE_SPACE)})"
+    """The text without Unicode white space at either end.
+
+    Most text is ASCII and needs no trimming, which is several times faster to see than to try.
+    """
+    ascii_only = f"length({text}) = octet_length({text})"
+    bare = f"{text} >= '!' AND substr({text}, -1) >= '!' AND {ascii_only}"
+    return f"IF({bare}, {text}, btrim({text}, {literal(WHITE_SPACE)}))"
 
 
 def symbol(text: str) -> str:
@@ -42,8 +50,9 @@ def symbol(text: str) -> str:
 
 def symbols_in(cell: str) -> str:
     """The distinct, non-empty symbols of a cell that joins them with semicolons."""
-    pieces = f"transform(split({cell}, ';'), piece -> {symbol('piece')})"
-    return f"array_distinct(array_remove({pieces}, ''))"
+    pieces = f"split(upper(regexp_replace({cell}, {literal(_PADDING)}, '$1')), ';')"
+    several = f"array_distinct(array_remove({pieces}, ''))"
+    return f"IF({cell} RLIKE {literal(_ONE_PLAIN_SYMBOL)}, array(upper({cell})), {several})"
 
 
 def decimal_number(text: str) -> str:
@@ -51,7 +60,9 @@ def decimal_number(text: str) -> str:
 
     A plain cast would also accept ``NaN``, ``inf``, ``1d`` and hexadecimal notation.
     """
-    return finite(f"try_cast(regexp_extract({text}, {literal(_DECIMAL)}, 1) AS DOUBLE)")
+    unusual = finite(f"double(regexp_extract({text}, {literal(_DECIMAL)}, 1))")
+    return f"""CASE WHEN {text} RLIKE {literal(_PLAIN_DECIMAL)} THEN double({text})
+        WHEN {text} RLIKE {literal(_DECIMAL)} THEN {unusual} END"""
 
 
 def joined(values: str) -> str:

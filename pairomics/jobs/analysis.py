@@ -1,6 +1,5 @@
 """The whole comparison for every study, from intensities to result tables and a summary."""
 
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +16,9 @@ from pairomics.operators.quality import missing_counts
 from pairomics.operators.topology import network_stats, spell_out_disconnected
 from pairomics.session import concurrently, spread
 from pairomics.settings import DEFAULT_CUTOFFS, DEFAULT_DESIGN, STUDY, Cutoffs, Design
+from pairomics.sources.annotations import Annotations
 from pairomics.sources.expression import read_expression, require_rows
 from pairomics.sources.results import ResultFolder
-from pairomics.sources.tables import read_table
 from pairomics.workspace import materialize
 
 SUMMARY_COLUMNS = (
@@ -38,20 +37,6 @@ SUMMARY_COLUMNS = (
 )
 
 
-@dataclass(frozen=True)
-class Annotations:
-    """What is known about genes apart from any study, laid out like the tables of a data folder."""
-
-    gene_sets: DataFrame
-    interactions: DataFrame
-    sequences: DataFrame
-
-    @classmethod
-    def from_folder(cls, spark: SparkSession, data_dir: str) -> "Annotations":
-        names = ("gene_sets", "interactions", "protein_sequences")
-        return cls(*(read_table(spark, data_dir, name) for name in names))
-
-
 def run_analysis(
     spark: SparkSession,
     input_path: str,
@@ -107,7 +92,7 @@ class _Run:
     def proteins(self) -> DataFrame:
         ranked = materialize(calls.rank_significant(self.hits)).orderBy("study_id", "rank")
         self.results.write_csv(
-            differential_expression=spread(self.tested),
+            differential_expression=spread(self.tested, "row_id"),
             significant_proteins=ranked,
             volcano_proteins=ranked,
             missing_values=missing_counts(self.intensities, self.design),
@@ -120,10 +105,10 @@ class _Run:
             lambda: materialize(label_rows(calls.strongest(self.hits))),
             lambda: materialize(pca.sample_pca(self.intensities, self.design)),
         )
-        points = calls.volcano_points(self.tested, self.cutoffs).select(*reports.VOLCANO_COLUMNS)
+        points = calls.volcano_points(self.tested, self.cutoffs)
         self.results.write_csv(
             top_proteins=strongest.orderBy("study_id", "rank"),
-            volcano_points=points,
+            volcano_points=points.select(*reports.VOLCANO_COLUMNS, "p_line", "log2fc_line"),
             heatmap=clustered_heatmap(strongest, self.design),
             pca_scores=scores,
             pca_trends=pca.cohort_trend(scores),

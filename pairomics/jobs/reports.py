@@ -32,10 +32,12 @@ def library_queries(genes: DataFrame) -> DataFrame:
     return asked.where(f"library = '{PATHWAY_LIBRARY}' OR length(gene) > 1")
 
 
-def enriched_terms(query: DataFrame, gene_sets: DataFrame, *libraries: str) -> DataFrame:
+def enriched_terms(
+    query: DataFrame, gene_sets: DataFrame, *libraries: str, list_genes: bool = True
+) -> DataFrame:
     """Every term of the libraries that holds a query gene, tested and adjusted."""
     members = library_members(gene_sets, *libraries)
-    return enrichment.enrich(enrichment.count_overlaps(query, members))
+    return enrichment.enrich(enrichment.count_overlaps(query, members, list_genes=list_genes))
 
 
 def pathway_table(terms: DataFrame) -> DataFrame:

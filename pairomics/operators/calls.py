@@ -43,8 +43,17 @@ def classify(
 
 
 def volcano_points(tested: DataFrame, cutoffs: Cutoffs = DEFAULT_CUTOFFS) -> DataFrame:
-    """Append a protein's height ``neg_log10_p`` and its ``category`` in the volcano plot."""
-    return classify(derive(tested, neg_log10_p=neg_log10("p_value")), cutoffs)
+    """Append a protein's height ``neg_log10_p`` and its ``category`` in the volcano plot.
+
+    The plot's guide lines lie at the height ``p_line`` and at plus and minus ``log2fc_line``.
+    """
+    placed = derive(
+        tested,
+        neg_log10_p=neg_log10("p_value"),
+        p_line=neg_log10(literal(cutoffs.p)),
+        log2fc_line=literal(cutoffs.log2fc),
+    )
+    return classify(placed, cutoffs)
 
 
 def rank_significant(hits: DataFrame, by: Keys = STUDY) -> DataFrame:

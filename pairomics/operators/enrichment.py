@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from pairomics.functions.distributions import hypergeometric_tail
 from pairomics.functions.expressions import derive, literal, summarize, where_computed
-from pairomics.functions.numeric import INFINITY, neg_log10, rounded, significant_digits
-from pairomics.functions.text import symbol
+from pairomics.functions.numeric import INFINITY, neg_log10, p_value_order, rounded
+from pairomics.functions.text import joined, symbol
 from pairomics.operators.fdr import bh_adjust
 from pairomics.operators.ranking import top_k
 from pairomics.operators.skew import attach
@@ -25,9 +25,9 @@ P_FLOOR = 1e-10
 
 
 def memberships(gene_sets: DataFrame, family: Keys = FAMILY) -> DataFrame:
-    """Clean the symbols of a gene-set table, and drop blank and repeated entries."""
+    """Clean the symbols of a gene-set table and drop the blank ones. Entries may still repeat."""
     cleaned = gene_sets.selectExpr(*family, "term", f"{symbol('gene')} AS gene")
-    return where_computed(cleaned, "gene != ''").distinct()
+    return where_computed(cleaned, "gene != ''")
 
 
 def annotate_genes(query: DataFrame, members: DataFrame, family: Keys = FAMILY) -> DataFrame:
@@ -35,7 +35,8 @@ def annotate_genes(query: DataFrame, members: DataFrame, family: Keys = FAMILY)
 
     A query that has a family column of its own, such as ``library``, meets only that family.
     """
-    return attach(query, members, ["gene", *(name for name in family if name in query.columns)])
+    on = ["gene", *(name for name in family if name in query.columns)]
+    return attach(query, members.distinct(), on)
 
 
 def count_overlaps(
@@ -44,32 +45,32 @@ def count_overlaps(
     by: Keys = STUDY,
     family: Keys = FAMILY,
     universe_size: int | None = None,
+    list_genes: bool = False,
 ) -> DataFrame:
-    """For every term that shares a gene with a query: the shared ``genes``, their number
-    ``observed``, ``term_size``, ``query_size`` and ``universe_size``.
+    """For every term that shares genes with a query: their number ``observed``, ``term_size``,
+    ``query_size`` and ``universe_size``, and with ``list_genes`` the shared ``genes`` themselves.
 
     The universe is the family's genes, and query genes outside it do not count. A fixed
     ``universe_size``, such as 20,000 for a human genome, widens it where it is smaller.
     """
-    universe = members.select(*family, "gene").distinct()
-    universe_sizes = summarize(
-        universe, family, universe_size=f"greatest(count(*), {universe_size or 0})"
-    )
-    known = annotate_genes(query, universe, family)
-    query_sizes = summarize(known, [*by, *family], query_size="count(*)")
-    shared = summarize(
-        annotate_genes(query, members, family),
+    shared = "sort_array(collect_list(IF(term IS NULL, NULL, gene)))"
+    indexed = _with_universe(members)
+    counts = summarize(
+        annotate_genes(query, indexed, family),
         [*by, *family, "term"],
         observed="count(*)",
-        genes="array_join(sort_array(collect_list(gene)), ';')",
+        **({"genes": joined(shared)} if list_genes else {}),
     )
-    sized = attach(shared, term_sizes(members, family), [*family, "term"])
-    return attach(sized, attach(query_sizes, universe_sizes, family), [*by, *family])
+    sized = attach(counts, term_sizes(indexed, family), [*family, "term"])
+    overlaps = _relate_to_universe(sized, by, family)
+    if universe_size is None:
+        return overlaps
+    return overlaps.withColumn("universe_size", F.expr(f"greatest(universe_size, {universe_size})"))
 
 
 def term_sizes(members: DataFrame, family: Keys = FAMILY) -> DataFrame:
-    """The number of genes in each term."""
-    return summarize(members, [*family, "term"], term_size="count(*)")
+    """The number of distinct genes in each term."""
+    return summarize(members.distinct(), [*family, "term"], term_size="count(*)")
 
 
 def count_measured_overlaps(
@@ -79,28 +80,35 @@ def count_measured_overlaps(
 
     ``measured`` lists those genes and flags the query among them as ``significant``.
     """
-    totals = summarize(
-        annotate_genes(measured, members.select(*family, "gene").distinct(), family),
-        [*by, *family],
-        universe_size="count(*)",
-        query_size="count_if(significant)",
-    )
-    shared = summarize(
-        annotate_genes(measured, members, family),
+    counts = summarize(
+        annotate_genes(measured, _with_universe(members), family),
         [*by, *family, "term"],
-        term_size="count(*)",
         observed="count_if(significant)",
+        term_size="count(*)",
+    )
+    return _relate_to_universe(counts.where("observed > 0"), by, family)
+
+
+def _with_universe(members: DataFrame) -> DataFrame:
+    """Give each family a nameless term that holds all its genes, so one join also counts totals."""
+    return members.withColumn("term", F.expr("explode(array(term, NULL))"))
+
+
+def _relate_to_universe(counts: DataFrame, by: Keys, family: Keys) -> DataFrame:
+    counts = materialize(counts)
+    totals = counts.where("term IS NULL").selectExpr(
+        *by, *family, "observed AS query_size", "term_size AS universe_size"
     )
-    return attach(shared.where("observed > 0"), totals, [*by, *family])
+    return attach(counts.where("term IS NOT NULL"), totals, [*by, *family])
 
 
 def score_overlaps(overlaps: DataFrame) -> DataFrame:
     """Append the hypergeometric ``p_value``, ``odds_ratio``, their ``combined_score`` and the
     overlap as the text ``observed/term_size``.
     """
+    tail = hypergeometric_tail("observed", "term_size", "query_size", "universe_size")
     return derive(
-        overlaps,
-        **hypergeometric_tail("observed", "term_size", "query_size", "universe_size"),
+        overlaps.withColumn("p_value", tail),
         odds_ratio="""double(observed) * (universe_size - term_size - query_size + observed)
             / greatest(double(term_size - observed) * (query_size - observed), 1)""",
         overlap_text="concat(observed, '/', term_size)",
@@ -112,20 +120,20 @@ def enrich(
     overlaps: DataFrame, by: Keys = STUDY, family: Keys = FAMILY, alpha: float = ALPHA
 ) -> DataFrame:
     """Score the overlaps, append ``p_adjusted`` and mark the terms below ``alpha`` significant."""
-    adjusted = bh_adjust(score_overlaps(materialize(overlaps)), [*by, *family])
+    adjusted = bh_adjust(score_overlaps(overlaps), [*by, *family])
     return derive(adjusted, significant=f"{rounded('p_adjusted')} < {literal(alpha)}")
 
 
 def best_terms(terms: DataFrame, by: Keys = STUDY, family: Keys = FAMILY, k: int = 20) -> DataFrame:
     """The ``k`` terms of least p-value for each query, with their ``rank``."""
-    return top_k(terms, by, [F.expr(significant_digits("p_value")), *family, "term"], k)
+    return top_k(terms, by, [F.expr(p_value_order("p_value")), *family, "term"], k)
 
 
 def best_adjusted_terms(
     terms: DataFrame, by: Keys = STUDY, family: Keys = FAMILY, k: int = 20
 ) -> DataFrame:
     """The ``k`` terms of least adjusted p-value for each query, with their ``rank``."""
-    order = [F.expr(significant_digits(p)) for p in ("p_adjusted", "p_value")]
+    order = [F.expr(p_value_order(p)) for p in ("p_adjusted", "p_value")]
     return top_k(terms, by, [*order, *family, "term"], k)
 
 
@@ -177,4 +185,4 @@ def recurrent_terms(
         min_p_adjusted="min(p_adjusted)",
     )
     hit = attach(members, query.select("gene").distinct(), ["gene"], "left_semi")
-    return across.join(summarize(hit, term, genes_hit="count(*)"), term)
+    return across.join(term_sizes(hit, family).withColumnRenamed("term_size", "genes_hit"), term)

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairomics.functions.expressions import derive, literal, summarize, where_computed
+from pairomics.functions.expressions import derive, literal, quoted, summarize, where_computed
 from pairomics.operators.ranking import rank_in_slices
 from pairomics.operators.skew import attach, split_by_size
 from pairomics.settings import STUDY, Keys
@@ -17,7 +17,7 @@ def bh_adjust(tests: DataFrame, by: Keys = STUDY) -> DataFrame:
     With a family's m p-values ascending, the i-th gets the least ``p_j * m / j`` over ``j >= i``.
     A null p-value stays null and is not counted. A family too large for one task is cut up.
     """
-    small, large = split_by_size(tests, by)
+    small, large = split_by_size(tests.drop("p_adjusted"), by)
     adjusted = bh_adjust_small_families(small, by)
     return adjusted if large is None else adjusted.unionByName(_adjust_in_slices(large, by))
 
@@ -35,22 +35,20 @@ def bh_adjust_small_families(tests: DataFrame, by: Keys = STUDY) -> DataFrame:
 
 def _adjust_in_slices(tests: DataFrame, by: Keys) -> DataFrame:
     """Take the running minimum within each slice, and carry it on from the slices before."""
-    packed = tests.selectExpr(*by, "p_value", "isnull(p_value) AS _untested", "struct(*) AS _row")
+    # The hash lets a range sort cut through a long run of equal p-values.
+    marked = tests.selectExpr("*", "isnull(p_value) AS _untested", "xxhash64(*) AS _tie")
     family = [*by, "_untested"]
-    ranked = rank_in_slices(packed, family, [F.desc("p_value"), F.xxhash64("_row")])
-    scaled = ranked.withColumn("_scaled", _scaled_p("group_rows", "rank"))
+    ranked = rank_in_slices(marked, family, [F.desc("p_value"), "_tie"])
+    scaled = ranked.withColumn("_scaled", _scaled_p("_group_rows", "_rank"))
 
-    before = Window.partitionBy(*family).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = summarize(scaled, [*family, "slice"], _least="min(_scaled)").select(
-        *family, "slice", F.min("_least").over(before).alias("_carried")
-    )
-    running = F.min("_scaled").over(Window.partitionBy(*family, "slice").orderBy("rank"))
-    adjusted = _if_tested(F.least(running, "_carried"))
-    return (
-        scaled.join(carried, [*family, "slice"])
-        .select(F.col("_row").withField("p_adjusted", adjusted).alias("_row"))
-        .select("_row.*")
+    slices = [*family, "_slice"]
+    before = Window.partitionBy(*family).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = summarize(scaled, slices, _least="min(_scaled)").select(
+        *slices, F.min("_least").over(before).alias("_carried")
     )
+    running = F.min("_scaled").over(Window.partitionBy(*slices).orderBy("_rank"))
+    adjusted = _if_tested(F.least(running, "_carried")).alias("p_adjusted")
+    return scaled.join(carried, slices).select(*map(quoted, tests.columns), adjusted)
 
 
 def _scaled_p(tests: str, descending_rank: str) -> Column:

@@ -98,7 +98,7 @@ def annotation_coverage(proteins: DataFrame, by: Keys = STUDY, **sources: DataFr
     """
     tagged = [df.selectExpr("gene", f"{i} AS source") for i, df in enumerate(sources.values())]
     flags = {name: f"bool_or(source = {i})" for i, name in enumerate(sources)}
-    known = summarize(reduce(DataFrame.union, tagged), ["gene"], **flags)
+    known = summarize(reduce(DataFrame.union, tagged).where("gene IS NOT NULL"), ["gene"], **flags)
 
     mentions = proteins.selectExpr(*by, f"explode_outer({symbols_in('gene')}) AS gene")
     named = summarize(mentions, [*by, "gene"], mentions="count(*)")

@@ -89,8 +89,9 @@ def newest_per_gene(sequences: DataFrame, *columns: str) -> DataFrame:
 
 def count_motifs(sequences: DataFrame, motifs: Sequence[Motif] = BUILT_IN_MOTIFS) -> DataFrame:
     """For each ``gene``, its newest ``sequence_length`` and the array ``counts``, one per motif."""
-    counts = {f"count{i}": f"regexp_count(residues, {literal(m.regex)})" for i, m in enumerate(motifs)}
-    counted = derive(usable_sequences(spread(sequences)), **counts)
+    counts = {f"count{i}": f"size({_starts(i)})" for i in range(len(motifs))}
+    found = _with_matches(usable_sequences(spread(sequences, "seq_id")), motifs)
+    counted = derive(found, **counts)
     return newest_per_gene(counted, "sequence_length", *counts).selectExpr(
         "gene", "sequence_length", f"array({', '.join(counts)}) AS counts"
     )
@@ -104,11 +105,11 @@ def scan_motifs(
     Matches are case-sensitive, greedy and do not overlap. Pairs without one stay only with
     ``misses``.
     """
-    found = _with_matches(usable_sequences(spread(sequences)), motifs)
+    found = _with_matches(usable_sequences(spread(sequences, "seq_id")), motifs)
     if misses:
         pairs = f"posexplode(array({', '.join(map(_starts, range(len(motifs))))}))"
     else:
-        pairs = "explode(matches)"
+        pairs = "inline(map_entries(matches))"
     scanned = derive(
         found.selectExpr("seq_id", "gene", "sequence_length", f"{pairs} AS (motif_no, starts)"),
         hits="bigint(size(starts))",

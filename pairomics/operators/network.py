@@ -43,7 +43,6 @@ def subnetworks(edges: DataFrame, genes: DataFrame, by: Keys = STUDY) -> DataFra
 
     Joining on a fixed endpoint would pair all edges of a hub with all lists that hold the hub. Each
     edge is looked up from the endpoint that fewer lists hold instead, and then checked at the other.
-    Both inputs are read several times.
     """
     genes = genes.select(*by, "gene")
     popularity = summarize(genes, ["gene"], lists="count(*)")
@@ -62,8 +61,8 @@ def subnetworks(edges: DataFrame, genes: DataFrame, by: Keys = STUDY) -> DataFra
 
 def edge_ends(edges: DataFrame) -> DataFrame:
     """Every edge as seen from both sides, in ``node`` and ``neighbor``."""
-    both = "stack(2, node1, node2, node2, node1) AS (node, neighbor)"
-    return edges.selectExpr("*", both).drop("node1", "node2")
+    ends = edges.selectExpr("*", "explode(array(node1, node2)) AS node")
+    return derive(ends, neighbor="IF(node = node1, node2, node1)").drop("node1", "node2")
 
 
 def node_degree(edges: DataFrame, by: Keys = STUDY) -> DataFrame:

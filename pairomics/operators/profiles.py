@@ -36,19 +36,24 @@ def z_columns(design: Design) -> list[str]:
     return [f"z_{sample}" for sample in design.samples]
 
 
-def row_zscores(intensities: DataFrame, design: Design = DEFAULT_DESIGN) -> DataFrame:
+def row_zscores(
+    intensities: DataFrame, design: Design = DEFAULT_DESIGN, constant_as_zero: bool = False
+) -> DataFrame:
     """Append each cell less its row's mean, over the row's population standard deviation.
 
-    All z-scores are null for a row that is incomplete or constant.
+    All z-scores are null for an incomplete row, and for a constant one unless ``constant_as_zero``.
     """
-    values = [f"double({quoted(sample)})" for sample in design.samples]
+    values = _values(design)
     gaps = {f"_gap{i}": f"{value} - _center" for i, value in enumerate(values)}
+    scores = [f"try_divide({gap}, _scale)" for gap in gaps]
+    if constant_as_zero:
+        scores = [f"coalesce({score}, IF({_complete(design)}, 0d, NULL))" for score in scores]
     return derive(
         intensities,
         _center=f"IF({_varies(design)}, ({' + '.join(values)}) / {len(values)}, NULL)",
         **gaps,
         _scale=f"sqrt(({' + '.join(f'{gap} * {gap}' for gap in gaps)}) / {len(values)})",
-        **{name: f"try_divide({gap}, _scale)" for name, gap in zip(z_columns(design), gaps)},
+        **dict(zip(z_columns(design), scores)),
     )
 
 
@@ -64,9 +69,16 @@ def z_profiles(intensities: DataFrame, design: Design = DEFAULT_DESIGN) -> DataF
     return derive(standardized(intensities, design), profile=profile).drop(*names)
 
 
+def _values(design: Design) -> list[str]:
+    return [f"double({quoted(sample)})" for sample in design.samples]
+
+
+def _complete(design: Design) -> str:
+    return " AND ".join(f"abs({value}) < {INFINITY}" for value in _values(design))
+
+
 def _varies(design: Design) -> str:
-    values = [f"double({quoted(sample)})" for sample in design.samples]
-    return " AND ".join([*(f"abs({v}) < {INFINITY}" for v in values), f"NOT {all_equal(values)}"])
+    return f"{_complete(design)} AND NOT {all_equal(_values(design))}"
 
 
 def sample_distances(

@@ -16,11 +16,11 @@ Order = Sequence[Column | str]
 
 def rank_within(df: DataFrame, by: Keys, order: Order) -> DataFrame:
     """Add ``rank``, from 1 within each group. A group too large for one task is sorted in many."""
-    small, large = split_by_size(df, by)
+    small, large = split_by_size(df.drop("rank"), by)
     ranked = rank_small_groups(small, by, order)
     if large is None:
         return ranked
-    return ranked.unionByName(rank_in_slices(large, by, order).drop("slice", "group_rows"))
+    return ranked.union(rank_in_slices(large, by, order).drop("_slice", "_group_rows"))
 
 
 def top_k(df: DataFrame, by: Keys, order: Order, k: int) -> DataFrame:
@@ -41,28 +41,27 @@ def rank_small_groups(df: DataFrame, by: Keys, order: Order) -> DataFrame:
 
 
 def rank_in_slices(df: DataFrame, by: Keys, order: Order) -> DataFrame:
-    """Add ``rank``, the group's size ``group_rows``, and the ``slice`` that a row was sorted in.
+    """Add the ``_slice`` that a row was sorted in, its group's size ``_group_rows``, and ``_rank``.
 
     A range sort cuts the rows into slices of even size, whatever their keys. A row's rank is its
     place in its slice plus the rows that its group has in earlier slices.
     """
     keys = [*by, *order]
+    in_order = df.repartitionByRange(parallelism(df), *keys).sortWithinPartitions(*keys)
     # The slice bounds come from a sample, so they are fixed by storing the rows before counting.
-    sliced = materialize(
-        df.repartitionByRange(parallelism(df), *keys)
-        .sortWithinPartitions(*keys)
-        .selectExpr("*", "spark_partition_id() AS slice", "monotonically_increasing_id() AS _place")
-    )
-    runs = summarize(sliced, [*by, "slice"], _rows="count(*)", _last="max(_place)")
+    position = ("spark_partition_id() AS _slice", "monotonically_increasing_id() AS _place")
+    sliced = materialize(in_order.selectExpr("*", *position))
+
+    runs = summarize(sliced, [*by, "_slice"], _rows="count(*)", _last="max(_place)")
     group = Window.partitionBy(*by)
     offsets = runs.select(
         *by,
-        "slice",
-        (F.sum("_rows").over(group.orderBy("slice")) - F.col("_last")).alias("_shift"),
-        F.sum("_rows").over(group).alias("group_rows"),
+        "_slice",
+        (F.sum("_rows").over(group.orderBy("_slice")) - F.col("_last")).alias("_shift"),
+        F.sum("_rows").over(group).alias("_group_rows"),
     )
-    placed = attach(sliced, offsets, [*by, "slice"])
-    return placed.withColumn("rank", F.expr("_place + _shift")).drop("_place", "_shift")
+    placed = attach(sliced, offsets, [*by, "_slice"])
+    return placed.withColumn("_rank", F.expr("_place + _shift")).drop("_place", "_shift")
 
 
 def _row_number(by: Keys, order: Order) -> Column:

@@ -38,12 +38,10 @@ def attach(rows: DataFrame, lookup: DataFrame, on: Keys, how: str = "inner") ->
     """Join ``lookup`` to ``rows`` in such a way that adaptive execution can split hot keys.
 
     Spark splits a skewed join only if both sides come straight from a shuffle and nothing later
-    relies on the join's partitioning. A lookup that was just aggregated on the key breaks the
-    first condition, and a later grouping that includes the key breaks the second.
+    relies on the join's partitioning. With plain equality, a lookup that was just aggregated on the
+    key breaks the first condition, and a later grouping on the key breaks the second. A null-safe
+    join shuffles on expressions of its own, and so meets both. Null keys do match each other.
     """
-    return _rekeyed(rows.join(_rekeyed(lookup, on), list(on), how), on)
-
-
-def _rekeyed(df: DataFrame, keys: Keys) -> DataFrame:
-    """The same rows, with keys that Spark no longer knows them to be partitioned by."""
-    return df.withColumns({key: F.expr(f"greatest({quoted(key)}, {quoted(key)})") for key in keys})
+    renamed = {key: f"_lookup{i}" for i, key in enumerate(on)}
+    equal = " AND ".join(f"{quoted(key)} <=> {other}" for key, other in renamed.items())
+    return rows.join(lookup.withColumnsRenamed(renamed), F.expr(equal), how).drop(*renamed.values())

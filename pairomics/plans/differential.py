@@ -26,7 +26,7 @@ def differential_expression(
     """Give every protein its condition means, fold change and paired t-test, and write the table."""
     checked = read_expression(spark, table_path(data_dir, "protein_intensities"))
     tested = differential.differential_expression(checked)
-    ResultFolder(spark, output_dir).write_csv(differential_expression=spread(tested))
+    ResultFolder(spark, output_dir).write_csv(differential_expression=spread(tested, "row_id"))
     return tested.select(*_PROTEIN, *_CHANGE, "n_pairs", "t_stat", "p_value")
 
 
@@ -49,7 +49,7 @@ def top_proteins(spark: SparkSession, data_dir: str) -> DataFrame:
 def volcano_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Place every protein in its study's volcano plot; write the hits and the category counts."""
     points = calls.volcano_points(inputs.tested(spark, data_dir))
-    hits = materialize(calls.significant(points))
+    hits = materialize(calls.significant(points).drop("p_line", "log2fc_line"))
     ResultFolder(spark, output_dir).write_csv(
         volcano_proteins=hits.orderBy("study_id", hits.log2fc.desc(), "row_id"),
         category_counts=calls.count_categories(points),
@@ -111,7 +111,7 @@ def welch_significant(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export all tested proteins as CSV and as Parquet, and return what the CSV files hold."""
     checked = read_expression(spark, table_path(data_dir, "protein_intensities"))
-    tested = differential.differential_expression(spread(checked))
+    tested = differential.differential_expression(spread(checked, "row_id"))
     table = tested.select(*_PROTEIN, *DEFAULT_DESIGN.samples, *_CHANGE, "p_value")
     results = ResultFolder(spark, output_dir)
     concurrently(

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pairomics.functions.expressions import derive
+from pairomics.functions.expressions import derive, where_computed
 from pairomics.jobs import reports
 from pairomics.jobs.reports import ONTOLOGY_LIBRARIES, PATHWAY_LIBRARY, PROCESS_LIBRARY
+from pairomics.jobs.uploads import call_lines
 from pairomics.operators import enrichment
 from pairomics.operators.components import connected_components
 from pairomics.operators.genes import gene_list, unambiguous
@@ -12,6 +13,7 @@ from pairomics.plans import inputs
 from pairomics.sources.gmt import parse_gmt
 from pairomics.sources.results import ResultFolder
 from pairomics.sources.tables import read_table
+from pairomics.sources.uploads import validate_uploads
 from pairomics.workspace import materialize
 
 _TERM = ("organism", "term")
@@ -21,7 +23,7 @@ _P_VALUES = ("p_value", "p_adjusted")
 
 def annotate_genes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up every pathway and ontology term of each study's significant genes."""
-    members = enrichment.memberships(read_table(spark, data_dir, "gene_sets"))
+    members = enrichment.memberships(_gene_sets(spark, data_dir))
     annotated = enrichment.annotate_genes(gene_list(inputs.hits(spark, data_dir)), members)
     return annotated.select("study_id", "gene", "library", *_TERM)
 
@@ -30,8 +32,8 @@ def pathway_enrichment(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Rank each study's 20 most over-represented pathways; write them and the query sizes."""
-    query = inputs.query_genes(spark, data_dir)
-    terms = materialize(_enriched(spark, data_dir, query, PATHWAY_LIBRARY))
+    query = materialize(inputs.query_genes(spark, data_dir))
+    terms = materialize(reports.enriched_terms(query, _gene_sets(spark, data_dir), PATHWAY_LIBRARY))
     pathways = reports.pathway_table(terms)
     ResultFolder(spark, output_dir).write_csv(
         pathway_enrichment=pathways,
@@ -42,8 +44,9 @@ def pathway_enrichment(
 
 def go_enrichment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Test all biological processes of each study; write them and a count of the significant ones."""
-    query = unambiguous(inputs.query_genes(spark, data_dir))
-    terms = materialize(reports.ontology_table(_enriched(spark, data_dir, query, PROCESS_LIBRARY)))
+    query = materialize(unambiguous(inputs.query_genes(spark, data_dir)))
+    terms = reports.enriched_terms(query, _gene_sets(spark, data_dir), PROCESS_LIBRARY)
+    terms = materialize(reports.ontology_table(terms))
     ResultFolder(spark, output_dir).write_csv(
         go_enrichment=terms,
         go_summary=enrichment.summarize_enrichment(inputs.studies(spark, data_dir), query, terms),
@@ -77,7 +80,7 @@ def enrichment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measured_universe_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test pathways within the genes that a study measured, which corrects for detection bias."""
-    measured = materialize(inputs.measured(spark, data_dir))
+    measured = inputs.measured(spark, data_dir)
     overlaps = enrichment.count_measured_overlaps(measured, _pathways(spark, data_dir))
     return enrichment.enrich(overlaps).select(
         "study_id", *_TERM, "universe_size", "query_size", "term_size", "observed", *_P_VALUES
@@ -88,8 +91,7 @@ def directional_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test pathways once for each study's raised genes and once for its lowered ones."""
     by = ["study_id", "direction"]
     hits = derive(inputs.hits(spark, data_dir), direction="IF(log2fc > 0, 'up', 'down')")
-    query = materialize(gene_list(hits, by))
-    overlaps = enrichment.count_overlaps(query, _pathways(spark, data_dir), by)
+    overlaps = enrichment.count_overlaps(gene_list(hits, by), _pathways(spark, data_dir), by)
     return enrichment.enrich(overlaps, by).select(*by, *_TERM, *_OVERLAP, *_P_VALUES)
 
 
@@ -97,17 +99,28 @@ def custom_library_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test each study's significant genes against the gene-set files that users brought."""
     family = ["library"]
     members = parse_gmt(read_table(spark, data_dir, "gmt_lines"))
-    overlaps = enrichment.count_overlaps(inputs.query_genes(spark, data_dir), members, family=family)
+    query = inputs.query_genes(spark, data_dir)
+    overlaps = enrichment.count_overlaps(query, members, family=family, list_genes=True)
     return enrichment.enrich(overlaps, family=family).select(
         "study_id", "library", "term", *_OVERLAP, *_P_VALUES, "genes"
     )
 
 
+def upload_pathway_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the 20 most over-represented pathways of every uploaded file, under its own cutoffs."""
+    by = ["upload_id"]
+    lines = read_table(spark, data_dir, "upload_lines")
+    validated = materialize(validate_uploads(read_table(spark, data_dir, "uploads"), lines))
+    query = gene_list(where_computed(call_lines(validated, lines), "significant"), by)
+    terms = enrichment.enrich(enrichment.count_overlaps(query, _pathways(spark, data_dir), by), by)
+    return enrichment.best_terms(terms, by).select(*by, *_TERM, "rank", *_OVERLAP, *_P_VALUES)
+
+
 def component_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each connected module of a study's network after its most over-represented pathway."""
     by = ["study_id", "component", "component_size"]
-    modules = connected_components(inputs.networks(spark, data_dir))
-    query = materialize(modules.withColumnRenamed("node", "gene"))
+    modules = connected_components(materialize(inputs.networks(spark, data_dir)))
+    query = modules.withColumnRenamed("node", "gene")
     overlaps = enrichment.count_overlaps(query, _pathways(spark, data_dir), by)
     best = enrichment.best_terms(enrichment.score_overlaps(overlaps), by, k=1)
     return best.select(*by, *_TERM, *_OVERLAP, "p_value")
@@ -115,14 +128,18 @@ def component_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recurrent_pathways(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, for every pathway, the studies that tested it and those that found it enriched."""
-    query = inputs.query_genes(spark, data_dir)
+    query = materialize(inputs.query_genes(spark, data_dir))
     terms = _enriched(spark, data_dir, query, PATHWAY_LIBRARY)
     return enrichment.recurrent_terms(terms, query, _pathways(spark, data_dir)).drop("library")
 
 
+def _gene_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "gene_sets")
+
+
 def _pathways(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.library_members(read_table(spark, data_dir, "gene_sets"), PATHWAY_LIBRARY)
+    return reports.library_members(_gene_sets(spark, data_dir), PATHWAY_LIBRARY)
 
 
 def _enriched(spark: SparkSession, data_dir: str, query: DataFrame, *libraries: str) -> DataFrame:
-    return reports.enriched_terms(query, read_table(spark, data_dir, "gene_sets"), *libraries)
+    return reports.enriched_terms(query, _gene_sets(spark, data_dir), *libraries, list_genes=False)

@@ -26,7 +26,7 @@ def read_expression_files(
     """Gather the valid uploads in one long table of intensities, and set unreadable lines aside."""
     designs, lines = _uploads(spark, data_dir)
     validated = materialize(uploads.validate_uploads(designs, lines))
-    parsed = uploads.parse_uploads(validated, spread(lines))
+    parsed = uploads.parse_uploads(validated, spread(lines, "upload_id", "line_no"))
     ResultFolder(spark, output_dir).write_csv(unreadable_lines=uploads.unreadable_lines(parsed))
     return uploads.intensities_by_sample(uploads.readable_records(parsed))
 

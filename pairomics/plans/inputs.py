@@ -7,7 +7,6 @@ from pairomics.operators.differential import differential_expression
 from pairomics.operators.genes import gene_list, measured_genes, unambiguous
 from pairomics.operators.network import subnetworks, undirected_edges
 from pairomics.sources.tables import read_table
-from pairomics.workspace import materialize
 
 
 def intensities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,8 +28,8 @@ def hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def query_genes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each study's distinct significant genes, stored because every user reads them repeatedly."""
-    return materialize(gene_list(hits(spark, data_dir)))
+    """Each study's distinct significant genes."""
+    return gene_list(hits(spark, data_dir))
 
 
 def measured(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +43,5 @@ def interactome(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def networks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each study's edges among its significant genes, stored because they are read repeatedly."""
-    genes = unambiguous(query_genes(spark, data_dir))
-    return materialize(subnetworks(interactome(spark, data_dir), genes))
+    """Each study's edges among its significant genes."""
+    return subnetworks(interactome(spark, data_dir), unambiguous(query_genes(spark, data_dir)))

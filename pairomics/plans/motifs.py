@@ -8,6 +8,7 @@ from pairomics.operators.fdr import bh_adjust, bh_adjust_small_families
 from pairomics.operators.skew import attach
 from pairomics.plans import inputs
 from pairomics.session import concurrently
+from pairomics.sources.fasta import parse_fasta
 from pairomics.sources.results import ResultFolder
 from pairomics.sources.scanner import parse_scanner_reports
 from pairomics.sources.tables import read_table
@@ -45,6 +46,14 @@ def library_motif_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scanned.select("seq_id", "motif", "gene", "motif_role", *_MATCHES)
 
 
+def fasta_motif_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and locate the built-in motifs in the records of users' own FASTA files."""
+    records = parse_fasta(read_table(spark, data_dir, "fasta_lines"))
+    sequences = records.selectExpr("struct(file_id, line_no) AS seq_id", "gene", "residues")
+    scanned = motifs.scan_motifs(sequences, misses=False)
+    return scanned.select("seq_id.*", "motif", "gene", *_MATCHES)
+
+
 def protein_motif_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -96,17 +105,22 @@ def motif_fisher_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 def scanner_motif_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the exact carrier test on the motifs that an outside scanner found, and add their roles."""
     hits = parse_scanner_reports(read_table(spark, data_dir, "scanner_lines"))
-    totals = materialize(motif_enrichment.carrier_totals(_cohorts(spark, data_dir), hits))
-    roles = read_table(spark, data_dir, "motif_library").select("motif", "motif_role")
-    adjusted = bh_adjust(motif_enrichment.fisher_test(totals))
-    return attach(adjusted, roles, ["motif"], "left").select(*_FISHER_COLUMNS)
+    return _test_carriers(spark, data_dir, hits)
+
+
+def library_motif_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the exact carrier test on the curated motifs, searched in each gene's newest sequence."""
+    usable = motifs.usable_sequences(_sequences(spark, data_dir))
+    newest = motifs.newest_per_gene(usable, "seq_id", "residues")
+    hits = motifs.scan_library(newest, read_table(spark, data_dir, "motif_library"))
+    return _test_carriers(spark, data_dir, hits)
 
 
 def motif_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the nodes and edges of each study's network that involve each built-in motif."""
     edges, counts = concurrently(
         spark,
-        lambda: inputs.networks(spark, data_dir),
+        lambda: materialize(inputs.networks(spark, data_dir)),
         lambda: materialize(motifs.count_motifs(_sequences(spark, data_dir))),
     )
     return motif_enrichment.motif_interactions(edges, counts).select(
@@ -124,5 +138,12 @@ def _cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return motif_enrichment.sequence_cohorts(inputs.measured(spark, data_dir), newest)
 
 
+def _test_carriers(spark: SparkSession, data_dir: str, hits: DataFrame) -> DataFrame:
+    totals = materialize(motif_enrichment.carrier_totals(_cohorts(spark, data_dir), hits))
+    roles = read_table(spark, data_dir, "motif_library").select("motif", "motif_role")
+    adjusted = bh_adjust(motif_enrichment.fisher_test(totals))
+    return attach(adjusted, roles, ["motif"], "left").select(*_FISHER_COLUMNS)
+
+
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.motif_scores(inputs.measured(spark, data_dir), _sequences(spark, data_dir))

@@ -1,12 +1,19 @@
 -- Every over-representation test, by the kind of gene list and its name within the study.
 -- uses: gene_mentions, measured_genes, network_components, term_members, read_gene_sets
-WITH lists AS (
+-- uses: csv_differential_job
+WITH uploaded AS (
+    SELECT upload_id, unnest(string_split(gene, ';')) AS piece
+    FROM csv_differential_job WHERE significant
+), lists AS (
     SELECT 'significant' AS kind, '' AS name, study_id, gene FROM measured_genes WHERE hit
     UNION SELECT 'measured', '', study_id, gene FROM measured_genes WHERE hit
     UNION SELECT 'custom', '', study_id, gene FROM measured_genes WHERE hit
     UNION SELECT 'direction', if(log2fc > 0, 'up', 'down'), study_id, gene
           FROM gene_mentions WHERE hit
     UNION SELECT 'component', component, study_id, node FROM network_components
+    UNION SELECT 'upload', '', upload_id,
+                 upper(regexp_replace(piece, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'))
+          FROM uploaded
 ), members AS (
     SELECT *, count(*) OVER (PARTITION BY custom, library, organism, term) AS term_genes,
            count(DISTINCT gene) OVER (PARTITION BY custom, library, organism) AS library_genes

@@ -14,6 +14,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -33,14 +37,14 @@ def parallelism(df: DataFrame) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Share out the rows of a few files before costly per-row work.
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Share out the rows of a few files before costly per-row work, by keys that are unique.
 
     A table with at least as many files as the cluster has cores is left as it is.
     """
     if len(df.inputFiles()) >= df.sparkSession.sparkContext.defaultParallelism:
         return df
-    return df.repartition(parallelism(df))
+    return df.repartition(parallelism(df), *keys)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:

@@ -9,6 +9,10 @@ Keys = Sequence[str]
 STUDY: Keys = ("study_id",)
 
 
+class InvalidInput(ValueError):
+    """A design, a cutoff or a table that cannot be analysed."""
+
+
 @dataclass(frozen=True)
 class Design:
     """Replicate columns of the two conditions, paired by position.
@@ -24,9 +28,9 @@ class Design:
 
     def __post_init__(self) -> None:
         if not self.control or len(self.control) != len(self.case):
-            raise ValueError("control and case need the same number of columns, at least one")
+            raise InvalidInput("control and case need the same number of columns, at least one")
         if len(set(self.samples)) < len(self.samples):
-            raise ValueError(f"a replicate column is named twice in {self.samples}")
+            raise InvalidInput(f"a replicate column is named twice in {self.samples}")
 
     @property
     def samples(self) -> list[str]:
@@ -65,9 +69,9 @@ class Cutoffs:
 
     def __post_init__(self) -> None:
         if not 0 < self.p <= 1:
-            raise ValueError(f"the p-value cutoff must lie in (0, 1], not {self.p}")
+            raise InvalidInput(f"the p-value cutoff must lie in (0, 1], not {self.p}")
         if not self.log2fc >= 0:
-            raise ValueError(f"the fold change cutoff must be zero or more, not {self.log2fc}")
+            raise InvalidInput(f"the fold change cutoff must be zero or more, not {self.log2fc}")
 
 
 DEFAULT_DESIGN = Design()

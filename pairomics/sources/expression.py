@@ -9,15 +9,11 @@ from pyspark.sql.types import NumericType
 from pairomics.functions.expressions import quoted
 from pairomics.functions.numeric import finite
 from pairomics.functions.text import BYTE_ORDER_MARK, WHITE_SPACE, decimal_number
-from pairomics.settings import DEFAULT_DESIGN, Design
+from pairomics.settings import DEFAULT_DESIGN, Design, InvalidInput
 from pairomics.sources.text_files import number_in_file_order
 from pairomics.workspace import materialize
 
 
-class InvalidInput(ValueError):
-    """The table cannot be analysed under the given design."""
-
-
 def read_expression(
     spark: SparkSession,
     path: str,

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 from pairomics.functions.expressions import summarize
 from pairomics.operators.skew import attach
 from pairomics.settings import Keys
+from pairomics.workspace import matching_paths
 
 _SNAPSHOTS = "snapshots"
 _CHANGES = "changes"
@@ -94,7 +95,5 @@ class KeyedTable:
 
     def _versions(self, kind: str, complete: bool = True) -> list[int]:
         suffix = "/_SUCCESS" if complete else ""
-        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(self._folder(kind, "*") + suffix)
-        found = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern)
-        paths = [status.getPath().toString().removesuffix(suffix) for status in found or []]
-        return [int(path.rpartition("=")[2]) for path in paths]
+        paths = matching_paths(self.spark, self._folder(kind, "*") + suffix)
+        return [int(path.removesuffix(suffix).rpartition("=")[2]) for path in paths]

@@ -10,7 +10,7 @@ from pairomics.functions.expressions import derive, summarize
 from pairomics.functions.numeric import cells, count_present
 from pairomics.operators.calls import classify, count_hits, significant
 from pairomics.operators.differential import differential_expression
-from pairomics.operators.enrichment import annotate_genes, term_sizes
+from pairomics.operators.enrichment import term_sizes
 from pairomics.operators.genes import gene_list
 from pairomics.operators.network import confident_reports
 from pairomics.operators.revisions import latest_revisions
@@ -110,9 +110,9 @@ def track_term_overlaps(
     ``members`` holds the clean memberships at rest. They are sized once, not for every batch.
     """
     key = ["study_id", *family, "term"]
-    sized = materialize(attach(members, term_sizes(members, family), [*family, "term"]))
+    sized = materialize(attach(members.distinct(), term_sizes(members, family), [*family, "term"]))
     genes = gene_list(significant(differential_expression(intensities, design), cutoffs))
     overlaps = summarize(
-        annotate_genes(genes, sized, family), key, observed="count(*)", term_size="max(term_size)"
+        genes.join(sized, "gene"), key, observed="count(*)", term_size="max(term_size)"
     )
     return upsert_available(overlaps, results, "term_overlaps", key)

@@ -2,11 +2,15 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_materialized: list[str] = []
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without naming one."""
@@ -35,4 +39,31 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = new_folder(spark, "stage")
     df.write.parquet(path)
+    _materialized.append(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the tables that this process materialized since entering.
+
+    DataFrames that were built inside must not be used afterwards. Written results are not touched.
+    """
+    first = len(_materialized)
+    try:
+        yield
+    finally:
+        while len(_materialized) > first:
+            file_system, path = _locate(spark, _materialized.pop())
+            file_system.delete(path, True)
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob, on any file system that Spark can read."""
+    file_system, path = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(path) or []]
+
+
+def _locate(spark: SparkSession, location: str) -> tuple:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
