@@ -1,5 +1,6 @@
 """Building small tables and comparing results."""
 
+import csv
 import math
 
 import duckdb
@@ -36,6 +37,15 @@ def rows(df, *columns):
     return [tuple(row) for row in (df.select(*columns) if columns else df).collect()]
 
 
+def written(folder):
+    """The records of a table that was written as CSV, in file order."""
+    found = []
+    for part in sorted(folder.glob("*.csv")):
+        with part.open(newline="", encoding="utf-8") as text:
+            found += csv.DictReader(text)
+    return found
+
+
 def sql_rows(data_dir, name):
     """The column names and the rows that DuckDB gives for a named statement."""
     with duckdb.connect() as database:

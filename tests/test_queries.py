@@ -1,6 +1,5 @@
 """Every ready-made query against its SQL or a brute-force version, on sample and awkward tables."""
 
-import csv
 from collections import Counter
 
 import numpy as np
@@ -13,7 +12,7 @@ from pairomics.settings import DEFAULT_DESIGN as DESIGN
 from pairomics.sources.tables import table_path
 from tests import brute_force, expectations
 from tests.awkward_tables import write_awkward_tables
-from tests.helpers import assert_same_rows, rows, sql_rows
+from tests.helpers import assert_same_rows, rows, sql_rows, written
 
 
 @pytest.fixture(scope="module", params=["awkward", "sample"])
@@ -206,14 +205,6 @@ def test_approx_full_dendrogram(run, data_dir):
             assert sorted(heights) == pytest.approx([merge[2] for merge in merges], abs=1e-8)
 
 
-def written(folder):
-    found = []
-    for part in sorted(folder.glob("*.csv")):
-        with part.open(newline="", encoding="utf-8") as text:
-            found += csv.DictReader(text)
-    return found
-
-
 def test_full_analysis_writes_its_tables_and_sums_them_up(run, data_dir, tmp_path):
     summary = run("full_analysis", str(tmp_path))
     keys = {
