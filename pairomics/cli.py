@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pairomics.jobs.analysis import run_analysis
 from pairomics.jobs.reports import PATHWAY_LIBRARY, PROCESS_LIBRARY
+from pairomics.jobs.uploads import analyze_upload_folder
 from pairomics.plans.catalog import QUERIES
 from pairomics.session import get_spark
 from pairomics.settings import DEFAULT_CUTOFFS, DEFAULT_DESIGN, Cutoffs, Design, InvalidInput
 from pairomics.sources.annotations import Annotations
 from pairomics.sources.responses import LAST_FIELD
 from pairomics.sources.results import ResultFolder
+from pairomics.sources.tables import SCHEMAS
 from pairomics.workspace import temporary_tables
 
 
@@ -53,6 +55,11 @@ def _analyze(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     )
 
 
+def _uploads(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    uploads = spark.read.json(options.designs, SCHEMAS["uploads"], mode="FAILFAST")
+    return analyze_upload_folder(uploads, options.folder, ResultFolder(spark, options.output))
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     query = QUERIES[options.name]
     stores_results = "output_dir" in inspect.signature(query).parameters
@@ -74,6 +81,12 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("data_dir", help="folder of Parquet tables")
     query.add_argument("output", help="folder for the results")
 
+    uploads = commands.add_parser("uploads", help="test many CSV files, each with its own design")
+    uploads.set_defaults(run=_uploads)
+    uploads.add_argument("designs", help="JSON lines with the columns of the uploads table")
+    uploads.add_argument("folder", help="folder of the CSV files")
+    uploads.add_argument("output", help="folder for the results")
+
     analyze = commands.add_parser("analyze", help="run the whole comparison")
     analyze.set_defaults(run=_analyze)
     add = analyze.add_argument

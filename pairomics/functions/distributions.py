@@ -61,8 +61,9 @@ def hypergeometric_tail(
 ) -> pd.Series:
     """The chance of ``observed`` or more marked items among ``drawn`` taken from ``population``.
 
-    This is also the one-sided Fisher exact test of the two-by-two table that the counts form. Tables
-    are summed away from the mean, where they shrink fast, so below the mean the complement is taken.
+    This is also the one-sided Fisher exact test of the two-by-two table that the counts form.
+    Tables are summed away from the mean, where they shrink fast, so below the mean the complement
+    is taken.
     """
     both = observed.to_numpy(float)
     only_marked, only_drawn = marked.to_numpy(float) - both, drawn.to_numpy(float) - both
@@ -105,5 +106,6 @@ def _stirling_rest(n: np.ndarray) -> np.ndarray:
     """``ln(n!) - (n ln n - n)``, from Stirling's series once that is exact to double precision."""
     exact = np.array([math.lgamma(i + 1) - i * math.log(i or 1) + i for i in range(64)])
     large = n.clip(min=len(exact))
-    series = np.log(2 * np.pi * large) / 2 + (1 / 12 - (1 / 360 - 1 / 1260 / large**2) / large**2) / large
+    series = np.log(2 * np.pi * large) / 2 + 1 / (12 * large)
+    series += 1 / (1260 * large**5) - 1 / (360 * large**3)
     return np.where(n < len(exact), exact.take(n.astype(np.int64), mode="clip"), series)

@@ -7,14 +7,19 @@ from pairomics.functions.expressions import literal, quoted
 INFINITY = "double('Infinity')"
 
 
+def is_present(value: str) -> str:
+    """Whether the value is a finite number. Spark orders NaN above infinity."""
+    return f"abs({value}) < {INFINITY}"
+
+
 def finite(value: str) -> str:
-    """The value, or null if it is NaN or infinite. Spark orders NaN above infinity."""
-    return f"IF(abs({value}) < {INFINITY}, {value}, NULL)"
+    """The value, or null if it is NaN or infinite."""
+    return f"IF({is_present(value)}, {value}, NULL)"
 
 
 def cells(columns: Iterable[str]) -> list[str]:
-    """The intensities in the named numeric columns, null where they are missing."""
-    return [finite(f"double({quoted(name)})") for name in columns]
+    """The named numeric columns as doubles."""
+    return [f"double({quoted(name)})" for name in columns]
 
 
 def rounded(value: str) -> str:
@@ -23,7 +28,7 @@ def rounded(value: str) -> str:
 
 
 def p_value_order(p: str) -> str:
-    """A sort key that orders p-values of any magnitude and ties those equal at 9 significant digits."""
+    """A sort key for p-values of any magnitude that ties those equal at 9 significant digits."""
     exponent = f"floor(log10({p}))"
     # A decade holds 9e8 such values, so the keys of one decade end where those of the next begin.
     key = f"{exponent} * 9e8 + rint(pow(10, log10({p}) - {exponent} + 8))"
@@ -31,21 +36,19 @@ def p_value_order(p: str) -> str:
 
 
 def count_present(values: Iterable[str]) -> str:
-    return "(" + " + ".join(f"bigint({value} IS NOT NULL)" for value in values) + ")"
-
-
-def sum_present(values: Iterable[str]) -> str:
-    return "(" + " + ".join(f"coalesce({value}, 0d)" for value in values) + ")"
+    return "(" + " + ".join(f"IF({is_present(value)}, 1L, 0L)" for value in values) + ")"
 
 
 def mean_present(values: Sequence[str]) -> str:
-    """The mean of the values that are not null; null if there are none."""
-    return f"try_divide({sum_present(values)}, {count_present(values)})"
+    """The mean of the values that are present; null if there are none."""
+    total = " + ".join(f"IF({is_present(value)}, {value}, 0d)" for value in values)
+    return f"try_divide({total}, {count_present(values)})"
 
 
 def squared_deviations(values: Iterable[str], center: str) -> str:
     """The sum of squared distances from ``center``, over the values that are not null."""
-    return sum_present(f"({value} - {center}) * ({value} - {center})" for value in values)
+    squares = (f"coalesce(({value} - {center}) * ({value} - {center}), 0d)" for value in values)
+    return f"({' + '.join(squares)})"
 
 
 def all_equal(values: Sequence[str]) -> str:

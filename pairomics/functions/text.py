@@ -21,6 +21,7 @@ WHITE_SPACE = "".join(map(chr, _SPACES))
 BYTE_ORDER_MARK = chr(0xFEFF)
 TAB = literal("\t")
 
+_NOT_SPACE = r"(?U)\S"
 _ONE_PLAIN_SYMBOL = r"\A[!-:<-~]+\z"
 _PADDING = r"(?U)\s*(;|\A|\z)\s*"
 _PLAIN_DECIMAL = r"\A ?-?[0-9]{1,20}+(?:\.[0-9]*+)?\z"
@@ -43,6 +44,11 @@ def trimmed(text: str) -> str:
     return f"IF({bare}, {text}, btrim({text}, {literal(WHITE_SPACE)}))"
 
 
+def is_filled(text: str) -> str:
+    """Whether the text holds anything but white space."""
+    return f"{text} RLIKE {literal(_NOT_SPACE)}"
+
+
 def symbol(text: str) -> str:
     """A gene symbol in its canonical form: trimmed and upper-cased."""
     return f"upper({trimmed(text)})"

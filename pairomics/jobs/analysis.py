@@ -8,7 +8,7 @@ from pairomics.functions.expressions import summarize
 from pairomics.jobs import reports
 from pairomics.operators import calls, pca
 from pairomics.operators.differential import differential_expression
-from pairomics.operators.genes import measured_genes, significant_genes, unambiguous
+from pairomics.operators.genes import gene_list, measured_genes, unambiguous
 from pairomics.operators.heatmap import clustered_heatmap
 from pairomics.operators.network import subnetworks, undirected_edges
 from pairomics.operators.profiles import label_rows
@@ -59,14 +59,14 @@ def run_analysis(
 
     parts = concurrently(spark, run.proteins, run.terms, run.networks, run.motifs, run.plots)
     merged = reduce(lambda left, right: left.join(right, "study_id", "left"), parts)
-    counts = ["heatmap_proteins", "pathways", "go_terms", "significant_go_terms", "motif_genes"]
+    counts = [name for name in SUMMARY_COLUMNS if name not in ("diameter", "top_motif")]
     summary = materialize(merged.fillna(0, counts).select(*SUMMARY_COLUMNS))
     results.write_csv(summary=summary)
     return summary
 
 
 class _Run:
-    """The independent parts of an analysis. Each writes its tables and returns its summary columns."""
+    """The independent parts of an analysis. Each writes tables and returns summary columns."""
 
     def __init__(
         self,
@@ -82,22 +82,24 @@ class _Run:
         self.design = design
         self.cutoffs = cutoffs
         self.tested = differential_expression(intensities, design)
-        self.hits, self.counts = concurrently(
+        self.hits, self.missing = concurrently(
             results.spark,
             lambda: materialize(calls.significant(self.tested, cutoffs)),
-            lambda: materialize(calls.count_hits(self.tested, cutoffs)),
+            lambda: materialize(missing_counts(intensities, design)),
         )
-        self.genes = materialize(significant_genes(self.hits))
+        self.studies = self.missing.select("study_id", "proteins").distinct()
+        self.genes = materialize(gene_list(self.hits))
 
     def proteins(self) -> DataFrame:
-        ranked = materialize(calls.rank_significant(self.hits)).orderBy("study_id", "rank")
+        ranked = calls.rank_significant(self.hits).orderBy("study_id", "rank")
         self.results.write_csv(
             differential_expression=spread(self.tested, "row_id"),
             significant_proteins=ranked,
             volcano_proteins=ranked,
-            missing_values=missing_counts(self.intensities, self.design),
+            missing_values=self.missing,
         )
-        return self.counts
+        hit_counts = summarize(self.hits, STUDY, significant="count(*)")
+        return self.studies.join(hit_counts, "study_id", "left")
 
     def plots(self) -> DataFrame:
         strongest, scores = concurrently(
@@ -132,7 +134,8 @@ class _Run:
     def networks(self) -> DataFrame:
         graph = undirected_edges(self.annotations.interactions, self.cutoffs)
         edges = materialize(subnetworks(graph, unambiguous(self.genes)))
-        stats = materialize(network_stats(self.counts.select("study_id"), edges).drop("mean_score"))
+        stats = network_stats(self.studies.select("study_id"), edges)
+        stats = materialize(stats.drop("mean_score"))
         self.results.write_csv(
             interaction_network=edges, network_stats=spell_out_disconnected(stats)
         )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pairomics.operators import enrichment
 from pairomics.operators.genes import unambiguous
 from pairomics.operators.motif_enrichment import heuristic_scores, motif_totals, sequence_cohorts
-from pairomics.operators.motifs import count_motifs, motif_columns
+from pairomics.operators.motifs import count_motifs, motif_columns, newest_sequences
 from pairomics.operators.skew import attach
 
 PATHWAY_LIBRARY = "pathway"
@@ -32,12 +32,9 @@ def library_queries(genes: DataFrame) -> DataFrame:
     return asked.where(f"library = '{PATHWAY_LIBRARY}' OR length(gene) > 1")
 
 
-def enriched_terms(
-    query: DataFrame, gene_sets: DataFrame, *libraries: str, list_genes: bool = True
-) -> DataFrame:
-    """Every term of the libraries that holds a query gene, tested and adjusted."""
-    members = library_members(gene_sets, *libraries)
-    return enrichment.enrich(enrichment.count_overlaps(query, members, list_genes=list_genes))
+def enriched_terms(query: DataFrame, gene_sets: DataFrame, *libraries: str) -> DataFrame:
+    """Every term of the libraries that holds a query gene, tested and with its shared genes."""
+    return enrichment.enrich(query, library_members(gene_sets, *libraries), list_genes=True)
 
 
 def pathway_table(terms: DataFrame) -> DataFrame:
@@ -64,7 +61,8 @@ def ontology_table(terms: DataFrame) -> DataFrame:
 
 def motif_scores(measured: DataFrame, sequences: DataFrame) -> DataFrame:
     """The heuristic scores of the built-in motifs, with all their totals."""
-    return heuristic_scores(motif_totals(sequence_cohorts(measured, count_motifs(sequences))))
+    counts = count_motifs(newest_sequences(sequences))
+    return heuristic_scores(motif_totals(sequence_cohorts(measured, counts)))
 
 
 def motif_score_table(scores: DataFrame) -> DataFrame:
@@ -87,5 +85,4 @@ def motif_score_table(scores: DataFrame) -> DataFrame:
 def motif_count_table(genes: DataFrame, sequences: DataFrame) -> DataFrame:
     """One wide row per study and significant gene. A gene of many studies is scanned once."""
     query = unambiguous(genes).select("study_id", "gene")
-    wide = motif_columns(sequences, query)
-    return attach(query, wide, ["gene"]).selectExpr("study_id", "* EXCEPT (study_id)")
+    return attach(query, motif_columns(newest_sequences(sequences, query)), ["gene"])

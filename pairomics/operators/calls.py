@@ -27,7 +27,7 @@ def significant(
     change: str = "log2fc",
 ) -> DataFrame:
     """Keep the hits. The cheap fold change is checked first, so most rows are never tested."""
-    changed = tested.where(f"abs({change}) >= {literal(cutoffs.log2fc)}")
+    changed = where_computed(tested, f"abs({change}) >= {literal(cutoffs.log2fc)}")
     return where_computed(changed, f"{p} < {literal(cutoffs.p)}")
 
 

@@ -28,9 +28,9 @@ def cluster_profiles(
     """Put every ``row_id`` into one of at most ``k`` clusters of its study.
 
     Returns ``cluster_id``, numbered by the clusters' smallest row ids, ``cluster_size`` and the
-    ``distance`` to the cluster's mean. A study of at most ``block_rows`` rows is fitted in one task.
-    A larger one is fitted by aggregations until at most the share ``tolerance`` of its rows is
-    nearer to another cluster's mean.
+    ``distance`` to the cluster's mean. A study of at most ``block_rows`` rows is fitted in one
+    task. A larger one is fitted by aggregations until at most the share ``tolerance`` of its rows
+    is nearer to another cluster's mean.
     """
     small, large = split_by_size(
         materialize(profiles.select(*by, "row_id", "profile")), by, block_rows

@@ -2,7 +2,8 @@
 
 A network too large for a task is shrunk by randomised contraction (Bögeholz, Brand and Todor,
 2020): every node joins whichever of itself and its neighbours has the least hash. Each pass removes
-a constant share of the nodes, however long the paths are. What then fits in a task is finished there.
+a constant share of the nodes, however long the paths are. What then fits in a task is finished
+there.
 """
 
 import numpy as np
@@ -19,20 +20,16 @@ from pairomics.workspace import materialize
 def connected_components(edges: DataFrame, by: Keys = STUDY) -> DataFrame:
     """Each ``node`` with its ``component``, named by its smallest node, and ``component_size``.
 
-    With no ``by`` columns the table is one graph. ``edges`` is read several times.
+    ``edges`` is read several times, so materialize it first if it is costly.
     """
-    edges = edges.select(*by, "node1", "node2")
-    if not by:
-        return _named(_contracted_roots(edges, by, seed=0), by)
     small, large = split_by_size(edges, by)
     labelled = _label_in_tasks(small, by)
-    if large is None:
-        return labelled
-    return labelled.unionByName(_named(_contracted_roots(large, by, seed=0), by))
+    return labelled if large is None else labelled.union(components_by_joins(large, by))
 
 
-def _named(roots: DataFrame, by: Keys) -> DataFrame:
-    roots = materialize(roots)
+def components_by_joins(edges: DataFrame, by: Keys = ()) -> DataFrame:
+    """:func:`connected_components` for large networks. Without ``by``, the table is one graph."""
+    roots = materialize(_contracted_roots(edges.select(*by, "node1", "node2"), by, seed=0))
     components = summarize(roots, [*by, "root"], component="min(node)", component_size="count(*)")
     return attach(roots, components, [*by, "root"]).drop("root")
 
@@ -67,7 +64,19 @@ def _label_in_tasks(edges: DataFrame, by: Keys) -> DataFrame:
 
 
 def _label(batch: NetworkBatch) -> tuple[np.ndarray, dict]:
-    """Hook every tree onto its smallest neighbouring tree and flatten, until no edge joins two."""
+    root = smallest_reachable(batch)
+    return batch.network_of, {
+        "node": batch.names,
+        "component": batch.names.take(root),
+        "component_size": np.bincount(root)[root],
+    }
+
+
+def smallest_reachable(batch: NetworkBatch) -> np.ndarray:
+    """For every node of a batch, the smallest node of its component.
+
+    Every tree is hooked onto its smallest neighbouring tree and flattened, until no edge joins two.
+    """
     root = np.arange(len(batch.names))
     a, b = batch.first, batch.second
     while (apart := a != b).any():
@@ -76,8 +85,4 @@ def _label(batch: NetworkBatch) -> tuple[np.ndarray, dict]:
         while not np.array_equal(root, above := root[root]):
             root = above
         a, b = root[a], root[b]
-    return batch.network_of, {
-        "node": batch.names,
-        "component": batch.names.take(root),
-        "component_size": np.bincount(root)[root],
-    }
+    return root

@@ -43,7 +43,8 @@ def full_dendrogram(profiles: DataFrame, by: Keys = STUDY, block_rows: int = 102
 def _place(subtrees: DataFrame, by: Keys, block_rows: int, level: int) -> DataFrame:
     """Where every subtree, named by its leftmost ``row_id``, starts in its study's final tree."""
     small, large = split_by_size(subtrees, by, block_rows)
-    placed = _merge(small, by, by, finish=True).select(*by, "row_id", "leaves_before", "join_height")
+    finished = _merge(small, by, by, finish=True)
+    placed = finished.select(*by, "row_id", "leaves_before", "join_height")
     if large is None:
         return placed
 

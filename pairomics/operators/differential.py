@@ -15,10 +15,10 @@ from pairomics.functions.numeric import (
     all_equal,
     cells,
     count_present,
+    finite,
     mean_present,
     rounded,
     squared_deviations,
-    sum_present,
 )
 from pairomics.settings import DEFAULT_DESIGN, Design
 
@@ -70,14 +70,14 @@ def paired_ttest(intensities: DataFrame, design: Design = DEFAULT_DESIGN) -> Dat
     Both statistics are null with fewer than two pairs. Up to three pairs, no Python is involved.
     """
     pairs = zip(cells(design.control), cells(design.case))
-    differences = {f"_d{i}": rounded(f"{r} - {s}") for i, (s, r) in enumerate(pairs)}
+    differences = {f"_d{i}": rounded(finite(f"{r} - {s}")) for i, (s, r) in enumerate(pairs)}
     names = list(differences)
     tested = derive(
         intensities,
         **differences,
         n_pairs=count_present(names),
         _constant=all_equal(names),
-        _mean=f"try_divide({sum_present(names)}, n_pairs)",
+        _mean=mean_present(names),
         _squares=squared_deviations(names, "_mean"),
         t_stat=_PAIRED_T,
     )
@@ -138,7 +138,7 @@ def welch_ttest(intensities: DataFrame, design: Design = DEFAULT_DESIGN) -> Data
 
 def _side_moments(side: str, values: Sequence[str]) -> dict[str, str]:
     """Count, mean and squared standard error of one condition, exact if it does not vary."""
-    named = {f"_{side}{i}": value for i, value in enumerate(values)}
+    named = {f"_{side}{i}": finite(value) for i, value in enumerate(values)}
     names, n, mean = list(named), f"n_{side}", f"_mean_{side}"
     return {
         **named,

@@ -5,24 +5,29 @@ A *query* has the ``by`` columns and one row per distinct ``gene``. *Memberships
 for one organism: it has its own universe of genes and its own false discovery adjustment.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairomics.functions.distributions import hypergeometric_tail
 from pairomics.functions.expressions import derive, literal, summarize, where_computed
 from pairomics.functions.numeric import INFINITY, neg_log10, p_value_order, rounded
 from pairomics.functions.text import joined, symbol
-from pairomics.operators.fdr import bh_adjust
+from pairomics.operators.fdr import bh_adjust, bh_adjust_small_families
 from pairomics.operators.ranking import top_k
-from pairomics.operators.skew import attach
+from pairomics.operators.skew import attach, split_by_size
 from pairomics.settings import STUDY, Keys
 from pairomics.workspace import materialize
 
 FAMILY: Keys = ("library", "organism")
+
 ALPHA = 0.05
+"""A term is significant if its adjusted p-value is below this."""
+
 P_FLOOR = 1e-10
 """The least adjusted p-value that the colour scale of an ontology plot tells apart."""
 
+_UNIVERSE = "isnull(term)"
+
 
 def memberships(gene_sets: DataFrame, family: Keys = FAMILY) -> DataFrame:
     """Clean the symbols of a gene-set table and drop the blank ones. Entries may still repeat."""
@@ -39,44 +44,43 @@ def annotate_genes(query: DataFrame, members: DataFrame, family: Keys = FAMILY)
     return attach(query, members.distinct(), on)
 
 
-def count_overlaps(
+def term_sizes(members: DataFrame, family: Keys = FAMILY) -> DataFrame:
+    """The number of distinct genes in each term."""
+    return summarize(members.distinct(), [*family, "term"], term_size="count(*)")
+
+
+def enrich(
     query: DataFrame,
     members: DataFrame,
     by: Keys = STUDY,
     family: Keys = FAMILY,
-    universe_size: int | None = None,
     list_genes: bool = False,
+    universe_size: int = 0,
 ) -> DataFrame:
-    """For every term that shares genes with a query: their number ``observed``, ``term_size``,
-    ``query_size`` and ``universe_size``, and with ``list_genes`` the shared ``genes`` themselves.
+    """Test every term that shares a gene with a query.
+
+    Returns the counts ``observed``, ``term_size``, ``query_size`` and ``universe_size``, the
+    columns of :func:`score_overlaps`, ``p_adjusted``, whether that is ``significant``, and with
+    ``list_genes`` the shared ``genes``.
 
     The universe is the family's genes, and query genes outside it do not count. A fixed
     ``universe_size``, such as 20,000 for a human genome, widens it where it is smaller.
     """
-    shared = "sort_array(collect_list(IF(term IS NULL, NULL, gene)))"
-    indexed = _with_universe(members)
-    counts = summarize(
-        annotate_genes(query, indexed, family),
-        [*by, *family, "term"],
-        observed="count(*)",
-        **({"genes": joined(shared)} if list_genes else {}),
+    members = _with_universe(members)
+    aggregates = {"observed": "count(*)"}
+    if list_genes:
+        aggregates["genes"] = joined(f"sort_array(collect_list(IF({_UNIVERSE}, NULL, gene)))")
+    counts = summarize(annotate_genes(query, members, family), [*by, *family, "term"], **aggregates)
+    sizes = term_sizes(members, family).withColumn(
+        "term_size", F.expr(f"greatest(term_size, IF({_UNIVERSE}, {universe_size}, 0))")
     )
-    sized = attach(counts, term_sizes(indexed, family), [*family, "term"])
-    overlaps = _relate_to_universe(sized, by, family)
-    if universe_size is None:
-        return overlaps
-    return overlaps.withColumn("universe_size", F.expr(f"greatest(universe_size, {universe_size})"))
-
-
-def term_sizes(members: DataFrame, family: Keys = FAMILY) -> DataFrame:
-    """The number of distinct genes in each term."""
-    return summarize(members.distinct(), [*family, "term"], term_size="count(*)")
+    return _test(attach(counts, sizes, [*family, "term"]), [*by, *family])
 
 
-def count_measured_overlaps(
+def enrich_within_measured(
     measured: DataFrame, members: DataFrame, by: Keys = STUDY, family: Keys = FAMILY
 ) -> DataFrame:
-    """The counts of :func:`count_overlaps` within the genes that each comparison measured.
+    """:func:`enrich` with universe and terms cut down to the genes that each comparison measured.
 
     ``measured`` lists those genes and flags the query among them as ``significant``.
     """
@@ -86,7 +90,7 @@ def count_measured_overlaps(
         observed="count_if(significant)",
         term_size="count(*)",
     )
-    return _relate_to_universe(counts.where("observed > 0"), by, family)
+    return _test(counts.where("observed > 0"), [*by, *family])
 
 
 def _with_universe(members: DataFrame) -> DataFrame:
@@ -94,12 +98,20 @@ def _with_universe(members: DataFrame) -> DataFrame:
     return members.withColumn("term", F.expr("explode(array(term, NULL))"))
 
 
-def _relate_to_universe(counts: DataFrame, by: Keys, family: Keys) -> DataFrame:
-    counts = materialize(counts)
-    totals = counts.where("term IS NULL").selectExpr(
-        *by, *family, "observed AS query_size", "term_size AS universe_size"
-    )
-    return attach(counts.where("term IS NOT NULL"), totals, [*by, *family])
+def _test(counts: DataFrame, key: Keys) -> DataFrame:
+    """Set each term against the nameless one. Where they fit in a task, one shuffle does it all."""
+    totals = {
+        "query_size": f"max(IF({_UNIVERSE}, observed, NULL))",
+        "universe_size": f"max(IF({_UNIVERSE}, term_size, NULL))",
+    }
+    small, large = split_by_size(materialize(counts), key)
+    family = Window.partitionBy(*key)
+    small = small.withColumns({name: F.expr(total).over(family) for name, total in totals.items()})
+    tested = bh_adjust_small_families(score_overlaps(small.where(f"NOT {_UNIVERSE}")), key)
+    if large is not None:
+        large = attach(large.where(f"NOT {_UNIVERSE}"), summarize(large, key, **totals), key)
+        tested = tested.union(bh_adjust(materialize(score_overlaps(large)), key))
+    return derive(tested, significant=f"{rounded('p_adjusted')} < {literal(ALPHA)}")
 
 
 def score_overlaps(overlaps: DataFrame) -> DataFrame:
@@ -116,14 +128,6 @@ def score_overlaps(overlaps: DataFrame) -> DataFrame:
     )
 
 
-def enrich(
-    overlaps: DataFrame, by: Keys = STUDY, family: Keys = FAMILY, alpha: float = ALPHA
-) -> DataFrame:
-    """Score the overlaps, append ``p_adjusted`` and mark the terms below ``alpha`` significant."""
-    adjusted = bh_adjust(score_overlaps(overlaps), [*by, *family])
-    return derive(adjusted, significant=f"{rounded('p_adjusted')} < {literal(alpha)}")
-
-
 def best_terms(terms: DataFrame, by: Keys = STUDY, family: Keys = FAMILY, k: int = 20) -> DataFrame:
     """The ``k`` terms of least p-value for each query, with their ``rank``."""
     return top_k(terms, by, [F.expr(p_value_order("p_value")), *family, "term"], k)

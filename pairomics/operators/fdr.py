@@ -9,6 +9,7 @@ from pairomics.functions.expressions import derive, literal, quoted, summarize,
 from pairomics.operators.ranking import rank_in_slices
 from pairomics.operators.skew import attach, split_by_size
 from pairomics.settings import STUDY, Keys
+from pairomics.workspace import materialize
 
 
 def bh_adjust(tests: DataFrame, by: Keys = STUDY) -> DataFrame:
@@ -24,13 +25,17 @@ def bh_adjust(tests: DataFrame, by: Keys = STUDY) -> DataFrame:
 
 def bh_adjust_small_families(tests: DataFrame, by: Keys = STUDY) -> DataFrame:
     """:func:`bh_adjust` for families that are known to fit in one task each."""
+    return _adjust_in_windows(tests, by).drop("_tests")
+
+
+def _adjust_in_windows(tests: DataFrame, by: Keys) -> DataFrame:
     descending = Window.partitionBy(*by).orderBy(F.desc("p_value"))
     family = descending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     counted = tests.withColumns(
         {"_tests": F.count("p_value").over(family), "_rank": F.row_number().over(descending)}
     )
     least = F.min(_scaled_p("_tests", "_rank")).over(descending)
-    return counted.withColumn("p_adjusted", _if_tested(least)).drop("_tests", "_rank")
+    return counted.withColumn("p_adjusted", _if_tested(least)).drop("_rank")
 
 
 def _adjust_in_slices(tests: DataFrame, by: Keys) -> DataFrame:
@@ -42,7 +47,8 @@ def _adjust_in_slices(tests: DataFrame, by: Keys) -> DataFrame:
     scaled = ranked.withColumn("_scaled", _scaled_p("_group_rows", "_rank"))
 
     slices = [*family, "_slice"]
-    before = Window.partitionBy(*family).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(*family).orderBy("_slice")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     carried = summarize(scaled, slices, _least="min(_scaled)").select(
         *slices, F.min("_least").over(before).alias("_carried")
     )
@@ -60,12 +66,21 @@ def _if_tested(value: Column) -> Column:
 
 
 def approximate_bh(tests: DataFrame, by: Keys = STUDY, tolerance: float = 0.01) -> DataFrame:
-    """Adjust without sorting the tests. Adds ``tests`` and ``p_adjusted``; drops null p-values.
+    """Add ``p_adjusted`` and the number of ``tests`` without sorting large families.
 
-    P-values are counted in bins whose ends differ by the factor ``1 + tolerance``, and each is
-    treated as the largest of its bin. The result is therefore never below the exact value and at
-    most that factor above it. At the default tolerance all doubles fit in 75,000 bins.
+    The p-values of a family too large for one task are counted in bins whose ends differ by the
+    factor ``1 + tolerance``, and each is treated as the largest of its bin. The result is therefore
+    never below the exact value and at most that factor above it. Null p-values are dropped.
     """
+    small, large = split_by_size(tests.drop("p_adjusted"), by)
+    adjusted = _adjust_in_windows(small, by)
+    if large is not None:
+        adjusted = adjusted.unionByName(_adjust_in_bins(large, by, tolerance))
+    return where_computed(adjusted, "p_value IS NOT NULL").withColumnRenamed("_tests", "tests")
+
+
+def _adjust_in_bins(tests: DataFrame, by: Keys, tolerance: float) -> DataFrame:
+    """At one percent, all doubles fit in 75,000 bins, so a family's bins fit in one task."""
     width = literal(math.log1p(tolerance))
     tested = where_computed(tests, "p_value IS NOT NULL")
     # Zero has no logarithm and gets a bin number that no other p-value can have.
@@ -75,10 +90,10 @@ def approximate_bh(tests: DataFrame, by: Keys = STUDY, tolerance: float = 0.01)
     family = Window.partitionBy(*by)
     descending = family.orderBy(F.desc("largest"))
     counted = bins.withColumns(
-        {"tests": F.sum("size").over(family), "from_top": F.sum("size").over(descending)}
+        {"_tests": F.sum("size").over(family), "from_top": F.sum("size").over(descending)}
     )
-    scaled = F.expr("largest * (tests / (tests - from_top + size))")
+    scaled = F.expr("largest * (_tests / (_tests - from_top + size))")
     adjusted = counted.select(
-        *by, "p_bin", "tests", F.min(scaled).over(descending).alias("p_adjusted")
+        *by, "p_bin", "_tests", F.min(scaled).over(descending).alias("p_adjusted")
     )
-    return attach(binned, adjusted, [*by, "p_bin"]).drop("p_bin")
+    return attach(binned, materialize(adjusted), [*by, "p_bin"]).drop("p_bin")

@@ -12,9 +12,9 @@ from pairomics.functions.expressions import (
     array_of,
     derive,
     literal,
-    quoted,
     rows_of,
     summarize,
+    where_computed,
 )
 from pairomics.functions.matching import find_matches, is_valid_pattern
 from pairomics.functions.text import joined, symbol
@@ -53,14 +53,14 @@ def density(hits: str) -> str:
 
 
 def describe_motifs(df: DataFrame, motifs: Sequence[Motif]) -> DataFrame:
-    """Replace ``motif_no``, an index into ``motifs``, by ``motif``, ``regex`` and ``motif_role``."""
+    """Replace the index ``motif_no`` by that ``motif``, its ``regex`` and its ``motif_role``."""
     fields = dict(zip(Motif._fields, zip(*motifs)))
     described = {name: f"{array_of(values)}[motif_no]" for name, values in fields.items()}
     return derive(df, **described).drop("motif_no")
 
 
 def motif_catalog(library: DataFrame) -> DataFrame:
-    """The built-in motifs and those of ``library``, told apart by ``built_in``, which wins a name."""
+    """The ``built_in`` motifs, and those of ``library`` that do not take one of their names."""
     rows = [
         {**{name: literal(value) for name, value in motif._asdict().items()}, "built_in": "true"}
         for motif in BUILT_IN_MOTIFS
@@ -72,7 +72,7 @@ def motif_catalog(library: DataFrame) -> DataFrame:
 
 
 def usable_sequences(sequences: DataFrame) -> DataFrame:
-    """The rows with residues, with a clean ``gene``, null if blank, and their ``sequence_length``."""
+    """The rows with residues, their ``sequence_length`` and a clean ``gene``, null if blank."""
     return sequences.where("residues != ''").selectExpr(
         "seq_id",
         f"nullif({symbol('gene')}, '') AS gene",
@@ -81,26 +81,31 @@ def usable_sequences(sequences: DataFrame) -> DataFrame:
     )
 
 
-def newest_per_gene(sequences: DataFrame, *columns: str) -> DataFrame:
-    """For each ``gene``, the ``columns`` of its row of highest ``seq_id``. Only they are shuffled."""
-    newest = {name: f"max_by({quoted(name)}, seq_id)" for name in columns}
-    return summarize(sequences.where("gene IS NOT NULL"), ["gene"], **newest)
+def newest_sequences(sequences: DataFrame, genes: DataFrame | None = None) -> DataFrame:
+    """Each gene's usable sequence of highest ``seq_id``, for all genes or those in ``genes``."""
+    newest = summarize(
+        where_computed(usable_sequences(sequences), "gene IS NOT NULL"),
+        ["gene"],
+        seq_id="max(seq_id)",
+        residues="max_by(residues, seq_id)",
+        sequence_length="max_by(sequence_length, seq_id)",
+    )
+    if genes is None:
+        return newest
+    return newest.join(genes.select("gene").distinct(), "gene", "left_semi")
 
 
-def count_motifs(sequences: DataFrame, motifs: Sequence[Motif] = BUILT_IN_MOTIFS) -> DataFrame:
-    """For each ``gene``, its newest ``sequence_length`` and the array ``counts``, one per motif."""
-    counts = {f"count{i}": f"size({_starts(i)})" for i in range(len(motifs))}
-    found = _with_matches(usable_sequences(spread(sequences, "seq_id")), motifs)
-    counted = derive(found, **counts)
-    return newest_per_gene(counted, "sequence_length", *counts).selectExpr(
-        "gene", "sequence_length", f"array({', '.join(counts)}) AS counts"
-    )
+def count_motifs(newest: DataFrame, motifs: Sequence[Motif] = BUILT_IN_MOTIFS) -> DataFrame:
+    """For each of :func:`newest_sequences`, the array ``counts`` with the matches of each motif."""
+    counts = ", ".join(f"size({_starts(i)})" for i in range(len(motifs)))
+    found = _with_matches(newest, motifs)
+    return found.selectExpr("gene", "sequence_length", f"array({counts}) AS counts")
 
 
 def scan_motifs(
     sequences: DataFrame, motifs: Sequence[Motif] = BUILT_IN_MOTIFS, misses: bool = True
 ) -> DataFrame:
-    """One row per sequence and motif with its ``hits``, their ``density`` and 0-based ``positions``.
+    """One row per sequence and motif with ``hits``, their ``density`` and 0-based ``positions``.
 
     Matches are case-sensitive, greedy and do not overlap. Pairs without one stay only with
     ``misses``.
@@ -140,21 +145,17 @@ def _pages(library: DataFrame, size: int) -> Iterator[list[Motif]]:
         yield page
 
 
-def motif_columns(
-    sequences: DataFrame, genes: DataFrame, motifs: Sequence[Motif] = BUILT_IN_MOTIFS
-) -> DataFrame:
-    """One wide row for each of ``genes`` that has a sequence: its ``sequence_length`` and, for
-    every motif, ``<motif>_count``, ``<motif>_density`` and ``<motif>_positions``.
+def motif_columns(newest: DataFrame, motifs: Sequence[Motif] = BUILT_IN_MOTIFS) -> DataFrame:
+    """For each of :func:`newest_sequences`, one wide row with ``<motif>_count``,
+    ``<motif>_density`` and ``<motif>_positions`` for every motif.
     """
-    newest = newest_per_gene(usable_sequences(sequences), "residues", "sequence_length")
-    wanted = newest.join(genes.select("gene").distinct(), "gene", "left_semi")
     columns = {}
     for i, motif in enumerate(motifs):
         name = re.sub(r"\W", "_", motif.motif.lower())
         columns[f"{name}_count"] = f"bigint(size({_starts(i)}))"
         columns[f"{name}_density"] = density(f"size({_starts(i)})")
         columns[f"{name}_positions"] = joined(_starts(i))
-    return derive(_with_matches(wanted, motifs), **columns).drop("residues", "matches")
+    return derive(_with_matches(newest, motifs), **columns).drop("seq_id", "residues", "matches")
 
 
 def _with_matches(sequences: DataFrame, motifs: Sequence[Motif]) -> DataFrame:

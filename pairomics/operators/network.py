@@ -3,6 +3,8 @@
 *Edges* have ``node1 <= node2`` and a ``score``, with one row per pair; self-loops are edges too.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ LABEL_LENGTH = 10
 COLOR_LIMIT = 3
 """The colour scale of a network plot runs from minus to plus this log2 fold change."""
 
+_COMMON_GENES = 20_000
+
 
 def confident_reports(reports: DataFrame, cutoffs: Cutoffs = DEFAULT_CUTOFFS) -> DataFrame:
     """The reports with two named endpoints and a confident score, endpoints cleaned and ordered."""
@@ -38,24 +42,39 @@ def undirected_edges(
     return summarize(confident, [*by, "node1", "node2"], score=f"max_by(score, {latest})")
 
 
-def subnetworks(edges: DataFrame, genes: DataFrame, by: Keys = STUDY) -> DataFrame:
+def subnetworks(
+    edges: DataFrame, genes: DataFrame, by: Keys = STUDY, carry: Sequence[str] = ()
+) -> DataFrame:
     """For each list of distinct ``genes``, the edges with both endpoints in it.
 
-    Joining on a fixed endpoint would pair all edges of a hub with all lists that hold the hub. Each
-    edge is looked up from the endpoint that fewer lists hold instead, and then checked at the other.
+    A gene column named in ``carry`` is appended for both ends, as ``node1_*`` and ``node2_*``.
+    """
+    near = genes.selectExpr(*by, "gene AS near", *(f"{name} AS near_{name}" for name in carry))
+    far = genes.selectExpr(*by, "gene AS far", *(f"{name} AS far_{name}" for name in carry))
+    found = attach(attach(_away_from_hubs(edges, genes), near, ["near"]), far, [*by, "far"])
+    carried = [
+        f"IF(near {side} far, near_{name}, far_{name}) AS {end}_{name}"
+        for name in carry
+        for end, side in (("node1", "<="), ("node2", ">"))
+    ]
+    ends = ("least(near, far) AS node1", "greatest(near, far) AS node2")
+    return found.selectExpr(*by, *ends, "score", *carried)
+
+
+def _away_from_hubs(edges: DataFrame, genes: DataFrame) -> DataFrame:
+    """Call that endpoint ``near`` which fewer lists hold, so the edge can be looked up from there.
+
+    Starting from a hub would pair all its edges with all lists that hold it. The choice affects
+    only the work done, so it is enough to know a fixed number of the most common genes.
     """
-    genes = genes.select(*by, "gene")
     popularity = summarize(genes, ["gene"], lists="count(*)")
-    counted = attach(edges, popularity.toDF("node1", "lists1"), ["node1"])
-    counted = attach(counted, popularity.toDF("node2", "lists2"), ["node2"])
-    oriented = counted.selectExpr(
-        "IF(lists1 <= lists2, node1, node2) AS rare",
-        "IF(lists1 <= lists2, node2, node1) AS gene",
-        "score",
-    )
-    touching = attach(oriented, genes.withColumnRenamed("gene", "rare"), ["rare"])
-    return attach(touching, genes, [*by, "gene"], "left_semi").selectExpr(
-        *by, "least(rare, gene) AS node1", "greatest(rare, gene) AS node2", "score"
+    common = popularity.orderBy(F.desc("lists"), "gene").limit(_COMMON_GENES)
+    for end in ("1", "2"):
+        lookup = F.broadcast(common.toDF(f"node{end}", f"lists{end}"))
+        edges = attach(edges, lookup, [f"node{end}"], "left")
+    turned = "lists1 > coalesce(lists2, 0)"
+    return edges.selectExpr(
+        f"IF({turned}, node2, node1) AS near", f"IF({turned}, node1, node2) AS far", "score"
     )
 
 

@@ -5,7 +5,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 
 from pairomics.functions.expressions import derive, literal, quoted, rows_of, summarize
-from pairomics.functions.numeric import INFINITY, all_equal, cells
+from pairomics.functions.numeric import all_equal, cells, finite, is_present
 from pairomics.settings import DEFAULT_DESIGN, STUDY, Design, Keys
 
 
@@ -24,7 +24,7 @@ def sample_matrix(intensities: DataFrame, design: Design = DEFAULT_DESIGN) -> Da
             "sample_label": literal(label),
             "cohort": literal(cohort),
             "replicate": literal(replicate),
-            "intensity": cell,
+            "intensity": finite(cell),
         }
         for label, cohort, replicate, cell in samples
     ]
@@ -43,7 +43,7 @@ def row_zscores(
 
     All z-scores are null for an incomplete row, and for a constant one unless ``constant_as_zero``.
     """
-    values = _values(design)
+    values = cells(design.samples)
     gaps = {f"_gap{i}": f"{value} - _center" for i, value in enumerate(values)}
     scores = [f"try_divide({gap}, _scale)" for gap in gaps]
     if constant_as_zero:
@@ -69,16 +69,12 @@ def z_profiles(intensities: DataFrame, design: Design = DEFAULT_DESIGN) -> DataF
     return derive(standardized(intensities, design), profile=profile).drop(*names)
 
 
-def _values(design: Design) -> list[str]:
-    return [f"double({quoted(sample)})" for sample in design.samples]
-
-
 def _complete(design: Design) -> str:
-    return " AND ".join(f"abs({value}) < {INFINITY}" for value in _values(design))
+    return " AND ".join(map(is_present, cells(design.samples)))
 
 
 def _varies(design: Design) -> str:
-    return f"{_complete(design)} AND NOT {all_equal(_values(design))}"
+    return f"{_complete(design)} AND NOT {all_equal(cells(design.samples))}"
 
 
 def sample_distances(

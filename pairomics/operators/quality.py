@@ -12,11 +12,10 @@ def missing_counts(
     intensities: DataFrame, design: Design = DEFAULT_DESIGN, by: Keys = STUDY
 ) -> DataFrame:
     """Per ``sample_name``, the number of ``proteins`` and of those whose value is ``missing``."""
-    present = {f"present{i}": f"count({cell})" for i, cell in enumerate(cells(design.samples))}
-    rows = [
-        {"sample_name": literal(name), "proteins": "total", "missing": f"total - {column}"}
-        for name, column in zip(design.samples, present)
-    ]
+    present, rows = {}, []
+    for i, (name, cell) in enumerate(zip(design.samples, cells(design.samples))):
+        present[f"n{i}"] = f"count({finite(cell)})"
+        rows.append({"sample_name": literal(name), "proteins": "total", "missing": f"total - n{i}"})
     return summarize(intensities, by, total="count(*)", **present).selectExpr(*by, rows_of(rows))
 
 
@@ -29,7 +28,7 @@ def intensity_quartiles(
     value whose rank is off by at most ``n_values / accuracy``.
     """
     aggregates, rows = {}, []
-    for i, (name, cell) in enumerate(zip(design.samples, cells(design.samples))):
+    for i, (name, cell) in enumerate(zip(design.samples, map(finite, cells(design.samples)))):
         aggregates[f"n{i}"] = f"count({cell})"
         aggregates[f"q{i}"] = f"percentile_approx({cell}, array(0.25, 0.5, 0.75), {accuracy})"
         quartiles = {"q25": f"q{i}[0]", "q50": f"q{i}[1]", "q75": f"q{i}[2]"}

@@ -60,7 +60,7 @@ def rank_in_slices(df: DataFrame, by: Keys, order: Order) -> DataFrame:
         (F.sum("_rows").over(group.orderBy("_slice")) - F.col("_last")).alias("_shift"),
         F.sum("_rows").over(group).alias("_group_rows"),
     )
-    placed = attach(sliced, offsets, [*by, "_slice"])
+    placed = attach(sliced, materialize(offsets), [*by, "_slice"])
     return placed.withColumn("_rank", F.expr("_place + _shift")).drop("_place", "_shift")
 
 

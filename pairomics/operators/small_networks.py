@@ -13,13 +13,22 @@ from pairomics.settings import Keys
 
 
 class NetworkBatch(NamedTuple):
-    """Several networks as one graph. Nodes are numbered by network, then by name."""
+    """Several networks as one graph, with its nodes numbered by network and then by name.
+
+    ``first`` and ``second`` hold the ends of each edge; ``network_of`` and ``names`` describe each
+    node.
+    """
 
     first: np.ndarray
     second: np.ndarray
     network_of: np.ndarray
     names: pa.Array
 
+    @property
+    def starts(self) -> np.ndarray:
+        """The number of each network's first node."""
+        return np.flatnonzero(np.diff(self.network_of, prepend=-1))
+
 
 def map_networks(
     edges: DataFrame,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from pairomics.functions.expressions import summarize
-from pairomics.operators.motifs import KINASE_MOTIFS, count_motifs
+from pairomics.operators.motifs import KINASE_MOTIFS, count_motifs, newest_sequences
 from pairomics.operators.skew import attach
 from pairomics.settings import STUDY, Keys
 
@@ -20,7 +20,8 @@ def profile_targets(
         key,
         pathway="min_by(struct(organism, term, p_adjusted), rank)",
     )
-    sites = count_motifs(sequences, KINASE_MOTIFS).selectExpr(
+    newest = newest_sequences(sequences, hubs.selectExpr("node AS gene"))
+    sites = count_motifs(newest, KINASE_MOTIFS).selectExpr(
         "gene AS node", "aggregate(counts, 0L, (total, hits) -> total + hits) AS kinase_sites"
     )
     changes = genes.selectExpr(*by, "gene AS node", "min_log2fc AS log2fc")

@@ -23,7 +23,7 @@ _CHANGE = ("mean_s", "mean_r", "log2fc")
 def differential_expression(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Give every protein its condition means, fold change and paired t-test, and write the table."""
+    """Give every protein its condition means, fold change and paired t-test; write the table."""
     checked = read_expression(spark, table_path(data_dir, "protein_intensities"))
     tested = differential.differential_expression(checked)
     ResultFolder(spark, output_dir).write_csv(differential_expression=spread(tested, "row_id"))
@@ -34,7 +34,7 @@ def significant_proteins(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Rank each study's hits from most raised to most lowered, and write them in that order."""
-    ranked = calls.rank_significant(materialize(inputs.hits(spark, data_dir)))
+    ranked = calls.rank_significant(materialize(inputs.hits_for_writing(spark, data_dir)))
     in_order = ranked.orderBy("study_id", "rank")
     ResultFolder(spark, output_dir).write_csv(significant_proteins=in_order)
     return ranked.select(*_ROW, "rank", "protein_id", "gene", *_CHANGE, "p_value")
@@ -49,7 +49,7 @@ def top_proteins(spark: SparkSession, data_dir: str) -> DataFrame:
 def volcano_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Place every protein in its study's volcano plot; write the hits and the category counts."""
     points = calls.volcano_points(inputs.tested(spark, data_dir))
-    hits = materialize(calls.significant(points).drop("p_line", "log2fc_line"))
+    hits = materialize(inputs.hits_for_writing(spark, data_dir))
     ResultFolder(spark, output_dir).write_csv(
         volcano_proteins=hits.orderBy("study_id", hits.log2fc.desc(), "row_id"),
         category_counts=calls.count_categories(points),
@@ -84,8 +84,7 @@ def _adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_fdr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjust p-values without sorting the proteins, erring upwards by at most one percent."""
-    adjusted = fdr.approximate_bh(inputs.tested(spark, data_dir))
-    return adjusted.select(*_ROW, "p_value", "tests", "p_adjusted")
+    return fdr.approximate_bh(inputs.tested(spark, data_dir).select(*_ROW, "p_value"))
 
 
 def log2_ratio(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,22 +35,18 @@ def pathway_enrichment(
     query = materialize(inputs.query_genes(spark, data_dir))
     terms = materialize(reports.enriched_terms(query, _gene_sets(spark, data_dir), PATHWAY_LIBRARY))
     pathways = reports.pathway_table(terms)
-    ResultFolder(spark, output_dir).write_csv(
-        pathway_enrichment=pathways,
-        pathway_summary=enrichment.summarize_enrichment(inputs.studies(spark, data_dir), query, terms),
-    )
+    summary = enrichment.summarize_enrichment(inputs.studies(spark, data_dir), query, terms)
+    ResultFolder(spark, output_dir).write_csv(pathway_enrichment=pathways, pathway_summary=summary)
     return pathways
 
 
 def go_enrichment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Test all biological processes of each study; write them and a count of the significant ones."""
+    """Test all biological processes of each study; write them and count the significant ones."""
     query = materialize(unambiguous(inputs.query_genes(spark, data_dir)))
     terms = reports.enriched_terms(query, _gene_sets(spark, data_dir), PROCESS_LIBRARY)
     terms = materialize(reports.ontology_table(terms))
-    ResultFolder(spark, output_dir).write_csv(
-        go_enrichment=terms,
-        go_summary=enrichment.summarize_enrichment(inputs.studies(spark, data_dir), query, terms),
-    )
+    summary = enrichment.summarize_enrichment(inputs.studies(spark, data_dir), query, terms)
+    ResultFolder(spark, output_dir).write_csv(go_enrichment=terms, go_summary=summary)
     return terms
 
 
@@ -71,7 +67,7 @@ def go_branch_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrichment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count query genes, tested terms and significant terms per study, for pathways and processes."""
+    """Count each study's query genes and its tested and significant pathways and processes."""
     query = reports.library_queries(inputs.query_genes(spark, data_dir))
     terms = _enriched(spark, data_dir, query, PATHWAY_LIBRARY, PROCESS_LIBRARY)
     groups = reports.per_library(inputs.studies(spark, data_dir))
@@ -81,8 +77,7 @@ def enrichment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def measured_universe_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test pathways within the genes that a study measured, which corrects for detection bias."""
     measured = inputs.measured(spark, data_dir)
-    overlaps = enrichment.count_measured_overlaps(measured, _pathways(spark, data_dir))
-    return enrichment.enrich(overlaps).select(
+    return enrichment.enrich_within_measured(measured, _pathways(spark, data_dir)).select(
         "study_id", *_TERM, "universe_size", "query_size", "term_size", "observed", *_P_VALUES
     )
 
@@ -91,19 +86,16 @@ def directional_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test pathways once for each study's raised genes and once for its lowered ones."""
     by = ["study_id", "direction"]
     hits = derive(inputs.hits(spark, data_dir), direction="IF(log2fc > 0, 'up', 'down')")
-    overlaps = enrichment.count_overlaps(gene_list(hits, by), _pathways(spark, data_dir), by)
-    return enrichment.enrich(overlaps, by).select(*by, *_TERM, *_OVERLAP, *_P_VALUES)
+    terms = enrichment.enrich(gene_list(hits, by), _pathways(spark, data_dir), by)
+    return terms.select(*by, *_TERM, *_OVERLAP, *_P_VALUES)
 
 
 def custom_library_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test each study's significant genes against the gene-set files that users brought."""
-    family = ["library"]
     members = parse_gmt(read_table(spark, data_dir, "gmt_lines"))
     query = inputs.query_genes(spark, data_dir)
-    overlaps = enrichment.count_overlaps(query, members, family=family, list_genes=True)
-    return enrichment.enrich(overlaps, family=family).select(
-        "study_id", "library", "term", *_OVERLAP, *_P_VALUES, "genes"
-    )
+    terms = enrichment.enrich(query, members, family=["library"], list_genes=True)
+    return terms.select("study_id", "library", "term", *_OVERLAP, *_P_VALUES, "genes")
 
 
 def upload_pathway_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +104,7 @@ def upload_pathway_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "upload_lines")
     validated = materialize(validate_uploads(read_table(spark, data_dir, "uploads"), lines))
     query = gene_list(where_computed(call_lines(validated, lines), "significant"), by)
-    terms = enrichment.enrich(enrichment.count_overlaps(query, _pathways(spark, data_dir), by), by)
+    terms = enrichment.enrich(query, _pathways(spark, data_dir), by)
     return enrichment.best_terms(terms, by).select(*by, *_TERM, "rank", *_OVERLAP, *_P_VALUES)
 
 
@@ -121,9 +113,8 @@ def component_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     by = ["study_id", "component", "component_size"]
     modules = connected_components(materialize(inputs.networks(spark, data_dir)))
     query = modules.withColumnRenamed("node", "gene")
-    overlaps = enrichment.count_overlaps(query, _pathways(spark, data_dir), by)
-    best = enrichment.best_terms(enrichment.score_overlaps(overlaps), by, k=1)
-    return best.select(*by, *_TERM, *_OVERLAP, "p_value")
+    terms = enrichment.enrich(query, _pathways(spark, data_dir), by)
+    return enrichment.best_terms(terms, by, k=1).select(*by, *_TERM, *_OVERLAP, "p_value")
 
 
 def recurrent_pathways(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,4 +133,5 @@ def _pathways(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _enriched(spark: SparkSession, data_dir: str, query: DataFrame, *libraries: str) -> DataFrame:
-    return reports.enriched_terms(query, _gene_sets(spark, data_dir), *libraries, list_genes=False)
+    members = reports.library_members(_gene_sets(spark, data_dir), *libraries)
+    return enrichment.enrich(query, members)

@@ -34,7 +34,7 @@ def read_expression_files(
 def csv_differential_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Test the proteins of every valid upload under its own design and cutoffs; write the results."""
+    """Test the proteins of every valid upload under its own design and cutoffs; write them."""
     return analyze_uploads(*_uploads(spark, data_dir), ResultFolder(spark, output_dir))
 
 

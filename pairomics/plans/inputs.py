@@ -6,6 +6,8 @@ from pairomics.operators.calls import significant
 from pairomics.operators.differential import differential_expression
 from pairomics.operators.genes import gene_list, measured_genes, unambiguous
 from pairomics.operators.network import subnetworks, undirected_edges
+from pairomics.settings import DEFAULT_DESIGN
+from pairomics.sources.expression import coerce_numeric
 from pairomics.sources.tables import read_table
 
 
@@ -27,6 +29,11 @@ def hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return significant(tested(spark, data_dir))
 
 
+def hits_for_writing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The significant proteins, with NaN and infinite cells as null like all missing values."""
+    return coerce_numeric(hits(spark, data_dir), DEFAULT_DESIGN.samples)
+
+
 def query_genes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each study's distinct significant genes."""
     return gene_list(hits(spark, data_dir))

@@ -7,7 +7,6 @@ from pairomics.operators import motif_enrichment, motifs
 from pairomics.operators.fdr import bh_adjust, bh_adjust_small_families
 from pairomics.operators.skew import attach
 from pairomics.plans import inputs
-from pairomics.session import concurrently
 from pairomics.sources.fasta import parse_fasta
 from pairomics.sources.results import ResultFolder
 from pairomics.sources.scanner import parse_scanner_reports
@@ -58,7 +57,7 @@ def protein_motif_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Describe each significant gene's built-in motifs in one wide row, and write the table."""
-    genes = inputs.query_genes(spark, data_dir)
+    genes = materialize(inputs.query_genes(spark, data_dir))
     table = materialize(reports.motif_count_table(genes, _sequences(spark, data_dir)))
     ResultFolder(spark, output_dir).write_csv(protein_motif_counts=table)
     return table
@@ -96,33 +95,29 @@ def best_motif(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def motif_fisher_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test exactly whether significant genes carry each built-in motif more often than others."""
-    counts = motifs.count_motifs(_sequences(spark, data_dir))
+    counts = motifs.count_motifs(_newest(spark, data_dir))
     cohorts = motif_enrichment.sequence_cohorts(inputs.measured(spark, data_dir), counts)
     tested = motif_enrichment.fisher_test(motif_enrichment.motif_totals(cohorts))
     return bh_adjust_small_families(tested).select(*_FISHER_COLUMNS)
 
 
 def scanner_motif_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the exact carrier test on the motifs that an outside scanner found, and add their roles."""
+    """Run the exact carrier test on the motifs that an outside scanner found."""
     hits = parse_scanner_reports(read_table(spark, data_dir, "scanner_lines"))
     return _test_carriers(spark, data_dir, hits)
 
 
 def library_motif_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the exact carrier test on the curated motifs, searched in each gene's newest sequence."""
-    usable = motifs.usable_sequences(_sequences(spark, data_dir))
-    newest = motifs.newest_per_gene(usable, "seq_id", "residues")
-    hits = motifs.scan_library(newest, read_table(spark, data_dir, "motif_library"))
-    return _test_carriers(spark, data_dir, hits)
+    library = read_table(spark, data_dir, "motif_library")
+    return _test_carriers(spark, data_dir, motifs.scan_library(_newest(spark, data_dir), library))
 
 
 def motif_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the nodes and edges of each study's network that involve each built-in motif."""
-    edges, counts = concurrently(
-        spark,
-        lambda: materialize(inputs.networks(spark, data_dir)),
-        lambda: materialize(motifs.count_motifs(_sequences(spark, data_dir))),
-    )
+    edges = materialize(inputs.networks(spark, data_dir))
+    nodes = edges.selectExpr("explode(array(node1, node2)) AS gene")
+    counts = motifs.count_motifs(motifs.newest_sequences(_sequences(spark, data_dir), nodes))
     return motif_enrichment.motif_interactions(edges, counts).select(
         "study_id", "motif", "motif_role", "carriers", "edges_one", "edges_both"
     )
@@ -132,10 +127,13 @@ def _sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "protein_sequences")
 
 
+def _newest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return motifs.newest_sequences(_sequences(spark, data_dir))
+
+
 def _cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    usable = motifs.usable_sequences(_sequences(spark, data_dir))
-    newest = motifs.newest_per_gene(usable, "seq_id", "sequence_length")
-    return motif_enrichment.sequence_cohorts(inputs.measured(spark, data_dir), newest)
+    measured = inputs.measured(spark, data_dir)
+    return motif_enrichment.sequence_cohorts(measured, _newest(spark, data_dir))
 
 
 def _test_carriers(spark: SparkSession, data_dir: str, hits: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def clustered_heatmap(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Order each study's 50 strongest hits and its samples for a heatmap, and write those hits."""
-    top = materialize(strongest(inputs.hits(spark, data_dir)))
+    top = materialize(strongest(inputs.hits_for_writing(spark, data_dir)))
     ResultFolder(spark, output_dir).write_csv(top_proteins=top.orderBy("study_id", "rank"))
     return heatmap.clustered_heatmap(top)
 

@@ -7,17 +7,27 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from pairomics.workspace import input_file_count
+
 T = TypeVar("T")
 
 RECOMMENDED_SETTINGS = {
+    # Split the hot keys of a join, even where that costs another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.session.timeZone": "UTC",
+    # Compile a stage once however many steps share it, and never into a method too long for the
+    # JIT compiler, which designs with many replicates would reach.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streams accept rows however late, so their state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 
@@ -42,7 +52,7 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
 
     A table with at least as many files as the cluster has cores is left as it is.
     """
-    if len(df.inputFiles()) >= df.sparkSession.sparkContext.defaultParallelism:
+    if input_file_count(df) >= df.sparkSession.sparkContext.defaultParallelism:
         return df
     return df.repartition(parallelism(df), *keys)
 

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 from pairomics.functions.expressions import summarize
 from pairomics.operators.skew import attach
 from pairomics.settings import Keys
-from pairomics.workspace import matching_paths
+from pairomics.workspace import list_names
 
 _SNAPSHOTS = "snapshots"
 _CHANGES = "changes"
@@ -35,7 +35,7 @@ class KeyedTable:
         self.max_change_sets = max_change_sets
 
     def exists(self) -> bool:
-        return bool(self._versions(_SNAPSHOTS))
+        return self._current()[0] is not None
 
     def upsert(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Make ``rows`` the only rows of their keys. A key may have any number of rows.
@@ -75,10 +75,13 @@ class KeyedTable:
         return unchanged.select(columns).union(changed.where("_live").select(columns))
 
     def _current(self) -> tuple[int | None, list[int]]:
-        snapshot = max(self._versions(_SNAPSHOTS), default=None)
+        """The newest complete snapshot and the complete change sets after it."""
+        newest_first = reversed(self._versions(_SNAPSHOTS))
+        snapshot = next((v for v in newest_first if self._is_complete(_SNAPSHOTS, v)), None)
         if snapshot is None:
             return None, []
-        return snapshot, [version for version in self._versions(_CHANGES) if version > snapshot]
+        later = [version for version in self._versions(_CHANGES) if version > snapshot]
+        return snapshot, [version for version in later if self._is_complete(_CHANGES, version)]
 
     def _scan(self, kind: str, versions: list[int]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema.toDDL()}, _live boolean, _version bigint")
@@ -86,14 +89,16 @@ class KeyedTable:
         return reader.option("basePath", f"{self.path}/{kind}").parquet(*folders)
 
     def _write(self, kind: str, rows: DataFrame) -> None:
-        version = max(self._versions("*", complete=False), default=0) + 1
+        version = max(self._versions(_SNAPSHOTS) + self._versions(_CHANGES), default=0) + 1
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(self._folder(kind, version))
 
-    def _folder(self, kind: str, version: int | str) -> str:
+    def _folder(self, kind: str, version: int) -> str:
         return f"{self.path}/{kind}/_version={version}"
 
-    def _versions(self, kind: str, complete: bool = True) -> list[int]:
-        suffix = "/_SUCCESS" if complete else ""
-        paths = matching_paths(self.spark, self._folder(kind, "*") + suffix)
-        return [int(path.removesuffix(suffix).rpartition("=")[2]) for path in paths]
+    def _versions(self, kind: str) -> list[int]:
+        names = list_names(self.spark, f"{self.path}/{kind}")
+        return sorted(int(name.partition("=")[2]) for name in names if name.startswith("_version="))
+
+    def _is_complete(self, kind: str, version: int) -> bool:
+        return bool(list_names(self.spark, f"{self._folder(kind, version)}/_SUCCESS"))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pairomics.session import concurrently
-from pairomics.workspace import new_folder
+from pairomics.settings import InvalidInput
+from pairomics.workspace import list_names, new_folder
 
 # RFC 4180: quotes are doubled, and white space is part of a field.
 _CSV = {
@@ -20,6 +21,8 @@ _CSV = {
 # A CSV file with line breaks in its fields can be read by one task only, so files are kept modest.
 _ROWS_PER_FILE = 2_000_000
 
+_WRITTEN_BY_SPARK = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", "__magic")
+
 
 class ResultFolder:
     """A folder with one subfolder per result table. Writing a table replaces its earlier version.
@@ -43,7 +46,7 @@ class ResultFolder:
 
     def _write_csv(self, name: str, table: DataFrame) -> None:
         writer = table.write.options(**_CSV, emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE)
-        writer.csv(self.location(name), mode="overwrite")
+        writer.csv(self._replaceable(name), mode="overwrite")
 
     def read_csv(self, name: str, schema: StructType | str) -> DataFrame:
         """Read a table back. A header or a field that does not fit ``schema`` is an error."""
@@ -51,4 +54,12 @@ class ResultFolder:
         return reader.csv(self.location(name), schema, mode="FAILFAST")
 
     def write_parquet(self, name: str, table: DataFrame) -> None:
-        table.write.parquet(self.location(name), mode="overwrite")
+        table.write.parquet(self._replaceable(name), mode="overwrite")
+
+    def _replaceable(self, name: str) -> str:
+        """The table's location, provided that it holds nothing but an earlier write of a table."""
+        location = self.location(name)
+        entries = list_names(self.spark, location)
+        if not all(entry.startswith(_WRITTEN_BY_SPARK) for entry in entries):
+            raise InvalidInput(f"{location} holds files that are no results; choose another folder")
+        return location

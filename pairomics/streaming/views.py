@@ -11,12 +11,13 @@ from pairomics.functions.numeric import cells, count_present
 from pairomics.operators.calls import classify, count_hits, significant
 from pairomics.operators.differential import differential_expression
 from pairomics.operators.enrichment import term_sizes
-from pairomics.operators.genes import gene_list
+from pairomics.operators.genes import gene_mentions
 from pairomics.operators.network import confident_reports
 from pairomics.operators.revisions import latest_revisions
 from pairomics.operators.skew import attach
 from pairomics.settings import DEFAULT_CUTOFFS, DEFAULT_DESIGN, Cutoffs, Design, Keys
 from pairomics.sources.results import ResultFolder
+from pairomics.streaming.deduplication import first_arrivals
 from pairomics.streaming.sinks import append_available, upsert_available
 from pairomics.workspace import materialize
 
@@ -39,9 +40,9 @@ def track_daily_counts(
     design: Design = DEFAULT_DESIGN,
     cutoffs: Cutoffs = DEFAULT_CUTOFFS,
 ) -> DataFrame:
-    """Keep ``daily_counts`` of proteins, missing cells and hits per study and day of measurement."""
+    """Keep ``daily_counts`` of proteins, missing cells and hits per study and day measured."""
     key = ["study_id", "quantified_on"]
-    dated = derive(intensities.where("quantified_at IS NOT NULL"), quantified_on="date(quantified_at)")
+    dated = derive(intensities, quantified_on="date(quantified_at)").dropna(subset="quantified_at")
     missing = f"sum({len(design.samples)} - {count_present(cells(design.samples))})"
     counts = count_hits(differential_expression(dated, design), cutoffs, key, missing_cells=missing)
     return upsert_available(counts.drop("significant"), results, "daily_counts", key)
@@ -84,15 +85,16 @@ def track_revised_calls(
 def track_edges(
     reports: DataFrame, results: ResultFolder, cutoffs: Cutoffs = DEFAULT_CUTOFFS
 ) -> DataFrame:
-    """Keep ``edges``: each confident pair's newest score, distinct reports and first report date."""
+    """Keep ``edges``: each confident pair's newest score, distinct reports and first date."""
     key = ["node1", "node2"]
+    confident = derive(confident_reports(reports, cutoffs), reported_on="date(reported_at)")
     edges = summarize(
-        confident_reports(reports, cutoffs).dropDuplicates(["interaction_id"]),
+        first_arrivals(confident.drop("reported_at"), ["interaction_id"]),
         key,
         score="max_by(score, interaction_id)",
         interaction_id="max(interaction_id)",
         reports="count(*)",
-        first_reported_on="date(min(reported_at))",
+        first_reported_on="min(reported_on)",
     )
     return upsert_available(edges, results, "edges", key)
 
@@ -111,7 +113,8 @@ def track_term_overlaps(
     """
     key = ["study_id", *family, "term"]
     sized = materialize(attach(members.distinct(), term_sizes(members, family), [*family, "term"]))
-    genes = gene_list(significant(differential_expression(intensities, design), cutoffs))
+    hits = significant(differential_expression(intensities, design), cutoffs)
+    genes = first_arrivals(gene_mentions(hits.select("study_id", "gene")), ["study_id", "gene"])
     overlaps = summarize(
         genes.join(sized, "gene"), key, observed="count(*)", term_size="max(term_size)"
     )

@@ -58,10 +58,21 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
             file_system.delete(path, True)
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob, on any file system that Spark can read."""
-    file_system, path = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(path) or []]
+def list_names(spark: SparkSession, location: str) -> list[str]:
+    """The names in a folder on any file system that Spark can read. A file lists itself."""
+    file_system, path = _locate(spark, location)
+    if not file_system.exists(path):
+        return []
+    jvm = spark._jvm
+    paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
+    # Joined in the JVM, any number of paths comes over in one call.
+    listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return [line.rpartition("/")[2] for line in listing.splitlines()]
+
+
+def input_file_count(df: DataFrame) -> int:
+    """How many files ``df`` reads, without fetching their names one by one."""
+    return len(df._jdf.inputFiles())
 
 
 def _locate(spark: SparkSession, location: str) -> tuple:

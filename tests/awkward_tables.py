@@ -1,4 +1,4 @@
-"""A small data folder full of corner cases. Every row is made up, and much is corrupt on purpose."""
+"""A small data folder of corner cases. Every row is made up, and much is corrupt on purpose."""
 
 import random
 from datetime import datetime
@@ -197,13 +197,15 @@ def _sequences(chance):
 
 
 FASTA_FILES = {
-    1: f"stray\n>tp53 first > second\r\nAC D\r\n;note\n\nef{NO_BREAK}*\n>\nKK\n> \t{BETA}x y\n>A\n >B",
+    1: f"stray\n>tp53 first > second\r\nAC D\r\n;note\n\nef{NO_BREAK}*\n"
+    f">\nKK\n> \t{BETA}x y\n>A\n >B",
     2: "no header at all",
     3: ">A\nMM\n>A\nNN",
 }
 
 SCANNER_FILES = {
-    1: "motif\tgene\tstart\n#M1\tTP53\t5\nM1\ttp53\t10\nM1\t TP53\t2\t9\r\nM1\tG4\t0\nM1\tG5\t?\nM1\t\t4",
+    1: "motif\tgene\tstart\n#M1\tTP53\t5\nM1\ttp53\t10\nM1\t TP53\t2\t9\r\n"
+    "M1\tG4\t0\nM1\tG5\t?\nM1\t\t4",
     2: "M1\tTP53\t010\r\nm1\tG6\t1234567890\n\tG6\t1\nM1\n\n #M\tTP53\t1\nM1\tG7\t+3",
     3: "\n".join(f"M{number % 3}\t{gene}\t{number + 1}" for number, gene in enumerate(GENES)),
 }

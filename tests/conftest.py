@@ -50,6 +50,6 @@ def configure(spark):
 
 @pytest.fixture(params=["in_one_task", "across_tasks"])
 def either_route(request, configure):
-    """Run a test twice: once as usual, and once with groups of over 20 rows counting as too large."""
+    """Run a test twice: as usual, and with groups of over 20 rows counting as too large."""
     if request.param == "across_tasks":
         configure({TASK_ROWS_SETTING: 20})

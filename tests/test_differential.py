@@ -19,7 +19,11 @@ from tests.helpers import INF, NAN, assert_same_rows, final_plan, frame, rows
 # Gene and intensities, then log2fc, pairs, t, p, adjusted p and unpaired p as worked out by hand.
 WORKED = [
     ("TP53", (10, 11, 12, 12, 13.5, 13.9), (2.133333, 3, 11.494739, 0.007484, 0.010477, 0.059382)),
-    ("a1; B1", (15, 15.2, 14.9, 13, 13.1, 13.1), (-1.966667, 3, -22.299904, 0.002005, 0.004678, 0.000629)),
+    (
+        "a1; B1",
+        (15, 15.2, 14.9, 13, 13.1, 13.1),
+        (-1.966667, 3, -22.299904, 0.002005, 0.004678, 0.000629),
+    ),
     ("EGFR", (8, 9, 10, 9, 8, 10.3), (0.1, 3, 0.170664, 0.880192, 0.880192, 0.915229)),
     (None, (5, 5.5, 6, 6.1, 6.7, 7), (1.1, 3, 19.052559, 0.002743, 0.004801, 0.048777)),
     ("MYC;T", (7, 7, 7, 8, 8, 8), (1.0, 3, INF, 0.0, 0.0, 0.0)),
@@ -38,7 +42,7 @@ def proteins(spark):
 
 def test_worked_example(proteins):
     adjusted = bh_adjust(differential_expression(proteins))
-    paired = sorted(rows(adjusted, "row_id", "log2fc", "n_pairs", "t_stat", "p_value", "p_adjusted"))
+    paired = rows(adjusted, "row_id", "log2fc", "n_pairs", "t_stat", "p_value", "p_adjusted")
     unpaired = dict(rows(welch_ttest(proteins), "row_id", "p_value"))
     assert_same_rows(
         [(*row, unpaired[row[0]]) for row in paired],

@@ -20,7 +20,7 @@ def query(spark):
 
 
 def test_worked_example(query, members):
-    terms = enrichment.enrich(enrichment.count_overlaps(query, members, list_genes=True))
+    terms = enrichment.enrich(query, members, list_genes=True)
     assert_same_rows(
         rows(terms, "term", "overlap_text", "genes", "p_value", "p_adjusted", "odds_ratio"),
         [
@@ -33,7 +33,7 @@ def test_worked_example(query, members):
 
 
 def test_a_fixed_universe_replaces_the_library_size(query, members):
-    terms = enrichment.enrich(enrichment.count_overlaps(query, members, universe_size=20_000))
+    terms = enrichment.enrich(query, members, universe_size=20_000)
     expected = brute_force.hypergeometric_tail(3, 5, 5, 20_000)
     assert dict(rows(terms, "term", "p_value"))["A"] == pytest.approx(expected, rel=1e-10, abs=0)
 

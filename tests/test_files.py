@@ -89,15 +89,17 @@ def test_upload_job_on_files_records_what_it_cannot_use(spark, tmp_path, tables)
     expected = sql_rows(tables, "csv_differential_job")[1]
     assert_same_rows(rows(result), expected)
     assert len(written(out / "all_proteins")) == len(expected)
-    hits = [(int(r["upload_id"]), -float(r["log2fc"])) for r in written(out / "significant_proteins")]
+
+    def fields(table, *names):
+        return [tuple(row[name] for name in names) for row in written(out / table)]
+
+    hits = [(int(n), -float(fc)) for n, fc in fields("significant_proteins", "upload_id", "log2fc")]
     assert hits == sorted(hits) and len(hits) == sum(row[-1] for row in expected)
-    assert sorted(int(row["upload_id"]) for row in written(out / "refused_uploads")) == [*range(3, 11)]
-    assert sorted((row["line_no"], row["problem"]) for row in written(out / "unreadable_lines")) == [
-        ("4", "unclosed_quote"),
-        ("5", "too_many_fields"),
-    ]
-    missing = {(r["upload_id"], r["sample_name"]): r["missing"] for r in written(out / "missing_values")}
-    assert (missing["1", "S1"], missing["1", "S2"], missing["2", "R1"]) == ("3", "2", "0")
+    assert sorted(int(n) for (n,) in fields("refused_uploads", "upload_id")) == [*range(3, 11)]
+    problems = sorted(fields("unreadable_lines", "line_no", "problem"))
+    assert problems == [("4", "unclosed_quote"), ("5", "too_many_fields")]
+    missing = set(fields("missing_values", "upload_id", "sample_name", "missing"))
+    assert {("1", "S1", "3"), ("1", "S2", "2"), ("2", "R1", "0")} <= missing
 
 
 def test_a_plain_csv_becomes_one_study_in_file_order(spark, tmp_path):
@@ -130,4 +132,12 @@ def test_any_text_survives_csv_and_a_second_write_replaces_the_first(spark, tmp_
     results.write_csv(table=table)
     results.write_csv(table=table)
     assert_same_rows(rows(results.read_csv("table", table.schema)), data, relative=0, absolute=0)
-    assert sorted(row["text"] for row in written(tmp_path / "table")) == sorted(t or "" for t, _ in data)
+    seen_by_others = [row["text"] for row in written(tmp_path / "table")]
+    assert sorted(seen_by_others) == sorted(text or "" for text, _ in data)
+
+
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    write_files(tmp_path / "summary", {"thesis.txt": "years of work"})
+    with pytest.raises(InvalidInput, match="no results"):
+        ResultFolder(spark, tmp_path).write_csv(summary=spark.range(1))
+    assert (tmp_path / "summary" / "thesis.txt").exists()

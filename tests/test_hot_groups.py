@@ -21,7 +21,8 @@ def p_values():
     chance = random.Random(4)
 
     def draw():
-        return chance.choice([0.03, 0.03, 0.03, 0.0, 1.0, None, chance.random(), chance.random() ** 9])
+        varying = [chance.random(), chance.random() ** 9]
+        return chance.choice([0.03, 0.03, 0.03, 0.0, 1.0, None, *varying])
 
     return [(n, chance.choice([1] * 20 + [2, 3]), draw()) for n in range(300)] + [(300, 4, None)]
 
@@ -47,7 +48,7 @@ def test_adjustment_equals_brute_force(tests_table, p_values, either_route):
     assert_same_rows(rows(bh_adjust(tests_table)), exact_adjustment(p_values), absolute=0)
 
 
-def test_approximate_adjustment_is_never_too_low(tests_table, p_values):
+def test_approximate_adjustment_is_never_too_low(tests_table, p_values, either_route):
     exact = {row_id: q for row_id, _, _, q in exact_adjustment(p_values) if q is not None}
     coarse = dict(rows(approximate_bh(tests_table, tolerance=0.5), "row_id", "p_adjusted"))
     assert coarse.keys() == exact.keys()
@@ -112,7 +113,7 @@ def test_a_hot_join_key_is_split_even_between_two_aggregations(spark, configure,
         "refresh_revised_studies",
     ],
 )
-def test_queries_give_the_same_rows_when_most_groups_are_oversized(spark, configure, tmp_path, name):
+def test_results_are_the_same_when_most_groups_are_oversized(spark, configure, tmp_path, name):
     write_awkward_tables(tmp_path)
     configure({TASK_ROWS_SETTING: 8})
     columns, expected = sql_rows(tmp_path, name)

@@ -35,11 +35,12 @@ def connected(nodes, extra_edges, seed):
 
 
 def table(spark, graphs):
-    return frame(spark, EDGES, [(n, *edge, 0.9) for n, edges in enumerate(graphs) for edge in edges])
+    data = [(n, *edge, 0.9) for n, edges in enumerate(graphs) for edge in edges]
+    return frame(spark, EDGES, data)
 
 
 def true_diameters(graphs):
-    return [(n, graph.diameter(list(graph.neighbors))) for n, graph in enumerate(map(Graph, graphs))]
+    return [(n, graph.diameter(graph.neighbors)) for n, graph in enumerate(map(Graph, graphs))]
 
 
 def test_worked_example(spark):
@@ -102,7 +103,8 @@ def test_partners_are_the_same_whether_or_not_hubs_are_shared(spark, either_rout
     pairs = sorted({*named(spokes), *scattered(300, 400, 6)})
     edges = [(a, b, chance.choice([0.7, 0.8, 0.9, 1.0])) for a, b in pairs]
     lists = {
-        study: {f"N{n}" for n in chance.sample(range(3), study % 4) + chance.sample(range(300), size)}
+        study: {f"N{n}" for n in chance.sample(range(3), study % 4)}
+        | {f"N{n}" for n in chance.sample(range(300), size)}
         for study, size in enumerate([1, 0, 0, 0, 5, 5, 5, 5, 150, 150, 150, 150])
     }
 

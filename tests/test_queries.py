@@ -85,7 +85,7 @@ def test_heatmap_and_its_linkage(run, data_dir):
     for study_id, ids, z in matrices(data_dir, "top_proteins"):
         if len(ids) < 2:
             continue
-        trees = {"protein": brute_force.average_linkage(z), "sample": brute_force.average_linkage(z.T)}
+        trees = dict(zip(("protein", "sample"), map(brute_force.average_linkage, (z, z.T))))
         for axis, (merges, _) in trees.items():
             steps += [(study_id, axis, number, *merge) for number, merge in enumerate(merges)]
         cells += [
@@ -113,7 +113,8 @@ def test_pca_variance(run, data_dir):
     expected = []
     for study_id, ids, z in matrices(data_dir):
         percents = brute_force.principal_components(z)[1].tolist()
-        expected += [(study_id, i + 1, len(ids), percents[i], sum(percents[: i + 1])) for i in range(5)]
+        for n in range(1, 6):
+            expected.append((study_id, n, len(ids), percents[n - 1], sum(percents[:n])))
     assert_same_rows(rows(run("pca_variance")), expected)
 
 
@@ -147,7 +148,7 @@ def test_approx_intensity_quantiles(run, data_dir):
         values = sorted(value for value in samples[study_id, name] if value is not None)
         assert n == len(values)
         for share, quartile in zip((0.25, 0.5, 0.75), quartiles):
-            near = [v for place, v in enumerate(values, 1) if abs(place - share * n) <= 0.01 * n + 1]
+            near = [v for at, v in enumerate(values, 1) if abs(at - share * n) <= 0.01 * n + 1]
             assert quartile in (near or [None])
 
 
