@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from pairomics.functions.expressions import derive, summarize
 from pairomics.functions.numeric import squared_distance
-from pairomics.operators.blocks import as_matrix, block_result, block_schema, rank_along_curve
+from pairomics.operators.blocks import as_matrix, map_blocks, rank_along_curve
 from pairomics.operators.ranking import rank_small_groups
 from pairomics.operators.skew import attach, split_by_size
-from pairomics.session import parallelism
 from pairomics.settings import DEFAULT_DESIGN, STUDY, Design, Keys
 from pairomics.workspace import materialize
 
@@ -44,23 +43,19 @@ def cluster_profiles(
 
 
 def _cluster_in_tasks(profiles: DataFrame, by: Keys, k: int) -> DataFrame:
-    def cluster(study: pa.Table) -> pa.Table:
-        study = study.sort_by("row_id")
+    def cluster(study: pa.Table) -> dict:
         points = as_matrix(study["profile"])
         labels, means = _k_means(points, np.ones(len(points)), k)
         _, first_rows, sizes = np.unique(labels, return_index=True, return_counts=True)
-        return block_result(
-            study,
-            by,
-            row_id=study["row_id"],
-            cluster_id=first_rows.argsort().argsort()[labels] + 1,
-            cluster_size=sizes[labels],
-            distance=np.linalg.norm(points - means[labels], axis=1),
-        )
+        return {
+            "row_id": study["row_id"],
+            "cluster_id": first_rows.argsort().argsort()[labels] + 1,
+            "cluster_size": sizes[labels],
+            "distance": np.linalg.norm(points - means[labels], axis=1),
+        }
 
     columns = "row_id bigint, cluster_id bigint, cluster_size bigint, distance double"
-    grouped = profiles.repartition(parallelism(profiles), *by).groupBy(*by)
-    return grouped.applyInArrow(cluster, block_schema(profiles, by, columns))
+    return map_blocks(profiles, by, [], cluster, columns)
 
 
 def _starting_centers(profiles: DataFrame, by: Keys, k: int, samples: int, runs: int) -> DataFrame:
@@ -69,17 +64,16 @@ def _starting_centers(profiles: DataFrame, by: Keys, k: int, samples: int, runs:
     condensed = summarize(
         derive(ranked, run=f"(rank - 1) * {runs} DIV group_rows"),
         [*by, "run"],
+        row_id="min(row_id)",
         weight="count(*)",
         profile=_mean_profile(samples),
     )
 
-    def fit(study: pa.Table) -> pa.Table:
-        study = study.sort_by("run")
+    def fit(study: pa.Table) -> dict:
         _, means = _k_means(as_matrix(study["profile"]), np.asarray(study["weight"]), k)
-        return block_result(study, by, label=np.arange(len(means)), mean=means.tolist())
+        return {"label": np.arange(len(means)), "mean": means.tolist()}
 
-    schema = block_schema(profiles, by, "label bigint, mean array<double>")
-    return condensed.groupBy(*by).applyInArrow(fit, schema)
+    return map_blocks(condensed, by, [], fit, "label bigint, mean array<double>")
 
 
 def _refine(
@@ -88,7 +82,7 @@ def _refine(
     """Lloyd's algorithm with one aggregation per step, which also counts the rows that moved."""
 
     def label(rows: DataFrame, means: DataFrame) -> DataFrame:
-        listed = summarize(means, by, choices="collect_list(struct(label, mean))")
+        listed = materialize(summarize(means, by, choices="collect_list(struct(label, mean))"))
         gap = squared_distance("profile", "choice.mean", samples)
         nearest = f"array_min(transform(choices, choice -> struct({gap}, choice.label AS label)))"
         return derive(attach(rows, listed, by), label=f"{nearest}.label").drop("choices")
@@ -97,7 +91,7 @@ def _refine(
         totals = {"cluster_size": "count(*)", "first_row": "min(row_id)", **more}
         return materialize(summarize(rows, [*by, "label"], mean=_mean_profile(samples), **totals))
 
-    labelled = label(profiles, materialize(centers))
+    labelled = label(profiles, centers)
     means = means_of(labelled)
     while True:
         relabelled = label(labelled.withColumnRenamed("label", "before"), means)

@@ -7,14 +7,15 @@ study fits in one block. The distance of two summarised subtrees is the root of
 cross distance, which is close to their mean cross distance while they are tight.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pairomics.functions.linkage import average_linkage, leaf_order, squared_distances
-from pairomics.operators.blocks import as_matrix, block_result, block_schema, cut_into_blocks
+from pairomics.operators.blocks import as_matrix, cut_into_blocks, map_blocks
 from pairomics.operators.skew import split_by_size
-from pairomics.session import parallelism
 from pairomics.settings import STUDY, Keys
 from pairomics.workspace import materialize
 
@@ -24,7 +25,7 @@ _MERGED = """row_id bigint, parent bigint, leaves_before bigint, join_height dou
     profile array<double>, spread double, leaves bigint, height double"""
 
 
-def full_dendrogram(profiles: DataFrame, by: Keys = STUDY, block_rows: int = 1024) -> DataFrame:
+def full_dendrogram(profiles: DataFrame, by: Keys = STUDY, block_rows: int = 2048) -> DataFrame:
     """Each ``row_id``'s ``leaf_order`` from 1, and the ``join_height`` at which it meets the leaf
     before it, null for the first.
 
@@ -43,13 +44,13 @@ def full_dendrogram(profiles: DataFrame, by: Keys = STUDY, block_rows: int = 102
 def _place(subtrees: DataFrame, by: Keys, block_rows: int, level: int) -> DataFrame:
     """Where every subtree, named by its leftmost ``row_id``, starts in its study's final tree."""
     small, large = split_by_size(subtrees, by, block_rows)
-    finished = _merge(small, by, by, finish=True)
+    finished = map_blocks(small, by, [], lambda study: _merge_block(study, 1), _MERGED)
     placed = finished.select(*by, "row_id", "leaves_before", "join_height")
     if large is None:
         return placed
 
     blocks = cut_into_blocks(large, by, str(level), block_rows)
-    merged = materialize(_merge(blocks, by, [*by, "block"], finish=False))
+    merged = materialize(map_blocks(blocks, by, ["block"], _shrink_block, _MERGED))
     parents = merged.where("row_id = parent").select(*subtrees.columns)
     above = _place(parents, by, block_rows, level + 1).toDF(*by, "parent", "start", "parent_joins")
     return placed.union(
@@ -59,13 +60,8 @@ def _place(subtrees: DataFrame, by: Keys, block_rows: int, level: int) -> DataFr
     )
 
 
-def _merge(subtrees: DataFrame, by: Keys, block_keys: Keys, finish: bool) -> DataFrame:
-    def merge(block: pa.Table) -> pa.Table:
-        trees = 1 if finish else -(-len(block) // _SHRINK)
-        return block_result(block, by, **_merge_block(block.sort_by("row_id"), trees))
-
-    grouped = subtrees.repartition(parallelism(subtrees), *block_keys).groupBy(*block_keys)
-    return grouped.applyInArrow(merge, block_schema(subtrees, by, _MERGED))
+def _shrink_block(block: pa.Table) -> dict:
+    return _merge_block(block, math.ceil(len(block) / _SHRINK))
 
 
 def _merge_block(block: pa.Table, trees: int) -> dict:

@@ -5,9 +5,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pairomics.functions.expressions import summarize
-from pairomics.operators.blocks import as_matrix, block_result, block_schema, cut_into_blocks
+from pairomics.operators.blocks import as_matrix, cut_into_blocks, map_blocks
 from pairomics.operators.skew import split_by_size
-from pairomics.session import parallelism
 from pairomics.settings import STUDY, Keys
 from pairomics.workspace import materialize
 
@@ -26,14 +25,14 @@ def nearest_profiles(
     small, large = split_by_size(
         materialize(profiles.select(*by, "row_id", "profile")), by, block_rows
     )
-    exact = _search_blocks(small, by, by, k)
+    exact = _search_blocks(small, by, [], k)
     if large is None:
         return exact
 
     copies = large.selectExpr("*", f"explode(sequence(1, {curves})) AS curve")
     blocks = cut_into_blocks(copies, [*by, "curve"], "curve", block_rows)
     best = summarize(
-        _search_blocks(blocks, by, [*by, "curve", "block"], k),
+        _search_blocks(blocks, by, ["curve", "block"], k),
         [*by, "row_id"],
         nearest=f"slice(sort_array(collect_set(struct(distance, neighbor_id))), 1, {k})",
     )
@@ -43,24 +42,20 @@ def nearest_profiles(
     )
 
 
-def _search_blocks(profiles: DataFrame, by: Keys, block_keys: Keys, k: int) -> DataFrame:
-    def search(block: pa.Table) -> pa.Table:
-        block = block.sort_by("row_id")
+def _search_blocks(profiles: DataFrame, by: Keys, within: Keys, k: int) -> DataFrame:
+    def search(block: pa.Table) -> dict:
         ids = np.asarray(block["row_id"])
         nearest, distances = _nearest(as_matrix(block["profile"]), min(k, len(ids) - 1))
         rows, places = np.indices(nearest.shape).reshape(2, -1)
-        return block_result(
-            block,
-            by,
-            row_id=ids[rows],
-            rank=places + 1,
-            neighbor_id=ids[nearest.ravel()],
-            distance=distances.ravel(),
-        )
+        return {
+            "row_id": ids[rows],
+            "rank": places + 1,
+            "neighbor_id": ids[nearest.ravel()],
+            "distance": distances.ravel(),
+        }
 
     columns = "row_id bigint, rank bigint, neighbor_id bigint, distance double"
-    grouped = profiles.repartition(parallelism(profiles), *block_keys).groupBy(*block_keys)
-    return grouped.applyInArrow(search, block_schema(profiles, by, columns))
+    return map_blocks(profiles, by, within, search, columns)
 
 
 def _nearest(points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

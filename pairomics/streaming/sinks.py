@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pairomics.settings import Keys
 from pairomics.sources.keyed_table import KeyedTable
 from pairomics.sources.results import ResultFolder
+from pairomics.workspace import materialize
 
 
 def append_available(rows: DataFrame, results: ResultFolder, name: str) -> DataFrame:
@@ -26,16 +27,21 @@ def upsert_available(
     results: ResultFolder,
     name: str,
     key: Keys,
-    finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    finish: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Upsert the changed rows of a streaming aggregation into a table, after ``finish``.
+    """Upsert the changed rows of a streaming aggregation into a table.
 
     The rows hold totals, not increments, so a batch that is replayed after a stop does no harm.
+    ``finish`` may complete each batch. It gets stored rows, whose size Spark knows when joining.
     """
-    schema = finish(results.spark.createDataFrame([], updates.schema)).schema
-    table = KeyedTable(results.spark, results.location(name), key, schema)
-    writer = updates.writeStream.outputMode("update")
-    _run(writer.foreachBatch(lambda batch, _: table.upsert(finish(batch))), results, name)
+    spark = results.spark
+    schema = finish(spark.createDataFrame([], updates.schema)).schema if finish else updates.schema
+    table = KeyedTable(spark, results.location(name), key, schema)
+
+    def upsert(batch: DataFrame, _batch_id: int) -> None:
+        table.upsert(finish(materialize(batch)) if finish else batch)
+
+    _run(updates.writeStream.outputMode("update").foreachBatch(upsert), results, name)
     return table.read()
 
 

@@ -74,7 +74,11 @@ def _close(a, b, relative, absolute):
     return a == b
 
 
+def current_plan(df):
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def final_plan(df):
-    """The physical plan that adaptive execution ended up running."""
+    """The physical plan that adaptive execution ends up running."""
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return current_plan(df)

@@ -1,6 +1,8 @@
 """Every ready-made query against its SQL or a brute-force version, on sample and awkward tables."""
 
+import re
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -12,7 +14,7 @@ from pairomics.settings import DEFAULT_DESIGN as DESIGN
 from pairomics.sources.tables import table_path
 from tests import brute_force, expectations
 from tests.awkward_tables import write_awkward_tables
-from tests.helpers import assert_same_rows, rows, sql_rows, written
+from tests.helpers import assert_same_rows, current_plan, rows, sql_rows, written
 
 
 @pytest.fixture(scope="module", params=["awkward", "sample"])
@@ -71,12 +73,28 @@ def interactome(data_dir):
     return brute_force.Graph(row[:2] for row in sql_rows(data_dir, "undirected_edges")[1])
 
 
-@pytest.mark.parametrize("name", filter(sql.has_statement, QUERIES))
-def test_query_equals_its_sql(run, data_dir, name):
-    columns, expected = sql_rows(data_dir, name)
-    result = run(name)
-    assert result.columns == columns
-    assert_same_rows(rows(result), expected)
+@pytest.fixture(scope="module")
+def answers(request, spark, data_dir):
+    """The selected queries, run a few at a time because each mostly waits for small stages."""
+
+    def answer(name):
+        result = QUERIES[name](spark, data_dir)
+        return result.columns, rows(result), current_plan(result)
+
+    selected = [item for item in request.session.items if "answers" in item.fixturenames]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {name: pool.submit(answer, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", list(filter(sql.has_statement, QUERIES)))
+def test_query_equals_its_sql(answers, data_dir, name):
+    expected_columns, expected = sql_rows(data_dir, name)
+    columns, actual, plan = answers[name].result()
+    assert columns == expected_columns
+    assert_same_rows(actual, expected)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython|SinglePartition", plan)
 
 
 def test_heatmap_and_its_linkage(run, data_dir):
