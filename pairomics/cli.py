@@ -50,8 +50,9 @@ def _analyze(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
             options.organism,
             options.score_field,
         )
+    reader = {key: value for key, _, value in (pair.partition("=") for pair in options.reader)}
     return run_analysis(
-        spark, options.input, annotations, options.output, design, cutoffs, options.format
+        spark, options.input, annotations, options.output, design, cutoffs, options.format, **reader
     )
 
 
@@ -93,11 +94,12 @@ def _parser() -> argparse.ArgumentParser:
     add("input", help="table of intensities")
     add("output", help="folder for the result tables")
     add("--format", choices=["csv", "parquet"], help="if the input's name does not tell")
+    add("--reader", nargs="+", default=[], metavar="KEY=VALUE", help="such as multiLine=true")
     add("--control", nargs="+", default=DEFAULT_DESIGN.control, help="control columns")
     add("--case", nargs="+", default=DEFAULT_DESIGN.case, help="case columns, paired by position")
     add("--p", type=float, default=DEFAULT_CUTOFFS.p, help="p-value cutoff")
     add("--log2fc", type=float, default=DEFAULT_CUTOFFS.log2fc, help="fold change cutoff")
-    add("--min-score", type=float, default=DEFAULT_CUTOFFS.interaction_score)
+    add("--min-score", type=float, default=DEFAULT_CUTOFFS.interaction_score, help="for edges")
     add("--annotations", help="data folder with gene sets, interactions and sequences")
 
     add = analyze.add_argument_group("annotation files, used without --annotations").add_argument

@@ -45,6 +45,7 @@ def run_analysis(
     design: Design = DEFAULT_DESIGN,
     cutoffs: Cutoffs = DEFAULT_CUTOFFS,
     input_format: str | None = None,
+    **reader_options: str,
 ) -> DataFrame:
     """Analyse a Parquet or CSV table of intensities, and return one summary row per study.
 
@@ -52,7 +53,7 @@ def run_analysis(
     ``summary`` last. Raises ``InvalidInput`` before writing anything if the table has no rows, no
     gene column or not all replicate columns. A study without hits stops nothing.
     """
-    intensities = read_expression(spark, input_path, design, input_format)
+    intensities = read_expression(spark, input_path, design, input_format, **reader_options)
     require_rows(intensities)
     results = ResultFolder(spark, output_dir)
     run = _Run(intensities, annotations, results, design, cutoffs)

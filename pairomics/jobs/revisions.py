@@ -5,6 +5,7 @@ Both jobs can be run again at any time, also after a stop, and leave the same ta
 
 from pyspark.sql import DataFrame
 
+from pairomics.functions.expressions import quoted
 from pairomics.operators.calls import rank_significant, significant
 from pairomics.operators.differential import differential_expression
 from pairomics.operators.revisions import (
@@ -32,7 +33,7 @@ def merge_revisions(
     The first run stores ``intensities``. Revisions may come in any order over any number of runs:
     a line remembers its last revision, also once it is withdrawn, so an older one never undoes it.
     """
-    line = ["row_id", "study_id", "protein_id", "gene", *design.samples]
+    line = ["row_id", "study_id", "protein_id", "gene", *map(quoted, design.samples)]
     latest = coerce_numeric(latest_revisions(revisions), design.samples)
     latest = latest.select(*line, "revision_id", "revised_at", "withdrawn")
     table = KeyedTable(results.spark, results.location("intensities"), ["row_id"], latest.schema)

@@ -25,7 +25,7 @@ def newer_than_stored(latest: DataFrame, stored: DataFrame) -> DataFrame:
 def apply_revisions(lines: DataFrame, revisions: DataFrame) -> DataFrame:
     """The ``lines`` as they stand after all corrections, additions and withdrawals."""
     latest = latest_revisions(revisions)
-    columns = [name for name in lines.columns if name in revisions.columns]
+    columns = [quoted(name) for name in lines.columns if name in revisions.columns]
     untouched = lines.join(latest, "row_id", "left_anti")
     return untouched.select(columns).union(latest.where("NOT withdrawn").select(columns))
 

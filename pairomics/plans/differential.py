@@ -7,6 +7,7 @@ from pairomics.functions.numeric import neg_log10
 from pairomics.jobs.reports import VOLCANO_COLUMNS
 from pairomics.operators import calls, differential, fdr
 from pairomics.operators.profiles import label_rows
+from pairomics.operators.sweep import sweep_cutoffs
 from pairomics.plans import inputs
 from pairomics.session import concurrently, spread
 from pairomics.settings import DEFAULT_DESIGN, FDR_CUTOFFS, WELCH_CUTOFFS
@@ -69,17 +70,14 @@ def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fdr_differential_expression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Call proteins strictly: on p-values adjusted within the study and a larger fold change."""
-    adjusted = derive(_adjusted(spark, data_dir), neg_log10_padj=neg_log10("p_adjusted"))
-    return calls.classify(adjusted, FDR_CUTOFFS, p="p_adjusted")
+    adjusted = fdr.bh_adjust(inputs.tested(spark, data_dir).select(*_ROW, "log2fc", "p_value"))
+    plotted = derive(adjusted, neg_log10_padj=neg_log10("p_adjusted"))
+    return calls.classify(plotted, FDR_CUTOFFS, p="p_adjusted")
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each study's hits under a grid of cutoffs, to help choose among them."""
-    return calls.sweep_cutoffs(_adjusted(spark, data_dir))
-
-
-def _adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fdr.bh_adjust(inputs.tested(spark, data_dir).select(*_ROW, "log2fc", "p_value"))
+    return sweep_cutoffs(inputs.tested(spark, data_dir))
 
 
 def approx_fdr(spark: SparkSession, data_dir: str) -> DataFrame:

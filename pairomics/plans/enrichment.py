@@ -68,7 +68,7 @@ def go_branch_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrichment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each study's query genes and its tested and significant pathways and processes."""
-    query = reports.library_queries(inputs.query_genes(spark, data_dir))
+    query = reports.library_queries(materialize(inputs.query_genes(spark, data_dir)))
     terms = _enriched(spark, data_dir, query, PATHWAY_LIBRARY, PROCESS_LIBRARY)
     groups = reports.per_library(inputs.studies(spark, data_dir))
     return enrichment.summarize_enrichment(groups, query, terms)

@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting once one side's partitions are measured to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Compile a stage once however many steps share it, and never into a method too long for the
     # JIT compiler, which designs with many replicates would reach.
     "spark.sql.codegen.cache.maxEntries": "2000",

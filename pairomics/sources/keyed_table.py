@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pairomics.functions.expressions import summarize
+from pairomics.functions.expressions import quoted, summarize
 from pairomics.operators.skew import attach
 from pairomics.settings import Keys
 from pairomics.workspace import list_names
@@ -18,6 +18,8 @@ class KeyedTable:
     Every write goes to a new folder, which counts only once Spark has marked it complete. A stopped
     write therefore leaves the table as it was, and nothing is ever overwritten or removed. Versions
     below the newest snapshot are no longer read. A table takes one writer at a time.
+
+    With a ``schema``, a table that was never written reads as empty.
     """
 
     def __init__(
@@ -25,7 +27,7 @@ class KeyedTable:
         spark: SparkSession,
         path: str,
         key: Keys,
-        schema: StructType,
+        schema: StructType | None = None,
         max_change_sets: int = 64,
     ) -> None:
         self.spark = spark
@@ -61,13 +63,16 @@ class KeyedTable:
         """The table as it stands now. Later writes do not affect the returned DataFrame."""
         snapshot, changes = self._current()
         if snapshot is None:
+            if self.schema is None:
+                raise FileNotFoundError(f"no table has been written at {self.path}")
             return self.spark.createDataFrame([], self.schema)
-        columns = self.schema.names
-        stored = self._scan(_SNAPSHOTS, [snapshot]).select(columns)
+        schema = self.schema or self.spark.read.parquet(self._folder(_SNAPSHOTS, snapshot)).schema
+        columns = [quoted(name) for name in schema.names]
+        stored = self._scan(_SNAPSHOTS, [snapshot], schema).select(columns)
         if not changes:
             return stored
 
-        changed = self._scan(_CHANGES, changes)
+        changed = self._scan(_CHANGES, changes, schema)
         latest = summarize(changed, self.key, _version="max(_version)")
         if len(changes) > 1:
             changed = attach(changed, latest, [*self.key, "_version"], "left_semi")
@@ -83,8 +88,8 @@ class KeyedTable:
         later = [version for version in self._versions(_CHANGES) if version > snapshot]
         return snapshot, [version for version in later if self._is_complete(_CHANGES, version)]
 
-    def _scan(self, kind: str, versions: list[int]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema.toDDL()}, _live boolean, _version bigint")
+    def _scan(self, kind: str, versions: list[int], schema: StructType) -> DataFrame:
+        reader = self.spark.read.schema(f"{schema.toDDL()}, _live boolean, _version bigint")
         folders = [self._folder(kind, version) for version in versions]
         return reader.option("basePath", f"{self.path}/{kind}").parquet(*folders)
 

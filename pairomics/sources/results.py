@@ -1,14 +1,19 @@
 """Result tables on disk."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pairomics.functions.expressions import quoted
 from pairomics.session import concurrently
 from pairomics.settings import InvalidInput
 from pairomics.workspace import list_names, new_folder
 
+_log = logging.getLogger(__name__)
+
 # RFC 4180: quotes are doubled, and white space is part of a field.
 _CSV = {
     "header": True,
@@ -16,6 +21,8 @@ _CSV = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
 # A CSV file with line breaks in its fields can be read by one task only, so files are kept modest.
@@ -40,11 +47,15 @@ class ResultFolder:
     def write_csv(self, **tables: DataFrame) -> None:
         """Write the named tables side by side, with headers. Null and empty text are empty fields.
 
-        The part files of a sorted table continue each other in the order of their names.
+        Nested columns are written as JSON. The part files of a sorted table continue each other in
+        the order of their names.
         """
         concurrently(self.spark, *(partial(self._write_csv, *item) for item in tables.items()))
 
     def _write_csv(self, name: str, table: DataFrame) -> None:
+        nested = [column for column, kind in table.dtypes if kind.endswith(">")]
+        if nested:
+            table = table.withColumns({column: F.to_json(quoted(column)) for column in nested})
         writer = table.write.options(**_CSV, emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE)
         writer.csv(self._replaceable(name), mode="overwrite")
 
@@ -62,4 +73,5 @@ class ResultFolder:
         entries = list_names(self.spark, location)
         if not all(entry.startswith(_WRITTEN_BY_SPARK) for entry in entries):
             raise InvalidInput(f"{location} holds files that are no results; choose another folder")
+        _log.info("writing %s", location)
         return location

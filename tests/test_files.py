@@ -136,6 +136,12 @@ def test_any_text_survives_csv_and_a_second_write_replaces_the_first(spark, tmp_
     assert sorted(seen_by_others) == sorted(text or "" for text, _ in data)
 
 
+def test_columns_that_csv_has_no_notation_for_lose_nothing(spark, tmp_path):
+    table = spark.sql("SELECT array(1, 2) AS runs, timestamp_ntz'2025-01-02 03:04:05.000006' AS at")
+    ResultFolder(spark, tmp_path).write_csv(table=table)
+    assert written(tmp_path / "table") == [{"runs": "[1,2]", "at": "2025-01-02T03:04:05.000006"}]
+
+
 def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
     write_files(tmp_path / "summary", {"thesis.txt": "years of work"})
     with pytest.raises(InvalidInput, match="no results"):

@@ -104,7 +104,9 @@ def test_keyed_table_follows_a_dictionary_through_upserts_and_compactions(spark,
 
 def test_keyed_table_ignores_a_write_that_never_finished(spark, tmp_path):
     first, second = (frame(spark, "key int, value int", [(1, value)]) for value in (1, 2))
-    table = KeyedTable(spark, str(tmp_path), ["key"], first.schema)
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    with pytest.raises(FileNotFoundError):
+        table.read()
     table.upsert(first)
     # A made-up torn file, as a stopped writer would leave it.
     (tmp_path / "changes" / "_version=2").mkdir(parents=True)
