@@ -49,13 +49,16 @@ def run_analysis(
 ) -> DataFrame:
     """Analyse a Parquet or CSV table of intensities, and return one summary row per study.
 
-    Writes every result table as CSV under ``output_dir``, replacing those of an earlier run, and
-    ``summary`` last. Raises ``InvalidInput`` before writing anything if the table has no rows, no
-    gene column or not all replicate columns. A study without hits stops nothing.
+    Writes every result table as CSV under ``output_dir``, replacing those of an earlier run. The
+    table ``summary`` is emptied first and written last, so it has rows only after a complete run.
+    Raises ``InvalidInput`` before writing anything if the input has no rows, no gene column or not
+    all replicate columns. A study without hits stops nothing.
     """
     intensities = read_expression(spark, input_path, design, input_format, **reader_options)
     require_rows(intensities)
     results = ResultFolder(spark, output_dir)
+    if results.holds("summary"):
+        results.write_csv(summary=intensities.select("study_id").limit(0))
     run = _Run(intensities, annotations, results, design, cutoffs)
 
     parts = concurrently(spark, run.proteins, run.terms, run.networks, run.motifs, run.plots)

@@ -20,7 +20,8 @@ def rank_within(df: DataFrame, by: Keys, order: Order) -> DataFrame:
     ranked = rank_small_groups(small, by, order)
     if large is None:
         return ranked
-    return ranked.union(rank_in_slices(large, by, order).drop("_slice", "_group_rows"))
+    sliced = rank_in_slices(large, by, order).drop("_slice", "_group_rows")
+    return ranked.unionByName(sliced.withColumnRenamed("_rank", "rank"))
 
 
 def top_k(df: DataFrame, by: Keys, order: Order, k: int) -> DataFrame:

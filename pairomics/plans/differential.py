@@ -24,7 +24,11 @@ _CHANGE = ("mean_s", "mean_r", "log2fc")
 def differential_expression(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Give every protein its condition means, fold change and paired t-test; write the table."""
+    """Give every protein its condition means, fold change and paired t-test; write the table.
+
+    Means use every value present, and the test only complete pairs. With fewer than two pairs, or
+    no difference at all, there is no p-value.
+    """
     checked = read_expression(spark, table_path(data_dir, "protein_intensities"))
     tested = differential.differential_expression(checked)
     ResultFolder(spark, output_dir).write_csv(differential_expression=spread(tested, "row_id"))
@@ -69,24 +73,36 @@ def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fdr_differential_expression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Call proteins strictly: on p-values adjusted within the study and a larger fold change."""
+    """Call proteins strictly: on p-values adjusted within the study and a larger fold change.
+
+    A call needs a Benjamini-Hochberg value below 0.1 and an absolute log2 fold change of 1.5 or
+    more.
+    """
     adjusted = fdr.bh_adjust(inputs.tested(spark, data_dir).select(*_ROW, "log2fc", "p_value"))
     plotted = derive(adjusted, neg_log10_padj=neg_log10("p_adjusted"))
     return calls.classify(plotted, FDR_CUTOFFS, p="p_adjusted")
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each study's hits under a grid of cutoffs, to help choose among them."""
+    """Count each study's hits under a grid of cutoffs, to help choose among them.
+
+    The grid crosses raw and adjusted p-values at 0.01, 0.05 and 0.1 with fold changes of 0.585, 1
+    and 1.5.
+    """
     return sweep_cutoffs(inputs.tested(spark, data_dir))
 
 
 def approx_fdr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Adjust p-values without sorting the proteins, erring upwards by at most one percent."""
+    """Adjust p-values without sorting very large studies, erring upwards by 1% at most."""
     return fdr.approximate_bh(inputs.tested(spark, data_dir).select(*_ROW, "p_value"))
 
 
 def log2_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every protein the clipped ratio form of its fold change, control over case."""
+    """Give every protein the clipped ratio form of its fold change, control over case.
+
+    Its sign is opposite to that of ``log2fc``, and it divides the log intensities instead of
+    subtracting them.
+    """
     means = differential.condition_means(inputs.intensities(spark, data_dir))
     return differential.log2_ratio(means).select(*_ROW, "mean_s", "mean_r", "log2_ratio")
 
@@ -98,7 +114,10 @@ def welch_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def welch_significant(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Select proteins by the unpaired test and the unclipped ratio fold change."""
+    """Select proteins by the unpaired test and the unclipped ratio fold change.
+
+    A hit needs a p-value below 0.1 and an absolute log2 ratio of 0.58 or more.
+    """
     means = differential.condition_means(inputs.intensities(spark, data_dir))
     tested = differential.welch_ttest(differential.log2_ratio(means, bounds=None))
     hits = calls.significant(tested, WELCH_CUTOFFS, change="log2_ratio")

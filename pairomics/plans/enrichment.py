@@ -31,7 +31,11 @@ def annotate_genes(spark: SparkSession, data_dir: str) -> DataFrame:
 def pathway_enrichment(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Rank each study's 20 most over-represented pathways; write them and the query sizes."""
+    """Rank each study's 20 most over-represented pathways; write them and the query sizes.
+
+    Each organism's pathways are tested against its own genes with the hypergeometric test, and
+    adjusted among themselves.
+    """
     query = materialize(inputs.query_genes(spark, data_dir))
     terms = materialize(reports.enriched_terms(query, _gene_sets(spark, data_dir), PATHWAY_LIBRARY))
     pathways = reports.pathway_table(terms)
@@ -41,7 +45,11 @@ def pathway_enrichment(
 
 
 def go_enrichment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Test all biological processes of each study; write them and count the significant ones."""
+    """Test all biological processes of each study; write them and count the significant ones.
+
+    A term is tested if it shares a gene with the study's hits, and is significant if its adjusted
+    p-value is below 0.05.
+    """
     query = materialize(unambiguous(inputs.query_genes(spark, data_dir)))
     terms = reports.enriched_terms(query, _gene_sets(spark, data_dir), PROCESS_LIBRARY)
     terms = materialize(reports.ontology_table(terms))

@@ -16,14 +16,21 @@ from pairomics.workspace import materialize
 
 
 def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for every uploaded CSV file whether it can be analysed under its design, and why not."""
+    """Say for every uploaded CSV file whether it can be analysed under its design, and why not.
+
+    The verdict is ``bad_design``, ``no_rows``, ``missing_column`` or ``ok``.
+    """
     return uploads.validate_uploads(*_uploads(spark, data_dir)).select(*VERDICT_COLUMNS)
 
 
 def read_expression_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Gather the valid uploads in one long table of intensities, and set unreadable lines aside."""
+    """Gather the valid uploads in one long table of intensities, and set unreadable lines aside.
+
+    A cell that is no finite number becomes null. A line with an unclosed quote or too many fields
+    is unreadable.
+    """
     designs, lines = _uploads(spark, data_dir)
     validated = materialize(uploads.validate_uploads(designs, lines))
     parsed = uploads.parse_uploads(validated, spread(lines, "upload_id", "line_no"))
@@ -58,7 +65,10 @@ def read_scanner_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the scored pairs out of the interaction service's saved answers."""
+    """Take the scored pairs out of the interaction service's saved answers.
+
+    Failed requests, header lines and incomplete lines give nothing. No score threshold is applied.
+    """
     return parse_responses(read_table(spark, data_dir, "interaction_responses"))
 
 

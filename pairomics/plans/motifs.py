@@ -33,13 +33,20 @@ def motif_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def motif_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and locate every built-in motif in every sequence."""
+    """Count and locate every built-in motif in every sequence.
+
+    Matches are case-sensitive and do not overlap. Positions count from 0, and density is matches
+    per thousand residues.
+    """
     scanned = motifs.scan_motifs(_sequences(spark, data_dir))
     return scanned.select("seq_id", "motif", "gene", "sequence_length", *_MATCHES)
 
 
 def library_motif_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and locate the curated motifs in every sequence that has them."""
+    """Count and locate the curated motifs in every sequence that has them.
+
+    Motifs without a regular expression, or with a malformed one, are skipped.
+    """
     library = read_table(spark, data_dir, "motif_library")
     scanned = motifs.scan_library(_sequences(spark, data_dir), library)
     return scanned.select("seq_id", "motif", "gene", "motif_role", *_MATCHES)

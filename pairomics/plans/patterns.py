@@ -45,14 +45,21 @@ def heatmap_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
 def clustered_heatmap(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Order each study's 50 strongest hits and its samples for a heatmap, and write those hits."""
+    """Order each study's 50 strongest hits and its samples for a heatmap, and write those hits.
+
+    Rows and samples are clustered by average linkage on z-scores. Hits with a missing value are
+    left out, and a study needs two that remain.
+    """
     top = materialize(strongest(inputs.hits_for_writing(spark, data_dir)))
     ResultFolder(spark, output_dir).write_csv(top_proteins=top.orderBy("study_id", "rank"))
     return heatmap.clustered_heatmap(top)
 
 
 def sample_pca(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Project each study's samples on two principal components, to see if the conditions part."""
+    """Project each study's samples on two principal components, to see if the conditions part.
+
+    Every complete protein that varies is standardised and counts as one feature.
+    """
     return pca.sample_pca(inputs.intensities(spark, data_dir)).drop("proteins")
 
 
@@ -77,16 +84,27 @@ def cohort_ellipse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_profile_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find for every hit the five hits of its study that behave most like it."""
+    """Find for every hit the five hits of its study that behave most like it.
+
+    Hits with all values present are compared by the Euclidean distance of their z-scores. In very
+    large studies a few neighbours may be near ones instead of the nearest.
+    """
     return nearest_profiles(profiles.z_profiles(inputs.hits(spark, data_dir)))
 
 
 def profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort all hits of each study into at most eight patterns of expression."""
+    """Sort all hits of each study into at most eight patterns of expression.
+
+    The patterns are k-means clusters of the z-scores of the hits that have all values.
+    """
     clustered = cluster_profiles(profiles.z_profiles(inputs.hits(spark, data_dir)))
     return clustered.select("row_id", "study_id", "cluster_id", "cluster_size", "distance")
 
 
 def approx_full_dendrogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order all hits of each study in one dendrogram, for a heatmap without a size limit."""
+    """Order all hits of each study in one dendrogram, for a heatmap without a size limit.
+
+    ``leaf_order`` is the row's place in the heatmap, and ``join_height`` the height at which it
+    meets the row before. The linkage is exact up to 2,048 complete hits and approximate beyond.
+    """
     return full_dendrogram(profiles.z_profiles(inputs.hits(spark, data_dir)))

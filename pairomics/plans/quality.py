@@ -12,7 +12,11 @@ from pairomics.sources.tables import read_table, table_path
 
 
 def data_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every study for enough usable fold changes, enough spread and valid p-values."""
+    """Check every study for enough usable fold changes, enough spread and valid p-values.
+
+    A study passes with over 10 ratio fold changes, a standard deviation among them above 0.05, and
+    a positive unpaired p-value for every protein. A failing study is only reported.
+    """
     intensities = read_expression(spark, table_path(data_dir, "protein_intensities"))
     require_rows(intensities)
     return quality.quality_checks(intensities)

@@ -14,7 +14,10 @@ from pairomics.streaming import views
 
 
 def revision_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the intensities, and merge corrections, additions and withdrawals into them."""
+    """Store the intensities, and merge corrections, additions and withdrawals into them.
+
+    Only the latest revision of a line counts, whatever order the revisions arrive in.
+    """
     return merge_revisions(
         inputs.intensities(spark, data_dir),
         read_table(spark, data_dir, "intensity_revisions"),

@@ -44,6 +44,9 @@ class ResultFolder:
     def location(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def holds(self, name: str) -> bool:
+        return bool(list_names(self.spark, self.location(name)))
+
     def write_csv(self, **tables: DataFrame) -> None:
         """Write the named tables side by side, with headers. Null and empty text are empty fields.
 
