@@ -29,6 +29,10 @@ class NetworkBatch(NamedTuple):
         """The number of each network's first node."""
         return np.flatnonzero(np.diff(self.network_of, prepend=-1))
 
+    @property
+    def degrees(self) -> np.ndarray:
+        return np.bincount(np.concatenate([self.first, self.second]))
+
 
 def map_networks(
     edges: DataFrame,

@@ -5,7 +5,7 @@ from itertools import combinations
 import pytest
 
 from pairomics.operators.components import connected_components
-from pairomics.operators.diameter import diameters, diameters_by_joins
+from pairomics.operators.diameter import diameter_bounds, diameters, diameters_by_joins
 from pairomics.operators.expansion import heaviest_partners
 from pairomics.operators.network import degree_centrality, hubs, node_degree, undirected_edges
 from pairomics.operators.topology import largest_components, network_stats
@@ -91,6 +91,14 @@ def test_diameters_by_joins_equal_brute_force(spark):
     assert_same_rows(rows(diameters_by_joins(table(spark, graphs))), true_diameters(graphs))
 
 
+def test_bounds_bracket_the_diameter_on_both_routes(spark):
+    graphs = [path(2), path(400), named([(1, 1)]), connected(60, 9, 1), connected(300, 300, 2)]
+    bounds = sorted(rows(diameter_bounds(table(spark, graphs), limit=400)))
+    assert [nodes for _, nodes, _, _ in bounds] == [2, 400, 1, 60, 300]
+    for (_, _, low, high), (_, diameter) in zip(bounds, true_diameters(graphs)):
+        assert low <= diameter <= high <= 2 * low
+
+
 def test_largest_component_ties_go_to_the_smaller_name(spark):
     edges = table(spark, [named([(5, 6), (6, 7), (5, 7), (1, 2), (2, 3), (3, 3)])])
     assert rows(largest_components(edges)) == [(0, "N1", 3, 3, 2)]
