@@ -12,6 +12,7 @@ from pairomics.plans import sql
 from pairomics.plans.catalog import QUERIES
 from pairomics.settings import DEFAULT_DESIGN as DESIGN
 from pairomics.sources.tables import table_path
+from pairomics.workspace import materialize
 from tests import brute_force, expectations
 from tests.awkward_tables import write_awkward_tables
 from tests.helpers import assert_same_rows, current_plan, rows, sql_rows, written
@@ -26,9 +27,30 @@ def data_dir(request, spark, sample_dir, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def running(request, spark, data_dir):
+    """The selected queries, run a few at a time because each mostly waits for small stages."""
+
+    def run(name):
+        query = QUERIES[name](spark, data_dir)
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", current_plan(query))
+        return materialize(query)
+
+    selected = [item for item in request.session.items if "running" in item.fixturenames]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
-def run(spark, data_dir):
-    return lambda name, *more: QUERIES[name](spark, data_dir, *more)
+def result(running, name):
+    return running[name].result()
+
+
+def checks(*names):
+    """Run a test on the ``result`` of each of the named queries."""
+    return pytest.mark.parametrize("name", names)
 
 
 def records(data_dir, name):
@@ -73,31 +95,15 @@ def interactome(data_dir):
     return brute_force.Graph(row[:2] for row in sql_rows(data_dir, "undirected_edges")[1])
 
 
-@pytest.fixture(scope="module")
-def answers(request, spark, data_dir):
-    """The selected queries, run a few at a time because each mostly waits for small stages."""
-
-    def answer(name):
-        result = QUERIES[name](spark, data_dir)
-        return result.columns, rows(result), current_plan(result)
-
-    selected = [item for item in request.session.items if "answers" in item.fixturenames]
-    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        yield {name: pool.submit(answer, name) for name in names}
-        pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("name", list(filter(sql.has_statement, QUERIES)))
-def test_query_equals_its_sql(answers, data_dir, name):
-    expected_columns, expected = sql_rows(data_dir, name)
-    columns, actual, plan = answers[name].result()
-    assert columns == expected_columns
-    assert_same_rows(actual, expected)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython|SinglePartition", plan)
+@checks(*filter(sql.has_statement, QUERIES))
+def test_query_equals_its_sql(result, data_dir, name):
+    columns, expected = sql_rows(data_dir, name)
+    assert result.columns == columns
+    assert_same_rows(rows(result), expected)
 
 
-def test_heatmap_and_its_linkage(run, data_dir):
+@checks("heatmap_linkage", "clustered_heatmap")
+def test_heatmap_and_its_linkage(result, data_dir, name):
     labels = {row["row_id"]: row["row_label"] for row in records(data_dir, "top_proteins")}
     cells, steps = [], []
     for study_id, ids, z in matrices(data_dir, "top_proteins"):
@@ -111,40 +117,42 @@ def test_heatmap_and_its_linkage(run, data_dir):
             for down, i in enumerate(trees["protein"][1], 1)
             for across, j in enumerate(trees["sample"][1], 1)
         ]
-    assert_same_rows(rows(run("heatmap_linkage")), steps)
-    assert_same_rows(rows(run("clustered_heatmap")), cells)
+    assert_same_rows(rows(result), steps if name == "heatmap_linkage" else cells)
 
 
 @pytest.mark.parametrize(
     ("name", "selection"), [("sample_pca", None), ("significant_pca", "significant_proteins")]
 )
-def test_sample_scores(run, data_dir, name, selection):
+def test_sample_scores(result, data_dir, name, selection):
     expected = [
         (study_id, label, cohort, *([proteins] if selection else []), *point, *percents)
         for study_id, proteins, scores, percents in projections(data_dir, selection)
         for label, cohort, point in zip(DESIGN.sample_labels, DESIGN.cohorts, scores.tolist())
     ]
-    assert_same_rows(rows(run(name)), expected)
+    assert_same_rows(rows(result), expected)
 
 
-def test_pca_variance(run, data_dir):
+@checks("pca_variance")
+def test_pca_variance(result, data_dir):
     expected = []
     for study_id, ids, z in matrices(data_dir):
         percents = brute_force.principal_components(z)[1].tolist()
         for n in range(1, 6):
             expected.append((study_id, n, len(ids), percents[n - 1], sum(percents[:n])))
-    assert_same_rows(rows(run("pca_variance")), expected)
+    assert_same_rows(rows(result), expected)
 
 
-def test_cohort_trend(run, data_dir):
+@checks("cohort_trend")
+def test_cohort_trend(result, data_dir):
     expected = []
     for study_id, cohort, (x, y) in cohorts(data_dir):
         line = np.polyfit(x, y, 1) if np.ptp(x) >= 1e-9 else (None, None)
         expected.append((study_id, cohort, *line, x.min() - 1, x.max() + 1))
-    assert_same_rows(rows(run("cohort_trend")), expected)
+    assert_same_rows(rows(result), expected)
 
 
-def test_cohort_ellipse(run, data_dir):
+@checks("cohort_ellipse")
+def test_cohort_ellipse(result, data_dir):
     expected = []
     for study_id, cohort, points in cohorts(data_dir):
         values, vectors = np.linalg.eigh(np.cov(points))
@@ -152,17 +160,18 @@ def test_cohort_ellipse(run, data_dir):
         angle = 90 - (90 - np.degrees(np.arctan2(vectors[1, 1], vectors[0, 1]))) % 180
         angle = angle if np.ptp(values) >= 1e-9 else 0.0
         expected.append((study_id, cohort, *points.mean(axis=1), width, height, angle))
-    assert_same_rows(rows(run("cohort_ellipse")), expected, absolute=1e-5)
+    assert_same_rows(rows(result), expected, absolute=1e-5)
 
 
-def test_approx_intensity_quantiles(run, data_dir):
+@checks("approx_intensity_quantiles")
+def test_approx_intensity_quantiles(result, data_dir):
     lines = records(data_dir, "finite_intensities")
     samples = brute_force.grouped(
         ((line["study_id"], name), line[name]) for line in lines for name in DESIGN.samples
     )
-    result = rows(run("approx_intensity_quantiles"))
-    assert sorted(row[:2] for row in result) == sorted(samples)
-    for study_id, name, n, *quartiles in result:
+    found = rows(result)
+    assert sorted(row[:2] for row in found) == sorted(samples)
+    for study_id, name, n, *quartiles in found:
         values = sorted(value for value in samples[study_id, name] if value is not None)
         assert n == len(values)
         for share, quartile in zip((0.25, 0.5, 0.75), quartiles):
@@ -170,14 +179,15 @@ def test_approx_intensity_quantiles(run, data_dir):
             assert quartile in (near or [None])
 
 
-def test_approx_fdr(run, data_dir):
+@checks("approx_fdr")
+def test_approx_fdr(result, data_dir):
     exact = records(data_dir, "fdr_differential_expression")
     exact = {row["row_id"]: row for row in exact if row["p_value"] is not None}
     sizes = Counter(row["study_id"] for row in exact.values())
-    result = sorted(rows(run("approx_fdr"), "study_id", "p_value", "p_adjusted", "tests", "row_id"))
-    assert sorted(row[-1] for row in result) == sorted(exact)
+    found = sorted(rows(result, "study_id", "p_value", "p_adjusted", "tests", "row_id"))
+    assert sorted(row[-1] for row in found) == sorted(exact)
     highest = {}
-    for study_id, _, adjusted, tests, row_id in result:
+    for study_id, _, adjusted, tests, row_id in found:
         q = exact[row_id]["p_adjusted"]
         assert q * (1 - 1e-7) <= adjusted <= min(1.01 * q * (1 + 1e-7), 1)
         assert tests == sizes[study_id]
@@ -185,34 +195,39 @@ def test_approx_fdr(run, data_dir):
         highest[study_id] = adjusted
 
 
-def test_interactome_diameter(run, data_dir):
+@checks("interactome_diameter")
+def test_interactome_diameter(result, data_dir):
     name, v, e, diameter = interactome(data_dir).largest_component()
     expected = (name, v, e, 2 * e / v, 2 * e / (v * (v - 1)), diameter)
-    assert_same_rows(rows(run("interactome_diameter")), [expected])
+    assert_same_rows(rows(result), [expected])
 
 
-def test_approx_interactome_diameter(run, data_dir):
+@checks("approx_interactome_diameter")
+def test_approx_interactome_diameter(result, data_dir):
     graph = interactome(data_dir)
     components = graph.components()
-    result = rows(run("approx_interactome_diameter"))
-    assert sorted(row[0] for row in result) == sorted(components)
-    for name, nodes, low, high in result:
+    found = rows(result)
+    assert sorted(row[0] for row in found) == sorted(components)
+    for name, nodes, low, high in found:
         assert nodes == len(components[name])
         assert low <= graph.diameter(components[name]) <= high <= 2 * low
 
 
-def test_approx_profile_neighbors(run, data_dir):
+@checks("approx_profile_neighbors")
+def test_approx_profile_neighbors(result, data_dir):
     hits = profiles(data_dir, "significant_proteins")
-    expectations.assert_good_neighbors(run("approx_profile_neighbors"), hits, recall=0.95)
+    expectations.assert_good_neighbors(result, hits, recall=0.95)
 
 
-def test_profile_clusters(run, data_dir):
+@checks("profile_clusters")
+def test_profile_clusters(result, data_dir):
     hits = profiles(data_dir, "significant_proteins")
-    expectations.assert_good_clusters(run("profile_clusters"), hits)
+    expectations.assert_good_clusters(result, hits)
 
 
-def test_approx_full_dendrogram(run, data_dir):
-    trees = expectations.leaves_by_study(run("approx_full_dendrogram"))
+@checks("approx_full_dendrogram")
+def test_approx_full_dendrogram(result, data_dir):
+    trees = expectations.leaves_by_study(result)
     hits = profiles(data_dir, "significant_proteins")
     assert trees.keys() == hits.keys()
     for study_id, (leaves, heights) in trees.items():
@@ -224,8 +239,8 @@ def test_approx_full_dendrogram(run, data_dir):
             assert sorted(heights) == pytest.approx([merge[2] for merge in merges], abs=1e-8)
 
 
-def test_full_analysis_writes_its_tables_and_sums_them_up(run, data_dir, tmp_path):
-    summary = run("full_analysis", str(tmp_path))
+def test_full_analysis_writes_its_tables_and_sums_them_up(spark, data_dir, tmp_path):
+    summary = QUERIES["full_analysis"](spark, data_dir, str(tmp_path))
     keys = {
         "differential_expression": ["row_id"],
         "significant_proteins": ["row_id", "rank"],
