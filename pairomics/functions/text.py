@@ -22,11 +22,13 @@ BYTE_ORDER_MARK = chr(0xFEFF)
 TAB = literal("\t")
 
 _NOT_SPACE = r"(?U)\S"
-_ONE_PLAIN_SYMBOL = r"\A[!-:<-~]+\z"
 _PADDING = r"(?U)\s*(;|\A|\z)\s*"
-_PLAIN_DECIMAL = r"\A ?-?[0-9]{1,20}+(?:\.[0-9]*+)?\z"
 _DECIMAL = r"(?U)\A\s*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)\s*+\z"
 
+# The usual cases, which take a shortcut: visible ASCII without a semicolon, and a short number.
+_ONE_PLAIN_SYMBOL = r"\A[!-:<-~]+\z"
+_PLAIN_DECIMAL = r"\A ?-?[0-9]{1,20}+(?:\.[0-9]*+)?\z"
+
 # Possessive quantifiers keep the regex engine from recursing through long quoted fields.
 _INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
 _CSV_FIELD = rf',((?:"{_INSIDE_QUOTES})?[^,]*+)'

@@ -19,6 +19,7 @@ from pairomics.operators.skew import split_by_size
 from pairomics.settings import STUDY, Keys
 from pairomics.workspace import materialize
 
+# Each level merges a block until one subtree in this many is left.
 _SHRINK = 4
 
 _MERGED = """row_id bigint, parent bigint, leaves_before bigint, join_height double,

@@ -114,6 +114,7 @@ def scan_motifs(
     if misses:
         pairs = f"posexplode(array({', '.join(map(_starts, range(len(motifs))))}))"
     else:
+        # Exploding the bare column would add a filter on it, which runs the search a second time.
         pairs = "inline(map_entries(matches))"
     scanned = derive(
         found.selectExpr("seq_id", "gene", "sequence_length", f"{pairs} AS (motif_no, starts)"),

@@ -19,7 +19,8 @@ LABEL_LENGTH = 10
 COLOR_LIMIT = 3
 """The colour scale of a network plot runs from minus to plus this log2 fold change."""
 
-_COMMON_GENES = 20_000
+# This many rows are broadcast, and every partition hands in as many to choose them from.
+_COMMON_GENES = 1000
 
 
 def confident_reports(reports: DataFrame, cutoffs: Cutoffs = DEFAULT_CUTOFFS) -> DataFrame:
@@ -92,6 +93,7 @@ def node_degree(edges: DataFrame, by: Keys = STUDY) -> DataFrame:
 
 def degree_centrality(degrees: DataFrame, by: Keys = STUDY) -> DataFrame:
     """Append ``centrality``: the degree over the number of other nodes, or 1 for a lone node."""
+    # Naming the degree keeps both sides of the join on one shuffle, which Spark then reuses.
     sized = attach(degrees, summarize(degrees, by, others="count_if(degree > 0) - 1"), by)
     return derive(sized, centrality="IF(others = 0, 1d, degree / others)").drop("others")
 
