@@ -60,11 +60,12 @@ def _hashed(node: str, seed: int) -> str:
 
 
 def _label_in_tasks(edges: DataFrame, by: Keys) -> DataFrame:
-    return map_networks(edges, by, _label, "node string, component string, component_size bigint")
+    name = edges.schema["node1"].dataType.simpleString()
+    return map_networks(edges, by, _label, f"node {name}, component {name}, component_size bigint")
 
 
 def _label(batch: NetworkBatch) -> tuple[np.ndarray, dict]:
-    root = smallest_reachable(batch)
+    root = smallest_reachable(len(batch.names), batch.first, batch.second)
     return batch.network_of, {
         "node": batch.names,
         "component": batch.names.take(root),
@@ -72,13 +73,12 @@ def _label(batch: NetworkBatch) -> tuple[np.ndarray, dict]:
     }
 
 
-def smallest_reachable(batch: NetworkBatch) -> np.ndarray:
-    """For every node of a batch, the smallest node of its component.
+def smallest_reachable(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of the numbered ``nodes``, the smallest one that edges from ``a`` to ``b`` lead to.
 
     Every tree is hooked onto its smallest neighbouring tree and flattened, until no edge joins two.
     """
-    root = np.arange(len(batch.names))
-    a, b = batch.first, batch.second
+    root = np.arange(nodes)
     while (apart := a != b).any():
         a, b = a[apart], b[apart]
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))

@@ -1,13 +1,15 @@
 """A Spark session set up for this library, and ways to keep its cores busy."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from pairomics.workspace import input_file_count
+from pairomics.workspace import scan_tasks
 
 T = TypeVar("T")
 
@@ -42,6 +44,22 @@ def get_spark(master: str | None = None, settings: Mapping[str, str] | None = No
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def parallelism(df: DataFrame) -> int:
     """How many tasks costly work should be cut into: one per core or shuffle partition."""
     spark = df.sparkSession
@@ -50,11 +68,11 @@ def parallelism(df: DataFrame) -> int:
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Share out the rows of a few files before costly per-row work, by keys that are unique.
+    """Share out the rows of a small input before costly per-row work, by keys that are unique.
 
-    A table with at least as many files as the cluster has cores is left as it is.
+    A scan that gives every core a task is left as it is, so at most one split per core is shuffled.
     """
-    if input_file_count(df) >= df.sparkSession.sparkContext.defaultParallelism:
+    if scan_tasks(df) >= df.sparkSession.sparkContext.defaultParallelism:
         return df
     return df.repartition(parallelism(df), *keys)
 
@@ -62,5 +80,6 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
 def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        targets = [inheritable_thread_target(spark)(step) for step in steps]
+        futures = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in futures]

@@ -4,12 +4,13 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_materialized: list[str] = []
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -37,25 +38,27 @@ def materialize(df: DataFrame) -> DataFrame:
     its true size, so Spark broadcasts it only if it really is small.
     """
     spark = df.sparkSession
-    path = new_folder(spark, "stage")
+    scope = _scope_folder.get()
+    path = f"{scope}/stage-{uuid.uuid4().hex}" if scope else new_folder(spark, "stage")
     df.write.parquet(path)
-    _materialized.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """On leaving, remove the tables that this process materialized since entering.
+    """Materialize into a new folder of this scope's own, and remove that folder on leaving.
 
-    DataFrames that were built inside must not be used afterwards. Written results are not touched.
+    DataFrames that were built inside must not be used afterwards. Written results, and the tables
+    of other scopes and threads, are not touched.
     """
-    first = len(_materialized)
+    folder = new_folder(spark, "scope")
+    outer = _scope_folder.set(folder)
     try:
         yield
     finally:
-        while len(_materialized) > first:
-            file_system, path = _locate(spark, _materialized.pop())
-            file_system.delete(path, True)
+        _scope_folder.reset(outer)
+        file_system, path = _locate(spark, folder)
+        file_system.delete(path, True)
 
 
 def list_names(spark: SparkSession, location: str) -> list[str]:
@@ -70,9 +73,12 @@ def list_names(spark: SparkSession, location: str) -> list[str]:
     return [line.rpartition("/")[2] for line in listing.splitlines()]
 
 
-def input_file_count(df: DataFrame) -> int:
-    """How many files ``df`` reads, without fetching their names one by one."""
-    return len(df._jdf.inputFiles())
+def scan_tasks(df: DataFrame) -> int:
+    """How many tasks are sure to find rows in what ``df`` reads: one per file or full split."""
+    scans = df._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(scans.apply(n).stats().sizeInBytes()) for n in range(scans.size()))
+    split = df.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return max(len(df._jdf.inputFiles()), size // split)
 
 
 def _locate(spark: SparkSession, location: str) -> tuple:
