@@ -98,10 +98,12 @@ def _matches(
     lengths = [length for (length,) in items.select(F.size("item_slots")).distinct().collect()]
     hits = attach(_likely_windows(rows, BloomFilter(items), lengths), items, ["key"])
 
-    word = "struct(item_position + n AS at, slot.kind, item_slots[n].value AS was, slot.value AS now)"
-    aligned = derive(hits, shift="position - item_position", words=f"transform(slots, (slot, n) -> {word})")
+    word = "struct(item_position + n AS at, s.kind, item_slots[n].value AS was, s.value AS now)"
+    aligned = hits.selectExpr(
+        "*", "position - item_position shift", f"explode(transform(slots, (s, n) -> {word})) word"
+    )
     lined_up = summarize(
-        aligned.withColumn("word", F.explode("words")),
+        aligned,
         [*KEY, "item_id", "item_hash", "template", "shift"],
         covered="collect_set(word)",
     )

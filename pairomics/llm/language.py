@@ -5,8 +5,8 @@ the longest context in which it has been seen; on the way there, every longer co
 escape and rules out the bytes that it would have predicted (method C with exclusion; Moffat, 1990).
 The counts are frozen, so the sum of these costs is a text's exact code length in each language.
 
-A node of a tree is a byte with its context, packed into one integer that is called a gram: nine bits
-per byte, oldest first, each holding the byte plus one so that the gram shows its own length.
+A node of a tree is a byte with its context, packed into one integer that is called a gram: nine
+bits per byte, oldest first, each holding the byte plus one so that the gram shows its own length.
 """
 
 import math
@@ -101,9 +101,9 @@ def fit_languages(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per document: ``doc_id``, ``lang_pred``, its probability ``score`` and its ``code_bits``.
 
-    The language that codes its own name and the whole text in the fewest bits wins, and among equals
-    the first by name. A text that is null or has no letter gets ``und``, a score of 0 and no code
-    length, as does every text if the model knows no language. An empty table gives no rows.
+    The language that codes its own name and the whole text in the fewest bits wins, and among
+    equals the first by name. A text that is null or has no letter gets ``und``, a score of 0 and no
+    code length, as does every text if the model knows no language. An empty table gives no rows.
     """
     order, languages, prior_bits = model.order, model.languages, model.prior_bits
     trees = docs.sparkSession.sparkContext.broadcast([tuple(tree) for tree in model.trees])

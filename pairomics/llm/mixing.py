@@ -1,10 +1,10 @@
 """Mixing sources to target weights by weighted fair queueing (Demers, Keshav and Shenker, 1989).
 
 Each source queues its documents in shuffled order, once for every pass that it may make over them.
-A document's virtual finish time is the number of words queued up to its end, divided by the source's
-target. Sorted by that time, all queues form one stream in which every stretch has about the target
-proportions, and the stream is cut at the budget. Both running sums come from range sorts, so no
-source has to fit in a task, and the number of sources is not limited either.
+A document's virtual finish time is the number of words queued up to its end, divided by the
+source's target. Sorted by that time, all queues form one stream in which every stretch has about
+the target proportions, and the stream is cut at the budget. Both running sums come from range
+sorts, so no source has to fit in a task, and the number of sources is not limited either.
 
 A document's size is its number of words between ASCII white space. Null and blank texts have none
 and are never taken, a null source is a source of its own, and repeated rows are separate documents.
@@ -50,8 +50,9 @@ class Recipe:
 def mix_report(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """What the mix takes of each document.
 
-    Returns ``doc_id``, its ``size``, its source's ``source_size`` and ``target``, the words ``taken``
-    with repeats counted, its ``source``, and the ``positions`` in the mix at which it starts.
+    Returns ``doc_id``, its ``size``, its source's ``source_size`` and ``target``, the words
+    ``taken`` with repeats counted, its ``source``, and the ``positions`` in the mix at which it
+    starts.
     """
     sized, sources = _measure(keyed(docs, "source"), recipe)
     stream = _stream(sized, sources, recipe)

@@ -27,7 +27,7 @@ from pairomics.workspace import materialize
 DISCOVERED = "identifier"
 KINDS = (*KNOWN_FORMATS, DISCOVERED)
 
-# A discovered value vouches for less than a seed does, so trust fades with each step away from them.
+# A discovered value vouches for less than a seed does, so trust fades with every step.
 _DAMPING = 0.95
 
 _CONTEXT_CHARS = 48
@@ -49,10 +49,10 @@ _MENTIONS_TYPE = (
 def find_personal_data(docs: DataFrame, passes: int = 3, min_confidence: float = 0.7) -> DataFrame:
     """Per document: ``doc_id`` and its ``spans``, in the order of ``KINDS`` and then by position.
 
-    A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and a ``confidence``.
-    Every match of a known format is reported with confidence 1, and those of different kinds may
-    overlap. Other values are reported wherever they occur, if they reach ``min_confidence`` after
-    the given number of ``passes``; patterns below it are ignored.
+    A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and a
+    ``confidence``. Every match of a known format is reported with confidence 1, and those of
+    different kinds may overlap. Other values are reported wherever they occur, if they reach
+    ``min_confidence`` after the given number of ``passes``; patterns below it are ignored.
 
     Null and empty texts have no spans. A pattern gains nothing from seeing a value again, so
     repeated rows cannot make it trusted. An empty table gives no rows.
@@ -66,7 +66,8 @@ def find_personal_data(docs: DataFrame, passes: int = 3, min_confidence: float =
     places = mentions.drop("patterns")
     found = places.where(seed).withColumn("confidence", F.lit(1.0))
     found = found.unionByName(attach(places.where(f"NOT {seed}"), trusted, ["value"]))
-    spans = summarize(found, KEY, found="sort_array(collect_list(struct(kind, start, end, confidence)))")
+    in_order = "sort_array(collect_list(struct(kind, start, end, confidence)))"
+    spans = summarize(found, KEY, found=in_order)
     named = f"struct({array_of(KINDS)}[span.kind] AS kind, span.start, span.end, span.confidence)"
     return rows.join(spans, KEY, "left").selectExpr(
         "doc_id", f"coalesce(transform(found, span -> {named}), array()) AS spans"

@@ -3,8 +3,8 @@
 A window of bytes is a trigger if the smallest rolling hash within it lies at either end (a closed
 syncmer; Edgar, 2021). Unlike a test of the hash modulo a number, this rule guarantees a trigger in
 every string of the wanted ``length``. A phrase runs from just after the start of one trigger to the
-end of the next, so each position starts exactly one phrase suffix that ends in its first trigger. No
-such suffix is a prefix of another. Positions are therefore ordered by their phrase suffixes, and
+end of the next, so each position starts exactly one phrase suffix that ends in its first trigger.
+No such suffix is a prefix of another. Positions are therefore ordered by their phrase suffixes, and
 where those are equal, by the parse that follows.
 """
 
@@ -66,7 +66,7 @@ def _triggers(data: np.ndarray, length: int) -> np.ndarray:
 def suffix_order(
     data: np.ndarray, offsets: np.ndarray, length: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The starts of all strings of ``length`` bytes in sorted order, and which begin a new string."""
+    """The starts of all strings of ``length`` bytes in sorted order, and which of them are new."""
     phrases = parse(data, offsets, length)
     positions = ranges(phrases.start, phrases.count)
     phrase_of = np.repeat(np.arange(len(phrases.start)), phrases.count)

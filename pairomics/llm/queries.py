@@ -116,8 +116,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's length in tokens. The vocabulary's folder defaults to ``$TOKENIZER_DIR``."""
-    vocabulary = load_vocabulary(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
-    counts = count_tokens(read(spark, data_dir), vocabulary)
+    path = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+    counts = count_tokens(read(spark, data_dir), load_vocabulary(path))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 

@@ -41,9 +41,10 @@ _VISITS_PER_BATCH = 2**19
 def find_near_copies(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -> DataFrame:
     """Per document: ``doc_id``, its 64-bit ``fingerprint``, ``component_id`` and ``kept``.
 
-    Fingerprints cover all runs of ``shingle`` words, with A to Z in lower case. Those that differ in
-    at most ``max_distance`` bits are linked. ``component_id`` is the smallest ``doc_id`` that links
-    lead to, and one row with that id is ``kept``; a null id is chosen only if there is no other.
+    Fingerprints cover all runs of ``shingle`` words, with A to Z in lower case. Those that differ
+    in at most ``max_distance`` bits are linked. ``component_id`` is the smallest ``doc_id`` that
+    links lead to, and one row with that id is ``kept``; a null id is chosen only if there is no
+    other.
     """
     return _components(keyed(docs, "doc_id"), shingle, max_distance).drop(*KEY)
 

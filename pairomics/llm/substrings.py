@@ -6,8 +6,9 @@ be sharded by trigger, and most of it never needs to be built:
 1. Phrases travel to their trigger's shard as hashes. One whose context, meaning all bytes that its
    strings cover, has occurred before starts only repeats. One whose trigger has no other context
    starts none. The rest are open.
-2. Open phrases fetch their bytes and meet again. The suffix arrays of their dictionary and parse put
-   their positions in corpus order, where equal strings are neighbours and the first can be picked.
+2. Open phrases fetch their bytes and meet again. The suffix arrays of their dictionary and parse
+   put their positions in corpus order, where equal strings are neighbours and the first can be
+   picked.
 3. Every document cuts out the strings that were not first.
 
 The more repetitive a corpus is, the more of it the first step settles. A trigger is sent once per
@@ -94,11 +95,12 @@ def remove_repeats(
 
 
 def _per_document(runs: DataFrame, extra: str) -> DataFrame:
-    return summarize(runs.repartition(*KEY), KEY, runs=f"collect_list(struct(start, count, {extra}))")
+    listed = f"collect_list(struct(start, count, {extra}))"
+    return summarize(runs.repartition(*KEY), KEY, runs=listed)
 
 
 def _suspects(texts: DataFrame, length: int) -> DataFrame:
-    """The runs of positions that start repeats or, if they come with their ``trigger``, may do so."""
+    """The runs of positions that start repeats or, if they have a ``trigger``, may do so."""
     size = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
     expected_phrases = 3 * size // trigger_width(length)
     shards = max(4 * parallelism(texts), expected_phrases // _PHRASES_AT_ONCE)
@@ -175,7 +177,8 @@ def _judge_shard(parcels: pa.Table) -> pa.Table:
     phrases = _judged(planes.T.ravel().view(_PHRASE))
     phrases = phrases[phrases["verdict"] != _FRESH]
     trigger = pa.array(phrases["trigger"].copy(), mask=phrases["verdict"] == _REPEAT)
-    return pa.table({**{key: phrases[key].copy() for key in [*_PLACE, "count"]}, "trigger": trigger})
+    runs = {key: phrases[key].copy() for key in [*_PLACE, "count"]}
+    return pa.table({**runs, "trigger": trigger})
 
 
 def _fetch(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Words and word stems that are clearly more common in toxic documents score their log-odds under a
 Dirichlet prior, and every other word scores a little below zero. One linear scan finds all maximal
-segments of these scores (Ruzzo and Tompa, 1999). In clean text of ``n`` words, the number that reach
-a score ``s`` is about ``K n exp(-lambda s)`` (Karlin and Altschul, 1990), so a segment is a
+segments of these scores (Ruzzo and Tompa, 1999). In clean text of ``n`` words, the number that
+reach a score ``s`` is about ``K n exp(-lambda s)`` (Karlin and Altschul, 1990), so a segment is a
 significant passage if less than one such is expected. A document's evidence is the sum of its
 passages' surprise, and a logistic curve turns that into a probability. Both the extreme-value law
 and the curve are fitted on documents that the word scores have not seen.
@@ -88,8 +88,9 @@ def fit_toxicity(
     """Learn from the documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
     The model is fitted on the whole texts of at most ``sample_rows`` labelled ids, chosen by hash,
-    and holds at most ``max_terms`` terms. Null ids and labels are ignored, an id with both labels is
-    toxic, and a group of copies or near copies counts once. Without any labels, nothing is toxic.
+    and holds at most ``max_terms`` terms. Null ids and labels are ignored, an id with both labels
+    is toxic, and a group of copies or near copies counts once. Without any labels, nothing is
+    toxic.
     """
     sample = materialize(_sample(docs, labels, sample_rows))
     counted = sample.mapInArrow(_count_terms, "term bigint, cell bigint, n bigint")
@@ -191,7 +192,7 @@ def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sample(docs: DataFrame, labels: DataFrame, sample_rows: int) -> DataFrame:
-    """Training texts with ``toxic`` and ``fold``. Copies would make all their words look telling."""
+    """Training texts with ``toxic`` and ``fold``. Copies would make their words look telling."""
     known = labels.where("doc_id IS NOT NULL AND int(toxic) IN (0, 1)")
     chosen = summarize(known, ["doc_id"], toxic="max(int(toxic))")
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)

@@ -69,4 +69,5 @@ def test_query_equals_a_plain_search_where_items_have_no_slots(spark, sample_dir
     known = set().union(*map(windows, items))
     expected = {n: bool(known & windows(text)) for n, text in column_by_id(sample_dir).items()}
     assert any(expected.values())
-    assert dict(rows(queries.benchmark_leaks(spark, sample_dir), "doc_id", "contaminated")) == expected
+    found = queries.benchmark_leaks(spark, sample_dir)
+    assert dict(rows(found, "doc_id", "contaminated")) == expected

@@ -56,7 +56,7 @@ def test_a_pruned_tree_is_still_a_distribution(spark):
 
 
 def test_texts_without_letters_are_undetermined_and_ties_go_to_the_first_name(spark):
-    model = fit_languages(frame(spark, DOCUMENTS, [(0, "ab", "y"), (1, "ab", "x"), (2, "ab", None)]))
+    model = fit_languages(frame(spark, DOCUMENTS, [(0, "ab", "y"), (1, "ab", "x"), (2, "ab")]))
     found = identify_languages(corpus(spark, [None, "", "12 ?!", "1 語"]), model)
     expected = [(0, "und", 0), (1, "und", 0), (2, "und", 0), (3, "x", 0.5)]
     assert sorted(rows(found, "doc_id", "lang_pred", "score")) == expected

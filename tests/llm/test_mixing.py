@@ -51,7 +51,8 @@ def test_sources_come_near_their_targets(docs, recipe):
         assert row.taken in [row.size * uses for uses in range(recipe.max_epochs + 1)]
     targets = reshared_targets(sizes, recipe)
     for row in report:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert abs(taken[row.source] - row.target) <= 2 * LONGEST
     assert -1e-6 <= sum(targets.values()) - taken.total() < LONGEST
 

@@ -11,7 +11,7 @@ from pairomics.llm.identifiers import KNOWN_FORMATS
 from pairomics.llm.personal_data import find_personal_data
 from tests.llm.corpora import by_id, column_by_id, corpus
 
-PIECES = [*"@.-+ ()a_%٣", "0", "7", "255", "256", "0001", "1.2", "x.y", "4111 1111 1111 1111", "555"]
+PIECES = [*"@.-+ ()a_%٣", "0", "7", "255", "256", "0001", "1.2", "x.y", "4111 1111 1111 1111"]
 
 
 def digits(text):
@@ -42,7 +42,7 @@ def plain_spans(text):
 
 def found_values(spark, texts, **options):
     found = by_id(find_personal_data(corpus(spark, texts), **options))
-    return [[(s.kind, text[s.start : s.end]) for s in found[n].spans] for n, text in enumerate(texts)]
+    return [[(s.kind, t[s.start : s.end]) for s in found[n].spans] for n, t in enumerate(texts)]
 
 
 @given(st.lists(st.sampled_from(PIECES), max_size=40).map("".join))

@@ -17,7 +17,7 @@ FOLDER = Path(os.environ["TOKENIZER_DIR"])
 LIBRARY = Tokenizer.from_file(str(FOLDER / queries.VOCABULARY_FILE))
 VOCABULARY = load_vocabulary(FOLDER / queries.VOCABULARY_FILE)
 
-SPACES = [" ", "  ", "\n", "\n\n", "\t", "\r", "\x1c", "\x85", " ", " ", " ", "　"]
+SPACES = [*" \n\t\r\x1c\x85\xa0  　", "  ", "\n\n"]
 PIECES = [*SPACES, "<|endoftext|>", "<|", "'", "'s", "'ll", "the", "A", "é", "語", "12", ".", "\0"]
 
 
@@ -34,7 +34,7 @@ def test_counts_equal_the_librarys(texts):
 
 def test_null_empty_and_unbroken_texts(spark):
     texts = [None, "", "a" * 50_000, "=" * 9999, " " * 5000 + "x", "語" * 5000, "<|endoftext|>" * 2]
-    expected = [(n, len((text or "").encode()), library_count(text)) for n, text in enumerate(texts)]
+    expected = [(n, len((t or "").encode()), library_count(t)) for n, t in enumerate(texts)]
     assert sorted(rows(count_tokens(corpus(spark, texts), VOCABULARY))) == expected
 
 
