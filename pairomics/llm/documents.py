@@ -35,10 +35,17 @@ def keyed(docs: DataFrame, *carried: Column | str) -> DataFrame:
     return single.unionByName(numbered.withColumn("copy", F.expr("rank - 1")).drop("rank"))
 
 
+def join_decisions(rows: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
+    """Join narrow rows to the documents that they are about.
+
+    They grow with the corpus and so are never broadcast. Hashing them spares sorting the texts.
+    """
+    return rows.join(decisions.hint("shuffle_hash"), KEY, how)
+
+
 def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
     """The original columns of the :func:`keyed` rows whose key is not among the ``dropped``."""
-    keys = materialize(dropped.select(*KEY))
-    return rows.select(*KEY, "row").join(keys, KEY, "left_anti").select("row.*")
+    return join_decisions(rows, dropped.select(*KEY), "left_anti").select("row.*")
 
 
 def materialize_and_release(df: DataFrame) -> DataFrame:

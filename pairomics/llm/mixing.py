@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from pairomics.functions.expressions import array_of, derive, literal, summarize
 from pairomics.llm.arrays import byte_buffer, map_texts
-from pairomics.llm.documents import KEY, keyed
+from pairomics.llm.documents import KEY, join_decisions, keyed
 from pairomics.llm.words import spaced_words
 from pairomics.operators.skew import attach
 from pairomics.settings import InvalidInput
@@ -76,7 +76,7 @@ def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """
     rows = keyed(docs.drop("epoch", "position"))
     stream = _stream(*_measure(rows, recipe), recipe)
-    return rows.select(*KEY, "row").join(stream, KEY).select("row.*", "epoch", "position")
+    return join_decisions(rows, stream, "inner").select("row.*", "epoch", "position")
 
 
 def _measure(rows: DataFrame, recipe: Recipe) -> tuple[DataFrame, DataFrame]:
