@@ -44,7 +44,7 @@ _FOLDS = 5
 # The prior is worth one occurrence of a term, shared between the classes as all terms are.
 _PRIOR = 1.0
 # A term counts if it is this much likelier in toxic text, at this likelihood-ratio statistic.
-_MIN_LOG_ODDS = 2.0
+_MIN_LOG_ODDS = 2.5
 _MIN_SIGNIFICANCE = 16.0
 # Even where marked terms are very rare, a passage must end somewhere.
 _MAX_PLAIN_SCORE = -0.01
