@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pairomics.functions.expressions import derive, rows_of, summarize, where_computed
 from pairomics.llm.bloom import BloomFilter
-from pairomics.llm.documents import KEY, keyed, materialize_and_release
+from pairomics.llm.documents import KEY, join_decisions, keyed, materialize_and_release
 from pairomics.llm.edit_distance import banded_distance
 from pairomics.operators.skew import attach
 from pairomics.session import spread
@@ -49,7 +49,7 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int =
     removed = summarize(repeats.select("place.*"), KEY, gone="sort_array(collect_set(number))")
     remaining = "transform(array_except(sequence(0, size(_lines) - 1), gone), n -> _lines[n])"
     return derive(
-        rows.join(materialize_and_release(removed), KEY, "left"),
+        join_decisions(rows, materialize_and_release(removed), "left"),
         _lines=r"split(text, '\n')",
         n_lines="bigint(size(_lines))",
         removed_lines="coalesce(gone, array())",
