@@ -6,9 +6,9 @@ their number and their line's length class. Every line probes the classes of the
 its own, with the few substrings that could be such a segment.
 
 The first pass shuffles only hashes, to learn which index entries two different lines share. Only
-the distinct lines with such an entry are paired and verified. Variants of one line share segments
-without being close, so pairs must also agree on one of several subsequences, which no close pair
-can fail to do.
+the distinct lines with such an entry meet. Variants of one line share segments without being close,
+so the join also compares short sketches of their character pairs, and emits only likely pairs to be
+verified. An entry of many variants is cut into blocks that different tasks take.
 """
 
 from pyspark.sql import DataFrame
@@ -26,6 +26,9 @@ from pairomics.workspace import materialize
 # Lengths that agree in their leading four bits form a class, which spans at most an eighth.
 _CLASS_BITS = 4
 
+_SKETCH_WORDS = 4
+BLOCK_LINES = 2048
+
 
 def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> DataFrame:
     """Remove every line that is within ``max_edits`` character edits of an earlier line.
@@ -67,16 +70,22 @@ def _exact_repeats(lines: DataFrame) -> DataFrame:
 def _near_repeats(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     """The ``place`` of every line's first occurrence that is close to a different, earlier line."""
     candidates = materialize(_candidates(lines, max_edits, min_length))
-    entries = candidates.selectExpr("place", "length", "traces", "inline(entries)").selectExpr(
-        "place", "length", "key", "indexed", "explode(traces) AS trace"
+    entries = candidates.selectExpr("place", "line", "length", "sketch", "inline(entries)")
+    blocks = summarize(entries, ["key"], blocks=f"int(ceil(count(*) / {BLOCK_LINES}))")
+    entries = materialize(attach(entries, blocks, ["key"]))
+    index = entries.where("indexed").selectExpr(
+        "key", "pmod(hash(place), blocks) AS block", "struct(place, line, length, sketch) AS other"
     )
-    index = entries.where("indexed").selectExpr("key", "trace", "place other", "length shorter")
-    met = attach(entries, index, ["key", "trace"]).where(
-        f"length - shorter BETWEEN 1 AND {max_edits} OR length = shorter AND place > other"
+    probes = entries.selectExpr("*", "explode(sequence(0, blocks - 1)) AS block")
+
+    # An edit changes at most four character pairs, and one that changes the length at most three.
+    words = range(_SKETCH_WORDS)
+    differing = " + ".join(f"bit_count(sketch[{word}] ^ other.sketch[{word}])" for word in words)
+    likely = attach(probes, index, ["key", "block"]).where(
+        f"""(length, place) > (other.length, other.place) AND length - other.length <= {max_edits}
+        AND {differing} <= {4 * max_edits} - (length - other.length)"""
     )
-    texts = candidates.select("place", "line")
-    pairs = attach(met.select("place", "other").distinct(), texts, ["place"])
-    pairs = attach(pairs, texts.toDF("other", "other_line"), ["other"])
+    pairs = likely.selectExpr("place", "line", "other.place AS other", "other.line AS other_line")
     close = f"{banded_distance('line', 'other_line', max_edits)} <= {max_edits}"
     return where_computed(pairs, close).selectExpr("greatest(place, other) AS place")
 
@@ -93,13 +102,16 @@ def _candidates(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame:
         place="min(place)",
         entries="collect_set(struct(key, indexed))",
     )
-    # Characters fall into classes, and a trace is a line's subsequence in one class. An edit
-    # touches at most two classes, so close lines have a trace in common.
-    classes = 2 * max_edits + 1
-    trace = f"xxhash64(class, filter(_points, point -> point % {classes} = class))"
-    traces = f"transform(sequence(0, {classes - 1}), class -> {trace})"
-    points = "transform(split(line, ''), char -> ascii(char))"
-    return derive(distinct, traces=f"transform(array({points}), _points -> {traces})[0]")
+    return derive(distinct, sketch=_pair_parities("line"))
+
+
+def _pair_parities(line: str) -> str:
+    """A bit for each hash of two adjacent characters, set if it occurs an odd number of times."""
+    slot = f"pmod(hash(char, get(_chars, n + 1)), {64 * _SKETCH_WORDS})"
+    slots = f"transform(array(split({line}, '')), _chars -> transform(_chars, (char, n) -> {slot}))"
+    flip = "(bits, slot) -> IF(shiftright(slot, 6) = word, bits ^ shiftleft(1L, slot), bits)"
+    words = f"transform(sequence(0, {_SKETCH_WORDS - 1}), word -> aggregate(_slots, 0L, {flip}))"
+    return f"transform({slots}, _slots -> {words})[0]"
 
 
 def _probes(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame:

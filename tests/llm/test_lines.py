@@ -57,7 +57,8 @@ def test_bit_parallel_distance_equals_the_table_method(spark, threshold):
 
 
 @pytest.mark.parametrize("max_edits, min_length", [(0, 2), (1, 4), (2, 20), (3, 9)])
-def test_join_equals_all_pairs(spark, max_edits, min_length):
+def test_join_equals_all_pairs(spark, monkeypatch, max_edits, min_length):
+    monkeypatch.setattr("pairomics.llm.lines.BLOCK_LINES", 8)
     rng = random.Random(max_edits)
     bases = [prose(n, 40, "abcde")[:n] for n in (3, 8, 15, 16, 19, 20, 21, 31, 32, 33, 63, 64, 129)]
     lines = [edited(rng, rng.choice(bases), rng.randint(0, 2 * max_edits + 1)) for _ in range(600)]
