@@ -26,6 +26,7 @@ from pairomics.workspace import materialize
 # Lengths that agree in their leading four bits form a class, which spans at most an eighth.
 _CLASS_BITS = 4
 
+_LINE_HASH = ["hash", "second_hash"]
 _SKETCH_WORDS = 4
 BLOCK_LINES = 2048
 
@@ -44,11 +45,9 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int =
     if min_length < 2 * (max_edits + 1):
         raise InvalidInput("min_length must allow two characters for each of a line's segments")
     rows = spread(keyed(docs, "doc_id").drop("row"), *KEY)
-    lines = rows.selectExpr(*KEY, r"posexplode(split(text, '\n')) AS (number, line)")
-    lines = lines.where(F.col("line").rlike(r"\S"))
-    lines = lines.selectExpr("struct(doc, copy, number) AS place", "line")
-
-    repeats = _exact_repeats(lines).union(_near_repeats(lines, max_edits, min_length))
+    hashed = materialize(_hashed_lines(rows, max_edits, min_length))
+    candidates = materialize(_candidates(rows, hashed, max_edits))
+    repeats = _exact_repeats(hashed).union(_near_repeats(candidates, max_edits))
     removed = summarize(repeats.select("place.*"), KEY, gone="sort_array(collect_set(number))")
     remaining = "transform(array_except(sequence(0, size(_lines) - 1), gone), n -> _lines[n])"
     return derive(
@@ -60,16 +59,20 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int =
     ).selectExpr("doc_id", "n_lines", "removed_lines", "rest AS text")
 
 
-def _exact_repeats(lines: DataFrame) -> DataFrame:
-    """The ``place`` of every line that has occurred before, as 128 bits of hash tell."""
-    hashed = materialize(lines.selectExpr("place", "xxhash64(line) a", "xxhash64(1, line) b"))
-    counted = summarize(hashed, ["a", "b"], first="min(place)", n="count(*)")
-    return attach(hashed, counted.where("n > 1"), ["a", "b"]).where("place > first").select("place")
+def _lines(rows: DataFrame) -> DataFrame:
+    lines = rows.selectExpr(*KEY, r"posexplode(split(text, '\n')) AS (number, line)")
+    return lines.selectExpr("struct(doc, copy, number) AS place", "line")
+
 
+def _exact_repeats(hashed: DataFrame) -> DataFrame:
+    """The ``place`` of every line that has occurred before."""
+    lines = hashed.where("own_class")
+    counted = summarize(lines, _LINE_HASH, first="min(place)", n="count(*)")
+    return attach(lines, counted.where("n > 1"), _LINE_HASH).where("place > first").select("place")
 
-def _near_repeats(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame:
+
+def _near_repeats(candidates: DataFrame, max_edits: int) -> DataFrame:
     """The ``place`` of every line's first occurrence that is close to a different, earlier line."""
-    candidates = materialize(_candidates(lines, max_edits, min_length))
     entries = candidates.selectExpr("place", "line", "length", "sketch", "inline(entries)")
     blocks = summarize(entries, ["key"], blocks=f"int(ceil(count(*) / {BLOCK_LINES}))")
     entries = materialize(attach(entries, blocks, ["key"]))
@@ -90,19 +93,24 @@ def _near_repeats(lines: DataFrame, max_edits: int, min_length: int) -> DataFram
     return where_computed(pairs, close).selectExpr("greatest(place, other) AS place")
 
 
-def _candidates(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame:
+def _candidates(rows: DataFrame, hashed: DataFrame, max_edits: int) -> DataFrame:
     """The distinct lines that share index ``entries`` with another, at their first ``place``."""
-    probes = _probes(lines, max_edits, min_length)
+    listed = (
+        {"key": f"key{n}", "indexed": "false" if shift else "own_class"}
+        for n, (_, shift) in enumerate(_probed_spots(max_edits))
+    )
+    probes = hashed.where("class IS NOT NULL").selectExpr("place", *_LINE_HASH, rows_of(listed))
     keys = summarize(probes, ["key"], shared="bool_or(indexed) AND min(hash) < max(hash)")
     shared = materialize_and_release(keys.where("shared").select("key"))
+
     likely = probes.where(BloomFilter(shared).might_contain("key"))
-    distinct = summarize(
-        attach(likely, shared, ["key"], "left_semi"),
-        ["line", "length"],
-        place="min(place)",
-        entries="collect_set(struct(key, indexed))",
-    )
-    return derive(distinct, sketch=_pair_parities("line"))
+    found = attach(likely, shared, ["key"], "left_semi")
+    entries = "collect_set(struct(key, indexed))"
+    wanted = materialize(summarize(found, _LINE_HASH, place="min(place)", entries=entries))
+    owners = BloomFilter(wanted.selectExpr("xxhash64(place.doc) AS key"))
+    lines = _lines(rows.where(owners.might_contain("xxhash64(doc)")))
+    fetched = lines.join(wanted.hint("shuffle_hash"), "place")
+    return derive(fetched, length="length(line)", sketch=_pair_parities("line"))
 
 
 def _pair_parities(line: str) -> str:
@@ -114,33 +122,37 @@ def _pair_parities(line: str) -> str:
     return f"transform({slots}, _slots -> {words})[0]"
 
 
-def _probes(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame:
-    """Each line with the ``key`` of every probe. Its own segments are those marked ``indexed``.
+def _probed_spots(max_edits: int) -> list[tuple[int, int]]:
+    """Each segment's number with every shift at which it must be looked for.
 
     All segments but the last lie end to end from the start of a line. If one of them is unchanged,
     then so is one with no more edits than segments before it, which bounds its shift. Otherwise
     they have used up the edits, and the last segment is found unmoved at the very end.
     """
-    measured = lines.selectExpr("*", "xxhash64(line) hash", "explode(array(length(line))) length")
+    leading = [(n, shift) for n in range(max_edits) for shift in range(-n, n + 1)]
+    return [*leading, (max_edits, 0)]
+
+
+def _hashed_lines(rows: DataFrame, max_edits: int, min_length: int) -> DataFrame:
+    """For every line that is not blank: its ``place``, 128 bits of hash, and a key for each probe.
+
+    There is a row for each ``class`` that the line probes, or one without if it is too short. In
+    its ``own_class``, the probes without a shift are the line's own segments.
+    """
+    lines = _lines(rows).where(F.col("line").rlike(r"\S"))
+    measured = lines.selectExpr("*", "explode(array(length(line))) AS length")
     lengths = (f"greatest(length - {less}, {min_length})" for less in range(max_edits + 1))
     classes = f"array_distinct(array({', '.join(map(_length_class, lengths))}))"
-    classed = measured.where(f"length >= {min_length}").selectExpr(
-        "*", f"posexplode({classes}) AS (below, class)"
+    classed = measured.selectExpr(
+        "*", f"posexplode(IF(length < {min_length}, array(NULL), {classes})) AS (below, class)"
     )
     size = f"int(class DIV {max_edits + 1})"
-    spots = [
-        (number, shift, f"{number} * {size} + {shift}")
-        for number in range(max_edits)
-        for shift in range(-number, number + 1)
-    ]
-    probes = (
-        {
-            "key": f"xxhash64(class, {number}, substring(line, {start} + 1, {size}))",
-            "indexed": "false" if shift else "below = 0",
-        }
-        for number, shift, start in [*spots, (max_edits, 0, f"length - {size}")]
-    )
-    return classed.selectExpr("place", "line", "length", "hash", rows_of(probes))
+    keys = []
+    for n, (number, shift) in enumerate(_probed_spots(max_edits)):
+        start = f"{number} * {size} + {shift}" if number < max_edits else f"length - {size}"
+        keys.append(f"xxhash64(class, {number}, substring(line, {start} + 1, {size})) AS key{n}")
+    hashes = (f"xxhash64({seed}, line) AS {name}" for seed, name in enumerate(_LINE_HASH))
+    return classed.selectExpr("place", *hashes, "class", "below = 0 AS own_class", *keys)
 
 
 def _length_class(length: str) -> str:
