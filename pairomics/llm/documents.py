@@ -27,7 +27,8 @@ def keyed(docs: DataFrame, *carried: Column | str) -> DataFrame:
         F.struct(*(carried or ["*"])).alias("row"),
     )
     single, repeated = split_by_size(rows, ["doc"], limit=1)
-    single = single.selectExpr("*", "0L AS copy")
+    # A plain 0 would be folded out of join keys, and rows grouped by key then shuffled once more.
+    single = single.selectExpr("*", "0 * doc AS copy")
     if repeated is None:
         return single
     order = [F.xxhash64("text"), F.expr("xxhash64(string(row))")]

@@ -157,13 +157,17 @@ def _judged(phrases: np.ndarray) -> np.ndarray:
 
 
 def _parcels(phrases: np.ndarray, shards: int) -> pa.RecordBatch:
-    """One phrase per trigger goes to that trigger's shard. The rest have a verdict and go anywhere.
+    """One phrase per trigger goes to that trigger's shard. The rest have a verdict already, and go
+    by their context, where they may still meet an earlier copy.
 
     A parcel holds the first bytes of all its phrases, then the second and so on, to compress well.
     """
     phrases = _judged(phrases)
-    anywhere = np.arange(len(phrases))
-    shard = np.where(changes(phrases["trigger"]), phrases["trigger"], anywhere) % shards
+    repeat = phrases["verdict"] == _REPEAT
+    firsts, repeats = phrases[~repeat], _joined(phrases[repeat])
+    address = np.where(changes(firsts["trigger"]), firsts["trigger"], firsts["context"])
+    anywhere = np.arange(len(repeats))
+    phrases, shard = np.append(firsts, repeats), np.append(address, anywhere) % shards
     order = np.argsort(shard)
     shard, rows = shard[order], phrases.take(order).view(np.uint8).reshape(-1, _PHRASE.itemsize)
     starts = np.flatnonzero(changes(shard))
@@ -171,6 +175,17 @@ def _parcels(phrases: np.ndarray, shards: int) -> pa.RecordBatch:
     return pa.record_batch({"shard": shard[starts], "phrases": pa.array(packed, pa.binary())})
 
 
+def _joined(repeats: np.ndarray) -> np.ndarray:
+    """Let the first of adjacent phrases stand for them all."""
+    repeats = repeats.take(np.lexsort([repeats[key] for key in reversed(_PLACE)]))
+    # This stays the same for as long as each phrase starts where the one before it ends.
+    gaps = repeats["start"] - np.cumsum(repeats["count"]) + repeats["count"]
+    heads = np.flatnonzero(changes(repeats["doc"]) | changes(repeats["copy"]) | changes(gaps))
+    joined = repeats.take(heads)
+    joined["count"] = np.add.reduceat(repeats["count"], heads)
+    return joined
+
+
 def _judge_shard(parcels: pa.Table) -> pa.Table:
     packed = (np.frombuffer(parcel, np.uint8) for parcel in parcels["phrases"].to_pylist())
     planes = np.hstack([parcel.reshape(_PHRASE.itemsize, -1) for parcel in packed])
