@@ -18,7 +18,7 @@ Contexts and those strings are compared by 128 bits of hash.
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +43,8 @@ from pairomics.settings import InvalidInput
 
 MAX_CONTEXTS = 4096
 
-_PHRASES_AT_ONCE = 2**19
+_PHRASES_AT_ONCE = 2**18
+_CONTEXTS_AT_ONCE = 2048
 _FRESH, _OPEN, _REPEAT = range(3)
 _PHRASE = np.dtype(
     [
@@ -204,7 +205,7 @@ def _fetch(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
             data, offsets = byte_buffer(batch["text"])
             wanted = pa.Table.from_struct_array(batch["runs"].flatten())
             wanted = wanted.append_column("owner", batch["runs"].value_parent_indices())
-            for part in wanted.to_batches(MAX_CONTEXTS):
+            for part in wanted.to_batches(_CONTEXTS_AT_ONCE):
                 begins = offsets[part["owner"]] + part["start"]
                 ends = begins + part["count"] + (length - 1)
                 contexts = [data[begin:end].tobytes() for begin, end in zip(begins, ends)]
@@ -221,8 +222,8 @@ def _firsts_by_suffix_order(contexts: DataFrame, length: int) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = []
-        for batch in batches:
-            rows = pa.concat_batches([*unfinished, batch])
+        for part in chain.from_iterable(pa.table(b).to_batches(_CONTEXTS_AT_ONCE) for b in batches):
+            rows = pa.concat_batches([*unfinished, part])
             last_group = np.flatnonzero(changes(np.asarray(rows["trigger"])))[-1]
             unfinished = [rows[last_group:]]
             if last_group:
