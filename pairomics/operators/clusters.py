@@ -1,61 +1,45 @@
 """K-means clusters of expression profiles, fitted separately for every study in one job."""
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from pairomics.functions.expressions import derive, summarize
+from pairomics.functions.expressions import derive, literal, summarize
 from pairomics.functions.numeric import squared_distance
 from pairomics.operators.blocks import as_matrix, map_blocks, rank_along_curve
 from pairomics.operators.ranking import rank_small_groups
-from pairomics.operators.skew import attach, split_by_size
+from pairomics.operators.skew import attach
 from pairomics.settings import DEFAULT_DESIGN, STUDY, Design, Keys
 from pairomics.workspace import materialize
 
-_MAX_BLOCK_STEPS = 300
-
 
 def cluster_profiles(
     profiles: DataFrame,
     design: Design = DEFAULT_DESIGN,
     by: Keys = STUDY,
     k: int = 8,
-    block_rows: int = 16_384,
+    runs: int = 1024,
     tolerance: float = 0.02,
 ) -> DataFrame:
     """Put every ``row_id`` into one of at most ``k`` clusters of its study.
 
     Returns ``cluster_id``, numbered by the clusters' smallest row ids, ``cluster_size`` and the
-    ``distance`` to the cluster's mean. A study of at most ``block_rows`` rows is fitted in one
-    task. A larger one is fitted by aggregations until at most the share ``tolerance`` of its rows
-    is nearer to another cluster's mean.
+    ``distance`` to the cluster's mean. Every study is condensed into at most ``runs`` weighted
+    means, whose clusters are the start. Aggregations over all its rows then refine them, until at
+    most the share ``tolerance`` is nearer to another cluster's mean.
     """
-    small, large = split_by_size(
-        materialize(profiles.select(*by, "row_id", "profile")), by, block_rows
-    )
-    clustered = _cluster_in_tasks(small, by, k)
-    if large is None:
-        return clustered
+    stored = materialize(profiles.select(*by, "row_id", "profile"))
     samples = len(design.samples)
-    centers = _starting_centers(large, by, k, samples, block_rows)
-    return clustered.unionByName(_refine(large, centers, by, samples, tolerance))
-
-
-def _cluster_in_tasks(profiles: DataFrame, by: Keys, k: int) -> DataFrame:
-    def cluster(study: pa.Table) -> dict:
-        points = as_matrix(study["profile"])
-        labels, means = _k_means(points, np.ones(len(points)), k)
-        _, first_rows, sizes = np.unique(labels, return_index=True, return_counts=True)
-        return {
-            "row_id": study["row_id"],
-            "cluster_id": first_rows.argsort().argsort()[labels] + 1,
-            "cluster_size": sizes[labels],
-            "distance": np.linalg.norm(points - means[labels], axis=1),
-        }
-
-    columns = "row_id bigint, cluster_id bigint, cluster_size bigint, distance double"
-    return map_blocks(profiles, by, [], cluster, columns)
+    centers = materialize(_starting_centers(stored, by, k, samples, runs))
+    clusters = _refine(stored, centers, by, samples, tolerance)
+    labelled = _label(stored, clusters.selectExpr(*by, "label", "center AS mean"), by, samples)
+    distance = f"sqrt({squared_distance('profile', 'mean', samples)}) AS distance"
+    numbered = rank_small_groups(clusters, by, ["first_row"])
+    return attach(labelled, numbered, [*by, "label"]).selectExpr(
+        *by, "row_id", "rank AS cluster_id", "cluster_size", distance
+    )
 
 
 def _starting_centers(profiles: DataFrame, by: Keys, k: int, samples: int, runs: int) -> DataFrame:
@@ -70,7 +54,7 @@ def _starting_centers(profiles: DataFrame, by: Keys, k: int, samples: int, runs:
     )
 
     def fit(study: pa.Table) -> dict:
-        _, means = _k_means(as_matrix(study["profile"]), np.asarray(study["weight"]), k)
+        means = _k_means(as_matrix(study["profile"]), np.asarray(study["weight"]), k)
         return {"label": np.arange(len(means)), "mean": means.tolist()}
 
     return map_blocks(condensed, by, [], fit, "label bigint, mean array<double>")
@@ -79,41 +63,41 @@ def _starting_centers(profiles: DataFrame, by: Keys, k: int, samples: int, runs:
 def _refine(
     profiles: DataFrame, centers: DataFrame, by: Keys, samples: int, tolerance: float
 ) -> DataFrame:
-    """Lloyd's algorithm with one aggregation per step, which also counts the rows that moved."""
+    """Lloyd's algorithm, which each study leaves as soon as it has settled.
 
-    def label(rows: DataFrame, means: DataFrame) -> DataFrame:
-        listed = materialize(summarize(means, by, choices="collect_list(struct(label, mean))"))
-        gap = squared_distance("profile", "choice.mean", samples)
-        nearest = f"array_min(transform(choices, choice -> struct({gap}, choice.label AS label)))"
-        return derive(attach(rows, listed, by), label=f"{nearest}.label").drop("choices")
+    Returns per cluster the ``center`` that drew its rows, and their ``mean``, ``cluster_size`` and
+    ``first_row``.
+    """
+    key, finished = [*by, "label"], []
+    totals = {"cluster_size": "count(*)", "first_row": "min(row_id)"}
+    while True:
+        labelled = _label(profiles, centers, by, samples)
+        means = materialize(summarize(labelled, key, mean=_mean_profile(samples), **totals))
+        relabelled = _label(labelled.withColumnRenamed("label", "before"), means, by, samples)
+        churn = summarize(relabelled, by, moved="avg(int(label != before))")
+        restless = materialize(churn.where(f"moved > {literal(tolerance)}"))
 
-    def means_of(rows: DataFrame, **more: str) -> DataFrame:
-        totals = {"cluster_size": "count(*)", "first_row": "min(row_id)", **more}
-        return materialize(summarize(rows, [*by, "label"], mean=_mean_profile(samples), **totals))
+        clusters = attach(means, centers.selectExpr(*key, "mean AS center"), key)
+        finished.append(attach(clusters, restless, by, "left_anti"))
+        if restless.isEmpty():
+            return materialize(reduce(DataFrame.union, finished))
+        centers = attach(means, restless, by, "left_semi")
 
-    labelled = label(profiles, centers)
-    means = means_of(labelled)
-    while True:
-        relabelled = label(labelled.withColumnRenamed("label", "before"), means)
-        next_means = means_of(relabelled, moved="count_if(label != before)")
-        churn = summarize(next_means, by, share="sum(moved) / sum(cluster_size)")
-        if churn.where(F.col("share") > tolerance).isEmpty():
-            break
-        labelled, means = label(profiles, means), next_means
-
-    numbered = rank_small_groups(means, by, ["first_row"])
-    distance = f"sqrt({squared_distance('profile', 'mean', samples)}) AS distance"
-    return attach(labelled, numbered, [*by, "label"]).selectExpr(
-        *by, "row_id", "rank AS cluster_id", "cluster_size", distance
-    )
+
+def _label(profiles: DataFrame, means: DataFrame, by: Keys, samples: int) -> DataFrame:
+    """The rows of the studies in ``means``, with the ``label`` of the nearest one."""
+    listed = summarize(means, by, choices="collect_list(struct(label, mean))")
+    gap = squared_distance("profile", "choice.mean", samples)
+    nearest = f"array_min(transform(choices, choice -> struct({gap}, choice.label AS label)))"
+    return derive(attach(profiles, listed, by), label=f"{nearest}.label").drop("choices")
 
 
 def _mean_profile(samples: int) -> str:
     return f"array({', '.join(f'avg(profile[{i}])' for i in range(samples))})"
 
 
-def _k_means(points: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Labels from 0 and the means that they index, seeded after Arthur and Vassilvitskii (2007)."""
+def _k_means(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+    """Means seeded after Arthur and Vassilvitskii (2007), and moved while the scatter falls."""
     random = np.random.default_rng(0)
     seeds = [points[0]]
     gaps = ((points - seeds[0]) ** 2).sum(axis=1)
@@ -121,12 +105,12 @@ def _k_means(points: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarra
         seeds.append(points[random.choice(len(points), p=weights * gaps / (weights @ gaps))])
         gaps = np.minimum(gaps, ((points - seeds[-1]) ** 2).sum(axis=1))
 
-    means, labels = np.array(seeds), None
-    for _ in range(_MAX_BLOCK_STEPS):
-        nearest = ((means**2).sum(axis=1) - 2 * points @ means.T).argmin(axis=1)
-        if np.array_equal(nearest, labels):
-            break
-        used, labels = np.unique(nearest, return_inverse=True)
-        shares = (nearest == used[:, None]) * weights
+    means, best = np.array(seeds), np.inf
+    while True:
+        # Squared distances, less each point's own squared length, which no step changes.
+        gaps = (means**2).sum(axis=1) - 2 * points @ means.T
+        if not (scatter := weights @ gaps.min(axis=1)) < best:
+            return means
+        nearest, best = gaps.argmin(axis=1), scatter
+        shares = (nearest == np.unique(nearest)[:, None]) * weights
         means = shares @ points / shares.sum(axis=1, keepdims=True)
-    return labels, means

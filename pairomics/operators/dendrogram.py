@@ -1,10 +1,10 @@
 """An average-linkage dendrogram over all proteins of a study, however many there are.
 
-A study that fits in one block is clustered exactly. A larger one is cut into blocks of similar
-profiles, and each block makes only its lowest merges. The resulting subtrees are summarised by
-their mean, spread and size, cut into new blocks with other borders, and merged further, until the
-study fits in one block. The distance of two summarised subtrees is the root of their mean squared
-cross distance, which is close to their mean cross distance while they are tight.
+The distance of two subtrees is the root of their mean squared cross distance. That is close to
+their mean cross distance, and follows exactly from each one's mean, spread and size. Level by
+level, a study's subtrees are cut into blocks of similar ones, with other borders each time. A block
+makes only its lowest merges, since higher ones may involve other blocks, until there is no other
+block.
 """
 
 import math
@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 
 from pairomics.functions.linkage import average_linkage, leaf_order, squared_distances
 from pairomics.operators.blocks import as_matrix, cut_into_blocks, map_blocks
-from pairomics.operators.skew import split_by_size
 from pairomics.settings import STUDY, Keys
 from pairomics.workspace import materialize
 
@@ -44,40 +43,33 @@ def full_dendrogram(profiles: DataFrame, by: Keys = STUDY, block_rows: int = 204
 
 def _place(subtrees: DataFrame, by: Keys, block_rows: int, level: int) -> DataFrame:
     """Where every subtree, named by its leftmost ``row_id``, starts in its study's final tree."""
-    small, large = split_by_size(subtrees, by, block_rows)
-    finished = map_blocks(small, by, [], lambda study: _merge_block(study, 1), _MERGED)
-    placed = finished.select(*by, "row_id", "leaves_before", "join_height")
-    if large is None:
+    blocks = cut_into_blocks(subtrees, by, str(level), block_rows)
+    merged = materialize(map_blocks(blocks, [*by, "blocks"], ["block"], _merge_block, _MERGED))
+    placed = merged.where("blocks = 1").select(*by, "row_id", "leaves_before", "join_height")
+    parents = merged.where("blocks > 1 AND row_id = parent").select(*subtrees.columns)
+    if parents.isEmpty():
         return placed
-
-    blocks = cut_into_blocks(large, by, str(level), block_rows)
-    merged = materialize(map_blocks(blocks, by, ["block"], _shrink_block, _MERGED))
-    parents = merged.where("row_id = parent").select(*subtrees.columns)
     above = _place(parents, by, block_rows, level + 1).toDF(*by, "parent", "start", "parent_joins")
     return placed.union(
-        merged.join(above, [*by, "parent"]).selectExpr(
-            *by, "row_id", "start + leaves_before", "coalesce(join_height, parent_joins)"
-        )
+        merged.where("blocks > 1")
+        .join(above, [*by, "parent"])
+        .selectExpr(*by, "row_id", "start + leaves_before", "coalesce(join_height, parent_joins)")
     )
 
 
-def _shrink_block(block: pa.Table) -> dict:
-    return _merge_block(block, math.ceil(len(block) / _SHRINK))
-
-
-def _merge_block(block: pa.Table, trees: int) -> dict:
+def _merge_block(block: pa.Table) -> dict:
     """Give every subtree its place in the parent that it is merged into, and that one's summary."""
     points, n = as_matrix(block["profile"]).copy(), len(block)
     ids, spread, leaves, height = (
         block[name].to_numpy().copy() for name in ("row_id", "spread", "leaves", "height")
     )
-    distances = np.sqrt(squared_distances(points) + spread[:, None] + spread)
-    merges = average_linkage(distances, leaves, trees)
+    trees = math.ceil(n / _SHRINK) if block["blocks"][0].as_py() > 1 else 1
+    merges = average_linkage(squared_distances(points) + spread[:, None] + spread, leaves, trees)
 
     leftmost, heights, joins = list(range(n)), height.tolist(), np.full(n, np.nan)
-    for left, right, distance, _ in merges:
+    for left, right, squared, _ in merges:
         # A block border may have delayed a merge. It must still not lie below its own parts.
-        heights.append(max(distance, heights[left], heights[right]))
+        heights.append(max(math.sqrt(squared), heights[left], heights[right]))
         leftmost.append(leftmost[left])
         joins[leftmost[right]] = heights[-1]
 

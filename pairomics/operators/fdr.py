@@ -25,17 +25,13 @@ def bh_adjust(tests: DataFrame, by: Keys = STUDY) -> DataFrame:
 
 def bh_adjust_small_families(tests: DataFrame, by: Keys = STUDY) -> DataFrame:
     """:func:`bh_adjust` for families that are known to fit in one task each."""
-    return _adjust_in_windows(tests, by).drop("_tests")
-
-
-def _adjust_in_windows(tests: DataFrame, by: Keys) -> DataFrame:
     descending = Window.partitionBy(*by).orderBy(F.desc("p_value"))
     family = descending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     counted = tests.withColumns(
         {"_tests": F.count("p_value").over(family), "_rank": F.row_number().over(descending)}
     )
     least = F.min(_scaled_p("_tests", "_rank")).over(descending)
-    return counted.withColumn("p_adjusted", _if_tested(least)).drop("_rank")
+    return counted.withColumn("p_adjusted", _if_tested(least)).drop("_tests", "_rank")
 
 
 def _adjust_in_slices(tests: DataFrame, by: Keys) -> DataFrame:
@@ -66,23 +62,15 @@ def _if_tested(value: Column) -> Column:
 
 
 def approximate_bh(tests: DataFrame, by: Keys = STUDY, tolerance: float = 0.01) -> DataFrame:
-    """Add ``p_adjusted`` and the number of ``tests`` without sorting large families.
+    """Add ``p_adjusted`` and the number of ``tests`` without sorting the p-values.
 
-    The p-values of a family too large for one task are counted in bins whose ends differ by the
-    factor ``1 + tolerance``, and each is treated as the largest of its bin. The result is therefore
-    never below the exact value and at most that factor above it. Null p-values are dropped.
+    They are counted in bins whose ends differ by the factor ``1 + tolerance``, and each is treated
+    as the largest of its bin. The result is therefore never below the exact value and at most that
+    factor above it. At one percent, all doubles fit in 75,000 bins, so a family's bins fit in one
+    task. Null p-values are dropped.
     """
-    small, large = split_by_size(tests.drop("p_adjusted"), by)
-    adjusted = _adjust_in_windows(small, by)
-    if large is not None:
-        adjusted = adjusted.unionByName(_adjust_in_bins(large, by, tolerance))
-    return where_computed(adjusted, "p_value IS NOT NULL").withColumnRenamed("_tests", "tests")
-
-
-def _adjust_in_bins(tests: DataFrame, by: Keys, tolerance: float) -> DataFrame:
-    """At one percent, all doubles fit in 75,000 bins, so a family's bins fit in one task."""
     width = literal(math.log1p(tolerance))
-    tested = where_computed(tests, "p_value IS NOT NULL")
+    tested = where_computed(tests.drop("p_adjusted", "tests"), "p_value IS NOT NULL")
     # Zero has no logarithm and gets a bin number that no other p-value can have.
     binned = derive(tested, p_bin=f"coalesce(ceil(ln(p_value) / {width}), 1)")
     bins = summarize(binned, [*by, "p_bin"], size="count(*)", largest="max(p_value)")
@@ -90,10 +78,8 @@ def _adjust_in_bins(tests: DataFrame, by: Keys, tolerance: float) -> DataFrame:
     family = Window.partitionBy(*by)
     descending = family.orderBy(F.desc("largest"))
     counted = bins.withColumns(
-        {"_tests": F.sum("size").over(family), "from_top": F.sum("size").over(descending)}
-    )
-    scaled = F.expr("largest * (_tests / (_tests - from_top + size))")
-    adjusted = counted.select(
-        *by, "p_bin", "_tests", F.min(scaled).over(descending).alias("p_adjusted")
+        {"tests": F.sum("size").over(family), "from_top": F.sum("size").over(descending)}
     )
+    least = F.min(F.expr("largest * (tests / (tests - from_top + size))")).over(descending)
+    adjusted = counted.select(*by, "p_bin", "tests", least.alias("p_adjusted"))
     return attach(binned, materialize(adjusted), [*by, "p_bin"]).drop("p_bin")

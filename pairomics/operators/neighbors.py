@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from pairomics.functions.expressions import summarize
 from pairomics.operators.blocks import as_matrix, cut_into_blocks, map_blocks
-from pairomics.operators.skew import split_by_size
 from pairomics.settings import STUDY, Keys
 from pairomics.workspace import materialize
 
@@ -16,46 +15,37 @@ def nearest_profiles(
 ) -> DataFrame:
     """For each ``row_id``, its ``k`` nearest other rows: ``rank``, ``neighbor_id``, ``distance``.
 
-    A study of at most ``block_rows`` rows is searched exactly. A larger one is cut into blocks in
-    ``curves`` different ways, and a row's neighbours are the nearest that any of its blocks holds.
+    Every study is cut into blocks of at most ``block_rows`` similar rows in ``curves`` different
+    ways, and a row's neighbours are the nearest that any of its blocks holds.
     Distances are always true ones; more curves find more of the true neighbours.
     """
     if block_rows < 2 * (k + 1):
         raise ValueError("a half-full block must hold a row and its k neighbours")
-    small, large = split_by_size(
-        materialize(profiles.select(*by, "row_id", "profile")), by, block_rows
-    )
-    exact = _search_blocks(small, by, [], k)
-    if large is None:
-        return exact
-
-    copies = large.selectExpr("*", f"explode(sequence(1, {curves})) AS curve")
+    stored = materialize(profiles.select(*by, "row_id", "profile"))
+    copies = stored.selectExpr("*", f"explode(sequence(1, {curves})) AS curve")
     blocks = cut_into_blocks(copies, [*by, "curve"], "curve", block_rows)
     best = summarize(
-        _search_blocks(blocks, by, ["curve", "block"], k),
+        _search_blocks(blocks, by, k),
         [*by, "row_id"],
         nearest=f"slice(sort_array(collect_set(struct(distance, neighbor_id))), 1, {k})",
     )
-    ranked = best.selectExpr(*by, "row_id", "posexplode(nearest) AS (place, near)")
-    return exact.union(
-        ranked.selectExpr(*by, "row_id", "bigint(place + 1)", "near.neighbor_id", "near.distance")
+    return best.selectExpr(*by, "row_id", "posexplode(nearest) AS (place, near)").selectExpr(
+        *by, "row_id", "bigint(place + 1) AS rank", "near.neighbor_id", "near.distance"
     )
 
 
-def _search_blocks(profiles: DataFrame, by: Keys, within: Keys, k: int) -> DataFrame:
+def _search_blocks(profiles: DataFrame, by: Keys, k: int) -> DataFrame:
     def search(block: pa.Table) -> dict:
         ids = np.asarray(block["row_id"])
         nearest, distances = _nearest(as_matrix(block["profile"]), min(k, len(ids) - 1))
-        rows, places = np.indices(nearest.shape).reshape(2, -1)
         return {
-            "row_id": ids[rows],
-            "rank": places + 1,
+            "row_id": ids.repeat(nearest.shape[1]),
             "neighbor_id": ids[nearest.ravel()],
             "distance": distances.ravel(),
         }
 
-    columns = "row_id bigint, rank bigint, neighbor_id bigint, distance double"
-    return map_blocks(profiles, by, within, search, columns)
+    columns = "row_id bigint, neighbor_id bigint, distance double"
+    return map_blocks(profiles, by, ["curve", "block"], search, columns)
 
 
 def _nearest(points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

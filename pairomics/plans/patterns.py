@@ -86,8 +86,8 @@ def cohort_ellipse(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_profile_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for every hit the five hits of its study that behave most like it.
 
-    Hits with all values present are compared by the Euclidean distance of their z-scores. In very
-    large studies a few neighbours may be near ones instead of the nearest.
+    Hits with all values present are compared by the Euclidean distance of their z-scores, within
+    blocks of similar ones. A few neighbours may therefore be near ones instead of the nearest.
     """
     return nearest_profiles(profiles.z_profiles(inputs.hits(spark, data_dir)))
 
@@ -105,6 +105,6 @@ def approx_full_dendrogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order all hits of each study in one dendrogram, for a heatmap without a size limit.
 
     ``leaf_order`` is the row's place in the heatmap, and ``join_height`` the height at which it
-    meets the row before. The linkage is exact up to 2,048 complete hits and approximate beyond.
+    meets the row before. Subtrees are joined by their root-mean-square distance, block by block.
     """
     return full_dendrogram(profiles.z_profiles(inputs.hits(spark, data_dir)))

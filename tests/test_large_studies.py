@@ -1,5 +1,7 @@
 """Neighbours, clusters and dendrograms of studies that are many blocks large."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 
@@ -7,8 +9,11 @@ from pairomics.operators.blocks import cut_into_blocks
 from pairomics.operators.clusters import cluster_profiles
 from pairomics.operators.dendrogram import full_dendrogram
 from pairomics.operators.neighbors import nearest_profiles
+from pairomics.operators.skew import TASK_ROWS_SETTING
+from pairomics.plans.catalog import QUERIES
+from pairomics.workspace import materialize
 from tests import brute_force, expectations
-from tests.helpers import frame, rows
+from tests.helpers import add_file, assert_same_rows, frame, rows
 
 PATTERNS = np.array(
     [[0, 0, 0, 3, 3, 3], [3, 3, 3, 0, 0, 0], [0, 2, 4, 1, 3, 5], [5, 3, 1, 4, 2, 0]]
@@ -52,9 +57,48 @@ def test_neighbors_within_one_block_are_exact(profiles, studies):
     expectations.assert_good_neighbors(nearest_profiles(profiles), studies, recall=1)
 
 
-@pytest.mark.parametrize("block_rows", [100, 2000])
-def test_clusters_settle(profiles, studies, block_rows):
-    expectations.assert_good_clusters(cluster_profiles(profiles, block_rows=block_rows), studies)
+@pytest.mark.parametrize("runs", [100, 2000])
+def test_clusters_settle(profiles, studies, runs):
+    expectations.assert_good_clusters(cluster_profiles(profiles, runs=runs), studies)
+
+
+@pytest.fixture(scope="module")
+def large_study(spark, tmp_path_factory):
+    """A data folder whose one study has four blocks of hits, and the z-scores of those."""
+    random, folder = np.random.default_rng(3), tmp_path_factory.mktemp("large")
+    control = random.normal(20, 1, size=(7000, 3))
+    case = control + random.choice([-2, 2], size=(7000, 1)) + random.normal(0, 0.1, size=(7000, 3))
+    cells = np.hstack([control, case]).tolist()
+    add_file(folder, "protein_intensities", [(n, 1, "P", "G", *row) for n, row in enumerate(cells)])
+    return str(folder), {1: dict(enumerate(map(brute_force.z_scores, cells)))}
+
+
+def assert_near_exact_adjustment(result, _):
+    p, adjusted = np.array(sorted(rows(result, "p_value", "p_adjusted"))).T
+    exact = np.minimum.accumulate((p * len(p) / np.arange(1, len(p) + 1))[::-1])[::-1]
+    assert (exact * (1 - 1e-9) <= adjusted).all() and (adjusted <= 1.01 * exact).all()
+
+
+def assert_all_leaves(result, studies):
+    assert sorted(expectations.leaves_by_study(result)[1][0]) == sorted(studies[1])
+
+
+GUARANTEES = {
+    "approx_fdr": assert_near_exact_adjustment,
+    "approx_profile_neighbors": partial(expectations.assert_good_neighbors, recall=0.95),
+    "profile_clusters": expectations.assert_good_clusters,
+    "approx_full_dendrogram": assert_all_leaves,
+}
+
+
+@pytest.mark.parametrize("name", GUARANTEES)
+def test_answers_hold_and_depend_on_no_setting(spark, large_study, configure, name):
+    data_dir, studies = large_study
+    result = materialize(QUERIES[name](spark, data_dir))
+    GUARANTEES[name](result, studies)
+    configure({TASK_ROWS_SETTING: 50, "spark.sql.shuffle.partitions": 13})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    assert_same_rows(rows(QUERIES[name](spark, data_dir)), rows(result))
 
 
 def cophenetic(leaves, heights):
