@@ -73,6 +73,13 @@ def _label(batch: NetworkBatch) -> tuple[np.ndarray, dict]:
     }
 
 
+def largest_in_batch(batch: NetworkBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's component, and each network's largest one, both given as their smallest nodes."""
+    root = smallest_reachable(len(batch.names), batch.first, batch.second)
+    size = np.bincount(root, minlength=len(root))
+    return root, np.lexsort((-size, batch.network_of))[batch.starts]
+
+
 def smallest_reachable(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For each of the numbered ``nodes``, the smallest one that edges from ``a`` to ``b`` lead to.
 

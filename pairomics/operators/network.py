@@ -19,9 +19,6 @@ LABEL_LENGTH = 10
 COLOR_LIMIT = 3
 """The colour scale of a network plot runs from minus to plus this log2 fold change."""
 
-# This many rows are broadcast, and every partition hands in as many to choose them from.
-_COMMON_GENES = 1000
-
 
 def confident_reports(reports: DataFrame, cutoffs: Cutoffs = DEFAULT_CUTOFFS) -> DataFrame:
     """The reports with two named endpoints and a confident score, endpoints cleaned and ordered."""
@@ -65,15 +62,13 @@ def subnetworks(
 def _away_from_hubs(edges: DataFrame, genes: DataFrame) -> DataFrame:
     """Call that endpoint ``near`` which fewer lists hold, so the edge can be looked up from there.
 
-    Starting from a hub would pair all its edges with all lists that hold it. The choice affects
-    only the work done, so it is enough to know a fixed number of the most common genes.
+    Starting from a hub would pair all its edges with all lists that hold it. An edge with an
+    endpoint that no list holds is dropped here.
     """
     popularity = summarize(genes, ["gene"], lists="count(*)")
-    common = popularity.orderBy(F.desc("lists"), "gene").limit(_COMMON_GENES)
     for end in ("1", "2"):
-        lookup = F.broadcast(common.toDF(f"node{end}", f"lists{end}"))
-        edges = attach(edges, lookup, [f"node{end}"], "left")
-    turned = "lists1 > coalesce(lists2, 0)"
+        edges = attach(edges, popularity.toDF(f"node{end}", f"lists{end}"), [f"node{end}"])
+    turned = "lists1 > lists2"
     return edges.selectExpr(
         f"IF({turned}, node2, node1) AS near", f"IF({turned}, node1, node2) AS far", "score"
     )

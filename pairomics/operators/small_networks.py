@@ -16,13 +16,14 @@ class NetworkBatch(NamedTuple):
     """Several networks as one graph, with its nodes numbered by network and then by name.
 
     ``first`` and ``second`` hold the ends of each edge; ``network_of`` and ``names`` describe each
-    node.
+    node, and ``keys`` each network.
     """
 
     first: np.ndarray
     second: np.ndarray
     network_of: np.ndarray
     names: pa.Array
+    keys: pa.RecordBatch
 
     @property
     def starts(self) -> np.ndarray:
@@ -47,7 +48,7 @@ def map_networks(
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            networks, results = measure(_numbered(batch["ends"]))
+            networks, results = measure(_numbered(batch))
             yield pa.record_batch({**{key: batch[key].take(networks) for key in by}, **results})
 
     gathered = summarize(edges, by, ends="flatten(collect_list(array(node1, node2)))")
@@ -55,7 +56,8 @@ def map_networks(
     return gathered.mapInArrow(apply, ", ".join([*keys, columns]))
 
 
-def _numbered(ends: pa.Array) -> NetworkBatch:
+def _numbered(networks: pa.RecordBatch) -> NetworkBatch:
+    ends = networks["ends"]
     encoded = pc.list_flatten(ends).dictionary_encode()
     alphabetical = np.asarray(pc.sort_indices(encoded.dictionary)).astype(np.int64)
     symbols = max(len(alphabetical), 1)
@@ -63,4 +65,4 @@ def _numbered(ends: pa.Array) -> NetworkBatch:
     codes += alphabetical.argsort()[np.asarray(encoded.indices)]
     nodes, numbers = np.unique(codes, return_inverse=True)
     names = encoded.dictionary.take(alphabetical[nodes % symbols])
-    return NetworkBatch(numbers[0::2], numbers[1::2], nodes // symbols, names)
+    return NetworkBatch(numbers[0::2], numbers[1::2], nodes // symbols, names, networks)

@@ -4,8 +4,16 @@ from itertools import combinations
 
 import pytest
 
+from pairomics.operators import topology
 from pairomics.operators.components import connected_components
-from pairomics.operators.diameter import diameter_bounds, diameters, diameters_by_joins
+from pairomics.operators.diameter import (
+    SOURCES_PER_SHARE,
+    diameter_bounds,
+    diameters,
+    diameters_by_joins,
+    finish_searches,
+    sweep_batch,
+)
 from pairomics.operators.expansion import heaviest_partners
 from pairomics.operators.network import degree_centrality, hubs, node_degree, undirected_edges
 from pairomics.operators.topology import largest_components, network_stats
@@ -85,12 +93,41 @@ def test_diameters_of_many_small_networks_equal_brute_force(spark):
     assert_same_rows(rows(diameters(table(spark, graphs))), true_diameters(graphs))
 
 
-def test_diameters_by_joins_equal_brute_force(spark):
+def test_diameters_by_joins_equal_brute_force(spark, either_route):
     """The last graph has a wide fringe and no long tail, so it takes more than one sweep."""
-    graphs = [path(9), named([(1, 1)]), connected(40, 10, 1), connected(500, 3000, 2)]
+    tailed_hub = named([*((0, i) for i in range(90)), (89, 90), (90, 91)])
+    graphs = [path(9), named([(1, 1)]), tailed_hub, connected(40, 10, 1), connected(500, 3000, 2)]
     assert_same_rows(rows(diameters_by_joins(table(spark, graphs))), true_diameters(graphs))
 
 
+def test_a_split_network_is_never_searched(spark, monkeypatch):
+    def refusing(batch, nodes):
+        if len(nodes) > 3:
+            raise RuntimeError("a split network was searched")
+        return sweep_batch(batch, nodes)
+
+    monkeypatch.setattr(topology, "sweep_batch", refusing)
+    edges = table(spark, [path(3), [*path(50), ("X", "Y")]])
+    stats = network_stats(spark.range(2).toDF("study_id"), edges)
+    assert sorted(rows(stats, "study_id", "diameter")) == [(0, 2), (1, None)]
+
+
+def test_a_hard_component_is_shared_among_tasks_and_stays_exact(spark, monkeypatch):
+    """All nodes of a torus are equally remote, so the bounds close few of them."""
+    side, open_nodes = 70, []
+    cells = [(x, y) for x in range(side) for y in range(side)]
+    steps = [((x, y), ((x + dx) % side, (y + 1 - dx) % side)) for x, y in cells for dx in (0, 1)]
+
+    def forgetting_the_sweeps(swept, edges, by):
+        open_nodes.extend(rows(swept, "open_nodes"))
+        return finish_searches(swept.withColumn("diameter", swept.diameter * 0), edges, by)
+
+    monkeypatch.setattr(topology, "finish_searches", forgetting_the_sweeps)
+    found = largest_components(table(spark, [[*named(steps), ("A", "B")]]))
+    assert rows(found, "nodes", "diameter") == [(side**2, side)]
+    assert open_nodes[0][0] > 2 * SOURCES_PER_SHARE
+
+
 def test_bounds_bracket_the_diameter_on_both_routes(spark):
     graphs = [path(2), path(400), named([(1, 1)]), connected(60, 9, 1), connected(300, 300, 2)]
     bounds = sorted(rows(diameter_bounds(table(spark, graphs), limit=400)))
