@@ -1,6 +1,7 @@
 """Keeping stored intensities and stored results up to date with corrections.
 
-Both jobs can be run again at any time, also after a stop, and leave the same table.
+Both jobs can be run again at any time, also after a stop, and leave the table that a first run on
+the same input would. They write only what has changed, and nothing if nothing has.
 """
 
 from pyspark.sql import DataFrame
@@ -12,14 +13,14 @@ from pairomics.operators.revisions import (
     apply_revisions,
     latest_revisions,
     newer_than_stored,
-    touched_studies,
+    study_versions,
 )
 from pairomics.operators.skew import attach
 from pairomics.settings import DEFAULT_CUTOFFS, DEFAULT_DESIGN, STUDY, Cutoffs, Design
 from pairomics.sources.expression import coerce_numeric
 from pairomics.sources.keyed_table import KeyedTable
 from pairomics.sources.results import ResultFolder
-from pairomics.workspace import materialize
+from pairomics.workspace import materialize, temporary_tables
 
 
 def merge_revisions(
@@ -30,17 +31,25 @@ def merge_revisions(
 ) -> DataFrame:
     """Merge ``revisions`` into the stored table ``intensities``, and return its lines.
 
-    The first run stores ``intensities``. Revisions may come in any order over any number of runs:
+    Lines and revisions may come in any order over any number of runs. Unseen lines are added, and
     a line remembers its last revision, also once it is withdrawn, so an older one never undoes it.
     """
     line = ["row_id", "study_id", "protein_id", "gene", *map(quoted, design.samples)]
     latest = coerce_numeric(latest_revisions(revisions), design.samples)
     latest = latest.select(*line, "revision_id", "revised_at", "withdrawn")
     table = KeyedTable(results.spark, results.location("intensities"), ["row_id"], latest.schema)
-    if not table.exists():
-        originals = coerce_numeric(intensities, design.samples).select(*line)
-        table.upsert(originals.unionByName(latest.limit(0), allowMissingColumns=True))
-    table.upsert(newer_than_stored(latest, table.read()))
+    originals = coerce_numeric(intensities, design.samples).select(*line)
+    originals = originals.unionByName(latest.limit(0), allowMissingColumns=True)
+    if table.exists():
+        known = table.read().select("row_id").union(latest.select("row_id"))
+        unseen = originals.join(known, "row_id", "left_anti")
+    else:
+        table.upsert(originals)
+        unseen = originals.limit(0)
+    with temporary_tables(results.spark):
+        changes = materialize(newer_than_stored(latest, table.read()).unionByName(unseen))
+        if not changes.isEmpty():
+            table.upsert(changes)
     return table.read().where("withdrawn IS NOT TRUE").select(*line, "revision_id")
 
 
@@ -54,7 +63,8 @@ def refresh_significant_proteins(
     """Bring the stored table ``ranked_proteins`` up to date, and return it.
 
     The first run stores the ranked hits of ``intensities``. ``revisions`` holds all corrections
-    made to those lines so far. Only the studies that they touch are tested and written again.
+    made to those lines so far. ``study_versions`` records what each study was tested on, so only
+    those with new lines or new corrections are tested and written again.
     """
 
     def ranked(lines: DataFrame) -> DataFrame:
@@ -66,9 +76,16 @@ def refresh_significant_proteins(
         "row_id", "study_id", "0L AS rank", "protein_id", "0d AS log2fc", "0d AS p_value"
     ).schema
     table = KeyedTable(results.spark, results.location("ranked_proteins"), STUDY, schema)
-    if not table.exists():
-        table.upsert(ranked(intensities))
-    touched = materialize(touched_studies(intensities, revisions))
-    revised = attach(apply_revisions(intensities, revisions), touched, STUDY, "left_semi")
-    table.upsert(ranked(revised), replacing=touched)
+    current = study_versions(intensities, revisions)
+    # Versions are recorded after the results, so a stop in between only repeats some work.
+    applied = KeyedTable(results.spark, results.location("study_versions"), STUDY, current.schema)
+    with temporary_tables(results.spark):
+        if not table.exists():
+            table.upsert(ranked(intensities))
+            applied.upsert(study_versions(intensities, revisions.limit(0)))
+        stale = materialize(current.join(applied.read(), current.columns, "left_anti"))
+        if not stale.isEmpty():
+            revised = attach(apply_revisions(intensities, revisions), stale, STUDY, "left_semi")
+            table.upsert(ranked(revised), replacing=stale)
+            applied.upsert(stale)
     return table.read()

@@ -30,7 +30,11 @@ def apply_revisions(lines: DataFrame, revisions: DataFrame) -> DataFrame:
     return untouched.select(columns).union(latest.where("NOT withdrawn").select(columns))
 
 
-def touched_studies(lines: DataFrame, revisions: DataFrame, by: Keys = STUDY) -> DataFrame:
-    """The studies that a revision names, and those that it takes a line away from."""
-    revised = lines.join(revisions.select("row_id").distinct(), "row_id", "left_semi")
-    return revisions.select(*by).union(revised.select(*by)).distinct()
+def study_versions(lines: DataFrame, revisions: DataFrame, by: Keys = STUDY) -> DataFrame:
+    """A ``version`` of each study that changes when it gets a line, or a line that it ever had gets
+    a newer revision. Only ids are read.
+    """
+    homes = lines.select("row_id", *by).union(revisions.select("row_id", *by).distinct())
+    latest = latest_revisions(revisions.select("row_id", "revision_id", "revised_at"))
+    checksum = "sum(CAST(xxhash64(row_id, revision_id) AS DECIMAL(28)))"
+    return summarize(homes.join(latest, "row_id", "left"), by, version=checksum)

@@ -45,3 +45,14 @@ def attach(rows: DataFrame, lookup: DataFrame, on: Keys, how: str = "inner") ->
     renamed = {key: f"_lookup{i}" for i, key in enumerate(on)}
     equal = " AND ".join(f"{quoted(key)} <=> {other}" for key, other in renamed.items())
     return rows.join(lookup.withColumnsRenamed(renamed), F.expr(equal), how).drop(*renamed.values())
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, on: Keys, by: str, salts: int) -> DataFrame:
+    """An inner join that deals each key's rows out to ``salts`` tasks by the column ``by``.
+
+    It is for plans without adaptive execution, and costs that many copies of ``lookup``.
+    """
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(by), F.lit(salts)))
+    copies = lookup.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
+    # Spark does not count the copies when it judges whether a table is small enough to broadcast.
+    return dealt.join(copies.hint("merge"), [*on, "_salt"]).drop("_salt")

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 from pairomics.functions.expressions import quoted, summarize
 from pairomics.operators.skew import attach
 from pairomics.settings import Keys
-from pairomics.workspace import list_names
+from pairomics.workspace import list_names, remove_own_folder
 
 _SNAPSHOTS = "snapshots"
 _CHANGES = "changes"
@@ -16,8 +16,9 @@ class KeyedTable:
     """A snapshot and the numbered change sets after it. For each key the latest version counts.
 
     Every write goes to a new folder, which counts only once Spark has marked it complete. A stopped
-    write therefore leaves the table as it was, and nothing is ever overwritten or removed. Versions
-    below the newest snapshot are no longer read. A table takes one writer at a time.
+    write therefore leaves the table as it was, and nothing is ever overwritten. Versions below the
+    newest snapshot are no longer read; a writer removes those that it wrote itself, one compaction
+    later, so that reads under way can finish. A table takes one writer at a time.
 
     With a ``schema``, a table that was never written reads as empty.
     """
@@ -35,6 +36,7 @@ class KeyedTable:
         self.key = list(key)
         self.schema = schema
         self.max_change_sets = max_change_sets
+        self._written: dict[int, str] = {}
 
     def exists(self) -> bool:
         return self._current()[0] is not None
@@ -57,10 +59,13 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Fold the change sets into a new snapshot, which is read without any join."""
+        superseded = self._current()[0] or 0
         self._write(_SNAPSHOTS, self.read())
+        for version in [version for version in self._written if version < superseded]:
+            remove_own_folder(self.spark, self._written.pop(version))
 
     def read(self) -> DataFrame:
-        """The table as it stands now. Later writes do not affect the returned DataFrame."""
+        """The table as it stands now. It stays readable, unchanged, until the second compaction."""
         snapshot, changes = self._current()
         if snapshot is None:
             if self.schema is None:
@@ -97,6 +102,7 @@ class KeyedTable:
         version = max(self._versions(_SNAPSHOTS) + self._versions(_CHANGES), default=0) + 1
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(self._folder(kind, version))
+        self._written[version] = self._folder(kind, version)
 
     def _folder(self, kind: str, version: int) -> str:
         return f"{self.path}/{kind}/_version={version}"

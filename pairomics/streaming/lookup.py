@@ -1,0 +1,37 @@
+"""A table at rest, laid out so that a micro-batch reads only the part that it asks about."""
+
+import uuid
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pairomics.workspace import list_names
+
+IDS_PER_RANGE = 2**20
+
+# Ranges take turns among this many folders, however sparse the ids are.
+_FOLDERS = 4096
+
+
+class RowLookup:
+    """A stored copy of ``rows``, partitioned by ranges of ``row_id``.
+
+    Rows are only ever added to the original. A copy under ``path`` therefore serves for as long as
+    their number stays the same, over any number of runs.
+    """
+
+    def __init__(self, rows: DataFrame, path: str) -> None:
+        spark, prefix = rows.sparkSession, f"{rows.count()}-rows-"
+        copies = (f"{path}/{name}" for name in list_names(spark, path) if name.startswith(prefix))
+        copy = next((copy for copy in copies if list_names(spark, f"{copy}/_SUCCESS")), None)
+        self._folder = F.expr(f"pmod(row_id DIV {IDS_PER_RANGE}, {_FOLDERS})")
+        placed = rows.withColumn("folder", self._folder)
+        if copy is None:
+            copy = f"{path}/{prefix}{uuid.uuid4().hex}"
+            placed.hint("rebalance", "folder").write.parquet(copy, partitionBy="folder")
+        self._stored = spark.read.schema(placed.schema).parquet(copy)
+
+    def near(self, batch: DataFrame) -> DataFrame:
+        """The stored rows in those ranges that hold a ``row_id`` of the batch."""
+        folders = [folder for (folder,) in batch.select(self._folder).distinct().collect()]
+        return self._stored.where(F.col("folder").isin(folders)).drop("folder")

@@ -1,7 +1,8 @@
 """Running a stream into a stored table, so that a restart neither loses nor repeats a row.
 
 Both functions work off whatever has arrived, stop, and return the stored table. Called again with
-the same folder, they go on from where they stopped.
+the same folder, they go on from where they stopped. State is kept in RocksDB, unless the session
+names another store.
 """
 
 from collections.abc import Callable
@@ -9,10 +10,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from pairomics.session import configured
 from pairomics.settings import Keys
 from pairomics.sources.keyed_table import KeyedTable
 from pairomics.sources.results import ResultFolder
-from pairomics.workspace import materialize
+from pairomics.workspace import materialize, temporary_tables
+
+# Streams accept rows however late, so their state belongs on disk and not on the heap.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def append_available(rows: DataFrame, results: ResultFolder, name: str) -> DataFrame:
@@ -39,7 +48,8 @@ def upsert_available(
     table = KeyedTable(spark, results.location(name), key, schema)
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        table.upsert(finish(materialize(batch)) if finish else batch)
+        with temporary_tables(spark):
+            table.upsert(finish(materialize(batch)) if finish else batch)
 
     _run(updates.writeStream.outputMode("update").foreachBatch(upsert), results, name)
     return table.read()
@@ -47,7 +57,9 @@ def upsert_available(
 
 def _run(writer: DataStreamWriter, results: ResultFolder, name: str) -> None:
     writer = writer.option("checkpointLocation", results.location(f"{name}_progress"))
-    query = writer.trigger(availableNow=True).start()
+    spark = results.spark
+    with configured(spark, {} if spark.conf.get(_STATE_STORE, None) else _STATE_ON_DISK):
+        query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:

@@ -14,12 +14,13 @@ from pairomics.operators.enrichment import term_sizes
 from pairomics.operators.genes import gene_mentions
 from pairomics.operators.network import confident_reports
 from pairomics.operators.revisions import latest_revisions
-from pairomics.operators.skew import attach
+from pairomics.operators.skew import attach, salted_join
 from pairomics.settings import DEFAULT_CUTOFFS, DEFAULT_DESIGN, Cutoffs, Design, Keys
 from pairomics.sources.results import ResultFolder
 from pairomics.streaming.deduplication import first_arrivals
+from pairomics.streaming.lookup import RowLookup
 from pairomics.streaming.sinks import append_available, upsert_available
-from pairomics.workspace import materialize
+from pairomics.workspace import materialize, temporary_tables
 
 
 def track_significant_proteins(
@@ -57,17 +58,19 @@ def track_revised_calls(
 ) -> DataFrame:
     """Keep ``revised_calls``: each revised line's newest call beside the one it had at first.
 
-    ``revisions`` is the stream, and ``intensities`` holds the original lines at rest.
+    ``revisions`` is the stream, and ``intensities`` holds the original lines at rest. Their calls
+    are stored once, as ``original_calls``.
     """
 
     def call(lines: DataFrame) -> DataFrame:
         return classify(differential_expression(lines, design), cutoffs)
 
+    before = call(intensities).selectExpr("row_id", "category AS original_category")
+    originals = RowLookup(before, results.location("original_calls"))
+
     def with_original_category(batch: DataFrame) -> DataFrame:
-        # Only the revised lines are tested again and shuffled, not the whole table at rest.
-        originals = call(intensities.join(batch, "row_id", "left_semi"))
-        before = originals.selectExpr("row_id", "category AS original_category")
-        return batch.join(before, "row_id", "left")
+        revised = originals.near(batch).join(batch, "row_id", "left_semi")
+        return batch.join(revised, "row_id", "left")
 
     calls = call(revisions).selectExpr(
         "row_id",
@@ -106,16 +109,22 @@ def track_term_overlaps(
     family: Keys,
     design: Design = DEFAULT_DESIGN,
     cutoffs: Cutoffs = DEFAULT_CUTOFFS,
+    salts: int = 16,
 ) -> DataFrame:
     """Keep ``term_overlaps``: how many distinct significant genes each term has in each study.
 
-    ``members`` holds the clean memberships at rest. They are sized once, not for every batch.
+    ``members`` holds the clean memberships at rest. They are sized once, not for every batch. Spark
+    splits no hot keys in a stream, so the studies of each gene are dealt out to ``salts`` tasks.
     """
-    key = ["study_id", *family, "term"]
-    sized = materialize(attach(members.distinct(), term_sizes(members, family), [*family, "term"]))
+    term = [*family, "term"]
     hits = significant(differential_expression(intensities, design), cutoffs)
     genes = first_arrivals(gene_mentions(hits.select("study_id", "gene")), ["study_id", "gene"])
-    overlaps = summarize(
-        genes.join(sized, "gene"), key, observed="count(*)", term_size="max(term_size)"
-    )
-    return upsert_available(overlaps, results, "term_overlaps", key)
+    with temporary_tables(results.spark):
+        sized = materialize(attach(members.distinct(), term_sizes(members, family), term))
+        overlaps = summarize(
+            salted_join(genes, sized, ["gene"], "study_id", salts),
+            ["study_id", *term],
+            observed="count(*)",
+            term_size="max(term_size)",
+        )
+        return upsert_available(overlaps, results, "term_overlaps", ["study_id", *term])

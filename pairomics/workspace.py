@@ -1,5 +1,7 @@
 """Intermediate tables in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -21,7 +23,9 @@ def shared_dir(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="pairomics-"))
+    own_folder = tempfile.mkdtemp(prefix="pairomics-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
@@ -57,8 +61,13 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope_folder.reset(outer)
-        file_system, path = _locate(spark, folder)
-        file_system.delete(path, True)
+        remove_own_folder(spark, folder)
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself has made in this run."""
+    file_system, path = _locate(spark, folder)
+    file_system.delete(path, True)
 
 
 def list_names(spark: SparkSession, location: str) -> list[str]:
