@@ -31,9 +31,7 @@ _PLAIN_DECIMAL = r"\A ?-?[0-9]{1,20}+(?:\.[0-9]*+)?\z"
 
 # Possessive quantifiers keep the regex engine from recursing through long quoted fields.
 _INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
-_CSV_FIELD = rf',((?:"{_INSIDE_QUOTES})?[^,]*+)'
 _CLOSED_QUOTES = rf'\A"({_INSIDE_QUOTES})"'
-_UNCLOSED_LINE = rf'\A(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}\z'
 
 
 def trimmed(text: str) -> str:
@@ -78,18 +76,36 @@ def joined(values: str) -> str:
     return f"array_join(CAST({values} AS ARRAY<STRING>), ';')"
 
 
-def csv_fields(line: str) -> str:
-    """The fields of one comma-separated line, however many there are.
+def csv_fields(line: str, separator: str = ",") -> str:
+    """The fields of one line or record, however many there are.
 
     Double quotes may enclose a field and are doubled inside it. ``from_csv`` cannot be used
     where every file has columns of its own, since it needs one schema for all rows.
     """
-    raw = f"regexp_extract_all(concat(',', {line}), {literal(_CSV_FIELD)}, 1)"
+    mark = _as_pattern(separator)
+    field = literal(rf'{mark}((?:"{_INSIDE_QUOTES})?[^{mark}]*+)')
+    raw = f"regexp_extract_all(concat({literal(separator)}, {line}), {field}, 1)"
     unquoted = f"""replace(regexp_replace(field, {literal(_CLOSED_QUOTES)}, '$1'), '""', '"')"""
     parsed = f"""transform({raw}, field -> IF(startswith(field, '"'), {unquoted}, field))"""
-    return f"""IF(contains({line}, '"'), {parsed}, split({line}, ','))"""
+    return f"""IF(contains({line}, '"'), {parsed}, split({line}, {literal(mark)}))"""
 
 
-def has_unclosed_quote(line: str) -> str:
-    """Whether a field of the comma-separated line opens a quote that never closes."""
-    return f"""(contains({line}, '"') AND {line} RLIKE {literal(_UNCLOSED_LINE)})"""
+def has_unclosed_quote(line: str, separator: str = ",") -> str:
+    """Whether a field of the line opens a quote that never closes."""
+    mark = _as_pattern(separator)
+    unclosed = rf'\A(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^{mark}]*+{mark})*+"{_INSIDE_QUOTES}\z'
+    return f"""(contains({line}, '"') AND {line} RLIKE {literal(unclosed)})"""
+
+
+def without_mark(text: str) -> str:
+    """The text without a leading byte order mark."""
+    return f"IF(startswith({text}, {literal(BYTE_ORDER_MARK)}), substr({text}, 2), {text})"
+
+
+def without_return(text: str) -> str:
+    """The text without a closing carriage return."""
+    return rf"IF(endswith({text}, '\r'), left({text}, length({text}) - 1), {text})"
+
+
+def _as_pattern(char: str) -> str:
+    return char if char.isalnum() else "\\" + char

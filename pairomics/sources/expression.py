@@ -1,6 +1,7 @@
 """Tables of protein intensities in Parquet or CSV."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +10,24 @@ from pyspark.sql.types import NumericType
 from pairomics.functions.expressions import quoted
 from pairomics.functions.numeric import finite
 from pairomics.functions.text import BYTE_ORDER_MARK, WHITE_SPACE, decimal_number
+from pairomics.operators.ranking import rank_within
 from pairomics.settings import DEFAULT_DESIGN, Design, InvalidInput
+from pairomics.sources.csv_records import read_records
 from pairomics.sources.text_files import number_in_file_order
 from pairomics.workspace import materialize
 
+_QUARANTINE = "row_id bigint, file string, problem string, text string"
+
+
+class LoadedTable(NamedTuple):
+    """The usable ``intensities``, and the CSV records that had to be ``quarantined``.
+
+    The latter have their ``row_id``, ``file``, ``problem`` and whole ``text``.
+    """
+
+    intensities: DataFrame
+    quarantined: DataFrame
+
 
 def read_expression(
     spark: SparkSession,
@@ -21,29 +36,75 @@ def read_expression(
     file_format: str | None = None,
     **options: str,
 ) -> DataFrame:
+    """The intensities of :func:`load_expression`. A table with an unreadable record is refused."""
+    loaded = load_expression(spark, path, design, file_format, **options)
+    if bad := loaded.quarantined.first():
+        raise InvalidInput(f"{bad.problem} in {bad.file}: {bad.text[:200]}")
+    return loaded.intensities
+
+
+def load_expression(
+    spark: SparkSession,
+    path: str,
+    design: Design = DEFAULT_DESIGN,
+    file_format: str | None = None,
+    **options: str,
+) -> LoadedTable:
     """Read intensities, check their columns and make the replicate columns numeric.
 
-    The format is CSV if the path ends in ``.csv`` or ``.csv.gz``, else Parquet. ``options`` go to
-    Spark's reader, as ``sep`` or ``multiLine`` do. Names are matched whatever their case and
-    padding, and other columns pass through. A table without ``study_id`` is one study, and one
-    without ``row_id`` is numbered in file order.
+    The format is CSV if the path ends in ``.csv`` or ``.csv.gz``, else Parquet. CSV takes the
+    ``options`` ``sep`` and ``encoding``. Its quoted fields may hold line breaks, and a record with
+    more fields than the header is set aside, since its values may have shifted. Names are matched
+    whatever their case and padding, and other columns pass through. A table without ``study_id`` is
+    one study, and one without ``row_id`` is numbered in file order.
     """
     is_csv = str(path).lower().rstrip("/").endswith((".csv", ".csv.gz"))
-    file_format = file_format or ("csv" if is_csv else "parquet")
-    if file_format == "csv":
-        options = {"header": "true", "escape": '"', "enforceSchema": "false", **options}
-    table = normalize_names(spark.read.load(str(path), file_format, **options), design)
-    require_columns(table, design)
+    if file_format == "csv" or is_csv and not file_format:
+        return _load_csv(spark, str(path), design, options)
 
-    stored_ids = "row_id" in table.columns
-    if not stored_ids:
-        table = number_in_file_order(table, (), "row_id")
+    table = normalize_names(spark.read.load(str(path), file_format or "parquet", **options), design)
+    require_columns(table, design)
+    if "row_id" not in table.columns:
+        table = materialize(number_in_file_order(table, (), "row_id"))
+    nothing = spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{_QUARANTINE}>>)) LIMIT 0")
+    return LoadedTable(_completed(table, design), nothing)
+
+
+def _load_csv(spark: SparkSession, path: str, design: Design, options: dict) -> LoadedTable:
+    if unknown := options.keys() - {"sep", "encoding"}:
+        raise InvalidInput(f"unknown CSV options: {', '.join(sorted(unknown))}")
+    header, records = read_records(spark, path, **options)
+    cells = [f"nullif(get(fields, {at}), '')" for at in range(len(header))]
+    layout = normalize_names(records.selectExpr(*cells).toDF(*header), design)
+    require_columns(layout, design)
+
+    columns: dict[str, str] = {}
+    for at, (name, cell) in enumerate(zip(layout.columns, cells)):
+        usable = name and name.lower() not in map(str.lower, columns)
+        columns[name if usable else f"{name}_{at}"] = cell
+    if "row_id" not in columns:
+        records, columns = rank_within(records, (), ["place"]), {"row_id": "rank", **columns}
+    # Text is parsed, and rows are numbered, once for all the steps that follow.
+    parsed = materialize(
+        records.selectExpr(
+            f"struct({', '.join(f'{cell} {quoted(name)}' for name, cell in columns.items())}) line",
+            "file",
+            "problem",
+            "IF(problem IS NULL, NULL, text) AS text",
+        )
+    )
+    quarantined = parsed.where("problem IS NOT NULL").selectExpr(
+        "try_cast(line.row_id AS BIGINT) AS row_id", "file", "problem", "text"
+    )
+    readable = parsed.where("problem IS NULL").select("line.*")
+    return LoadedTable(_completed(readable, design), quarantined)
+
+
+def _completed(table: DataFrame, design: Design) -> DataFrame:
     defaults = {"study_id": "1L", "protein_id": "string(NULL)"}
     absent = {name: F.expr(value) for name, value in defaults.items() if name not in table.columns}
     table = table.withColumns({"row_id": F.expr("bigint(row_id)"), **absent})
-    table = coerce_numeric(table, design.samples)
-    # Text is parsed, and rows are numbered, once for all the steps that follow.
-    return table if stored_ids and file_format != "csv" else materialize(table)
+    return coerce_numeric(table, design.samples)
 
 
 def normalize_names(table: DataFrame, design: Design = DEFAULT_DESIGN) -> DataFrame:
