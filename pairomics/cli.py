@@ -8,15 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pairomics.jobs.analysis import run_analysis
 from pairomics.jobs.reports import PATHWAY_LIBRARY, PROCESS_LIBRARY
+from pairomics.jobs.upload_analysis import interpret_uploads
 from pairomics.jobs.uploads import analyze_upload_folder
 from pairomics.plans.catalog import QUERIES
 from pairomics.session import get_spark
-from pairomics.settings import DEFAULT_CUTOFFS, DEFAULT_DESIGN, Cutoffs, Design, InvalidInput
+from pairomics.settings import (
+    DEFAULT_CUTOFFS,
+    DEFAULT_DESIGN,
+    FDR_CUTOFFS,
+    Cutoffs,
+    Design,
+    InvalidInput,
+)
 from pairomics.sources.annotations import Annotations
 from pairomics.sources.responses import LAST_FIELD
 from pairomics.sources.results import ResultFolder
 from pairomics.sources.tables import SCHEMAS
-from pairomics.workspace import temporary_tables
+from pairomics.sources.uploads import read_upload_files
+from pairomics.workspace import materialize, temporary_tables
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -36,7 +45,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _analyze(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     design = Design(options.control, options.case)
-    cutoffs = Cutoffs(options.p, options.log2fc, options.min_score)
+    usual = FDR_CUTOFFS if options.adjusted else DEFAULT_CUTOFFS
+    log2fc = usual.log2fc if options.log2fc is None else options.log2fc
+    cutoffs = Cutoffs(options.p, log2fc, options.min_score)
     if options.annotations:
         annotations = Annotations.from_folder(spark, options.annotations)
     else:
@@ -52,13 +63,26 @@ def _analyze(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         )
     reader = {key: value for key, _, value in (pair.partition("=") for pair in options.reader)}
     return run_analysis(
-        spark, options.input, annotations, options.output, design, cutoffs, options.format, **reader
+        spark,
+        options.input,
+        annotations,
+        options.output,
+        design,
+        cutoffs,
+        options.format,
+        options.adjusted,
+        **reader,
     )
 
 
 def _uploads(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     uploads = spark.read.json(options.designs, SCHEMAS["uploads"], mode="FAILFAST")
-    return analyze_upload_folder(uploads, options.folder, ResultFolder(spark, options.output))
+    results = ResultFolder(spark, options.output)
+    if not options.annotations:
+        return analyze_upload_folder(uploads, options.folder, results)
+    lines = materialize(read_upload_files(uploads, options.folder))
+    annotations = Annotations.from_folder(spark, options.annotations)
+    return interpret_uploads(uploads, lines, annotations, results)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -87,6 +111,7 @@ def _parser() -> argparse.ArgumentParser:
     uploads.add_argument("designs", help="JSON lines with the columns of the uploads table")
     uploads.add_argument("folder", help="folder of the CSV files")
     uploads.add_argument("output", help="folder for the results")
+    uploads.add_argument("--annotations", help="data folder; with it, the whole analysis is run")
 
     analyze = commands.add_parser("analyze", help="run the whole comparison")
     analyze.set_defaults(run=_analyze)
@@ -94,11 +119,12 @@ def _parser() -> argparse.ArgumentParser:
     add("input", help="table of intensities")
     add("output", help="folder for the result tables")
     add("--format", choices=["csv", "parquet"], help="if the input's name does not tell")
-    add("--reader", nargs="+", default=[], metavar="KEY=VALUE", help="such as multiLine=true")
+    add("--reader", nargs="+", default=[], metavar="KEY=VALUE", help="such as sep=;")
     add("--control", nargs="+", default=DEFAULT_DESIGN.control, help="control columns")
     add("--case", nargs="+", default=DEFAULT_DESIGN.case, help="case columns, paired by position")
     add("--p", type=float, default=DEFAULT_CUTOFFS.p, help="p-value cutoff")
-    add("--log2fc", type=float, default=DEFAULT_CUTOFFS.log2fc, help="fold change cutoff")
+    add("--adjusted", action="store_true", help="call hits on false-discovery-adjusted p-values")
+    add("--log2fc", type=float, help="fold change cutoff: 0.585, or 1.5 with --adjusted")
     add("--min-score", type=float, default=DEFAULT_CUTOFFS.interaction_score, help="for edges")
     add("--annotations", help="data folder with gene sets, interactions and sequences")
 

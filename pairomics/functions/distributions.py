@@ -32,8 +32,7 @@ def _two_sided_tail(t: np.ndarray, dof: np.ndarray) -> np.ndarray:
     half = dof / 2
     radius = np.hypot(t, np.sqrt(dof))
     cosine, sine = np.sqrt(dof) / radius, np.abs(t) / radius
-    gamma_ratio = np.exp([math.lgamma(h + 0.5) - math.lgamma(h) for h in half.tolist()])
-    scale = cosine**dof * sine * gamma_ratio / math.sqrt(math.pi)
+    scale = cosine**dof * sine * _gamma_ratio(half) / math.sqrt(math.pi)
 
     # The fraction converges quickly only on the far side of the mode; elsewhere use the complement.
     far = cosine**2 < (half + 1) / (half + 2.5)
@@ -42,6 +41,14 @@ def _two_sided_tail(t: np.ndarray, dof: np.ndarray) -> np.ndarray:
     return np.where(far, part, 1 - part)
 
 
+def _gamma_ratio(x: np.ndarray) -> np.ndarray:
+    """Gamma(x + 1/2) / Gamma(x), from its asymptotic series at a larger argument."""
+    steps = 16
+    far = x + steps
+    series = np.polyval([-31 / 18432, 17 / 14336, -1 / 640, 1 / 192, -1 / 8], far**-2) / far
+    return np.sqrt(far) * np.exp(series) * math.prod((x + n) / (x + n + 0.5) for n in range(steps))
+
+
 def _beta_fraction(a: np.ndarray, b: np.ndarray, x: np.ndarray) -> np.ndarray:
     """The continued fraction 1 + d1 / (1 + d2 / ...) of DLMF 8.17.22, by Lentz's method."""
     value, upper, lower = np.ones_like(x), np.ones_like(x), np.zeros_like(x)

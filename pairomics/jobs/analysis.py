@@ -1,23 +1,22 @@
 """The whole comparison for every study, from intensities to result tables and a summary."""
 
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pairomics.functions.expressions import summarize
-from pairomics.jobs import reports
+from pairomics.jobs.interpretation import Interpretation, mark_unfinished, run_parts
+from pairomics.jobs.reports import VOLCANO_COLUMNS
 from pairomics.operators import calls, pca
 from pairomics.operators.differential import differential_expression
-from pairomics.operators.genes import gene_list, measured_genes, unambiguous
+from pairomics.operators.fdr import bh_adjust
 from pairomics.operators.heatmap import clustered_heatmap
-from pairomics.operators.network import subnetworks, undirected_edges
 from pairomics.operators.profiles import label_rows
 from pairomics.operators.quality import missing_counts
-from pairomics.operators.topology import network_stats, spell_out_disconnected
-from pairomics.session import concurrently, spread
-from pairomics.settings import DEFAULT_CUTOFFS, DEFAULT_DESIGN, STUDY, Cutoffs, Design
+from pairomics.session import spread
+from pairomics.settings import DEFAULT_CUTOFFS, DEFAULT_DESIGN, FDR_CUTOFFS, STUDY, Cutoffs, Design
 from pairomics.sources.annotations import Annotations
-from pairomics.sources.expression import read_expression, require_rows
+from pairomics.sources.expression import load_expression, require_rows
 from pairomics.sources.results import ResultFolder
 from pairomics.workspace import materialize
 
@@ -26,15 +25,22 @@ SUMMARY_COLUMNS = (
     "proteins",
     "significant",
     "heatmap_proteins",
+    "pc1_percent",
     "pathways",
+    "top_pathway",
     "go_terms",
     "significant_go_terms",
     "nodes",
     "edges",
     "diameter",
+    "top_hub",
+    "wide_nodes",
+    "wide_edges",
+    "mean_color",
     "motif_genes",
     "top_motif",
 )
+_EXTENDED = {"pc1_percent", "top_pathway", "top_hub", "wide_nodes", "wide_edges", "mean_color"}
 
 
 def run_analysis(
@@ -43,120 +49,72 @@ def run_analysis(
     annotations: Annotations,
     output_dir: str | None = None,
     design: Design = DEFAULT_DESIGN,
-    cutoffs: Cutoffs = DEFAULT_CUTOFFS,
+    cutoffs: Cutoffs | None = None,
     input_format: str | None = None,
+    adjusted: bool = False,
+    extended: bool = True,
     **reader_options: str,
 ) -> DataFrame:
     """Analyse a Parquet or CSV table of intensities, and return one summary row per study.
 
+    Hits are called on raw p-values, or on those ``adjusted`` for false discoveries within each
+    study; ``cutoffs`` default to the usual ones for that choice. An ``extended`` run adds the hubs,
+    the widened and coloured network, and the principal components of the hits.
+
     Writes every result table as CSV under ``output_dir``, replacing those of an earlier run. The
     table ``summary`` is emptied first and written last, so it has rows only after a complete run.
     Raises ``InvalidInput`` before writing anything if the input has no rows, no gene column or not
-    all replicate columns. A study without hits stops nothing.
+    all replicate columns. Unreadable CSV records go to ``quarantined_records``, and neither they
+    nor a study without hits stop anything.
     """
-    intensities = read_expression(spark, input_path, design, input_format, **reader_options)
-    require_rows(intensities)
+    cutoffs = cutoffs or (FDR_CUTOFFS if adjusted else DEFAULT_CUTOFFS)
+    p = "p_adjusted" if adjusted else "p_value"
+    loaded = load_expression(spark, input_path, design, input_format, **reader_options)
+    require_rows(loaded.intensities)
     results = ResultFolder(spark, output_dir)
-    if results.holds("summary"):
-        results.write_csv(summary=intensities.select("study_id").limit(0))
-    run = _Run(intensities, annotations, results, design, cutoffs)
-
-    parts = concurrently(spark, run.proteins, run.terms, run.networks, run.motifs, run.plots)
-    merged = reduce(lambda left, right: left.join(right, "study_id", "left"), parts)
-    counts = [name for name in SUMMARY_COLUMNS if name not in ("diameter", "top_motif")]
-    summary = materialize(merged.fillna(0, counts).select(*SUMMARY_COLUMNS))
-    results.write_csv(summary=summary)
-    return summary
-
-
-class _Run:
-    """The independent parts of an analysis. Each writes tables and returns summary columns."""
-
-    def __init__(
-        self,
-        intensities: DataFrame,
-        annotations: Annotations,
-        results: ResultFolder,
-        design: Design,
-        cutoffs: Cutoffs,
-    ) -> None:
-        self.intensities = intensities
-        self.annotations = annotations
-        self.results = results
-        self.design = design
-        self.cutoffs = cutoffs
-        self.tested = differential_expression(intensities, design)
-        self.hits, self.missing = concurrently(
-            results.spark,
-            lambda: materialize(calls.significant(self.tested, cutoffs)),
-            lambda: materialize(missing_counts(intensities, design)),
-        )
-        self.studies = self.missing.select("study_id", "proteins").distinct()
-        self.genes = materialize(gene_list(self.hits))
-
-    def proteins(self) -> DataFrame:
-        ranked = calls.rank_significant(self.hits).orderBy("study_id", "rank")
-        self.results.write_csv(
-            differential_expression=spread(self.tested, "row_id"),
-            significant_proteins=ranked,
-            volcano_proteins=ranked,
-            missing_values=self.missing,
+    mark_unfinished(results)
+
+    def test() -> DataFrame:
+        tested = differential_expression(spread(loaded.intensities, "row_id"), design)
+        return materialize(bh_adjust(tested) if adjusted else tested)
+
+    call = partial(calls.significant, cutoffs=cutoffs, p=p)
+    run = Interpretation(test, call, annotations, results, cutoffs)
+
+    def plots() -> DataFrame:
+        strongest = materialize(label_rows(calls.strongest(run.hits)))
+        points = calls.volcano_points(run.tested, cutoffs, p)
+        points = points.select(*VOLCANO_COLUMNS, "p_line", "log2fc_line")
+        if adjusted:
+            points = points.withColumnRenamed("neg_log10_p", "neg_log10_padj")
+        results.write_csv(
+            top_proteins=strongest.orderBy("study_id", "rank"),
+            volcano_points=points,
+            heatmap=clustered_heatmap(strongest, design),
         )
-        hit_counts = summarize(self.hits, STUDY, significant="count(*)")
-        return self.studies.join(hit_counts, "study_id", "left")
+        return summarize(strongest, STUDY, heatmap_proteins="count(*)")
 
-    def plots(self) -> DataFrame:
-        strongest, scores = concurrently(
-            self.results.spark,
-            lambda: materialize(label_rows(calls.strongest(self.hits))),
-            lambda: materialize(pca.sample_pca(self.intensities, self.design)),
-        )
-        points = calls.volcano_points(self.tested, self.cutoffs)
-        self.results.write_csv(
-            top_proteins=strongest.orderBy("study_id", "rank"),
-            volcano_points=points.select(*reports.VOLCANO_COLUMNS, "p_line", "log2fc_line"),
-            heatmap=clustered_heatmap(strongest, self.design),
+    def samples() -> DataFrame:
+        scores = materialize(pca.sample_pca(run.tested, design))
+        results.write_csv(
+            quarantined_records=loaded.quarantined,
+            missing_values=missing_counts(run.tested, design),
             pca_scores=scores,
             pca_trends=pca.cohort_trend(scores),
             pca_ellipses=pca.cohort_ellipse(scores),
         )
-        return summarize(strongest, STUDY, heatmap_proteins="count(*)")
-
-    def terms(self) -> DataFrame:
-        libraries = (reports.PATHWAY_LIBRARY, reports.PROCESS_LIBRARY)
-        query = reports.library_queries(self.genes)
-        terms = materialize(reports.enriched_terms(query, self.annotations.gene_sets, *libraries))
-        pathways = reports.pathway_table(terms.where(terms.library == reports.PATHWAY_LIBRARY))
-        processes = reports.ontology_table(terms.where(terms.library == reports.PROCESS_LIBRARY))
-        self.results.write_csv(pathway_enrichment=pathways, go_enrichment=processes)
-        process_counts = summarize(
-            processes, STUDY, go_terms="count(*)", significant_go_terms="count_if(significant)"
-        )
-        pathway_counts = summarize(pathways, STUDY, pathways="count(*)")
-        return pathway_counts.join(process_counts, "study_id", "full")
-
-    def networks(self) -> DataFrame:
-        graph = undirected_edges(self.annotations.interactions, self.cutoffs)
-        edges = materialize(subnetworks(graph, unambiguous(self.genes)))
-        stats = network_stats(self.studies.select("study_id"), edges)
-        stats = materialize(stats.drop("mean_score"))
-        self.results.write_csv(
-            interaction_network=edges, network_stats=spell_out_disconnected(stats)
-        )
-        return stats
-
-    def motifs(self) -> DataFrame:
-        sequences = self.annotations.sequences
-        measured = measured_genes(self.tested, self.cutoffs)
-        scores, counts = concurrently(
-            self.results.spark,
-            lambda: materialize(
-                reports.motif_score_table(reports.motif_scores(measured, sequences))
-            ),
-            lambda: materialize(reports.motif_count_table(self.genes, sequences)),
-        )
-        self.results.write_csv(
-            motif_enrichment_scores=scores.orderBy("study_id", "rank"), protein_motif_counts=counts
-        )
-        best = scores.where("rank = 1").selectExpr("study_id", "motif AS top_motif")
-        return summarize(counts, STUDY, motif_genes="count(*)").join(best, "study_id", "full")
+        return scores.select("study_id").limit(0)
+
+    def samples_by_hits() -> DataFrame:
+        scores = materialize(pca.sample_pca(run.hits, design))
+        results.write_csv(significant_pca=scores)
+        return scores.select("study_id", "pc1_percent").distinct()
+
+    networks = partial(run.networks, with_hubs=extended)
+    parts = [run.proteins, run.pathways, run.processes, networks, run.motifs, plots, samples]
+    if extended:
+        parts += [run.wide_networks, samples_by_hits]
+    columns = [name for name in SUMMARY_COLUMNS if extended or name not in _EXTENDED]
+    summary = materialize(run_parts(results, parts).select(columns))
+    results.write_csv(summary=summary)
+    return summary

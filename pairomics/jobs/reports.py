@@ -5,14 +5,16 @@ from pyspark.sql import DataFrame
 from pairomics.operators import enrichment
 from pairomics.operators.genes import unambiguous
 from pairomics.operators.motif_enrichment import heuristic_scores, motif_totals, sequence_cohorts
-from pairomics.operators.motifs import count_motifs, motif_columns, newest_sequences
+from pairomics.operators.motifs import match_counts, motif_columns
 from pairomics.operators.skew import attach
+from pairomics.workspace import materialize
 
 PATHWAY_LIBRARY = "pathway"
 PROCESS_LIBRARY = "go_bp"
 ONTOLOGY_LIBRARIES = (PROCESS_LIBRARY, "go_mf", "go_cc")
 
 VOLCANO_COLUMNS = ("row_id", "study_id", "protein_id", "log2fc", "neg_log10_p", "category")
+HUB_COLUMNS = ("study_id", "node", "rank", "degree", "centrality")
 _TERM_STATISTICS = ("overlap_text", "observed", "term_size", "p_value", "p_adjusted", "odds_ratio")
 
 
@@ -32,14 +34,21 @@ def library_queries(genes: DataFrame) -> DataFrame:
     return asked.where(f"library = '{PATHWAY_LIBRARY}' OR length(gene) > 1")
 
 
-def enriched_terms(query: DataFrame, gene_sets: DataFrame, *libraries: str) -> DataFrame:
-    """Every term of the libraries that holds a query gene, tested and with its shared genes."""
-    return enrichment.enrich(query, library_members(gene_sets, *libraries), list_genes=True)
+def tested_pathways(query: DataFrame, gene_sets: DataFrame) -> DataFrame:
+    """Every pathway that holds a query gene, tested and stored."""
+    return materialize(enrichment.enrich(query, library_members(gene_sets, PATHWAY_LIBRARY)))
 
 
-def pathway_table(terms: DataFrame) -> DataFrame:
-    """Each study's 20 best pathways."""
+def tested_processes(genes: DataFrame, gene_sets: DataFrame) -> DataFrame:
+    """Every biological process that holds an unambiguous gene, tested and with those genes."""
+    members = library_members(gene_sets, PROCESS_LIBRARY)
+    return enrichment.enrich(unambiguous(genes), members, list_genes=True)
+
+
+def pathway_table(terms: DataFrame, query: DataFrame, gene_sets: DataFrame) -> DataFrame:
+    """Each study's 20 best of the tested pathways. Only these have their genes listed."""
     best = enrichment.bubble_colors(enrichment.best_terms(terms))
+    best = enrichment.with_shared_genes(best, query, library_members(gene_sets, PATHWAY_LIBRARY))
     return best.select(
         "study_id",
         "organism",
@@ -59,10 +68,9 @@ def ontology_table(terms: DataFrame) -> DataFrame:
     )
 
 
-def motif_scores(measured: DataFrame, sequences: DataFrame) -> DataFrame:
-    """The heuristic scores of the built-in motifs, with all their totals."""
-    counts = count_motifs(newest_sequences(sequences))
-    return heuristic_scores(motif_totals(sequence_cohorts(measured, counts)))
+def motif_scores(measured: DataFrame, matched: DataFrame) -> DataFrame:
+    """The heuristic scores of the built-in motifs, from each gene's ``matches``."""
+    return heuristic_scores(motif_totals(sequence_cohorts(measured, match_counts(matched))))
 
 
 def motif_score_table(scores: DataFrame) -> DataFrame:
@@ -82,7 +90,7 @@ def motif_score_table(scores: DataFrame) -> DataFrame:
     )
 
 
-def motif_count_table(genes: DataFrame, sequences: DataFrame) -> DataFrame:
+def motif_count_table(genes: DataFrame, matched: DataFrame) -> DataFrame:
     """One wide row per study and significant gene. A gene of many studies is scanned once."""
     query = unambiguous(genes).select("study_id", "gene")
-    return attach(query, motif_columns(newest_sequences(sequences, query)), ["gene"])
+    return attach(query, motif_columns(matched), ["gene"])

@@ -32,25 +32,29 @@ def classify(
     tested: DataFrame, cutoffs: Cutoffs = DEFAULT_CUTOFFS, p: str = "p_value"
 ) -> DataFrame:
     """Append ``category``: Upregulated, Downregulated or Nonsignificant."""
-    return derive(
-        tested,
-        category=f"""CASE WHEN NOT {is_significant(cutoffs, p)} THEN 'Nonsignificant'
-            WHEN log2fc >= 0 THEN 'Upregulated' ELSE 'Downregulated' END""",
-    )
+    return derive(tested, category=category(is_significant(cutoffs, p)))
+
+
+def category(is_hit: str) -> str:
+    """A protein's category as SQL text, given the condition under which it is a hit."""
+    return f"""CASE WHEN NOT {is_hit} THEN 'Nonsignificant'
+        WHEN log2fc >= 0 THEN 'Upregulated' ELSE 'Downregulated' END"""
 
 
-def volcano_points(tested: DataFrame, cutoffs: Cutoffs = DEFAULT_CUTOFFS) -> DataFrame:
+def volcano_points(
+    tested: DataFrame, cutoffs: Cutoffs = DEFAULT_CUTOFFS, p: str = "p_value"
+) -> DataFrame:
     """Append a protein's height ``neg_log10_p`` and its ``category`` in the volcano plot.
 
     The plot's guide lines lie at the height ``p_line`` and at plus and minus ``log2fc_line``.
     """
     placed = derive(
         tested,
-        neg_log10_p=neg_log10("p_value"),
+        neg_log10_p=neg_log10(p),
         p_line=neg_log10(literal(cutoffs.p)),
         log2fc_line=literal(cutoffs.log2fc),
     )
-    return classify(placed, cutoffs)
+    return classify(placed, cutoffs, p)
 
 
 def rank_significant(hits: DataFrame, by: Keys = STUDY) -> DataFrame:
@@ -84,3 +88,10 @@ def count_hits(
 def count_categories(classified: DataFrame, by: Keys = STUDY) -> DataFrame:
     """Count the ``proteins`` in each category that occurs."""
     return summarize(classified, [*by, "category"], proteins="count(*)")
+
+
+def count_categories_from_hits(proteins: DataFrame, hits: DataFrame, by: Keys = STUDY) -> DataFrame:
+    """:func:`count_categories` without testing the ``proteins`` again, given their hits."""
+    moved = hits.selectExpr(*by, f"explode(map('Nonsignificant', -1, {category('true')}, 1))")
+    tallies = proteins.selectExpr(*by, "'Nonsignificant' AS category", "1 AS n").union(moved)
+    return summarize(tallies, [*by, "category"], proteins="sum(n)").where("proteins > 0")

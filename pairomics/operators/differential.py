@@ -24,6 +24,9 @@ from pairomics.settings import DEFAULT_DESIGN, Design
 
 RATIO_BOUNDS = (1e-10, 1e10)
 
+FEW_PAIRS = CLOSED_FORM_DOF + 1
+"""Up to this many pairs, the paired test involves no Python."""
+
 _LOG2FC = rounded("mean_r - mean_s")
 
 # Differences that do not vary give an infinite t, or none at all if they are zero.
@@ -81,15 +84,14 @@ def paired_ttest(intensities: DataFrame, design: Design = DEFAULT_DESIGN) -> Dat
         _squares=squared_deviations(names, "_mean"),
         t_stat=_PAIRED_T,
     )
-    if len(names) - 1 <= CLOSED_FORM_DOF:
-        return derive(tested, p_value=small_sample_t_tail("t_stat", "n_pairs - 1"))
-    return _with_paired_p_value(tested)
+    return _with_paired_p_value(tested, few_pairs=len(names) <= FEW_PAIRS)
 
 
-def differential_expression_of_lists(records: DataFrame) -> DataFrame:
+def differential_expression_of_lists(records: DataFrame, few_pairs: bool = False) -> DataFrame:
     """:func:`differential_expression` for rows that differ in their number of replicates.
 
     The intensities come in the equally long arrays ``control`` and ``case``, null where missing.
+    ``few_pairs`` promises that none is longer than ``FEW_PAIRS``.
     """
     tested = derive(
         records,
@@ -105,14 +107,16 @@ def differential_expression_of_lists(records: DataFrame) -> DataFrame:
         _squares="aggregate(_gaps, 0d, (total, gap) -> total + (gap - _mean) * (gap - _mean))",
         t_stat=_PAIRED_T,
     )
-    return _with_paired_p_value(tested)
+    return _with_paired_p_value(tested, few_pairs)
 
 
 def _array_mean(values: str) -> str:
     return f"try_divide(aggregate({values}, 0d, (total, value) -> total + value), size({values}))"
 
 
-def _with_paired_p_value(tested: DataFrame) -> DataFrame:
+def _with_paired_p_value(tested: DataFrame, few_pairs: bool) -> DataFrame:
+    if few_pairs:
+        return derive(tested, p_value=small_sample_t_tail("t_stat", "n_pairs - 1"))
     return tested.withColumn("p_value", t_tail("t_stat", F.expr("double(n_pairs - 1)")))
 
 

@@ -141,6 +141,17 @@ def best_adjusted_terms(
     return top_k(terms, by, [*order, *family, "term"], k)
 
 
+def with_shared_genes(
+    terms: DataFrame, query: DataFrame, members: DataFrame, by: Keys = STUDY, family: Keys = FAMILY
+) -> DataFrame:
+    """Append to a selection of tested terms the ``genes`` that they share with their query."""
+    term = [*family, "term"]
+    packed = terms.selectExpr(*by, *term, "struct(*) AS tested")
+    shared = attach(packed, members, term).join(query, [*by, "gene"], "left_semi")
+    listed = summarize(shared, ["tested"], genes=joined("sort_array(collect_set(gene))"))
+    return listed.select("tested.*", "genes")
+
+
 def bubble_colors(terms: DataFrame, floor: float | None = None) -> DataFrame:
     """Append ``neg_log10_padj``, which colours a term in a bubble plot."""
     return derive(terms, neg_log10_padj=neg_log10("p_adjusted", floor))

@@ -49,6 +49,13 @@ def measured_genes(
     return summarize(mentions, [*by, "gene"], significant="bool_or(hit)")
 
 
+def flag_genes(proteins: DataFrame, genes: DataFrame, by: Keys = STUDY) -> DataFrame:
+    """:func:`measured_genes` where the significant ``genes`` are already known."""
+    mentions = gene_mentions(proteins.selectExpr(*by, "gene", "false AS hit"))
+    flagged = mentions.union(genes.selectExpr(*by, "gene", "true"))
+    return summarize(flagged, [*by, "gene"], significant="bool_or(hit)")
+
+
 def background_genes(measured: DataFrame) -> DataFrame:
     """The measured genes that no hit names."""
     return unambiguous(measured).where("NOT significant").drop("significant")

@@ -16,7 +16,7 @@ from pairomics.functions.expressions import (
     summarize,
     where_computed,
 )
-from pairomics.functions.matching import find_matches, is_valid_pattern
+from pairomics.functions.matching import find_matches, is_plain_pattern, is_valid_pattern
 from pairomics.functions.text import joined, symbol
 from pairomics.session import spread
 from pairomics.workspace import materialize
@@ -82,24 +82,34 @@ def usable_sequences(sequences: DataFrame) -> DataFrame:
 
 
 def newest_sequences(sequences: DataFrame, genes: DataFrame | None = None) -> DataFrame:
-    """Each gene's usable sequence of highest ``seq_id``, for all genes or those in ``genes``."""
-    newest = summarize(
-        where_computed(usable_sequences(sequences), "gene IS NOT NULL"),
-        ["gene"],
-        seq_id="max(seq_id)",
-        residues="max_by(residues, seq_id)",
-        sequence_length="max_by(sequence_length, seq_id)",
-    )
-    if genes is None:
-        return newest
-    return newest.join(genes.select("gene").distinct(), "gene", "left_semi")
+    """Each gene's usable sequence of highest ``seq_id``, for all genes or those in ``genes``.
+
+    The ids are chosen first, so that no residues pass through the aggregation.
+    """
+    usable = usable_sequences(sequences)
+    named = where_computed(usable.select("gene", "seq_id"), "gene IS NOT NULL")
+    newest = summarize(named, ["gene"], seq_id="max(seq_id)")
+    if genes is not None:
+        newest = newest.join(genes.select("gene").distinct(), "gene", "left_semi")
+    return spread(usable, "seq_id").join(newest, "seq_id", "left_semi")
 
 
 def count_motifs(newest: DataFrame, motifs: Sequence[Motif] = BUILT_IN_MOTIFS) -> DataFrame:
     """For each of :func:`newest_sequences`, the array ``counts`` with the matches of each motif."""
+    return match_counts(match_motifs(newest, motifs), motifs)
+
+
+def match_counts(matched: DataFrame, motifs: Sequence[Motif] = BUILT_IN_MOTIFS) -> DataFrame:
+    """:func:`count_motifs` from the result of :func:`match_motifs`."""
     counts = ", ".join(f"size({_starts(i)})" for i in range(len(motifs)))
-    found = _with_matches(newest, motifs)
-    return found.selectExpr("gene", "sequence_length", f"array({counts}) AS counts")
+    return matched.selectExpr("gene", "sequence_length", f"array({counts}) AS counts")
+
+
+def mark_carriers(newest: DataFrame) -> DataFrame:
+    """:func:`count_motifs` for the built-in motifs, counting no further than 1. Needs no Python."""
+    marks = ", ".join(f"int(residues RLIKE {literal(motif.regex)})" for motif in BUILT_IN_MOTIFS)
+    # The generator keeps the search ahead of any join, so that it runs once per gene.
+    return newest.selectExpr("gene", "sequence_length", f"explode(array(array({marks}))) AS counts")
 
 
 def scan_motifs(
@@ -110,7 +120,7 @@ def scan_motifs(
     Matches are case-sensitive, greedy and do not overlap. Pairs without one stay only with
     ``misses``.
     """
-    found = _with_matches(usable_sequences(spread(sequences, "seq_id")), motifs)
+    found = match_motifs(usable_sequences(spread(sequences, "seq_id")), motifs)
     if misses:
         pairs = f"posexplode(array({', '.join(map(_starts, range(len(motifs))))}))"
     else:
@@ -139,6 +149,21 @@ def scan_library(sequences: DataFrame, library: DataFrame, page_size: int = 2000
     return reduce(DataFrame.union, scans) if scans else scan_motifs(sequences).limit(0)
 
 
+def library_carriers(newest: DataFrame, library: DataFrame, page_size: int = 200) -> DataFrame:
+    """The pairs of ``gene`` and ``motif`` that :func:`scan_library` would find.
+
+    Plain patterns are tried in the JVM, which stops at the first match.
+    """
+    scans = [newest.selectExpr("gene", "'' AS motif").limit(0)]
+    for page in _pages(library, page_size):
+        plain = [motif for motif in page if is_plain_pattern(motif.regex)]
+        tried = (f"IF(residues RLIKE {literal(m.regex)}, {literal(m.motif)}, NULL)" for m in plain)
+        scans.append(newest.selectExpr("gene", f"explode(array({', '.join(tried)}))").dropna())
+        if others := [motif for motif in page if motif not in plain]:
+            scans.append(scan_motifs(newest, others, misses=False).select("gene", "motif"))
+    return reduce(DataFrame.union, scans)
+
+
 def _pages(library: DataFrame, size: int) -> Iterator[list[Motif]]:
     rows = library.where("regex IS NOT NULL").select(*Motif._fields).toLocalIterator()
     motifs = (Motif(*row) for row in rows if is_valid_pattern(row.regex))
@@ -146,8 +171,8 @@ def _pages(library: DataFrame, size: int) -> Iterator[list[Motif]]:
         yield page
 
 
-def motif_columns(newest: DataFrame, motifs: Sequence[Motif] = BUILT_IN_MOTIFS) -> DataFrame:
-    """For each of :func:`newest_sequences`, one wide row with ``<motif>_count``,
+def motif_columns(matched: DataFrame, motifs: Sequence[Motif] = BUILT_IN_MOTIFS) -> DataFrame:
+    """For each gene of :func:`match_motifs`, one wide row with ``<motif>_count``,
     ``<motif>_density`` and ``<motif>_positions`` for every motif.
     """
     columns = {}
@@ -156,11 +181,13 @@ def motif_columns(newest: DataFrame, motifs: Sequence[Motif] = BUILT_IN_MOTIFS)
         columns[f"{name}_count"] = f"bigint(size({_starts(i)}))"
         columns[f"{name}_density"] = density(f"size({_starts(i)})")
         columns[f"{name}_positions"] = joined(_starts(i))
-    return derive(_with_matches(newest, motifs), **columns).drop("seq_id", "residues", "matches")
+    return derive(matched.select("gene", "sequence_length", "matches"), **columns).drop("matches")
 
 
-def _with_matches(sequences: DataFrame, motifs: Sequence[Motif]) -> DataFrame:
-    return sequences.withColumn("matches", find_matches("residues", [m.regex for m in motifs]))
+def match_motifs(sequences: DataFrame, motifs: Sequence[Motif] = BUILT_IN_MOTIFS) -> DataFrame:
+    """Replace ``residues`` by ``matches``, a map from a motif's index to where it starts."""
+    matches = find_matches("residues", [motif.regex for motif in motifs])
+    return sequences.withColumn("matches", matches).drop("residues")
 
 
 def _starts(motif_no: int) -> str:

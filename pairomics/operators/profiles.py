@@ -69,6 +69,19 @@ def z_profiles(intensities: DataFrame, design: Design = DEFAULT_DESIGN) -> DataF
     return derive(standardized(intensities, design), profile=profile).drop(*names)
 
 
+def z_profiles_of_lists(records: DataFrame) -> DataFrame:
+    """:func:`z_profiles` for rows whose intensities are the arrays ``control`` and ``case``."""
+    listed = derive(records, cells="concat(control, `case`)")
+    varies = "forall(cells, cell -> cell IS NOT NULL) AND array_min(cells) < array_max(cells)"
+    return derive(
+        listed.where(varies),
+        _center="aggregate(cells, 0d, (total, cell) -> total + cell) / size(cells)",
+        _squares="aggregate(cells, 0d, (total, cell) -> total + pow(cell - _center, 2))",
+        _scales="array_repeat(sqrt(_squares / size(cells)), size(cells))",
+        profile="zip_with(cells, _scales, (cell, scale) -> try_divide(cell - _center, scale))",
+    ).drop("cells")
+
+
 def _complete(design: Design) -> str:
     return " AND ".join(map(is_present, cells(design.samples)))
 

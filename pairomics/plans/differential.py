@@ -39,7 +39,8 @@ def significant_proteins(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Rank each study's hits from most raised to most lowered, and write them in that order."""
-    ranked = calls.rank_significant(materialize(inputs.hits_for_writing(spark, data_dir)))
+    hits = materialize(inputs.hits_for_writing(spark, data_dir))
+    ranked = materialize(calls.rank_significant(hits))
     in_order = ranked.orderBy("study_id", "rank")
     ResultFolder(spark, output_dir).write_csv(significant_proteins=in_order)
     return ranked.select(*_ROW, "rank", "protein_id", "gene", *_CHANGE, "p_value")
@@ -57,7 +58,7 @@ def volcano_table(spark: SparkSession, data_dir: str, output_dir: str | None = N
     hits = materialize(inputs.hits_for_writing(spark, data_dir))
     ResultFolder(spark, output_dir).write_csv(
         volcano_proteins=hits.orderBy("study_id", hits.log2fc.desc(), "row_id"),
-        category_counts=calls.count_categories(points),
+        category_counts=calls.count_categories_from_hits(inputs.intensities(spark, data_dir), hits),
     )
     return points.select(*VOLCANO_COLUMNS)
 
@@ -93,7 +94,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_fdr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Adjust p-values without sorting very large studies, erring upwards by 1% at most."""
+    """Adjust p-values by counting them in bins instead of sorting, erring upwards by 1% at most."""
     return fdr.approximate_bh(inputs.tested(spark, data_dir).select(*_ROW, "p_value"))
 
 

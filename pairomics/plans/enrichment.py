@@ -9,6 +9,8 @@ from pairomics.jobs.uploads import call_lines
 from pairomics.operators import enrichment
 from pairomics.operators.components import connected_components
 from pairomics.operators.genes import gene_list, unambiguous
+from pairomics.operators.ranked_enrichment import ranked_enrichment, strongest_changes
+from pairomics.operators.term_groups import group_terms
 from pairomics.plans import inputs
 from pairomics.sources.gmt import parse_gmt
 from pairomics.sources.results import ResultFolder
@@ -37,8 +39,8 @@ def pathway_enrichment(
     adjusted among themselves.
     """
     query = materialize(inputs.query_genes(spark, data_dir))
-    terms = materialize(reports.enriched_terms(query, _gene_sets(spark, data_dir), PATHWAY_LIBRARY))
-    pathways = reports.pathway_table(terms)
+    terms = reports.tested_pathways(query, _gene_sets(spark, data_dir))
+    pathways = materialize(reports.pathway_table(terms, query, _gene_sets(spark, data_dir)))
     summary = enrichment.summarize_enrichment(inputs.studies(spark, data_dir), query, terms)
     ResultFolder(spark, output_dir).write_csv(pathway_enrichment=pathways, pathway_summary=summary)
     return pathways
@@ -51,7 +53,7 @@ def go_enrichment(spark: SparkSession, data_dir: str, output_dir: str | None = N
     p-value is below 0.05.
     """
     query = materialize(unambiguous(inputs.query_genes(spark, data_dir)))
-    terms = reports.enriched_terms(query, _gene_sets(spark, data_dir), PROCESS_LIBRARY)
+    terms = reports.tested_processes(query, _gene_sets(spark, data_dir))
     terms = materialize(reports.ontology_table(terms))
     summary = enrichment.summarize_enrichment(inputs.studies(spark, data_dir), query, terms)
     ResultFolder(spark, output_dir).write_csv(go_enrichment=terms, go_summary=summary)
@@ -132,6 +134,30 @@ def recurrent_pathways(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichment.recurrent_terms(terms, query, _pathways(spark, data_dir)).drop("library")
 
 
+def go_term_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group each study's significant processes that rest on the same genes, under the strongest.
+
+    Two terms are linked if they share at least half of the hits that they hold between them, and a
+    group is everything that such links connect.
+    """
+    query = inputs.query_genes(spark, data_dir)
+    terms = reports.tested_processes(query, _gene_sets(spark, data_dir))
+    grouped = group_terms(materialize(terms.where("significant")), ["study_id", "organism"])
+    return grouped.select(
+        "study_id", *_TERM, "p_adjusted", "lead_term", "group_terms", "group_genes"
+    )
+
+
+def ranked_pathway_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score how far each pathway's genes gather at one end of a study's fold changes.
+
+    No cutoff is involved. The leading edge names the genes that drive the score, and the p-value
+    is estimated from 1,000 random gene sets of the same size.
+    """
+    changes = strongest_changes(inputs.tested(spark, data_dir))
+    return ranked_enrichment(changes, _pathways(spark, data_dir).drop("library"), ["organism"])
+
+
 def _gene_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "gene_sets")
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pairomics.operators import genes
+from pairomics.operators.similarity import similar_studies
 from pairomics.plans import inputs
 
 
@@ -30,3 +31,11 @@ def leading_genes(spark: SparkSession, data_dir: str) -> DataFrame:
 def recurrent_genes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, for every gene, the studies in which it rose and those in which it fell."""
     return genes.recurrent_genes(inputs.tested(spark, data_dir))
+
+
+def study_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate the fold changes of every two studies that share more than ten genes.
+
+    A gene's fold change in a study is the mean over the rows that name it, significant or not.
+    """
+    return similar_studies(inputs.tested(spark, data_dir))

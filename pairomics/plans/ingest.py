@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pairomics.jobs.responses import analyze_responses
 from pairomics.jobs.uploads import VERDICT_COLUMNS, analyze_uploads
-from pairomics.session import spread
 from pairomics.sources import uploads
 from pairomics.sources.fasta import parse_fasta
 from pairomics.sources.gmt import parse_gmt
@@ -33,7 +32,7 @@ def read_expression_files(
     """
     designs, lines = _uploads(spark, data_dir)
     validated = materialize(uploads.validate_uploads(designs, lines))
-    parsed = uploads.parse_uploads(validated, spread(lines, "upload_id", "line_no"))
+    parsed = uploads.parse_uploads(validated, lines)
     ResultFolder(spark, output_dir).write_csv(unreadable_lines=uploads.unreadable_lines(parsed))
     return uploads.intensities_by_sample(uploads.readable_records(parsed))
 

@@ -65,7 +65,8 @@ def protein_motif_counts(
 ) -> DataFrame:
     """Describe each significant gene's built-in motifs in one wide row, and write the table."""
     genes = materialize(inputs.query_genes(spark, data_dir))
-    table = materialize(reports.motif_count_table(genes, _sequences(spark, data_dir)))
+    newest = motifs.newest_sequences(_sequences(spark, data_dir), genes)
+    table = materialize(reports.motif_count_table(genes, motifs.match_motifs(newest)))
     ResultFolder(spark, output_dir).write_csv(protein_motif_counts=table)
     return table
 
@@ -102,7 +103,7 @@ def best_motif(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def motif_fisher_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test exactly whether significant genes carry each built-in motif more often than others."""
-    counts = motifs.count_motifs(_newest(spark, data_dir))
+    counts = motifs.mark_carriers(_newest(spark, data_dir))
     cohorts = motif_enrichment.sequence_cohorts(inputs.measured(spark, data_dir), counts)
     tested = motif_enrichment.fisher_test(motif_enrichment.motif_totals(cohorts))
     return bh_adjust_small_families(tested).select(*_FISHER_COLUMNS)
@@ -117,14 +118,15 @@ def scanner_motif_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 def library_motif_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the exact carrier test on the curated motifs, searched in each gene's newest sequence."""
     library = read_table(spark, data_dir, "motif_library")
-    return _test_carriers(spark, data_dir, motifs.scan_library(_newest(spark, data_dir), library))
+    carriers = motifs.library_carriers(_newest(spark, data_dir), library)
+    return _test_carriers(spark, data_dir, carriers)
 
 
 def motif_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the nodes and edges of each study's network that involve each built-in motif."""
     edges = materialize(inputs.networks(spark, data_dir))
     nodes = edges.selectExpr("explode(array(node1, node2)) AS gene")
-    counts = motifs.count_motifs(motifs.newest_sequences(_sequences(spark, data_dir), nodes))
+    counts = motifs.mark_carriers(motifs.newest_sequences(_sequences(spark, data_dir), nodes))
     return motif_enrichment.motif_interactions(edges, counts).select(
         "study_id", "motif", "motif_role", "carriers", "edges_one", "edges_both"
     )
@@ -151,4 +153,5 @@ def _test_carriers(spark: SparkSession, data_dir: str, hits: DataFrame) -> DataF
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.motif_scores(inputs.measured(spark, data_dir), _sequences(spark, data_dir))
+    matched = motifs.match_motifs(_newest(spark, data_dir))
+    return reports.motif_scores(inputs.measured(spark, data_dir), matched)
