@@ -39,9 +39,9 @@ def distances(points):
     return np.linalg.norm(points[:, None] - points, axis=2)
 
 
-def average_linkage(points):
+def average_linkage(points, power=1):
     """The merges as (left, right, height, leaves), and the leaves from left to right."""
-    between = distances(points).tolist()
+    between = (distances(points) ** power).tolist()
     clusters = {leaf: [leaf] for leaf in range(len(points))}
 
     def gap(pair):
@@ -68,6 +68,14 @@ def principal_components(profiles):
     return scores, 100 * singular**2 / (singular**2).sum()
 
 
+def running_sum_extreme(weights, is_member):
+    """The value farthest from zero of the sum down a whole ranking, and its first place."""
+    total, size = weights[is_member].sum(), is_member.sum()
+    steps = np.where(is_member, weights / total if total else 1 / size, -1 / (len(weights) - size))
+    place = np.abs(steps.cumsum()).round(9).argmax()
+    return steps.cumsum()[place], place
+
+
 class Graph:
     def __init__(self, edges):
         self.edges = list(edges)

@@ -5,8 +5,7 @@ import pytest
 
 from pairomics.operators.skew import TASK_ROWS_SETTING
 from pairomics.session import get_spark
-
-pytest.register_assert_rewrite("tests.helpers", "tests.expectations")
+from tests.awkward_tables import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +29,14 @@ def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def tables(spark, tmp_path_factory):
+    """A data folder of corner cases."""
+    folder = tmp_path_factory.mktemp("tables")
+    write_awkward_tables(folder)
+    return str(folder)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

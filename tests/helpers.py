@@ -2,6 +2,8 @@
 
 import csv
 import math
+from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -11,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from pairomics.plans import sql
 from pairomics.sources.tables import SCHEMAS, table_path
+from pairomics.workspace import new_folder
 
 NAN = float("nan")
 INF = float("inf")
@@ -46,15 +49,47 @@ def written(folder):
     return found
 
 
-def sql_rows(data_dir, name):
-    """The column names and the rows that DuckDB gives for a named statement."""
+def sql_rows(data_dir, name, hits=None):
+    """The column names and the rows that DuckDB gives for a named statement.
+
+    With ``hits``, the lines of those ids are the significant ones.
+    """
+    statement = sql.statement(name)
+    if hits is not None:
+        rule = f"list_contains({sorted(hits)}::BIGINT[], row_id) AS hit"
+        statement = statement.replace("category != 'Nonsignificant' AS hit", rule)
     with duckdb.connect() as database:
         for table in SCHEMAS:
             database.register(table, pq.read_table(table_path(data_dir, table)))
-        result = database.sql(sql.statement(name))
+        result = database.sql(statement)
         return result.columns, result.fetchall()
 
 
+def records(data_dir, name, hits=None):
+    columns, data = sql_rows(data_dir, name, hits)
+    return [dict(zip(columns, row)) for row in data]
+
+
+def assert_written(folder, expected):
+    """The CSV table holds the ``expected`` records, in any order and perhaps with more columns."""
+
+    def parsed(text, kinds):
+        if float in kinds and text:
+            return float(text)
+        return text
+
+    def spelled(value):
+        if isinstance(value, float):
+            return value
+        return "" if value is None else str(value).lower() if type(value) is bool else str(value)
+
+    kinds = {name: {type(row[name]) for row in expected} for name in next(iter(expected), [])}
+    assert_same_rows(
+        [[parsed(row[name], kinds[name]) for name in kinds] for row in written(folder)],
+        [[spelled(row[name]) for name in kinds] for row in expected],
+    )
+
+
 def assert_same_rows(actual, expected, relative=1e-7, absolute=1e-9):
     """The same rows in any order. Floats may differ within the tolerances."""
     assert len(actual) == len(expected)
@@ -74,6 +109,11 @@ def _close(a, b, relative, absolute):
     return a == b
 
 
+def intermediate_files(spark):
+    own_folder = Path(urlparse(new_folder(spark, "any")).path).parent
+    return set(own_folder.rglob("*.parquet"))
+
+
 def current_plan(df):
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 

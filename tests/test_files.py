@@ -21,13 +21,6 @@ from tests.brute_force import grouped
 from tests.helpers import INF, assert_same_rows, frame, rows, sql_rows, written
 
 
-@pytest.fixture(scope="module")
-def tables(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("tables")
-    awkward_tables.write_awkward_tables(folder)
-    return str(folder)
-
-
 def write_files(folder, files):
     folder.mkdir(exist_ok=True)
     for name, text in files.items():

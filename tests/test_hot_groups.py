@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from pairomics.functions.expressions import summarize
 from pairomics.operators.fdr import approximate_bh, bh_adjust
 from pairomics.operators.ranking import rank_in_slices, rank_within, top_k
-from pairomics.operators.skew import TASK_ROWS_SETTING, attach, split_by_size
+from pairomics.operators.skew import TASK_ROWS_SETTING, attach, salted_join, split_by_size
 from pairomics.plans.catalog import QUERIES
 from tests import brute_force
-from tests.awkward_tables import write_awkward_tables
 from tests.helpers import assert_same_rows, final_plan, frame, rows, sql_rows
 
 
@@ -48,7 +47,7 @@ def test_adjustment_equals_brute_force(tests_table, p_values, either_route):
     assert_same_rows(rows(bh_adjust(tests_table)), exact_adjustment(p_values), absolute=0)
 
 
-def test_approximate_adjustment_is_never_too_low(tests_table, p_values, either_route):
+def test_approximate_adjustment_is_never_too_low(tests_table, p_values):
     exact = {row_id: q for row_id, _, _, q in exact_adjustment(p_values) if q is not None}
     coarse = dict(rows(approximate_bh(tests_table, tolerance=0.5), "row_id", "p_adjusted"))
     assert coarse.keys() == exact.keys()
@@ -86,6 +85,21 @@ def test_only_oversized_groups_are_split_off(tests_table):
     assert split_by_size(tests_table, ["study_id"], limit=300)[1] is None
 
 
+def test_without_keys_the_whole_table_is_the_group(tests_table):
+    small, large = split_by_size(tests_table, [], limit=300)
+    assert (small.count(), large.count()) == (0, 301)
+    assert split_by_size(tests_table, [], limit=301)[1] is None
+
+
+def test_a_gene_of_every_study_is_joined_in_many_tasks_without_adaptive_execution(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    genes = spark.range(4000).selectExpr("id AS study_id", "'HUB' AS gene")
+    terms = frame(spark, "gene string, term string", [("HUB", "a"), ("HUB", "b"), ("RARE", "a")])
+    joined = salted_join(genes, terms, ["gene"], "study_id", salts=16)
+    per_task = [size for _, size in rows(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 8000 and max(per_task) < 3000
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_hot_join_key_is_split_even_between_two_aggregations(spark, configure, how):
     configure(
@@ -113,10 +127,9 @@ def test_a_hot_join_key_is_split_even_between_two_aggregations(spark, configure,
         "refresh_revised_studies",
     ],
 )
-def test_results_are_the_same_when_most_groups_are_oversized(spark, configure, tmp_path, name):
-    write_awkward_tables(tmp_path)
+def test_results_are_the_same_when_most_groups_are_oversized(spark, configure, tables, name):
     configure({TASK_ROWS_SETTING: 8})
-    columns, expected = sql_rows(tmp_path, name)
-    result = QUERIES[name](spark, str(tmp_path))
+    columns, expected = sql_rows(tables, name)
+    result = QUERIES[name](spark, tables)
     assert result.columns == columns
     assert_same_rows(rows(result), expected)

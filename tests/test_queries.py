@@ -1,8 +1,9 @@
 """Every ready-made query against its SQL or a brute-force version, on sample and awkward tables."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -15,7 +16,7 @@ from pairomics.sources.tables import table_path
 from pairomics.workspace import materialize
 from tests import brute_force, expectations
 from tests.awkward_tables import write_awkward_tables
-from tests.helpers import assert_same_rows, current_plan, rows, sql_rows, written
+from tests.helpers import assert_same_rows, current_plan, records, rows, sql_rows
 
 
 @pytest.fixture(scope="module", params=["awkward", "sample"])
@@ -53,11 +54,6 @@ def checks(*names):
     return pytest.mark.parametrize("name", names)
 
 
-def records(data_dir, name):
-    columns, data = sql_rows(data_dir, name)
-    return [dict(zip(columns, row)) for row in data]
-
-
 def profiles(data_dir, selection=None):
     """Study -> row id -> z-scores, for all lines or those of a ranked selection in rank order."""
     table = pq.read_table(table_path(data_dir, "protein_intensities"))
@@ -234,47 +230,39 @@ def test_approx_full_dendrogram(result, data_dir):
         ids = sorted(hits[study_id])
         assert sorted(leaves) == ids
         if len(ids) <= 100:
-            merges, order = brute_force.average_linkage(np.array([hits[study_id][i] for i in ids]))
+            points = np.array([hits[study_id][i] for i in ids])
+            merges, order = brute_force.average_linkage(points, power=2)
             assert leaves == [ids[leaf] for leaf in order]
-            assert sorted(heights) == pytest.approx([merge[2] for merge in merges], abs=1e-8)
-
-
-def test_full_analysis_writes_its_tables_and_sums_them_up(spark, data_dir, tmp_path):
-    summary = QUERIES["full_analysis"](spark, data_dir, str(tmp_path))
-    keys = {
-        "differential_expression": ["row_id"],
-        "significant_proteins": ["row_id", "rank"],
-        "top_proteins": ["row_id", "rank"],
-        "pathway_enrichment": ["organism", "term", "rank", "genes"],
-        "go_enrichment": ["organism", "term", "overlap_text"],
-        "interaction_network": ["node1", "node2"],
-        "network_stats": ["nodes", "edges", "components"],
-        "motif_enrichment_scores": ["motif", "rank"],
-        "protein_motif_counts": ["gene", "kac_positions"],
-    }
-    tables = {name: records(data_dir, name) for name in keys}
-    for name, key in keys.items():
-        assert_same_rows(
-            [[row[column] for column in ("study_id", *key)] for row in written(tmp_path / name)],
-            [[str(row[column]) for column in ("study_id", *key)] for row in tables[name]],
-        )
-    ranked = written(tmp_path / "significant_proteins")
-    assert ranked == sorted(ranked, key=lambda row: (int(row["study_id"]), int(row["rank"])))
-    assert ranked == written(tmp_path / "volcano_proteins")
-    for row in written(tmp_path / "network_stats"):
-        assert (row["diameter"] == "Disconnected") == (int(row["components"]) > 1)
-    for name in ("missing_values", "volcano_points", "heatmap", "pca_scores", "summary"):
-        assert written(tmp_path / name)
-
-    counted = [tables[name] for name in list(keys)[:5]]
-    counted.append([row for row in tables["go_enrichment"] if row["significant"]])
-    counts = [Counter(row["study_id"] for row in table) for table in counted]
-    motif_genes = Counter(row["study_id"] for row in tables["protein_motif_counts"])
-    best = {row["study_id"]: row["motif"] for row in records(data_dir, "best_motif")}
-    expected = []
-    for stats in tables["network_stats"]:
-        study_id = stats["study_id"]
-        network = (stats["nodes"], stats["edges"], stats["diameter"])
-        motifs = (motif_genes[study_id], best.get(study_id))
-        expected.append((study_id, *(count[study_id] for count in counts), *network, *motifs))
-    assert_same_rows(rows(summary), expected)
+            assert sorted(heights) == pytest.approx([m[2] ** 0.5 for m in merges], abs=1e-8)
+
+
+@checks("ranked_pathway_scores")
+def test_ranked_pathway_scores(result, data_dir):
+    mentions = [row for row in records(data_dir, "gene_mentions") if row["log2fc"] is not None]
+    changes = defaultdict(dict)
+    for row in sorted(mentions, key=lambda row: (-abs(row["log2fc"]), row["row_id"])):
+        changes[row["study_id"]].setdefault(row["gene"], row["log2fc"])
+    pathways = defaultdict(lambda: defaultdict(set))
+    for library, organism, term, gene in sql_rows(data_dir, "term_members")[1]:
+        if library == "pathway":
+            pathways[organism][term].add(gene)
+
+    p_values = {row[:3]: row[-1] for row in rows(result)}
+    random, expected = np.random.default_rng(0), []
+    for (study_id, change), (organism, terms) in product(changes.items(), pathways.items()):
+        genes = sorted(change.keys() & set().union(*terms.values()), key=lambda g: (-change[g], g))
+        weights = np.abs([change[gene] for gene in genes])
+        for term, members in sorted(terms.items()):
+            held = np.array([gene in members for gene in genes])
+            if 0 < held.sum() < len(genes):
+                score, place = brute_force.running_sum_extreme(weights, held)
+                edge = genes[place + 1 :] if score < 0 else genes[: place + 1]
+                edge = ";".join(gene for gene in edge if gene in members)
+                expected.append((study_id, organism, term, int(held.sum()), score, edge))
+                if len(expected) % (len(p_values) // 25 + 1) == 0:
+                    draws = (random.permutation(held) for _ in range(2000))
+                    null = [brute_force.running_sum_extreme(weights, draw)[0] for draw in draws]
+                    p = np.mean(np.abs(null).round(9) >= round(abs(score), 9))
+                    assert abs(p_values[study_id, organism, term] - p) <= 0.004 + 0.15 * p**0.5
+    assert_same_rows(rows(result.drop("p_value")), expected)
+    assert all(0 < p <= 1 for p in p_values.values())

@@ -11,8 +11,18 @@ from pairomics.plans.catalog import QUERIES
 from pairomics.sources.keyed_table import KeyedTable
 from pairomics.sources.results import ResultFolder
 from pairomics.sources.tables import read_table, table_path
-from tests.awkward_tables import REVISIONS, write_awkward_tables
-from tests.helpers import add_file, assert_same_rows, frame, rows, sql_rows
+from pairomics.streaming.lookup import IDS_PER_RANGE, RowLookup
+from tests.awkward_tables import REVISIONS
+from tests.helpers import (
+    add_file,
+    arrow_table,
+    assert_same_rows,
+    final_plan,
+    frame,
+    intermediate_files,
+    rows,
+    sql_rows,
+)
 
 STREAMS = {
     "stream_differential": ("protein_intensities", []),
@@ -23,13 +33,6 @@ STREAMS = {
 }
 
 
-@pytest.fixture(scope="module")
-def tables(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("tables")
-    write_awkward_tables(folder)
-    return str(folder)
-
-
 def stored(tables, name):
     return [tuple(row.values()) for row in pq.read_table(table_path(tables, name)).to_pylist()]
 
@@ -40,6 +43,7 @@ def test_a_stream_resumes_without_losing_or_repeating_rows(
 ):
     configure({"spark.sql.shuffle.partitions": 2})
     streamed, at_rest = STREAMS[name]
+    left_by_others = intermediate_files(spark)
     inbox = tmp_path / "inbox"
     for table in at_rest:
         add_file(inbox, table, stored(tables, table))
@@ -56,7 +60,14 @@ def test_a_stream_resumes_without_losing_or_repeating_rows(
     add_file(inbox, streamed, arriving[0::3])
     run()
     add_file(inbox, streamed, arriving[1::3])
-    if name != "stream_differential":
+    if name == "stream_differential":
+        # The first file's task writes its hits, and then a made-up torn file stops the batch.
+        torn = inbox / f"{streamed}.parquet" / "torn.parquet"
+        torn.write_bytes(b"PAR1")
+        with pytest.raises(StreamingQueryException):
+            run()
+        pq.write_table(arrow_table(streamed, []), torn)
+    else:
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
             patch.setattr(KeyedTable, "upsert", write_then_stop)
             run()
@@ -64,6 +75,34 @@ def test_a_stream_resumes_without_losing_or_repeating_rows(
     expected = sql_rows(tables, name)[1]
     assert_same_rows(rows(run()), expected)
     assert_same_rows(rows(run()), expected)
+    assert "RocksDB" in next(tmp_path.glob("out/*_progress/offsets/0")).read_text()
+    assert intermediate_files(spark) == left_by_others
+
+
+def test_a_batch_reads_only_its_ranges_of_the_table_at_rest(spark, tmp_path):
+    lines = spark.range(40).selectExpr(f"id * {IDS_PER_RANGE // 4} AS row_id", "id")
+    batch = frame(spark, "row_id bigint", [(IDS_PER_RANGE,)])
+    for table in (lines.limit(3), lines, lines):
+        near = RowLookup(table, str(tmp_path)).near(batch)
+    assert sorted(rows(near, "id")) == [(4,), (5,), (6,), (7,)]
+    assert "PartitionFilters: [isnotnull(folder" in final_plan(near)
+    assert len(list(tmp_path.iterdir())) == 2
+
+
+@pytest.mark.parametrize("name", ["revision_merge", "refresh_revised_studies"])
+def test_a_rerun_takes_in_new_lines_and_otherwise_writes_nothing(spark, tmp_path, tables, name):
+    lines, inbox, out = stored(tables, "protein_intensities"), tmp_path / "in", tmp_path / "out"
+    for new_lines, new_revisions in [
+        (lines[1::3], REVISIONS[2:6]),
+        (lines[0::3], REVISIONS),
+        (lines[2::3], []),
+    ]:
+        add_file(inbox, "protein_intensities", new_lines)
+        add_file(inbox, "intensity_revisions", new_revisions)
+        QUERIES[name](spark, str(inbox), str(out))
+    files = set(out.rglob("*"))
+    assert_same_rows(rows(QUERIES[name](spark, str(inbox), str(out))), sql_rows(tables, name)[1])
+    assert set(out.rglob("*")) == files
 
 
 def test_revisions_can_be_merged_in_any_order_and_twice(spark, tmp_path, tables):
@@ -93,13 +132,14 @@ def test_keyed_table_follows_a_dictionary_through_upserts_and_compactions(spark,
     assert not table.exists() and rows(table.read()) == []
 
     expected = {}
-    for step in range(6):
+    for step in range(10):
         change = {key: [(key, step)] * chance.randint(0, 2) for key in chance.sample(range(6), 3)}
         expected |= change
         keys = frame(spark, "key int", [(key,) for key in change])
         table.upsert(frame(spark, schema, sum(change.values(), [])), replacing=keys)
         assert sorted(rows(table.read())) == sorted(sum(expected.values(), []))
     assert len(list((tmp_path / "snapshots").iterdir())) == 2
+    assert len(list((tmp_path / "changes").iterdir())) == 3
 
 
 def test_keyed_table_ignores_a_write_that_never_finished(spark, tmp_path):

@@ -1,11 +1,14 @@
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 
-from pairomics.session import concurrently
+from pairomics.plans.catalog import QUERIES
+from pairomics.session import concurrently, spread
 from pairomics.workspace import materialize, shared_dir, temporary_tables
+from tests.helpers import intermediate_files
 
 
 def folder_of(df):
@@ -37,3 +40,39 @@ def test_concurrent_steps_keep_their_order_and_their_errors(spark):
     assert concurrently(spark, spark.range(2).count, spark.range(5).count) == [2, 5]
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, spark.range(2).count, lambda: 1 / 0)
+
+
+def test_concurrent_scopes_leave_each_others_tables_alone(spark):
+    in_step = Barrier(2, timeout=60)
+
+    def brief():
+        with temporary_tables(spark):
+            in_step.wait()
+            in_step.wait()
+        in_step.wait()
+
+    def lasting():
+        in_step.wait()
+        with temporary_tables(spark):
+            table = materialize(spark.range(3))
+            in_step.wait()
+            in_step.wait()
+            return table.count()
+
+    assert concurrently(spark, brief, lasting) == [None, 3]
+
+
+def test_repeated_runs_leave_nothing_behind(spark, tables):
+    before = intermediate_files(spark)
+    for _ in range(2):
+        with temporary_tables(spark):
+            assert QUERIES["expanded_network"](spark, tables).count()
+            assert intermediate_files(spark) > before
+        assert intermediate_files(spark) == before
+
+
+def test_only_a_scan_too_small_for_all_cores_is_shuffled(spark, sample_dir, configure):
+    one_file = spark.read.parquet(f"{sample_dir}/protein_intensities.parquet")
+    assert spread(one_file, "row_id") is not one_file
+    configure({"spark.sql.files.maxPartitionBytes": 1000})
+    assert spread(one_file, "row_id") is one_file
