@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from pairomics.functions.expressions import summarize
 from pairomics.llm.arrays import (
-    blocks,
+    BLOCK_BYTES,
     byte_buffer,
     look_up,
     map_texts,
@@ -149,12 +149,14 @@ def build_tree(grams: np.ndarray, counts: np.ndarray) -> ContextTree:
 
 def code_lengths(texts: pa.Array, trees: list[ContextTree], order: int) -> np.ndarray:
     """The bits that each text takes under each tree. Every distinct gram is looked up once."""
-    data, offsets = byte_buffer(texts)
-    encoded = pa.array(_grams(data, offsets, order)).dictionary_encode()
-    grams, sorted_at = np.unique(np.asarray(encoded.dictionary), return_inverse=True)
-    gram_of = sorted_at.take(np.asarray(encoded.indices))
-    costs = (_costs(grams, tree, order).take(gram_of) for tree in trees)
-    return np.column_stack([sum_between(cost, offsets) for cost in costs])
+    bits = np.zeros((len(texts), len(trees)))
+    for all_grams, offsets in _gram_blocks(texts, order):
+        encoded = pa.array(all_grams).dictionary_encode()
+        grams, sorted_at = np.unique(np.asarray(encoded.dictionary), return_inverse=True)
+        gram_of = sorted_at.take(np.asarray(encoded.indices))
+        for column, tree in enumerate(trees):
+            bits[:, column] += sum_between(_costs(grams, tree, order).take(gram_of), offsets)
+    return bits
 
 
 def _costs(grams: np.ndarray, tree: ContextTree, order: int) -> np.ndarray:
@@ -170,6 +172,16 @@ def _costs(grams: np.ndarray, tree: ContextTree, order: int) -> np.ndarray:
     return bits + 8 * unseen
 
 
+def _gram_blocks(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The grams of all texts, a bounded number at a time, with each text's offsets among them."""
+    data, offsets = byte_buffer(texts)
+    for begin in range(0, len(data), 2 * BLOCK_BYTES):
+        lead = min(begin, order)
+        block = data[begin - lead : begin + 2 * BLOCK_BYTES]
+        grams = _grams(block, (offsets - begin + lead).clip(0, len(block)), order)[lead:]
+        yield grams, (offsets - begin).clip(0, len(grams))
+
+
 def _grams(data: np.ndarray, offsets: np.ndarray, order: int) -> np.ndarray:
     """Every byte with its context, which is shorter at the start of a text."""
     symbols = data.astype(np.int64) + 1
@@ -190,8 +202,8 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
     for batch in batches:
         for lang in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-            for block in blocks(texts):
-                longest, n = np.unique_counts(_grams(*byte_buffer(texts[block]), order))
+            for all_grams, _ in _gram_blocks(texts, order):
+                longest, n = np.unique_counts(all_grams)
                 for context_length in range(order + 1):
                     reach = longest > _mask(context_length)
                     grams, gram_of = np.unique_inverse(longest[reach] & _mask(context_length + 1))

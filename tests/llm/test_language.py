@@ -37,7 +37,8 @@ def sequential_code_length(training, text, order):
 
 
 @pytest.mark.parametrize("order", [0, 2, 6])
-def test_code_lengths_equal_those_of_a_sequential_coder(spark, order):
+def test_code_lengths_equal_those_of_a_sequential_coder(spark, monkeypatch, order):
+    monkeypatch.setattr("pairomics.llm.language.BLOCK_BYTES", 101)
     model = fit_languages(frame(spark, DOCUMENTS, TRAINING), order)
     texts = [text.encode() for text in ("", "a", TRAINING[0][1], prose(50, 30), "\0ü\0 😀 tал")]
     found = code_lengths(pa.array(texts), model.trees, order)

@@ -1,4 +1,5 @@
 import random
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
@@ -61,7 +62,7 @@ def test_without_labels_nothing_is_toxic(spark):
 
 
 def test_held_out_precision_and_recall(spark, sample_dir):
-    larger = sample_dir.removesuffix("sf0.01") + "sf0.1"
+    larger = str(Path(sample_dir).with_name("sf0.1"))
     found = by_id(queries.toxicity_scores(spark, larger))
     labels = column_by_id(larger, "toxic", "labels")
     outcomes = [(found[n].predicted, label) for n, label in labels.items() if found[n].held_out]
