@@ -94,7 +94,7 @@ def run_analysis(
         )
         return summarize(strongest, STUDY, heatmap_proteins="count(*)")
 
-    def samples() -> DataFrame:
+    def samples() -> None:
         scores = materialize(pca.sample_pca(run.tested, design))
         results.write_csv(
             quarantined_records=loaded.quarantined,
@@ -103,7 +103,6 @@ def run_analysis(
             pca_trends=pca.cohort_trend(scores),
             pca_ellipses=pca.cohort_ellipse(scores),
         )
-        return scores.select("study_id").limit(0)
 
     def samples_by_hits() -> DataFrame:
         scores = materialize(pca.sample_pca(run.hits, design))

@@ -19,8 +19,8 @@ from pairomics.sources.annotations import Annotations
 from pairomics.sources.results import ResultFolder
 from pairomics.workspace import materialize
 
-Part = Callable[[], DataFrame]
-"""Writes some result tables, and returns summary columns for the studies that have rows there."""
+Part = Callable[[], DataFrame | None]
+"""Writes some result tables, and returns any summary columns for the studies with rows there."""
 
 # Summary columns that are null for a study without such rows. All others are counts.
 _OPTIONAL = {
@@ -42,7 +42,7 @@ def mark_unfinished(results: ResultFolder) -> None:
 
 def run_parts(results: ResultFolder, parts: Sequence[Part]) -> DataFrame:
     """Run the parts side by side, and join their summaries to the studies of the first."""
-    summaries = concurrently(results.spark, *parts)
+    summaries = [found for found in concurrently(results.spark, *parts) if found is not None]
     merged = reduce(lambda left, right: left.join(right, "study_id", "left"), summaries)
     return merged.fillna(0, [name for name in merged.columns[1:] if name not in _OPTIONAL])
 
