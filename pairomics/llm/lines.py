@@ -6,15 +6,16 @@ their number and their line's length class. Every line probes the classes of the
 its own, with the few substrings that could be such a segment.
 
 The first pass shuffles only hashes, to learn which index entries two different lines share. Only
-the distinct lines with such an entry meet. Variants of one line share segments without being close,
-so the join also compares short sketches of their character pairs, and emits only likely pairs to be
-verified. An entry of many variants is cut into blocks that different tasks take.
+the distinct lines with such an entry meet, and no pairs are emitted: a line stops looking at its
+first earlier partner. Variants of one line share segments without being close, so short sketches of
+their character pairs are compared before anything is verified. An entry of many variants is cut
+into blocks that different tasks take.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairomics.functions.expressions import derive, rows_of, summarize, where_computed
+from pairomics.functions.expressions import derive, rows_of, summarize
 from pairomics.llm.bloom import BloomFilter
 from pairomics.llm.documents import KEY, join_decisions, keyed, materialize_and_release
 from pairomics.llm.edit_distance import banded_distance
@@ -76,21 +77,17 @@ def _near_repeats(candidates: DataFrame, max_edits: int) -> DataFrame:
     entries = candidates.selectExpr("place", "line", "length", "sketch", "inline(entries)")
     blocks = summarize(entries, ["key"], blocks=f"int(ceil(count(*) / {BLOCK_LINES}))")
     entries = materialize(attach(entries, blocks, ["key"]))
-    index = entries.where("indexed").selectExpr(
-        "key", "pmod(hash(place), blocks) AS block", "struct(place, line, length, sketch) AS other"
-    )
-    probes = entries.selectExpr("*", "explode(sequence(0, blocks - 1)) AS block")
+    askers = entries.selectExpr("*", "explode(sequence(0, blocks - 1)) AS block")
+    others = entries.selectExpr("*", "pmod(hash(place), blocks) AS block")
+    others = others.toDF(*(f"other_{name}" for name in others.columns))
 
     # An edit changes at most four character pairs, and one that changes the length at most three.
-    words = range(_SKETCH_WORDS)
-    differing = " + ".join(f"bit_count(sketch[{word}] ^ other.sketch[{word}])" for word in words)
-    likely = attach(probes, index, ["key", "block"]).where(
-        f"""(length, place) > (other.length, other.place) AND length - other.length <= {max_edits}
-        AND {differing} <= {4 * max_edits} - (length - other.length)"""
-    )
-    pairs = likely.selectExpr("place", "line", "other.place AS other", "other.line AS other_line")
-    close = f"{banded_distance('line', 'other_line', max_edits)} <= {max_edits}"
-    return where_computed(pairs, close).selectExpr("greatest(place, other) AS place")
+    gap, words = "abs(length - other_length)", range(_SKETCH_WORDS)
+    differing = " + ".join(f"bit_count(sketch[{word}] ^ other_sketch[{word}])" for word in words)
+    cheapest_first = f"""key = other_key AND block = other_block AND (indexed OR other_indexed)
+        AND {gap} <= {max_edits} AND {differing} <= {4 * max_edits} - {gap} AND other_place < place
+        AND {banded_distance("line", "other_line", max_edits)} <= {max_edits}"""
+    return askers.join(others.hint("merge"), F.expr(cheapest_first), "left_semi").select("place")
 
 
 def _candidates(rows: DataFrame, hashed: DataFrame, max_edits: int) -> DataFrame:

@@ -75,6 +75,11 @@ def test_no_lone_pair_is_missed(spark):
     assert all(row.removed_lines == [1] for row in remove_repeated_lines(docs).collect())
 
 
+def test_thousands_of_lines_that_differ_in_a_counter(spark):
+    docs = corpus(spark, [f"Order number {n:04} has been shipped" for n in range(10_000)])
+    assert rows(remove_repeated_lines(docs).where("text != ''"), "doc_id") == [(0,)]
+
+
 def test_query_equals_all_pairs_and_stays_in_the_jvm(spark, sample_dir):
     texts, found = column_by_id(sample_dir), {}
     assert_runs_no_python(
