@@ -28,7 +28,7 @@ def keyed(docs: DataFrame, *carried: Column | str) -> DataFrame:
     )
     single, repeated = split_by_size(rows, ["doc"], limit=1)
     # A plain 0 would be folded out of join keys, and rows grouped by key then shuffled once more.
-    single = single.selectExpr("*", "0 * doc AS copy")
+    single = single.selectExpr("*", "doc - doc AS copy")
     if repeated is None:
         return single
     order = [F.xxhash64("text"), F.expr("xxhash64(string(row))")]
