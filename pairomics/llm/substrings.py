@@ -13,7 +13,7 @@ be sharded by trigger, and most of it never needs to be built:
 
 The more repetitive a corpus is, the more of it the first step settles. A trigger is sent once per
 batch however frequent it is, and the strings of one with too many contexts are shared out singly.
-Contexts and those strings are compared by 128 bits of hash.
+Triggers, and the contexts and such strings of each, are told apart by 64-bit hashes.
 """
 
 from collections.abc import Iterator
@@ -104,13 +104,14 @@ def _suspects(texts: DataFrame, length: int) -> DataFrame:
     """The runs of positions that start repeats or, if they have a ``trigger``, may do so."""
     size = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
     expected_phrases = 3 * size // trigger_width(length)
-    shards = max(4 * parallelism(texts), expected_phrases // _PHRASES_AT_ONCE)
+    tasks = parallelism(texts)
+    shards = tasks * (expected_phrases // (tasks * _PHRASES_AT_ONCE) + 1)
     shared = spread(texts, *KEY)
     if shared is not texts:
         # A task that is run again must batch its phrases as it did the first time.
         shared = shared.sortWithinPartitions(*KEY)
     send = partial(_send_phrases, length=length, shards=shards)
-    parcels = shared.mapInArrow(send, "shard bigint, phrases binary")
+    parcels = shared.mapInArrow(send, "shard int, phrases binary").repartitionById(tasks, "shard")
     return parcels.groupBy("shard").applyInArrow(_judge_shard, f"{_RUN}, trigger bigint")
 
 
@@ -173,7 +174,8 @@ def _parcels(phrases: np.ndarray, shards: int) -> pa.RecordBatch:
     shard, rows = shard[order], phrases.take(order).view(np.uint8).reshape(-1, _PHRASE.itemsize)
     starts = np.flatnonzero(changes(shard))
     packed = [rows[start:end].T.tobytes() for start, end in pairwise([*starts, len(rows)])]
-    return pa.record_batch({"shard": shard[starts], "phrases": pa.array(packed, pa.binary())})
+    columns = [pa.array(shard[starts], pa.int32()), pa.array(packed, pa.binary())]
+    return pa.record_batch(columns, names=["shard", "phrases"])
 
 
 def _joined(repeats: np.ndarray) -> np.ndarray:
