@@ -31,6 +31,7 @@ from pairomics.llm.arrays import (
     utf8,
 )
 from pairomics.operators.ranking import top_k
+from pairomics.operators.skew import split_by_size
 from pairomics.session import spread
 from pairomics.settings import InvalidInput
 from pairomics.workspace import materialize
@@ -75,21 +76,27 @@ def fit_languages(
         raise InvalidInput(f"the context length must lie between 0 and {_MAX_ORDER}")
     labelled = docs.where("lang IS NOT NULL AND text != ''")
     labelled = labelled.select("lang", utf8().alias("text"), F.xxhash64("text").alias("draw"))
-    draws = materialize(summarize(labelled, ["lang", "draw"], n="count(*)"))
-    sizes = dict(summarize(draws, ["lang"], n="sum(n)").take(MAX_LANGUAGES + 1))
+    totals = materialize(summarize(labelled, ["lang"], texts="count(*)"))
+    sizes = dict(totals.take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise InvalidInput(f"the column lang holds more than {MAX_LANGUAGES} languages")
     if not sizes:
         return LanguageModel(order, [], [], [])
 
-    chosen = top_k(draws, ["lang"], ["draw"], sample_rows)
-    sample = labelled.join(F.broadcast(chosen), ["lang", "draw"], "left_semi").distinct()
+    # Draws are even over all 64-bit values, so all but the lowest few can be left out at the scan.
+    lowest = f"(draw / pow(2, 64) + 0.5) * texts <= {2 * sample_rows + 100}"
+    likely = labelled.join(F.broadcast(totals), "lang").where(lowest).distinct()
+    sample = top_k(likely, ["lang"], ["draw"], sample_rows).select("lang", "text")
     counted = sample.mapInArrow(
         lambda batches: _count_grams(batches, order), "lang string, gram bigint, n bigint"
     )
     counts = materialize(summarize(counted, ["lang", "gram"], n="sum(n)"))
-    # A gram is never more frequent than its shorter forms, so this cut leaves a proper tree.
-    nodes = top_k(counts, ["lang"], [F.desc("n"), "gram"], max_nodes // len(sizes)).toArrow()
+    share = max(max_nodes // len(sizes), 1)
+    kept, oversized = split_by_size(counts, ["lang"], share)
+    if oversized is not None:
+        # A gram is never more frequent than its shorter forms, so this cut leaves a proper tree.
+        kept = kept.union(top_k(oversized, ["lang"], [F.desc("n"), "gram"], share).drop("rank"))
+    nodes = kept.toArrow()
 
     languages = sorted(sizes)
     tables = (nodes.filter(pc.field("lang") == lang).sort_by("gram") for lang in languages)
