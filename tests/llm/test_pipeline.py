@@ -1,29 +1,43 @@
+import pytest
+
 import corpus_pipeline
 from pairomics.llm import queries
 from pairomics.llm.decontamination import find_leaks
 from pairomics.llm.exact_copies import find_copies
 from pairomics.llm.mixing import mix_report
 from pairomics.llm.simhash import find_near_copies
+from pairomics.sources.tables import table_path
 from pairomics.workspace import materialize
 from tests.helpers import rows
 
 
-def test_each_stage_acts_on_its_operators_report(spark, sample_dir):
-    benchmark = queries.read(spark, sample_dir, "benchmark")
+@pytest.fixture
+def data_dir(spark, sample_dir, tmp_path):
+    """The sample tables, with made-up near copies that differ from their originals by a space."""
+    tables = {name: queries.read(spark, sample_dir, name) for name in ("labels", "benchmark")}
+    docs = queries.read(spark, sample_dir).select("doc_id", "text", "source")
+    padded = docs.where("doc_id < 20").selectExpr("-1 - doc_id", "concat(text, ' ')", "source")
+    for name, table in {**tables, "documents": docs.union(padded)}.items():
+        table.write.parquet(table_path(tmp_path, name))
+    return str(tmp_path)
+
+
+def test_each_stage_acts_on_its_operators_report(spark, data_dir):
+    benchmark = queries.read(spark, data_dir, "benchmark")
     reports = [
-        lambda docs: queries.toxicity_scores(spark, sample_dir).where("predicted = 0"),
+        lambda docs: queries.toxicity_scores(spark, data_dir).where("predicted = 0"),
         lambda docs: find_copies(docs).where("kept"),
         lambda docs: find_near_copies(docs).where("kept"),
         lambda docs: find_leaks(docs, benchmark).where("NOT contaminated"),
     ]
-    docs = queries.read(spark, sample_dir)
+    docs = queries.read(spark, data_dir)
     for (_, stage), report in zip(corpus_pipeline.STAGES, reports):
-        kept = materialize(stage(spark, docs, sample_dir))
+        kept = materialize(stage(spark, docs, data_dir))
         assert sorted(rows(kept, "doc_id")) == sorted(rows(report(docs), "doc_id"))
         assert 0.8 * docs.count() < kept.count() < docs.count()
         assert kept.exceptAll(docs).isEmpty()
         docs = kept
 
     planned = mix_report(docs, queries.RECIPE).selectExpr("explode(positions)", "doc_id")
-    mixed = corpus_pipeline.run(spark, sample_dir)
+    mixed = corpus_pipeline.run(spark, data_dir)
     assert sorted(rows(mixed, "position", "doc_id")) == sorted(rows(planned))
