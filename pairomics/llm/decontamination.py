@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairomics.functions.expressions import derive, literal, summarize
-from pairomics.llm.arrays import SpanHashes, blocks, decoded, scrambled, struct_of, utf8
+from pairomics.llm.arrays import SpanHashes, blocks, scrambled, struct_of, utf8
 from pairomics.llm.bloom import BloomFilter, might_contain
 from pairomics.llm.documents import KEY, keyed, without
-from pairomics.llm.words import Words
+from pairomics.llm.words import Words, word_stretches
 from pairomics.operators.skew import attach
 from pairomics.session import spread
 from pairomics.workspace import materialize
@@ -124,7 +124,7 @@ def _item_windows(benchmark: DataFrame, window: int, min_words: int) -> DataFram
     """The benchmark's windows, once for each way in which their slots repeat values."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for owners, reading in _readings(batches):
+        for owners, reading in _readings(batches, window):
             item_length = np.diff(reading.words.offsets).clip(max=window)
             for length in range(min(min_words, window), window + 1):
                 starts, keys = reading.windows(length)
@@ -143,7 +143,7 @@ def _likely_windows(rows: DataFrame, known: BloomFilter, lengths: Sequence[int])
     shared = rows.sparkSession.sparkContext.broadcast(known.to_numpy())
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for owners, reading in _readings(batches):
+        for owners, reading in _readings(batches, max(lengths, default=0)):
             for length in lengths:
                 starts, keys = reading.windows(length)
                 likely = might_contain(shared.value, keys)
@@ -174,33 +174,36 @@ class _Reading:
         self, owners: pa.RecordBatch, starts: np.ndarray, keys: np.ndarray, length: int
     ) -> pa.RecordBatch:
         """Rows for the windows at ``starts``, led by the columns of the texts that own them."""
-        owner = self.words.owner[starts]
         at = (starts[:, None] + np.arange(length)).ravel()
         slots = struct_of(kind=self._kinds[at], value=self.words.hashes[at])
-        columns = dict(zip(owners.column_names, owners.take(owner).columns))
+        columns = dict(zip(owners.column_names, owners.take(self.words.owner[starts]).columns))
         return pa.record_batch(
             {
                 **columns,
                 "template": np.full(len(starts), self._template),
-                "position": starts - self.words.offsets[owner],
+                "position": self.words.positions(starts),
                 "key": keys,
                 "slots": pa.ListArray.from_arrays(np.arange(0, len(at) + 1, length), slots),
             }
         )
 
 
-def _readings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, _Reading]]:
-    """Both readings of every block of texts, each with the other columns of that block."""
+def _readings(
+    batches: Iterator[pa.RecordBatch], window: int
+) -> Iterator[tuple[pa.RecordBatch, _Reading]]:
+    """Both readings of every stretch of texts, each with the other columns of those texts.
+
+    Stretches overlap by a ``window``. A window that is seen twice has the same position both times.
+    """
     lists = [Words([text]).hashes for text in (NUMBER_WORDS, UNIT_WORDS, PRONOUNS, OPENERS)]
     listed = pa.array(np.concatenate(lists))
     list_of = np.repeat(np.arange(len(lists) + 1), [*map(len, lists), 1])
-    for batch in batches:
-        for block in blocks(batch["text"]):
-            words = Words(decoded(batch["text"][block]))
+    for block in (batch[rows] for batch in batches for rows in blocks(batch["text"])):
+        owners = block.drop_columns("text")
+        for words in word_stretches(block["text"], overlap=window):
             found = list_of.take(pc.index_in(words.hashes, listed).fill_null(-1))
             number, unit, pronoun, _, unlisted = (found == n for n in range(len(lists) + 1))
             kinds = np.zeros(len(found), np.int32)
-            owners = batch[block].drop_columns("text")
             yield owners, _Reading(words, words.hashes, kinds.copy(), template=False)
 
             kinds[unlisted & words.capitalized] = _NAME

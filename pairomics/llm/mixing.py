@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairomics.functions.expressions import array_of, derive, literal, summarize
-from pairomics.llm.arrays import byte_buffer, map_texts
+from pairomics.llm.arrays import byte_buffer, map_texts, stretches
 from pairomics.llm.documents import KEY, join_decisions, keyed
 from pairomics.llm.words import spaced_words
 from pairomics.operators.skew import attach
@@ -86,9 +86,11 @@ def _measure(rows: DataFrame, recipe: Recipe) -> tuple[DataFrame, DataFrame]:
 
 
 def _count_words(texts: pa.Array) -> pa.Array:
-    data, offsets = byte_buffer(texts)
-    starts, _ = spaced_words(data, offsets)
-    return pa.array(np.diff(np.searchsorted(starts, offsets)))
+    counts = np.zeros(len(texts), np.int64)
+    for data, offsets in map(byte_buffer, stretches(texts)):
+        starts, _ = spaced_words(data, offsets)
+        counts += np.diff(np.searchsorted(starts, offsets))
+    return pa.array(counts)
 
 
 def _targets(sized: DataFrame, recipe: Recipe) -> DataFrame:

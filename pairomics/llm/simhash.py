@@ -14,7 +14,7 @@ such as those of repeated rows, are merged before the join. An empty table gives
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import repeat
+from itertools import compress, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from xxhash import xxh64_intdigest
 
 from pairomics.functions.expressions import summarize
-from pairomics.llm.arrays import byte_buffer, map_texts, ranges
+from pairomics.llm.arrays import byte_buffer, map_texts, ranges, stretches
 from pairomics.llm.documents import KEY, keyed, materialize_and_release, without
 from pairomics.llm.words import spaced_words
 from pairomics.operators.components import components_by_joins, smallest_reachable
@@ -77,15 +77,35 @@ def fingerprints(texts: pa.Array, shingle: int) -> pa.Array:
 
     A text with fewer words than ``shingle`` is a single shingle.
     """
-    plain = pa.array([b" ".join(text.lower().split()) for text in texts.to_pylist()], pa.binary())
+    margins, short = np.zeros((len(texts), _BITS), np.int64), np.ones(len(texts), bool)
+    tails = [b""] * len(texts)
+    for stretch in stretches(texts):
+        pieces = map(bytes.__add__, tails, stretch.to_pylist())
+        plain = [b" ".join(piece.lower().split()) for piece in pieces]
+        votes, n_shingles = _votes(pa.array(plain, pa.large_binary()), shingle)
+        margins += 2 * votes - n_shingles[:, None]
+        short &= n_shingles == 0
+        tails = [_last_words(text, shingle - 1) for text in plain]
+
+    prints = np.packbits(margins > 0, axis=1, bitorder="little").view("<u8").ravel()
+    prints[short] = [xxh64_intdigest(text, SEED) if text else 0 for text in compress(tails, short)]
+    return pa.array(prints.view("<i8"))
+
+
+def _last_words(plain: bytes, count: int) -> bytes:
+    words = plain.rsplit(b" ", count)[1:]
+    return b" ".join(words) if len(words) == count else plain
+
+
+def _votes(plain: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]:
+    """In how many of each text's whole shingles every bit is set, and how many there are."""
     data, offsets = byte_buffer(plain)
     starts, ends = spaced_words(data, offsets)
     first_words = np.searchsorted(starts, offsets)
-    n_words = np.diff(first_words)
-    n_shingles = np.maximum(n_words - shingle + 1, np.minimum(n_words, 1))
-    owner = np.repeat(np.arange(len(texts)), n_shingles)
+    n_shingles = np.maximum(np.diff(first_words) - shingle + 1, 0)
+    owner = np.repeat(np.arange(len(plain)), n_shingles)
     first = ranges(first_words[:-1], n_shingles)
-    last = first + np.minimum(n_words, shingle)[owner] - 1
+    last = first + shingle - 1
 
     cuts = map(slice, starts[first].tolist(), ends[last].tolist())
     digests = map(xxh64_intdigest, map(data.tobytes().__getitem__, cuts), repeat(SEED))
@@ -93,10 +113,9 @@ def fingerprints(texts: pa.Array, shingle: int) -> pa.Array:
 
     # Votes are counted a byte at a time, from a histogram of that byte's values in each text.
     bits_of = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
-    histograms = (np.bincount(owner * 256 + byte, None, 256 * len(texts)) for byte in hash_bytes.T)
+    histograms = (np.bincount(owner * 256 + byte, None, 256 * len(plain)) for byte in hash_bytes.T)
     votes = np.hstack([histogram.reshape(-1, 256) @ bits_of for histogram in histograms])
-    majority = np.packbits(2 * votes > n_shingles[:, None], axis=1, bitorder="little")
-    return pa.array(majority.view("<i8").ravel())
+    return votes, n_shingles
 
 
 def link_fingerprints(nodes: DataFrame, max_distance: int, crowd: int = CROWD) -> DataFrame:

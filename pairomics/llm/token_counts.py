@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from pairomics.llm.arrays import byte_buffer, from_buffer, map_texts, sum_between
+from pairomics.llm.arrays import blocks, byte_buffer, from_buffer, map_texts, stretches, sum_between
 from pairomics.session import spread
 from pairomics.settings import InvalidInput
 
@@ -100,8 +100,6 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def token_counts(texts: pa.Array, vocabulary: Vocabulary, known: dict[bytes, int]) -> np.ndarray:
     """The number of tokens in each text. ``known`` carries counts over from call to call."""
-    if len(known) > _REMEMBERED_WORDS:
-        known.clear()
     if not vocabulary.specials:
         return _ordinary_counts(texts, vocabulary, known)
     longest_first = sorted((token.encode() for token in vocabulary.specials), key=len, reverse=True)
@@ -112,6 +110,16 @@ def token_counts(texts: pa.Array, vocabulary: Vocabulary, known: dict[bytes, int
 
 
 def _ordinary_counts(texts: pa.Array, vocabulary: Vocabulary, known: dict) -> np.ndarray:
+    counts = np.zeros(len(texts), np.int64)
+    for block in blocks(texts):
+        for stretch in stretches(texts[block]):
+            counts[block] += _count_stretch(stretch, vocabulary, known)
+    return counts
+
+
+def _count_stretch(texts: pa.Array, vocabulary: Vocabulary, known: dict) -> np.ndarray:
+    if len(known) > _REMEMBERED_WORDS:
+        known.clear()
     data, offsets = byte_buffer(texts)
     cuts = _sure_cuts(data, offsets)
     encoded = from_buffer(data, cuts).dictionary_encode()

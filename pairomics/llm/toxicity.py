@@ -10,6 +10,7 @@ and the curve are fitted on documents that the word scores have not seen.
 """
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -21,17 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairomics.functions.expressions import summarize
-from pairomics.llm.arrays import (
-    SpanHashes,
-    blocks,
-    changes,
-    decoded,
-    look_up,
-    map_texts,
-    struct_of,
-    utf8,
-)
-from pairomics.llm.words import Words
+from pairomics.llm.arrays import SpanHashes, blocks, changes, look_up, map_texts, struct_of, utf8
+from pairomics.llm.words import Words, word_stretches
 from pairomics.operators.ranking import top_k
 from pairomics.session import spread
 from pairomics.workspace import materialize
@@ -40,6 +32,7 @@ THRESHOLD = 0.7
 
 _STEM_LENGTHS = range(3, 8)
 _FOLDS = 5
+_FAMILY_SHINGLE = 5
 
 # The prior is worth one occurrence of a term, shared between the classes as all terms are.
 _PRIOR = 1.0
@@ -61,6 +54,15 @@ class Lexicon(NamedTuple):
     plain: float
 
 
+class Segment(NamedTuple):
+    """The code points from ``start`` to ``end`` of a block's ``text``, and their words' score."""
+
+    text: int
+    start: int
+    end: int
+    score: float
+
+
 class Tail(NamedTuple):
     """The extreme-value law of segment scores in clean text: ``lambda`` and the log of ``K``."""
 
@@ -132,14 +134,12 @@ def _judge(docs: DataFrame, model: ToxicityModel) -> Column:
     tail, intercept, slope = model.tail, model.intercept, model.slope
 
     def judge(texts: pa.Array) -> pa.Array:
-        words = Words(decoded(texts))
-        n_words = np.diff(words.offsets)
+        n_words, segments = _segments(texts, Lexicon(*lexicon.value))
         evidence, passages = np.zeros(len(texts)), [[] for _ in range(len(texts))]
-        for first, last, score in _segments(words, Lexicon(*lexicon.value)):
-            text = words.owner[first]
+        for text, start, end, score in segments:
             if (surprise := tail.surprise(score, n_words[text])) > 0:
                 evidence[text] += surprise
-                passages[text].append((words.starts[first], words.ends[last], math.exp(-surprise)))
+                passages[text].append((start, end, math.exp(-surprise)))
         score = _logistic(intercept + slope * np.log1p(evidence))
         return struct_of(score=score, passages=pa.array(passages, pa.list_(_PASSAGE)))
 
@@ -171,14 +171,29 @@ def maximal_segments(
     return [(first, last, high - low) for low, high, first, last, _ in found]
 
 
-def _segments(words: Words, lexicon: Lexicon) -> Iterator[tuple[int, int, float]]:
-    """The maximal segments of all texts. A word scores as the most telling of its terms."""
-    terms, word_of = _terms(words)
-    scores = look_up(lexicon.terms, lexicon.log_odds, terms, default=0.0).max(axis=1)[word_of]
-    marked = np.flatnonzero(scores)
-    places, scores = marked.tolist(), scores[marked].tolist()
-    for start, end in pairwise(np.unique(np.searchsorted(marked, words.offsets)).tolist()):
-        yield from maximal_segments(places[start:end], scores[start:end], lexicon.plain)
+def _segments(block: pa.Array, lexicon: Lexicon) -> tuple[np.ndarray, list[Segment]]:
+    """Each text's number of words, and all maximal segments. Only marked words are held for them.
+
+    A word scores as the most telling of its terms.
+    """
+    n_words, marked = np.zeros(len(block), np.int64), []
+    for words in word_stretches(block):
+        terms, word_of = _terms(words)
+        scores = look_up(lexicon.terms, lexicon.log_odds, terms, default=0.0).max(axis=1)[word_of]
+        at = np.flatnonzero(scores)
+        spans = np.column_stack([words.starts[at], words.ends[at]])
+        marked.append((words.owner[at], words.positions(at), scores[at], spans))
+        n_words += np.diff(words.offsets)
+
+    owner, positions, scores, spans = map(np.concatenate, zip(*marked))
+    segments = []
+    for begin, end in pairwise([*np.flatnonzero(changes(owner)), len(owner)]):
+        places, (starts, ends) = positions[begin:end].tolist(), spans[begin:end].T
+        found = maximal_segments(places, scores[begin:end].tolist(), lexicon.plain)
+        for first, last, score in found:
+            span = starts[bisect_left(places, first)], ends[bisect_left(places, last)]
+            segments.append(Segment(owner[begin], *span, score))
+    return n_words, segments
 
 
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -204,12 +219,12 @@ def _sample(docs: DataFrame, labels: DataFrame, sample_rows: int) -> DataFrame:
 
 def _smallest_shingles(texts: pa.Array) -> pa.Array:
     """Each text's least hash of five words in a row, which its near copies are likely to share."""
-    words = Words(decoded(texts))
-    starts, text_ends = np.arange(len(words.owner)), words.offsets[words.owner + 1]
-    starts = np.maximum(np.minimum(starts, text_ends - 5), words.offsets[words.owner])
-    shingles = SpanHashes(words.hashes.view(np.uint64))(starts, np.minimum(starts + 5, text_ends))
     least = np.full(len(texts), np.iinfo(np.int64).max)
-    np.minimum.at(least, words.owner, shingles)
+    for words in word_stretches(texts, overlap=_FAMILY_SHINGLE):
+        text_starts, text_ends = words.offsets[words.owner], words.offsets[words.owner + 1]
+        ends = np.minimum(np.arange(len(words.owner)) + _FAMILY_SHINGLE, text_ends)
+        starts = np.maximum(ends - _FAMILY_SHINGLE, text_starts)
+        np.minimum.at(least, words.owner, SpanHashes(words.hashes.view(np.uint64))(starts, ends))
     return pa.array(least)
 
 
@@ -220,13 +235,24 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in np.unique(cells):
             texts = batch["text"].filter(cells == cell)
             for block in blocks(texts):
-                words = Words(decoded(texts[block]))
-                word_terms, word_of = _terms(words)
-                terms, number = np.unique(word_terms, return_inverse=True)
-                uses = np.sort((words.owner[:, None] * len(terms) + number[word_of]).ravel())
-                n = np.bincount(uses[changes(uses)] % max(len(terms), 1))
-                counts = pa.record_batch({"term": terms, "cell": np.full(len(n), cell), "n": n})
-                yield counts.filter(terms != 0)
+                for terms, n in _document_counts(texts[block]):
+                    yield pa.record_batch({"term": terms, "cell": np.full(len(n), cell), "n": n})
+
+
+def _document_counts(block: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The terms of each stretch, and how many texts use them there for the first time."""
+    in_first_text = np.empty(0, np.int64)
+    for words in word_stretches(block):
+        word_terms, word_of = _terms(words)
+        terms, number = np.unique(word_terms, return_inverse=True)
+        uses = np.sort((words.owner[:, None] * len(terms) + number[word_of]).ravel())
+        uses = uses[changes(uses)]
+        n = np.bincount(uses % max(len(terms), 1))
+        by_first_text = uses[uses < len(terms)]
+        n[by_first_text] -= np.isin(terms[by_first_text], in_first_text)
+        in_first_text = np.union1d(in_first_text, terms[by_first_text])
+        counted = (terms != 0) & (n > 0)
+        yield terms[counted], n[counted]
 
 
 def _toxic_share(totals: np.ndarray) -> float:
@@ -256,14 +282,14 @@ def _held_out_segments(sample: DataFrame, lexicons: list[Lexicon]) -> DataFrame:
             for fold, lexicon in enumerate(shared.value):
                 rows = batch.filter(np.asarray(batch["fold"]) == fold)
                 for block in blocks(rows["text"]):
-                    words = Words(decoded(rows["text"][block]))
-                    scores = [[] for _ in words.offsets[1:]]
-                    for first, _, score in _segments(words, Lexicon(*lexicon)):
-                        scores[words.owner[first]].append(score)
+                    n_words, segments = _segments(rows["text"][block], Lexicon(*lexicon))
+                    scores = [[] for _ in n_words]
+                    for segment in segments:
+                        scores[segment.text].append(segment.score)
                     yield pa.record_batch(
                         {
                             "toxic": rows["toxic"][block],
-                            "n_words": np.diff(words.offsets),
+                            "n_words": n_words,
                             "scores": pa.array(scores, pa.list_(pa.float64())),
                         }
                     )

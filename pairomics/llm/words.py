@@ -1,10 +1,11 @@
 """The words of a block of texts, as arrays."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 
-from pairomics.llm.arrays import SpanHashes, scrambled
+from pairomics.llm.arrays import SpanHashes, decoded, scrambled, stretches
 
 # Kana and ideographs are written without spaces, so each counts as a word of its own.
 _UNSPACED = slice(0x3040, 0xA000)
@@ -25,10 +26,13 @@ class Words:
     """Runs of letters and digits in any script. A point or comma between digits joins them.
 
     Word ``n`` covers the code points from ``starts[n]`` to ``ends[n]`` of text ``owner[n]``, and
-    ``offsets`` bound the words of each text. Hashes ignore case.
+    ``offsets`` bound the words of each text. Hashes ignore case. If the first text is the rest of a
+    longer one, its places count on from the code points and words that were skipped.
     """
 
-    def __init__(self, texts: Iterable[str]) -> None:
+    def __init__(
+        self, texts: Iterable[str], skipped_points: int = 0, skipped_words: int = 0
+    ) -> None:
         texts = [f"{text}\n" for text in texts]
         points = np.frombuffer("".join(["\n", *texts]).encode("utf-32-le"), "<u4")
         kinds, folded = _alphabet(int(points.max()) + 1)
@@ -47,6 +51,8 @@ class Words:
         bounds = np.cumsum([1, *map(len, texts)])
         self.offsets = np.searchsorted(self._starts, bounds)
         self.owner = np.repeat(np.arange(len(texts)), np.diff(self.offsets))
+        self._first_words = np.append(-skipped_words, self.offsets[1:])
+        bounds[0] -= skipped_points
         self.starts = self._starts - bounds[self.owner]
         self.ends = self._ends - bounds[self.owner]
         self.hashes = self._hash(self._starts, self._ends)
@@ -59,6 +65,10 @@ class Words:
     def numeric(self) -> np.ndarray:
         return self._initials == _DIGIT
 
+    def positions(self, chosen: np.ndarray) -> np.ndarray:
+        """How many words of its text come before each of the chosen ones."""
+        return chosen - self._first_words[self.owner[chosen]]
+
     def stem_hashes(self, chosen: np.ndarray, length: int) -> np.ndarray:
         """Hashes of the first ``length`` code points of the chosen words, or 0 for shorter words.
 
@@ -69,6 +79,22 @@ class Words:
         return np.where(ends - starts >= length, stems, 0)
 
 
+def word_stretches(block: pa.Array, overlap: int = 0) -> Iterator[Words]:
+    """The words of a block's :func:`stretches`, each led by the ``overlap`` words before it."""
+    lead, skipped_points, skipped_words = "", 0, 0
+    for stretch in stretches(block):
+        texts = decoded(stretch)
+        if lead:
+            texts[0] = lead + texts[0]
+        words = Words(texts, skipped_points, skipped_words)
+        yield words
+        piece, done_words = "".join(texts[:1]), max(len(words.owner) - overlap, 0)
+        done_points = min(words.starts[done_words:] - skipped_points, default=len(piece))
+        lead = piece[done_points:]
+        skipped_points += done_points
+        skipped_words += done_words
+
+
 def _alphabet(size: int) -> tuple[np.ndarray, np.ndarray]:
     """The kind and the lower-case form of every code point below ``size``."""
     folded = np.arange(size, dtype=np.uint32)
