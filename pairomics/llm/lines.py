@@ -8,19 +8,23 @@ its own, with the few substrings that could be such a segment.
 The first pass shuffles only hashes, to learn which index entries two different lines share. Only
 the distinct lines with such an entry meet, and no pairs are emitted: a line stops looking at its
 first earlier partner. Variants of one line share segments without being close, so short sketches of
-their character pairs are compared before anything is verified. An entry of many variants is cut
-into blocks that different tasks take.
+their character pairs are compared before anything is verified. An entry of very many variants is
+first split in a way that keeps close lines together, and what stays large is cut into blocks that
+different tasks take.
 """
 
+import math
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairomics.functions.expressions import derive, rows_of, summarize
+from pairomics.functions.expressions import array_of, derive, rows_of, summarize
 from pairomics.llm.bloom import BloomFilter
 from pairomics.llm.documents import KEY, join_decisions, keyed, materialize_and_release
 from pairomics.llm.edit_distance import banded_distance
 from pairomics.operators.skew import attach
-from pairomics.session import spread
+from pairomics.session import parallelism, spread
 from pairomics.settings import InvalidInput
 from pairomics.workspace import materialize
 
@@ -31,6 +35,10 @@ _LINE_HASH = ["hash", "second_hash"]
 _SKETCH_WORDS = 4
 BLOCK_LINES = 2048
 
+# Splitting an entry with n keys per line pays once it has this many lines times the cube of n.
+SPLIT_LINES = 16
+_MAX_READ_CLASSES = 8
+
 
 def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> DataFrame:
     """Remove every line that is within ``max_edits`` character edits of an earlier line.
@@ -75,8 +83,8 @@ def _exact_repeats(hashed: DataFrame) -> DataFrame:
 def _near_repeats(candidates: DataFrame, max_edits: int) -> DataFrame:
     """The ``place`` of every line's first occurrence that is close to a different, earlier line."""
     entries = candidates.selectExpr("place", "line", "length", "sketch", "inline(entries)")
-    blocks = summarize(entries, ["key"], blocks=f"int(ceil(count(*) / {BLOCK_LINES}))")
-    entries = materialize(attach(entries, blocks, ["key"]))
+    entries = _split_crowds(_with_crowd(entries), max_edits)
+    entries = derive(entries, blocks=f"int(ceil(crowd / {BLOCK_LINES}))")
     askers = entries.selectExpr("*", "explode(sequence(0, blocks - 1)) AS block")
     others = entries.selectExpr("*", "pmod(hash(place), blocks) AS block")
     others = others.toDF(*(f"other_{name}" for name in others.columns))
@@ -90,6 +98,47 @@ def _near_repeats(candidates: DataFrame, max_edits: int) -> DataFrame:
     return askers.join(others.hint("merge"), F.expr(cheapest_first), "left_semi").select("place")
 
 
+def _with_crowd(entries: DataFrame) -> DataFrame:
+    """The entries whose key several lines have, with their number as ``crowd``."""
+    sizes = summarize(entries, ["key"], crowd="count(*)")
+    return materialize(attach(entries, sizes.where("crowd > 1"), ["key"]))
+
+
+def _split_crowds(entries: DataFrame, max_edits: int) -> DataFrame:
+    """Split large crowds by how their lines read with some characters left out.
+
+    Characters are dealt into classes, and an edit touches at most two of them. So for close lines
+    there is a way of leaving out two classes per edit under which they read alike, wherever they
+    differ. A larger crowd gets more classes, which takes more keys but tells more lines apart.
+    """
+    left_out = 2 * max_edits
+    choices = range(left_out + 1, left_out + _MAX_READ_CLASSES + 1)
+    least_crowd = {classes: SPLIT_LINES * math.comb(classes, left_out) ** 3 for classes in choices}
+    largest = entries.selectExpr("coalesce(max(crowd), 0)").first()[0]
+    cases = [
+        f"WHEN crowd >= {least} THEN {_reading_keys(classes, left_out)}"
+        for classes, least in reversed(least_crowd.items())
+        if least <= largest
+    ]
+    if not cases:
+        return entries
+
+    crowded = F.col("crowd") >= min(least_crowd.values())
+    codes = "explode(array(transform(split(line, ''), char -> ascii(char)))) AS codes"
+    dealt = entries.where(crowded).repartition(parallelism(entries), "place")
+    spelled = dealt.selectExpr("*", codes)
+    read = materialize(derive(spelled, keys=f"CASE {' '.join(cases)} END").drop("codes", "crowd"))
+    parts = read.withColumn("key", F.explode("keys")).drop("keys")
+    return entries.where(~crowded).unionByName(_with_crowd(parts))
+
+
+def _reading_keys(classes: int, left_out: int) -> str:
+    """For each way of leaving out classes, a hash of ``key`` and the character ``codes`` left."""
+    masks = (sum(1 << n for n in chosen) for chosen in combinations(range(classes), left_out))
+    reading = f"filter(codes, code -> getbit(mask, pmod(code, {classes})) = 0)"
+    return f"transform({array_of(masks)}, mask -> xxhash64(key, mask, {reading}))"
+
+
 def _candidates(rows: DataFrame, hashed: DataFrame, max_edits: int) -> DataFrame:
     """The distinct lines that share index ``entries`` with another, at their first ``place``."""
     listed = (

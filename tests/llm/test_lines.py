@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pairomics.llm import queries
 from pairomics.llm.edit_distance import banded_distance
-from pairomics.llm.lines import remove_repeated_lines
+from pairomics.llm.lines import _split_crowds, remove_repeated_lines
 from pairomics.settings import InvalidInput
 from tests.helpers import frame, rows
 from tests.llm.corpora import assert_runs_no_python, by_id, column_by_id, corpus, prose
@@ -59,6 +59,7 @@ def test_bit_parallel_distance_equals_the_table_method(spark, threshold):
 @pytest.mark.parametrize("max_edits, min_length", [(0, 2), (1, 4), (2, 20), (3, 9)])
 def test_join_equals_all_pairs(spark, monkeypatch, max_edits, min_length):
     monkeypatch.setattr("pairomics.llm.lines.BLOCK_LINES", 8)
+    monkeypatch.setattr("pairomics.llm.lines.SPLIT_LINES", 16 / (2 * max_edits + 1) ** 3)
     rng = random.Random(max_edits)
     bases = [prose(n, 40, "abcde")[:n] for n in (3, 8, 15, 16, 19, 20, 21, 31, 32, 33, 63, 64, 129)]
     lines = [edited(rng, rng.choice(bases), rng.randint(0, 2 * max_edits + 1)) for _ in range(600)]
@@ -75,6 +76,27 @@ def test_no_lone_pair_is_missed(spark):
     assert all(row.removed_lines == [1] for row in remove_repeated_lines(docs).collect())
 
 
+def shipping_notes(count):
+    rng = random.Random(count)
+    return [f"We have sent your parcel {rng.getrandbits(96):024x} today" for _ in range(count)]
+
+
+@pytest.mark.parametrize("split_lines", [16, 0.05])
+def test_no_pair_is_missed_in_a_crowd_that_is_split(spark, monkeypatch, split_lines):
+    monkeypatch.setattr("pairomics.llm.lines.SPLIT_LINES", split_lines)
+    rng = random.Random(0)
+    docs = corpus(spark, [f"{line}\n{edited(rng, line, 2)}" for line in shipping_notes(2000)])
+    assert all(row.removed_lines == [1] for row in remove_repeated_lines(docs).collect())
+
+
+def test_splitting_a_crowd_spares_most_comparisons(spark):
+    count = 3000
+    crowd = [(n, line, 1, count) for n, line in enumerate(shipping_notes(count))]
+    entries = frame(spark, "place int, line string, key bigint, crowd bigint", crowd)
+    parts = _split_crowds(entries, max_edits=2)
+    assert parts.selectExpr("sum(crowd)").first()[0] < count**2 / 50
+
+
 def test_thousands_of_lines_that_differ_in_a_counter(spark):
     docs = corpus(spark, [f"Order number {n:04} has been shipped" for n in range(10_000)])
     assert rows(remove_repeated_lines(docs).where("text != ''"), "doc_id") == [(0,)]
