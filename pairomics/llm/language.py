@@ -67,8 +67,9 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn contexts of up to ``order`` bytes from ``text`` and ``lang``.
 
-    Each language is fitted on the whole texts of at most ``sample_rows`` of its rows, chosen by a
-    hash of the text. Rows without language or text are ignored, and a repeated text counts once.
+    Each language is fitted on ``sample_rows`` of its distinct texts, read whole and chosen by their
+    hash, or on all if it has fewer. Copies count only for the prior, which is a language's share of
+    the rows. Rows without language or text are ignored.
     The trees share ``max_nodes`` nodes evenly and keep their most frequent ones, which bounds the
     model at 32 bytes a node.
     """
@@ -76,14 +77,15 @@ def fit_languages(
         raise InvalidInput(f"the context length must lie between 0 and {_MAX_ORDER}")
     labelled = docs.where("lang IS NOT NULL AND text != ''")
     labelled = labelled.select("lang", utf8().alias("text"), F.xxhash64("text").alias("draw"))
-    totals = materialize(summarize(labelled, ["lang"], texts="count(*)"))
-    sizes = dict(totals.take(MAX_LANGUAGES + 1))
+    draws = summarize(labelled, ["lang", "draw"], copies="count(*)")
+    totals = materialize(summarize(draws, ["lang"], texts="count(*)", size="sum(copies)"))
+    sizes = dict(totals.select("lang", "size").take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise InvalidInput(f"the column lang holds more than {MAX_LANGUAGES} languages")
     if not sizes:
         return LanguageModel(order, [], [], [])
 
-    # Draws are even over all 64-bit values, so all but the lowest few can be left out at the scan.
+    # Distinct draws are even over all 64-bit values, so the scan need keep only the lowest few.
     lowest = f"(draw / pow(2, 64) + 0.5) * texts <= {2 * sample_rows + 100}"
     likely = labelled.join(F.broadcast(totals), "lang").where(lowest).distinct()
     sample = top_k(likely, ["lang"], ["draw"], sample_rows).select("lang", "text")

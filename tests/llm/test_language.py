@@ -63,6 +63,21 @@ def test_texts_without_letters_are_undetermined_and_ties_go_to_the_first_name(sp
     assert sorted(rows(found, "doc_id", "lang_pred", "score")) == expected
 
 
+@pytest.mark.parametrize("sample_rows", [20, 1000])
+def test_a_group_of_copies_counts_for_the_prior_and_leaves_the_sample_whole(spark, sample_rows):
+    texts = [(n, prose(n, 8), "aa") for n in range(300)]
+    docs = frame(spark, DOCUMENTS, [*texts, (300, prose(300, 8), "bb")])
+    copies = docs.where("doc_id = 0").crossJoin(spark.range(100_000)).drop("id")
+    model = fit_languages(docs.union(copies), order=0, sample_rows=sample_rows)
+
+    drawn = docs.where("lang = 'aa'").selectExpr("xxhash64(text)", "text").collect()
+    sample = [text.encode() for _, text in sorted(drawn)[:sample_rows]]
+    text = prose(301, 50).encode()
+    found = code_lengths(pa.array([text]), model.trees, 0)[0, 0]
+    assert found == pytest.approx(sequential_code_length(sample, text, 0))
+    assert model.prior_bits == pytest.approx([math.log2(100_301 / n) for n in (100_300, 1)])
+
+
 def test_the_whole_text_decides(spark):
     model = fit_languages(frame(spark, DOCUMENTS, TRAINING))
     text = prose(1, 5000, LETTERS["aa"]) + prose(2, 20_000, LETTERS["bb"])
