@@ -5,6 +5,9 @@ words are typed placeholders. Windows of both readings are hashed and joined wit
 Windows that line up with one item form a match, which counts if its slots are filled consistently:
 where the item repeats a value the document must too, and different names must stay different.
 
+Items that read alike throughout, and repeat values in the same places, have one form. They match
+the same documents, so a document is compared once with each form and credited to all its items.
+
 Documents are not shuffled. Only their windows that pass a Bloom filter of the benchmark are.
 """
 
@@ -55,19 +58,22 @@ def find_leaks(
 
     A match needs ``window`` words in a row, or the whole of a shorter item that has ``min_words``.
     At least half of them must be wording and not slots, and the share ``min_consistency`` of a
-    match's slots must be free of conflicts. A window that several items share is credited to the
-    first. Returns per document its ``doc_id``, whether it is ``contaminated``, the ``item_ids``,
+    match's slots must be free of conflicts. A window that several items share counts for each of
+    them. Returns per document its ``doc_id``, whether it is ``contaminated``, all ``item_ids``,
     the ``matched_words`` of its longest match, and whether that one is ``verbatim``.
 
     Null and empty texts match nothing. Items with a null id still contaminate, repeated rows of
     either table change nothing, and an empty benchmark leaves all documents clean.
     """
     rows = keyed(docs, "doc_id")
+    forms, members = _forms(benchmark, window, min_words)
+    matches = _matches(rows, forms, min_consistency)
+    matched = summarize(matches, [*KEY, "form"], longest="max(struct(words, verbatim))")
     leaks = summarize(
-        _matches(rows, benchmark, window, min_words, min_consistency),
+        attach(matched, members, ["form"]),
         KEY,
         items="sort_array(collect_set(item_id))",
-        longest="max(struct(words, verbatim))",
+        longest="max(longest)",
     )
     return rows.join(leaks, KEY, "left").selectExpr(
         "doc_id",
@@ -87,26 +93,20 @@ def drop_leaks(
 ) -> DataFrame:
     """The rows of ``docs`` that :func:`find_leaks` does not call contaminated."""
     rows = keyed(docs)
-    return without(rows, _matches(rows, benchmark, window, min_words, min_consistency))
+    forms, _ = _forms(benchmark, window, min_words)
+    return without(rows, _matches(rows, forms, min_consistency))
 
 
-def _matches(
-    rows: DataFrame, benchmark: DataFrame, window: int, min_words: int, min_consistency: float
-) -> DataFrame:
-    """A row for each way in which a document lines up with an item and fills its slots."""
-    items = materialize(_item_windows(benchmark, window, min_words))
-    lengths = [length for (length,) in items.select(F.size("item_slots")).distinct().collect()]
-    hits = attach(_likely_windows(rows, BloomFilter(items), lengths), items, ["key"])
+def _matches(rows: DataFrame, forms: DataFrame, min_consistency: float) -> DataFrame:
+    """A row for each way in which a document lines up with a form and fills its slots."""
+    lengths = [length for (length,) in forms.select(F.size("item_slots")).distinct().collect()]
+    hits = attach(_likely_windows(rows, BloomFilter(forms), lengths), forms, ["key"])
 
     word = "struct(item_position + n AS at, s.kind, item_slots[n].value AS was, s.value AS now)"
     aligned = hits.selectExpr(
         "*", "position - item_position shift", f"explode(transform(slots, (s, n) -> {word})) word"
     )
-    lined_up = summarize(
-        aligned,
-        [*KEY, "item_id", "item_hash", "template", "shift"],
-        covered="collect_set(word)",
-    )
+    lined_up = summarize(aligned, [*KEY, "form", "template", "shift"], covered="collect_set(word)")
     return derive(
         lined_up,
         words="size(covered)",
@@ -116,12 +116,38 @@ def _matches(
         _split="size(_swaps) - size(array_distinct(_swaps.was))",
         _merged="size(_names) - size(array_distinct(_names.now))",
         consistency="1 - (_split + _merged) / greatest(size(_slots), 1)",
-        verbatim="forall(_swaps, swap -> swap.was = swap.now)",
+        verbatim="NOT template",
     ).where(f"consistency >= {literal(float(min_consistency))}")
 
 
+def _forms(benchmark: DataFrame, window: int, min_words: int) -> tuple[DataFrame, DataFrame]:
+    """The windows of every ``form``, and a table of the ``item_id`` of each of its members.
+
+    A form is a hash of all windows of one reading of an item, and of the places of each slot value.
+    """
+    windows = materialize(_item_windows(benchmark, window, min_words))
+    reading = ["item_id", "item_hash", "template"]
+    words = windows.selectExpr(*reading, "position", "posexplode(slots) AS (n, slot)")
+    repeats = summarize(
+        words.where(f"slot.kind != {_WORDING}"),
+        [*reading, "slot"],
+        part="xxhash64(sort_array(collect_set(position + n)))",
+    )
+    wording = windows.selectExpr(*reading, "xxhash64(key, position) AS part")
+    parts = wording.unionByName(repeats.drop("slot"))
+    members = materialize(summarize(parts, reading, form="xxhash64(sort_array(collect_set(part)))"))
+
+    # One text lends its values to all windows of a form, so that they repeat across windows too.
+    forms = summarize(
+        attach(windows, members, reading).withColumnRenamed("position", "item_position"),
+        ["form", "item_position", "key"],
+        item_slots="min_by(slots, item_hash)",
+    )
+    return materialize(forms), members.select("form", "item_id")
+
+
 def _item_windows(benchmark: DataFrame, window: int, min_words: int) -> DataFrame:
-    """The benchmark's windows, once for each way in which their slots repeat values."""
+    """The windows of both readings of every item."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for owners, reading in _readings(batches, window):
@@ -133,10 +159,7 @@ def _item_windows(benchmark: DataFrame, window: int, min_words: int) -> DataFram
 
     texts = benchmark.select("item_id", F.xxhash64("text").alias("item_hash"), utf8().alias("text"))
     columns = f"{texts.drop('text').schema.toDDL()}, template boolean, {_WINDOW_COLUMNS}"
-    windows = texts.mapInArrow(read, columns)
-    windows = derive(windows, repeats="transform(slots, slot -> array_position(slots, slot))")
-    first = "min(struct(item_id, item_hash, position AS item_position, slots AS item_slots))"
-    return summarize(windows, ["key", "repeats"], first=first).select("key", "first.*")
+    return texts.mapInArrow(read, columns)
 
 
 def _likely_windows(rows: DataFrame, known: BloomFilter, lengths: Sequence[int]) -> DataFrame:

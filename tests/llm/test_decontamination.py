@@ -52,6 +52,35 @@ def test_clean_documents_stay(tables):
     assert drop_leaks(docs, benchmark.limit(0)).count() == len(CASES)
 
 
+def test_items_of_one_template_are_each_checked_by_how_they_repeat_values(spark):
+    # The question and the people in it are made up for the test.
+    ask = "{} buys {} apples and {} pears, eats {} plums at lunch with {}, and gives away {} apples"
+    items = [("Tom", 3, 7, 2, "Ann", 3), ("Bo", 8, 6, 1, "Eve", 5), ("Cy", 4, 9, 6, "Di", 7)]
+    benchmark = frame(
+        spark, "item_id bigint, text string", [(n, ask.format(*v)) for n, v in enumerate(items, 1)]
+    )
+    fillings = [("Li", 9, 4, 3, "Al", 2), ("Li", 9, 4, 3, "Al", 9), items[2]]
+    merged_names = ("Li", 9, 4, 3, "Li", 2)
+    docs = corpus(spark, [ask.format(*values) for values in (*fillings, merged_names)])
+    found = rows(find_leaks(docs, benchmark), "doc_id", "item_ids", "matched_words", "verbatim")
+    assert sorted(found) == [
+        (0, [2, 3], 19, False),
+        (1, [1, 2, 3], 19, False),
+        (2, [2, 3], 19, True),
+        (3, [], 0, False),
+    ]
+    assert rows(drop_leaks(docs, benchmark), "doc_id") == [(3,)]
+
+
+def test_a_shared_passage_is_credited_to_every_item_that_holds_it(spark):
+    passage = prose(1, 12)
+    items = [(n, f"{prose(10 + n, n)} {passage} {prose(20 + n, 5)}") for n in (1, 2, 3)]
+    benchmark = frame(spark, "item_id bigint, text string", [*items, (4, items[2][1])])
+    found = find_leaks(corpus(spark, [passage, items[2][1]]), benchmark)
+    expected = [(0, [1, 2, 3, 4], 12), (1, [1, 2, 3, 4], 20)]
+    assert sorted(rows(found, "doc_id", "item_ids", "matched_words")) == expected
+
+
 def test_words_of_any_script():
     texts = ["Été, 3.50€ l’an 1, 2", "", "漢字abc"]
     words = Words(texts)
