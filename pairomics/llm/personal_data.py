@@ -9,6 +9,7 @@ Values are hashed in the one scan over the texts, so no intermediate table holds
 """
 
 import re
+from itertools import count
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -46,13 +47,16 @@ _MENTIONS_TYPE = (
 )
 
 
-def find_personal_data(docs: DataFrame, passes: int = 3, min_confidence: float = 0.7) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, passes: int | None = None, min_confidence: float = 0.7
+) -> DataFrame:
     """Per document: ``doc_id`` and its ``spans``, in the order of ``KINDS`` and then by position.
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and a
     ``confidence``. Every match of a known format is reported with confidence 1, and those of
     different kinds may overlap. Other values are reported wherever they occur, if they reach
-    ``min_confidence`` after the given number of ``passes``; patterns below it are ignored.
+    ``min_confidence``; patterns below it are ignored. Trust spreads until no value is added and no
+    confidence changes, unless a number of ``passes`` is given to end it sooner.
 
     Null and empty texts have no spans. A pattern gains nothing from seeing a value again, so
     repeated rows cannot make it trusted. An empty table gives no rows.
@@ -74,7 +78,7 @@ def find_personal_data(docs: DataFrame, passes: int = 3, min_confidence: float =
     )
 
 
-def _bootstrap(mentions: DataFrame, passes: int, min_confidence: float) -> DataFrame:
+def _bootstrap(mentions: DataFrame, passes: int | None, min_confidence: float) -> DataFrame:
     """The ``confidence`` of each ``value`` that is a seed, or that patterns have led to."""
     confident = f"confidence >= {literal(float(min_confidence))}"
     values = summarize(mentions, ["value"], seed="bool_or(seed)", mentions="count(*)")
@@ -88,7 +92,8 @@ def _bootstrap(mentions: DataFrame, passes: int, min_confidence: float) -> DataF
     unknown = materialize(attach(unknown, sizes, ["pattern"]))
 
     discovered = edges.selectExpr("value", "0D AS confidence").limit(0)
-    for _ in range(passes):
+    reached = (0, 0)
+    for _ in count() if passes is None else range(passes):
         patterns = summarize(
             attach(unknown, discovered, ["value"], "left"),
             ["pattern"],
@@ -101,6 +106,11 @@ def _bootstrap(mentions: DataFrame, passes: int, min_confidence: float) -> DataF
             confidence=f"round({_DAMPING} * (1 - {doubt}), 9)",
         )
         discovered = materialize(scored.where(confident))
+        # Confidences only rise, so their number and exact sum stand still only once all of them do.
+        total = "coalesce(sum(CAST(confidence AS decimal(28, 9))), 0)"
+        before, reached = reached, tuple(discovered.selectExpr("count(*)", total).first())
+        if reached <= before:
+            break
     return discovered.union(values.where("seed").selectExpr("value", "1D AS confidence"))
 
 

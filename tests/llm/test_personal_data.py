@@ -68,6 +68,21 @@ def test_trust_spreads_from_seeds_one_pass_at_a_time(spark):
     assert found_values(spark, texts)[-3:] == [[("identifier", "ZX-900-Q")], [], []]
 
 
+def test_trust_spreads_to_the_end_of_a_long_chain(spark):
+    # Each group shares the words on one side with the group before it.
+    groups = {
+        "Write to user{}@example.org": 1500,
+        "Write to handle{} (private account)": 300,
+        "Known as member{} (private account)": 60,
+        "Known as badge{} on site": 10,
+        "locker{} on site": 1,
+    }
+    texts = [text.format(n) for text, size in groups.items() for n in range(size)]
+    found = found_values(spark, texts)
+    assert found[-1] == [("identifier", "locker0")]
+    assert all(len(spans) == 1 for spans in found)
+
+
 def test_repeating_a_seed_earns_a_pattern_no_trust(spark):
     texts = ["Write to a@example.org"] * 30 + ["Write to room101"]
     assert found_values(spark, texts)[-1] == []
