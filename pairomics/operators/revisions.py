@@ -8,11 +8,15 @@ from pairomics.settings import STUDY, Keys
 RECENCY = "struct(revised_at, revision_id)"
 
 
-def latest_revisions(revisions: DataFrame) -> DataFrame:
-    """The newest revision of each ``row_id``, by ``revised_at`` and then ``revision_id``."""
-    version = ", ".join(quoted(name) for name in revisions.columns if name != "row_id")
-    latest = summarize(revisions, ["row_id"], latest=f"max_by(struct({version}), {RECENCY})")
-    return latest.select("row_id", "latest.*")
+def latest_revisions(revisions: DataFrame, **aggregates: str) -> DataFrame:
+    """The newest revision of each ``row_id``, by ``revised_at`` and then ``revision_id``.
+
+    Columns that are named among the ``aggregates`` are computed over all of its rows instead.
+    """
+    version = ", ".join(map(quoted, revisions.drop("row_id", *aggregates).columns))
+    newest = f"max_by(struct({version}), {RECENCY})"
+    latest = summarize(revisions, ["row_id"], latest=newest, **aggregates)
+    return latest.select("row_id", "latest.*", *aggregates)
 
 
 def newer_than_stored(latest: DataFrame, stored: DataFrame) -> DataFrame:

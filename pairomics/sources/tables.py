@@ -36,6 +36,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def escaped_path(path: str) -> str:
+    """The pattern that matches just this path, for readers that expand patterns."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the data folder, read with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
@@ -46,6 +51,6 @@ def stream_table(
 ) -> DataFrame:
     """The same table as a stream of its files, about ``batch_bytes`` of them in a micro-batch."""
     # The file source takes a plain path for a folder. As a pattern, the path may also be one file.
-    folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(data_dir))
+    folder = escaped_path(data_dir)
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(table_path(folder, "{" + name + "}"))

@@ -5,8 +5,6 @@ the same folder, they go on from where they stopped. State is kept in RocksDB, u
 names another store.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -14,7 +12,7 @@ from pairomics.session import configured
 from pairomics.settings import Keys
 from pairomics.sources.keyed_table import KeyedTable
 from pairomics.sources.results import ResultFolder
-from pairomics.workspace import materialize, temporary_tables
+from pairomics.workspace import temporary_tables
 
 # Streams accept rows however late, so their state belongs on disk and not on the heap.
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -31,25 +29,16 @@ def append_available(rows: DataFrame, results: ResultFolder, name: str) -> DataF
     return results.spark.read.schema(rows.schema).parquet(path)
 
 
-def upsert_available(
-    updates: DataFrame,
-    results: ResultFolder,
-    name: str,
-    key: Keys,
-    finish: Callable[[DataFrame], DataFrame] | None = None,
-) -> DataFrame:
+def upsert_available(updates: DataFrame, results: ResultFolder, name: str, key: Keys) -> DataFrame:
     """Upsert the changed rows of a streaming aggregation into a table.
 
     The rows hold totals, not increments, so a batch that is replayed after a stop does no harm.
-    ``finish`` may complete each batch. It gets stored rows, whose size Spark knows when joining.
     """
-    spark = results.spark
-    schema = finish(spark.createDataFrame([], updates.schema)).schema if finish else updates.schema
-    table = KeyedTable(spark, results.location(name), key, schema)
+    table = KeyedTable(results.spark, results.location(name), key, updates.schema)
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        with temporary_tables(spark):
-            table.upsert(finish(materialize(batch)) if finish else batch)
+        with temporary_tables(results.spark):
+            table.upsert(batch)
 
     _run(updates.writeStream.outputMode("update").foreachBatch(upsert), results, name)
     return table.read()

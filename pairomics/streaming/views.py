@@ -17,8 +17,8 @@ from pairomics.operators.revisions import latest_revisions
 from pairomics.operators.skew import attach, salted_join
 from pairomics.settings import DEFAULT_CUTOFFS, DEFAULT_DESIGN, Cutoffs, Design, Keys
 from pairomics.sources.results import ResultFolder
+from pairomics.streaming.changes import change_stream
 from pairomics.streaming.deduplication import first_arrivals
-from pairomics.streaming.lookup import RowLookup
 from pairomics.streaming.sinks import append_available, upsert_available
 from pairomics.workspace import materialize, temporary_tables
 
@@ -59,19 +59,17 @@ def track_revised_calls(
     """Keep ``revised_calls``: each revised line's newest call beside the one it had at first.
 
     ``revisions`` is the stream, and ``intensities`` holds the original lines at rest. Their calls
-    are stored once, as ``original_calls``.
+    are loaded once into the stream's keyed state, so a batch touches only the lines that it revises.
+    If the table's files have changed since the last run, the differences follow the same way.
     """
 
     def call(lines: DataFrame) -> DataFrame:
         return classify(differential_expression(lines, design), cutoffs)
 
-    before = call(intensities).selectExpr("row_id", "category AS original_category")
-    originals = RowLookup(before, results.location("original_calls"))
-
-    def with_original_category(batch: DataFrame) -> DataFrame:
-        revised = originals.near(batch).join(batch, "row_id", "left_semi")
-        return batch.join(revised, "row_id", "left")
-
+    before = call(intensities).selectExpr("row_id", "category AS value")
+    feed = results.location("original_calls")
+    originals = change_stream(before, ["row_id"], feed, recipe=repr((design, cutoffs)))
+    originals = originals.selectExpr("row_id", "struct(version, value) AS original")
     calls = call(revisions).selectExpr(
         "row_id",
         "revision_id",
@@ -81,8 +79,10 @@ def track_revised_calls(
         "IF(withdrawn, NULL, p_value) AS p_value",
         "IF(withdrawn, 'Withdrawn', category) AS category",
     )
-    newest = latest_revisions(calls).drop("revised_at")
-    return upsert_available(newest, results, "revised_calls", ["row_id"], with_original_category)
+    both = calls.unionByName(originals, allowMissingColumns=True)
+    newest = latest_revisions(both, original="max(original)").where("revision_id IS NOT NULL")
+    changed = derive(newest, original_category="original.value").drop("revised_at", "original")
+    return upsert_available(changed, results, "revised_calls", ["row_id"])
 
 
 def track_edges(

@@ -1,5 +1,6 @@
 """Stored tables end up the same however their input is batched, ordered or interrupted."""
 
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -11,13 +12,11 @@ from pairomics.plans.catalog import QUERIES
 from pairomics.sources.keyed_table import KeyedTable
 from pairomics.sources.results import ResultFolder
 from pairomics.sources.tables import read_table, table_path
-from pairomics.streaming.lookup import IDS_PER_RANGE, RowLookup
 from tests.awkward_tables import REVISIONS
 from tests.helpers import (
     add_file,
     arrow_table,
     assert_same_rows,
-    final_plan,
     frame,
     intermediate_files,
     rows,
@@ -79,14 +78,36 @@ def test_a_stream_resumes_without_losing_or_repeating_rows(
     assert intermediate_files(spark) == left_by_others
 
 
-def test_a_batch_reads_only_its_ranges_of_the_table_at_rest(spark, tmp_path):
-    lines = spark.range(40).selectExpr(f"id * {IDS_PER_RANGE // 4} AS row_id", "id")
-    batch = frame(spark, "row_id bigint", [(IDS_PER_RANGE,)])
-    for table in (lines.limit(3), lines, lines):
-        near = RowLookup(table, str(tmp_path)).near(batch)
-    assert sorted(rows(near, "id")) == [(4,), (5,), (6,), (7,)]
-    assert "PartitionFilters: [isnotnull(folder" in final_plan(near)
-    assert len(list(tmp_path.iterdir())) == 2
+def test_later_revisions_find_their_original_calls_in_the_state(spark, tmp_path, tables):
+    inbox, out = tmp_path / "in", tmp_path / "out"
+    add_file(inbox, "protein_intensities", stored(tables, "protein_intensities"))
+    add_file(inbox, "intensity_revisions", REVISIONS[:1])
+    QUERIES["stream_revision_upsert"](spark, str(inbox), str(out))
+
+    # Both tables are deliberately made unreadable, under the same names, sizes and times.
+    for path in [*inbox.glob("protein_intensities.parquet/*"), *out.glob("original_calls/*/part-*")]:
+        before = path.stat()
+        path.write_bytes(bytes(before.st_size))
+        os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+    add_file(inbox, "intensity_revisions", REVISIONS[1:])
+    found = QUERIES["stream_revision_upsert"](spark, str(inbox), str(out))
+    assert_same_rows(rows(found), sql_rows(tables, "stream_revision_upsert")[1])
+
+
+def test_a_changed_table_of_equal_size_corrects_the_original_calls(spark, tmp_path, tables):
+    inbox, out = tmp_path / "in", tmp_path / "out"
+    lines = stored(tables, "protein_intensities")
+    unknown = {revision[1] for revision in REVISIONS} - {line[0] for line in lines}
+    ids = [*unknown, *(line[0] for line in lines)]
+    add_file(inbox, "protein_intensities", [(n, *line[1:]) for n, line in zip(ids, lines)])
+    add_file(inbox, "intensity_revisions", REVISIONS)
+    first = QUERIES["stream_revision_upsert"](spark, str(inbox), str(out))
+    assert unknown and first.where("original_category IS NULL").isEmpty()
+
+    (path,) = inbox.glob("protein_intensities.parquet/*")
+    pq.write_table(arrow_table("protein_intensities", lines), path)
+    found = QUERIES["stream_revision_upsert"](spark, str(inbox), str(out))
+    assert_same_rows(rows(found), sql_rows(tables, "stream_revision_upsert")[1])
 
 
 @pytest.mark.parametrize("name", ["revision_merge", "refresh_revised_studies"])
