@@ -97,6 +97,34 @@ def has_unclosed_quote(line: str, separator: str = ",") -> str:
     return f"""(contains({line}, '"') AND {line} RLIKE {literal(unclosed)})"""
 
 
+def has_single_quote(line: str) -> str:
+    """Whether the line has a quote that is not doubled, and so may open or close a field."""
+    single = rf'\A{_INSIDE_QUOTES}"'
+    return f"""(contains({line}, '"') AND {line} RLIKE {literal(single)})"""
+
+
+def is_well_quoted(line: str, separator: str = ",") -> str:
+    """Whether quotes only enclose whole fields, as RFC 4180 asks. The last field may stay open."""
+    mark = _as_pattern(separator)
+    field = rf'(?:"{_INSIDE_QUOTES}"|[^{mark}"]*+)'
+    fields = rf'\A(?:{field}{mark})*+(?:{field}|"{_INSIDE_QUOTES})\z'
+    return f"({line} RLIKE {literal(fields)})"
+
+
+def closes_field(line: str, separator: str = ",") -> str:
+    """Whether the line, read from inside a quoted field, closes the quote where a field ends."""
+    closing = rf'\A{_INSIDE_QUOTES}" *(?:{_as_pattern(separator)}|\z)'
+    return f"({line} RLIKE {literal(closing)})"
+
+
+def has_text_after_quote(line: str, separator: str = ",") -> str:
+    """Whether a field goes on after its closing quote, with more than spaces."""
+    mark = _as_pattern(separator)
+    closed = rf'"{_INSIDE_QUOTES}"[ &&[^{mark}]]*+'
+    trailing = rf'\A(?:(?:{closed}|(?!")[^{mark}]*+){mark})*+{closed}[^{mark}]'
+    return f"({line} RLIKE {literal(trailing)})"
+
+
 def without_mark(text: str) -> str:
     """The text without a leading byte order mark."""
     return f"IF(startswith({text}, {literal(BYTE_ORDER_MARK)}), substr({text}, 2), {text})"

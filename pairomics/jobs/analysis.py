@@ -64,8 +64,8 @@ def run_analysis(
     Writes every result table as CSV under ``output_dir``, replacing those of an earlier run. The
     table ``summary`` is emptied first and written last, so it has rows only after a complete run.
     Raises ``InvalidInput`` before writing anything if the input has no rows, no gene column or not
-    all replicate columns. Unreadable CSV records go to ``quarantined_records``, and neither they
-    nor a study without hits stop anything.
+    all replicate columns. Damaged CSV records go to ``quarantined_records`` and are counted in
+    ``record_counts``. Neither they nor a study without hits stop anything.
     """
     cutoffs = cutoffs or (FDR_CUTOFFS if adjusted else DEFAULT_CUTOFFS)
     p = "p_adjusted" if adjusted else "p_value"
@@ -98,6 +98,7 @@ def run_analysis(
         scores = materialize(pca.sample_pca(run.tested, design))
         results.write_csv(
             quarantined_records=loaded.quarantined,
+            record_counts=loaded.counts,
             missing_values=missing_counts(run.tested, design),
             pca_scores=scores,
             pca_trends=pca.cohort_trend(scores),

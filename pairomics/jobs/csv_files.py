@@ -14,11 +14,13 @@ def analyze_csv_files(
 ) -> DataFrame:
     """One row per record under ``path``, with its columns, its paired test and its ``status``.
 
-    A record with surplus fields or an unclosed quote is ``quarantined`` instead of ``ok``. It keeps
-    only its ``row_id`` here, and its text is written to the table ``quarantined_records``.
+    A damaged record is ``quarantined`` instead of ``ok``, and keeps only its ``row_id``, that id as
+    it was written (``record_id``) and its ``problem``. Its file and text go to the table
+    ``quarantined_records``, and ``record_counts`` tells how each file fared.
     """
-    intensities, quarantined = load_expression(results.spark, path, design, "csv", **options)
-    results.write_csv(quarantined_records=quarantined)
-    tested = derive(differential_expression(intensities, design), status="'ok'")
-    set_aside = quarantined.selectExpr("row_id", "'quarantined' AS status")
+    loaded = load_expression(results.spark, path, design, "csv", **options)
+    results.write_csv(quarantined_records=loaded.quarantined, record_counts=loaded.counts)
+    tested = differential_expression(loaded.intensities, design)
+    tested = derive(tested, record_id="string(row_id)", problem="string(NULL)", status="'ok'")
+    set_aside = derive(loaded.quarantined.drop("file", "text"), status="'quarantined'")
     return tested.unionByName(set_aside, allowMissingColumns=True)

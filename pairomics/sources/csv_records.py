@@ -1,8 +1,6 @@
 """The records of CSV files, whose quoted fields may span lines. A large file is read by many tasks.
 
-Whether a line ends inside quotes depends only on whether it starts there. Every line notes both
-outcomes. They are composed within each split of a file and then across its splits, which tells
-every line the record that it belongs to.
+Damage stays within its own record, which is returned with the reason.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pairomics.functions.expressions import derive, literal, summarize
 from pairomics.functions.text import (
     csv_fields,
+    has_text_after_quote,
     has_unclosed_quote,
     is_filled,
     trimmed,
@@ -17,21 +16,19 @@ from pairomics.functions.text import (
     without_return,
 )
 from pairomics.settings import InvalidInput
+from pairomics.sources.csv_boundaries import join_lines, with_quotes
 from pairomics.sources.text_files import read_placed_lines
 from pairomics.workspace import materialize
 
-_IN_SPLIT = "PARTITION BY file, split ORDER BY line"
-_IN_FILE = "PARTITION BY file ORDER BY split"
-_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
 
 def read_records(
     spark: SparkSession, path: str, sep: str = ",", encoding: str = "UTF-8"
 ) -> tuple[list[str], DataFrame]:
     """The header that all files under ``path`` must share, and the records below it.
 
-    A record has its ``place``, its ``text``, its ``fields`` and a ``problem``, which is null unless
-    it has too many fields or never closes a quote. Blank lines are skipped.
+    A record has its ``place``, its ``text``, its ``fields`` and a ``problem``, which is null,
+    ``stray_quote`` or ``surplus_fields``. A stray quote's record ends with the line that holds it.
+    Blank lines are skipped.
     """
     if len(sep) != 1 or encoding.upper() not in ("UTF-8", "ISO-8859-1"):
         raise InvalidInput("CSV files need a one-character separator, and UTF-8 or ISO-8859-1")
@@ -39,10 +36,8 @@ def read_records(
     if encoding.upper() != "UTF-8":
         decoded = f"decode(binary(text), {literal(encoding)})"
     lines = read_placed_lines(spark, path).selectExpr("place", f"{decoded} AS text")
-    lines = materialize(derive(lines, opens=has_unclosed_quote(without_mark("text"), sep)))
-    if not lines.where("opens").isEmpty():
-        lines = materialize(_join_lines(lines, sep))
-    records = lines.selectExpr("place", f"{without_mark('text')} AS text").where(is_filled("text"))
+    records = join_lines(materialize(with_quotes(lines, sep)))
+    records = records.selectExpr("place", f"{without_mark('text')} AS text").where(is_filled("text"))
     records = derive(
         records.selectExpr("place", "place.file", f"{without_return('text')} AS text"),
         fields=csv_fields("text", sep),
@@ -55,49 +50,16 @@ def read_records(
     layouts = summarize(folded, ["folded"], names="min_by(names, place)").take(2)
     if len(layouts) != 1:
         raise InvalidInput("the files differ in their columns" if layouts else "there is no header")
-    problem = f"""CASE WHEN {has_unclosed_quote("text", sep)} THEN 'unclosed_quote'
-        WHEN size(fields) > {len(layouts[0].names)} THEN 'too_many_fields' END"""
-    return layouts[0].names, derive(records.join(headers, "place", "left_anti"), problem=problem)
+    header = layouts[0].names
+    below = records.join(headers, "place", "left_anti")
+    return header, derive(below, problem=record_problem("text", "fields", str(len(header)), sep))
 
 
-def _join_lines(lines: DataFrame, sep: str) -> DataFrame:
-    """Join each line that ends inside quotes to the next."""
-    stays = has_unclosed_quote("""concat('"', text)""", sep)
-    composed = _compose(lines.selectExpr("*", "place.*", f"{stays} AS stays"), _IN_SPLIT)
-    counted = derive(
-        composed,
-        before_if_outside=f"count_if(NOT opens) OVER ({_IN_SPLIT} {_EARLIER})",
-        before_if_inside=f"count_if(NOT stays) OVER ({_IN_SPLIT} {_EARLIER})",
-    )
-    splits = summarize(
-        composed,
-        ["file", "split"],
-        ends_if_outside="count_if(NOT opens)",
-        ends_if_inside="count_if(NOT stays)",
-        opens="max_by(opens, line)",
-        stays="max_by(stays, line)",
-    )
-    starts = derive(_compose(splits, _IN_FILE), inside=f"lag(opens, 1, false) OVER ({_IN_FILE})")
-    ends = f"sum(IF(inside, ends_if_inside, ends_if_outside)) OVER ({_IN_FILE} {_EARLIER})"
-    starts = starts.selectExpr("file", "split", "inside", f"coalesce({ends}, 0) AS before")
-    numbered = derive(
-        counted.join(starts, ["file", "split"]),
-        record="before + IF(inside, before_if_inside, before_if_outside)",
-    )
-    text = r"array_join(sort_array(collect_list(struct(split, line, text))).text, '\n')"
-    return summarize(numbered, ["file", "record"], place="min(place)", text=text)
+def record_problem(text: str, fields: str, expected: str, sep: str = ",") -> str:
+    """Why a record cannot be trusted under a header of ``expected`` fields, or null if it can.
 
-
-def _compose(steps: DataFrame, window: str) -> DataFrame:
-    """Make ``opens`` and ``stays`` describe all steps of the window so far, not just their own.
-
-    They tell whether a step ends inside quotes if it starts outside, and if it starts inside. Where
-    they agree, the past no longer matters; where only ``opens`` holds, the state flips.
+    A stray quote that meets the next field's opening quote seems closed, but swallows separators.
     """
-    flipped = derive(steps, flips=f"count_if(opens AND NOT stays) OVER ({window})")
-    known = f"last(IF(opens = stays, int(opens) - flips, NULL), true) OVER ({window})"
-    return derive(
-        derive(flipped, known=known),
-        opens="pmod(coalesce(known, 0) + flips, 2) = 1",
-        stays="pmod(coalesce(known, 1) + flips, 2) = 1",
-    )
+    swallowed = f"size({fields}) < {expected} AND {has_text_after_quote(text, sep)}"
+    return f"""CASE WHEN {has_unclosed_quote(text, sep)} OR {swallowed} THEN 'stray_quote'
+        WHEN size({fields}) > {expected} THEN 'surplus_fields' END"""

@@ -1,5 +1,6 @@
 """Tables of protein intensities in Parquet or CSV."""
 
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from pairomics.functions.expressions import quoted
+from pairomics.functions.expressions import literal, quoted, summarize
 from pairomics.functions.numeric import finite
 from pairomics.functions.text import BYTE_ORDER_MARK, WHITE_SPACE, decimal_number
 from pairomics.operators.ranking import rank_within
@@ -16,17 +17,21 @@ from pairomics.sources.csv_records import read_records
 from pairomics.sources.text_files import number_in_file_order
 from pairomics.workspace import materialize
 
-_QUARANTINE = "row_id bigint, file string, problem string, text string"
+_log = logging.getLogger(__name__)
+
+_QUARANTINE = "row_id bigint, record_id string, file string, problem string, text string"
 
 
 class LoadedTable(NamedTuple):
-    """The usable ``intensities``, and the CSV records that had to be ``quarantined``.
+    """The usable ``intensities``, the CSV records that had to be ``quarantined``, and ``counts``.
 
-    The latter have their ``row_id``, ``file``, ``problem`` and whole ``text``.
+    A quarantined record has its ``row_id``, that id as written (``record_id``), its ``file``, its
+    ``problem`` and its whole ``text``. The counts are ``loaded`` and ``quarantined`` per ``file``.
     """
 
     intensities: DataFrame
     quarantined: DataFrame
+    counts: DataFrame
 
 
 def read_expression(
@@ -53,10 +58,11 @@ def load_expression(
     """Read intensities, check their columns and make the replicate columns numeric.
 
     The format is CSV if the path ends in ``.csv`` or ``.csv.gz``, else Parquet. CSV takes the
-    ``options`` ``sep`` and ``encoding``. Its quoted fields may hold line breaks, and a record with
-    more fields than the header is set aside, since its values may have shifted. Names are matched
-    whatever their case and padding, and other columns pass through. A table without ``study_id`` is
-    one study, and one without ``row_id`` is numbered in file order.
+    ``options`` ``sep`` and ``encoding``. Its quoted fields may hold line breaks. A record is set
+    aside if it has a ``stray_quote``, ``surplus_fields`` that may have shifted its values, or a
+    ``bad_id`` that is no integer. Names are matched whatever their case and padding, and other
+    columns pass through. A table without ``study_id`` is one study, and one without ``row_id`` is
+    numbered in file order.
     """
     is_csv = str(path).lower().rstrip("/").endswith((".csv", ".csv.gz"))
     if file_format == "csv" or is_csv and not file_format:
@@ -67,7 +73,8 @@ def load_expression(
     if "row_id" not in table.columns:
         table = materialize(number_in_file_order(table, (), "row_id"))
     nothing = spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{_QUARANTINE}>>)) LIMIT 0")
-    return LoadedTable(_completed(table, design), nothing)
+    counts = summarize(table, [], file=literal(str(path)), loaded="count(*)", quarantined="0L")
+    return LoadedTable(_completed(table, design), nothing, counts)
 
 
 def _load_csv(spark: SparkSession, path: str, design: Design, options: dict) -> LoadedTable:
@@ -84,9 +91,10 @@ def _load_csv(spark: SparkSession, path: str, design: Design, options: dict) ->
         columns[name if usable else f"{name}_{at}"] = cell
     if "row_id" not in columns:
         records, columns = rank_within(records, (), ["place"]), {"row_id": "rank", **columns}
+    problem = f"nvl(problem, IF(try_cast({columns['row_id']} AS BIGINT) IS NULL, 'bad_id', NULL))"
     # Text is parsed, and rows are numbered, once for all the steps that follow.
     parsed = materialize(
-        records.selectExpr(
+        records.withColumn("problem", F.expr(problem)).selectExpr(
             f"struct({', '.join(f'{cell} {quoted(name)}' for name, cell in columns.items())}) line",
             "file",
             "problem",
@@ -94,10 +102,19 @@ def _load_csv(spark: SparkSession, path: str, design: Design, options: dict) ->
         )
     )
     quarantined = parsed.where("problem IS NOT NULL").selectExpr(
-        "try_cast(line.row_id AS BIGINT) AS row_id", "file", "problem", "text"
+        "try_cast(line.row_id AS BIGINT) AS row_id",
+        "string(line.row_id) AS record_id",
+        "file",
+        "problem",
+        "text",
+    )
+    if damaged := quarantined.count():
+        _log.warning("%d damaged records of %s are set aside", damaged, path)
+    counts = summarize(
+        parsed, ["file"], loaded="count_if(problem IS NULL)", quarantined="count(problem)"
     )
     readable = parsed.where("problem IS NULL").select("line.*")
-    return LoadedTable(_completed(readable, design), quarantined)
+    return LoadedTable(_completed(readable, design), quarantined, counts)
 
 
 def _completed(table: DataFrame, design: Design) -> DataFrame:

@@ -3,17 +3,21 @@
 import csv
 import io
 import random
+from functools import partial
 
 import pytest
 
 from pairomics.jobs.analysis import run_analysis
 from pairomics.jobs.csv_files import analyze_csv_files
 from pairomics.plans.catalog import QUERIES
+from pairomics.session import configured
 from pairomics.settings import InvalidInput
 from pairomics.sources.annotations import Annotations
 from pairomics.sources.csv_records import read_records
-from pairomics.sources.expression import read_expression
+from pairomics.sources.expression import load_expression, read_expression
 from pairomics.sources.results import ResultFolder
+from pairomics.sources.text_files import read_placed_lines
+from pairomics.workspace import materialize
 from tests.helpers import assert_same_rows, rows, written
 
 HEADER = "Protein_ID,Gene,Note,S1,S2,S3,R1,R2,R3\n"
@@ -21,9 +25,22 @@ TWO_LINES = 'P1,TP53,"first\nsecond",10,11,12,12,13.5,13.9'
 DECIMAL_COMMA = "P3,MYC,x,23,4,9,10,9,8,10.3"
 
 
+@pytest.fixture
+def split_files(monkeypatch):
+    """Have text files, but not the intermediate tables, read in splits of so many bytes."""
+
+    def read(spark, path, size):
+        settings = {"maxPartitionBytes": size, "openCostInBytes": 1}
+        with configured(spark, {f"spark.sql.files.{key}": n for key, n in settings.items()}):
+            return materialize(read_placed_lines(spark, path))
+
+    target = "pairomics.sources.csv_records.read_placed_lines"
+    return lambda size: monkeypatch.setattr(target, partial(read, size=size))
+
+
 @pytest.mark.parametrize("sep", [",", "\t", "|"])
-def test_records_are_whole_however_a_file_is_split(spark, tmp_path, configure, sep):
-    configure({"spark.sql.files.maxPartitionBytes": 150, "spark.sql.files.openCostInBytes": 1})
+def test_records_are_whole_however_a_file_is_split(spark, tmp_path, split_files, sep):
+    split_files(150)
     chance, text = random.Random(1), io.StringIO()
     pieces = ["a", sep, '"', '""', "\n", "\n\n", "\r\n", "\\", " ", "β"]
     data = [
@@ -49,8 +66,8 @@ def test_the_analysis_keeps_line_breaks_and_quarantines_surplus_fields(spark, tm
     (protein,) = written(out / "differential_expression")
     assert (protein["gene"], protein["Note"], protein["r3"]) == ("TP53", "first\nsecond", "13.9")
     (bad,) = written(out / "quarantined_records")
-    assert (bad["row_id"], bad["problem"], bad["text"]) == ("2", "too_many_fields", DECIMAL_COMMA)
-    with pytest.raises(InvalidInput, match="too_many_fields"):
+    assert (bad["row_id"], bad["problem"], bad["text"]) == ("2", "surplus_fields", DECIMAL_COMMA)
+    with pytest.raises(InvalidInput, match="surplus_fields"):
         read_expression(spark, path)
 
 
@@ -61,9 +78,68 @@ def test_short_records_stay_and_an_empty_surplus_field_counts(spark, tmp_path):
     results = ResultFolder(spark, tmp_path / "out")
     found = analyze_csv_files(str(tmp_path / "in"), results, encoding="ISO-8859-1")
     expected = [(1, "ok", "é", 1.5), (2, "quarantined", None, None), (3, "quarantined", None, None)]
+    expected.append((4, "ok", "x", None))
     assert_same_rows(rows(found, "row_id", "status", "gene", "mean_s"), expected)
 
 
+def test_one_stray_quote_costs_one_record(spark, tmp_path, split_files, caplog):
+    split_files(20_000)
+    lines = [f"P{n},G{n},x,1,2,3,4,5,{n}" for n in range(1, 5001)]
+    lines[2] = lines[2].replace("G3", '"G3')
+    lines[3999] = TWO_LINES
+    path, out = tmp_path / "in.csv", tmp_path / "out"
+    path.write_text(HEADER + "\n".join(lines))
+    nothing_known = Annotations.from_files(spark, {})
+    summary = run_analysis(spark, str(path), nothing_known, str(out), extended=False)
+    assert summary.first().proteins == 4999
+    (bad,), (counts,) = written(out / "quarantined_records"), written(out / "record_counts")
+    assert (bad["row_id"], bad["problem"], bad["text"]) == ("3", "stray_quote", lines[2])
+    assert (counts["file"], counts["loaded"], counts["quarantined"]) == (bad["file"], "4999", "1")
+    assert "1 damaged records" in caplog.text
+
+
+@pytest.mark.parametrize("quoting", [csv.QUOTE_NONNUMERIC, csv.QUOTE_MINIMAL])
+def test_damage_never_reaches_another_record(spark, tmp_path, split_files, quoting):
+    split_files(900)
+    chance, expected = random.Random(quoting), []
+    pieces = ["a", ",", ",", '"', "\n", "\n", "\r\n", " "]
+    for name in "abc":
+        text = "id,a,b,c,d\n"
+        for n in range(700):
+            fields = [n, *("".join(chance.choices(pieces, k=chance.randint(0, 3))) for _ in "abc")]
+            faults = [("1", None)] * 3 + [('"23.4', "stray_quote"), ("23,4", "surplus_fields")]
+            last, problem = faults[3] if n == 699 else chance.choice(faults)
+            csv.writer(record := io.StringIO(), quoting=quoting).writerow(fields)
+            record = f"{record.getvalue()[:-2]},{last}"
+            expected.append((record, problem, None if problem else [*map(str, fields), last]))
+            text += record + chance.choice(["\n", "\r\n"])
+        (tmp_path / name).write_bytes(text.encode())
+
+    records = read_records(spark, str(tmp_path))[1].orderBy("place")
+    assert rows(records.selectExpr("text", "problem", "nvl2(problem, NULL, fields)")) == expected
+
+
+def test_bad_ids_and_swallowed_separators_are_quarantined(spark, tmp_path):
+    ids = ["1", " 2 ", "x3", "4.5", "", "9" * 20]
+    lines = [f'{row_id},P,"big" gene,,1,2,3,4,5,6' for row_id in ids]
+    lines += ['7,P,"MYC,"note",1,2,3,4,5,6', 'x8,P,G,,"1,2,3,4,5,6', "x9,P,G,,1,2,3,4,5,6,7"]
+    (tmp_path / "in.csv").write_text("\n".join([f"row_id,{HEADER}", *lines]))
+    loaded = load_expression(spark, tmp_path / "in.csv")
+    assert sorted(rows(loaded.intensities, "row_id", "r3")) == [(1, 6.0), (2, 6.0)]
+    expected = [(None, row_id or None, "bad_id") for row_id in ids[2:]]
+    expected += [(7, "7", "stray_quote"), (None, "x8", "stray_quote")]
+    expected += [(None, "x9", "surplus_fields")]
+    assert_same_rows(rows(loaded.quarantined, "row_id", "record_id", "problem"), expected)
+
+
+def test_quotes_that_lie_too_far_apart_make_no_record(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("pairomics.sources.csv_boundaries.MAX_RECORD_LINES", 50)
+    lines = ["id,a", '0,"open', *(f"{n},x" for n in range(1, 99)), '99,5"', '100,"a\nb"']
+    (tmp_path / "in.csv").write_text("\n".join(lines))
+    found = rows(read_records(spark, str(tmp_path))[1].orderBy("place"), "text", "problem")
+    assert found == [(lines[1], "stray_quote"), *((line, None) for line in lines[2:])]
+
+
 def test_files_with_different_columns_are_refused(spark, tmp_path):
     (tmp_path / "a").write_text(HEADER)
     (tmp_path / "b").write_text(HEADER.replace("S1,S2", "S2,S1"))

@@ -90,7 +90,7 @@ def test_upload_job_on_files_records_what_it_cannot_use(spark, tmp_path, tables)
     assert hits == sorted(hits) and len(hits) == sum(row[-1] for row in expected)
     assert sorted(int(n) for (n,) in fields("refused_uploads", "upload_id")) == [*range(3, 11)]
     problems = sorted(fields("unreadable_lines", "line_no", "problem"))
-    assert problems == [("4", "unclosed_quote"), ("5", "too_many_fields")]
+    assert problems == [("4", "stray_quote"), ("5", "surplus_fields")]
     missing = set(fields("missing_values", "upload_id", "sample_name", "missing"))
     assert {("1", "S1", "3"), ("1", "S2", "2"), ("2", "R1", "0")} <= missing
 

@@ -75,8 +75,8 @@ def test_a_query_writes_its_tables(spark, tables, tmp_path, name):
 def test_unreadable_upload_lines_are_written_with_their_text(spark, tables, tmp_path):
     QUERIES["read_expression_files"](spark, tables, str(tmp_path))
     assert sorted(tuple(row.values()) for row in written(tmp_path / "unreadable_lines")) == [
-        ("1", "4", "unclosed_quote", 'P2,"open,1,2,3,4'),
-        ("1", "5", "too_many_fields", "P3,C,1,2,3,4,5,6"),
+        ("1", "4", "stray_quote", 'P2,"open,1,2,3,4'),
+        ("1", "5", "surplus_fields", "P3,C,1,2,3,4,5,6"),
     ]
 
 
