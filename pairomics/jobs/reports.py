@@ -63,7 +63,7 @@ def pathway_table(terms: DataFrame, query: DataFrame, gene_sets: DataFrame) -> D
 
 def ontology_table(terms: DataFrame) -> DataFrame:
     """All tested ontology terms."""
-    return enrichment.bubble_colors(terms, enrichment.P_FLOOR).select(
+    return enrichment.bubble_points(terms, enrichment.P_FLOOR).select(
         "study_id", "organism", "term", *_TERM_STATISTICS, "neg_log10_padj", "significant", "genes"
     )
 

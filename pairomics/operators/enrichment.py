@@ -152,13 +152,22 @@ def with_shared_genes(
     return listed.select("tested.*", "genes")
 
 
+def bubble_points(terms: DataFrame, floor: float | None = None) -> DataFrame:
+    """Append what a bubble plot shows: ``observed``, ``term_size`` and ``neg_log10_padj``.
+
+    Only ``overlap_text`` and ``p_adjusted`` are read, which enrichment services report too, so
+    their results can be plotted like those of :func:`enrich`.
+    """
+    return bubble_colors(parse_overlap(terms), floor)
+
+
 def bubble_colors(terms: DataFrame, floor: float | None = None) -> DataFrame:
     """Append ``neg_log10_padj``, which colours a term in a bubble plot."""
     return derive(terms, neg_log10_padj=neg_log10("p_adjusted", floor))
 
 
 def parse_overlap(terms: DataFrame) -> DataFrame:
-    """Recover ``observed`` and ``term_size`` from the ``overlap_text`` of an imported result."""
+    """Split ``overlap_text`` into ``observed`` and ``term_size``. An unreadable part is null."""
     return derive(
         terms,
         observed="try_cast(split_part(overlap_text, '/', 1) AS BIGINT)",

@@ -64,7 +64,7 @@ def top_go_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick each study's 20 best biological processes for a bubble plot."""
     query = unambiguous(inputs.query_genes(spark, data_dir))
     best = enrichment.best_adjusted_terms(_enriched(spark, data_dir, query, PROCESS_LIBRARY))
-    return enrichment.bubble_colors(best, enrichment.P_FLOOR).select(
+    return enrichment.bubble_points(best, enrichment.P_FLOOR).select(
         "study_id", *_TERM, "rank", *_OVERLAP, "p_adjusted", "neg_log10_padj"
     )
 

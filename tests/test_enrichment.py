@@ -48,3 +48,11 @@ def test_overlap_text_is_split_into_integers(spark):
     imported = frame(spark, "overlap_text string", [("3/120",), ("7",), (None,)])
     expected = [("3/120", 3, 120), ("7", 7, None), (None, None, None)]
     assert_same_rows(rows(enrichment.parse_overlap(imported)), expected)
+
+
+def test_bubble_points_come_from_the_reported_overlap_and_p_value(spark):
+    reported = [("3/40", 0.01, 99), (" 12 / 300 ", 0.0, 99), ("7", None, 99), ("a/5", 1.0, 99)]
+    terms = frame(spark, "overlap_text string, p_adjusted double, observed bigint", reported)
+    points = enrichment.bubble_points(terms, enrichment.P_FLOOR)
+    expected = [(3, 40, 2.0), (12, 300, 10.0), (7, None, None), (None, 5, 0.0)]
+    assert_same_rows(rows(points, "observed", "term_size", "neg_log10_padj"), expected)
