@@ -1,4 +1,4 @@
-"""Tail probabilities of Student's t and of the hypergeometric distribution, which Spark lacks."""
+"""Tail probabilities of the normal, t and hypergeometric distributions, which Spark lacks."""
 
 import math
 from itertools import count
@@ -12,6 +12,12 @@ CLOSED_FORM_DOF = 2
 """The most degrees of freedom that :func:`small_sample_t_tail` covers."""
 
 
+@F.pandas_udf(DoubleType())
+def normal_tail(z: pd.Series) -> pd.Series:
+    """The two-sided p-value of a standard normal ``z``."""
+    return (z.abs() / math.sqrt(2)).map(math.erfc)
+
+
 def small_sample_t_tail(t: str, dof: str) -> str:
     """The two-sided p-value of ``t`` at one or two degrees of freedom, without leaving the JVM."""
     root = f"sqrt({t} * {t} + 2)"

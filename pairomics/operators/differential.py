@@ -72,19 +72,30 @@ def paired_ttest(intensities: DataFrame, design: Design = DEFAULT_DESIGN) -> Dat
 
     Both statistics are null with fewer than two pairs. Up to three pairs, no Python is involved.
     """
+    tested = derive(intensities, **_paired_moments(design), t_stat=_PAIRED_T)
+    return _with_paired_p_value(tested, few_pairs=len(design.control) <= FEW_PAIRS)
+
+
+def paired_effect(intensities: DataFrame, design: Design = DEFAULT_DESIGN) -> DataFrame:
+    """Append ``n_pairs``, their mean difference ``effect``, and the ``variance`` of that mean.
+
+    The variance is null unless the differences vary.
+    """
+    variance = finite("IF(_constant, NULL, try_divide(_squares, n_pairs * (n_pairs - 1)))")
+    return derive(intensities, **_paired_moments(design), effect="_mean", variance=variance)
+
+
+def _paired_moments(design: Design) -> dict[str, str]:
     pairs = zip(cells(design.control), cells(design.case))
     differences = {f"_d{i}": rounded(finite(f"{r} - {s}")) for i, (s, r) in enumerate(pairs)}
     names = list(differences)
-    tested = derive(
-        intensities,
+    return {
         **differences,
-        n_pairs=count_present(names),
-        _constant=all_equal(names),
-        _mean=mean_present(names),
-        _squares=squared_deviations(names, "_mean"),
-        t_stat=_PAIRED_T,
-    )
-    return _with_paired_p_value(tested, few_pairs=len(names) <= FEW_PAIRS)
+        "n_pairs": count_present(names),
+        "_constant": all_equal(names),
+        "_mean": mean_present(names),
+        "_squares": squared_deviations(names, "_mean"),
+    }
 
 
 def differential_expression_of_lists(records: DataFrame, few_pairs: bool = False) -> DataFrame:

@@ -3,7 +3,8 @@
 Pairing all studies of every gene would pair nearly all studies through the few genes that nearly
 all measure. A pair needs more than ``min_shared`` genes, though, so each study can set that many of
 its most common genes aside: a pair that matters still meets in another. The genes set aside are
-then looked up only for the pairs that met.
+then looked up only for the pairs that met. The studies of any other common gene are paired in tiles,
+which different tasks take.
 """
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from pairomics.operators.calls import is_significant
 from pairomics.operators.genes import gene_mentions
 from pairomics.operators.ranking import top_k
 from pairomics.operators.skew import attach
+from pairomics.operators.tiles import tiled_pairs
 from pairomics.settings import DEFAULT_CUTOFFS, STUDY, Cutoffs
 from pairomics.workspace import materialize
 
@@ -42,7 +44,11 @@ def similar_studies(
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.selectExpr(f"study_id AS study_{name}", "gene", f"struct(value, hit) AS {name}")
 
-    met = attach(side(rest, "a"), side(rest, "b"), ["gene"]).where("study_a < study_b")
+    met = tiled_pairs(rest, "gene", "study_id").selectExpr(
+        *(f"{name}.study_id AS study_{name}" for name in "ab"),
+        "a.gene",
+        *(f"struct({name}.value, {name}.hit) AS {name}" for name in "ab"),
+    )
     pairs = materialize(met.select(_PAIR).distinct())
     # A gene that both studies set aside is found from the first only.
     for own, other, among in (("a", "b", values), ("b", "a", rest)):

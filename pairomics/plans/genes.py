@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pairomics.operators import genes
+from pairomics.operators.meta_analysis import pool_effects, study_effects
 from pairomics.operators.similarity import similar_studies
 from pairomics.plans import inputs
 
@@ -39,3 +40,12 @@ def study_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     A gene's fold change in a study is the mean over the rows that name it, significant or not.
     """
     return similar_studies(inputs.tested(spark, data_dir))
+
+
+def gene_meta_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pool each gene's fold change over all studies that measured it, weighted by precision.
+
+    Disagreement between the studies (``tau2``) widens the error, and p-values are adjusted over all
+    genes. A gene needs two studies in which its paired differences vary.
+    """
+    return pool_effects(study_effects(inputs.intensities(spark, data_dir)))
