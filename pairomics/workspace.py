@@ -82,6 +82,12 @@ def list_names(spark: SparkSession, location: str) -> list[str]:
     return [line.rpartition("/")[2] for line in listing.splitlines()]
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """A location with the scheme and host that Spark would assume, for use outside the JVM."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def scan_tasks(df: DataFrame) -> int:
     """How many tasks are sure to find rows in what ``df`` reads: one per file or full split."""
     scans = df._jdf.queryExecution().analyzed().collectLeaves()
