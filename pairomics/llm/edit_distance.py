@@ -14,13 +14,13 @@ def banded_distance(first: str, second: str, threshold: int) -> str:
         raise InvalidInput(f"the edit threshold must lie between 0 and {MAX_THRESHOLD}")
     shorter = f"least(length({first}), length({second}))"
     cores = {
-        name: _characters(f"substring({text}, _head + 1, length({text}) - _head - _tail)")
+        name: characters(f"substring({text}, _head + 1, length({text}) - _head - _tail)")
         for name, text in (("_rows", first), ("_columns", second))
     }
     distance = _let(
         _sweep(threshold),
-        _head=_common("left", first, second, shorter),
-        _tail=_common("right", first, second, f"{shorter} - _head"),
+        _head=common_length("left", first, second, shorter),
+        _tail=common_length("right", first, second, f"{shorter} - _head"),
         **cores,
     )
     comparable = f"abs(length({first}) - length({second})) <= {threshold}"
@@ -34,11 +34,11 @@ def _let(body: str, **values: str) -> str:
     return body
 
 
-def _characters(text: str) -> str:
+def characters(text: str) -> str:
     return f"array_remove(split({text}, ''), '')"
 
 
-def _common(side: str, first: str, second: str, most: str) -> str:
+def common_length(side: str, first: str, second: str, most: str) -> str:
     """How many characters two strings share at one side, up to ``most``, by binary search."""
     agree = f"_more <= _most AND {side}({first}, _more) = {side}({second}, _more)"
     step = _let(f"if({agree}, _more, _known)", _more="_known + shiftleft(1, _bit)")

@@ -1,62 +1,40 @@
 """Removing repeated lines by a segment-partition edit join, in DataFrame functions alone.
 
-A line is cut into one more segment than edits are allowed, so a line close to it contains one of
-those segments unchanged and barely moved (Li, Deng, Wang and Feng, 2011). Segments are indexed by
-their number and their line's length class. Every line probes the classes of the lengths just below
-its own, with the few substrings that could be such a segment.
-
-The first pass shuffles only hashes, to learn which index entries two different lines share. Only
-the distinct lines with such an entry meet, and no pairs are emitted: a line stops looking at its
-first earlier partner. Variants of one line share segments without being close, so short sketches of
-their character pairs are compared before anything is verified. An entry of very many variants is
-first split in a way that keeps close lines together, and what stays large is cut into blocks that
-different tasks take.
+The first pass shuffles only hashes, of whole lines and of their :mod:`~pairomics.llm.segments`, to
+learn which index entries two different lines share. Only the distinct lines with such an entry are
+fetched, and they meet in :mod:`~pairomics.llm.crowds`.
 """
 
-import math
-from itertools import combinations
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairomics.functions.expressions import array_of, derive, rows_of, summarize
+from pairomics.functions.expressions import derive, rows_of, summarize
 from pairomics.llm.bloom import BloomFilter
+from pairomics.llm.crowds import near_repeats
 from pairomics.llm.documents import KEY, join_decisions, keyed, materialize_and_release
-from pairomics.llm.edit_distance import banded_distance
+from pairomics.llm.segments import probes, with_classes
 from pairomics.operators.skew import attach
-from pairomics.session import parallelism, spread
-from pairomics.settings import InvalidInput
+from pairomics.session import spread
 from pairomics.workspace import materialize
 
-# Lengths that agree in their leading four bits form a class, which spans at most an eighth.
-_CLASS_BITS = 4
-
 _LINE_HASH = ["hash", "second_hash"]
-_SKETCH_WORDS = 4
-BLOCK_LINES = 2048
-
-# Splitting an entry with n keys per line pays once it has this many lines times the cube of n.
-SPLIT_LINES = 16
-_MAX_READ_CLASSES = 8
 
 
-def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, max_edits: int = 2) -> DataFrame:
     """Remove every line that is within ``max_edits`` character edits of an earlier line.
 
     Earlier means in a document with a smaller id, or further up in the same one, and lines are
-    judged on the input. Those shorter than ``min_length`` match only their exact copies, and blank
-    ones always stay. Returns per document its ``doc_id``, ``n_lines``, the numbers of its
-    ``removed_lines`` counted from 0, and the remaining ``text``.
+    judged on the input. Lines of any length are compared whole, and blank ones always stay. Returns
+    per document its ``doc_id``, ``n_lines``, the numbers of its ``removed_lines`` counted from 0,
+    and the remaining ``text``.
 
     Lines end at line feeds, and a null text is one empty line. Null ids come last, rows that share
     an id follow each other in a fixed order, and an empty table gives no rows.
     """
-    if min_length < 2 * (max_edits + 1):
-        raise InvalidInput("min_length must allow two characters for each of a line's segments")
     rows = spread(keyed(docs, "doc_id").drop("row"), *KEY)
-    hashed = materialize(_hashed_lines(rows, max_edits, min_length))
-    candidates = materialize(_candidates(rows, hashed, max_edits))
-    repeats = _exact_repeats(hashed).union(_near_repeats(candidates, max_edits))
+    hashed = materialize(_hashed_lines(rows, max_edits))
+    candidates = _candidates(rows, hashed, max_edits)
+    repeats = _exact_repeats(hashed).union(near_repeats(candidates, max_edits))
     removed = summarize(repeats.select("place.*"), KEY, gone="sort_array(collect_set(number))")
     remaining = "transform(array_except(sequence(0, size(_lines) - 1), gone), n -> _lines[n])"
     return derive(
@@ -75,132 +53,35 @@ def _lines(rows: DataFrame) -> DataFrame:
 
 def _exact_repeats(hashed: DataFrame) -> DataFrame:
     """The ``place`` of every line that has occurred before."""
-    lines = hashed.where("own_class")
+    lines = hashed.where("own")
     counted = summarize(lines, _LINE_HASH, first="min(place)", n="count(*)")
     return attach(lines, counted.where("n > 1"), _LINE_HASH).where("place > first").select("place")
 
 
-def _near_repeats(candidates: DataFrame, max_edits: int) -> DataFrame:
-    """The ``place`` of every line's first occurrence that is close to a different, earlier line."""
-    entries = candidates.selectExpr("place", "line", "length", "sketch", "inline(entries)")
-    entries = _split_crowds(_with_crowd(entries), max_edits)
-    entries = derive(entries, blocks=f"int(ceil(crowd / {BLOCK_LINES}))")
-    askers = entries.selectExpr("*", "explode(sequence(0, blocks - 1)) AS block")
-    others = entries.selectExpr("*", "pmod(hash(place), blocks) AS block")
-    others = others.toDF(*(f"other_{name}" for name in others.columns))
-
-    # An edit changes at most four character pairs, and one that changes the length at most three.
-    gap, words = "abs(length - other_length)", range(_SKETCH_WORDS)
-    differing = " + ".join(f"bit_count(sketch[{word}] ^ other_sketch[{word}])" for word in words)
-    cheapest_first = f"""key = other_key AND block = other_block AND (indexed OR other_indexed)
-        AND {gap} <= {max_edits} AND {differing} <= {4 * max_edits} - {gap} AND other_place < place
-        AND {banded_distance("line", "other_line", max_edits)} <= {max_edits}"""
-    return askers.join(others.hint("merge"), F.expr(cheapest_first), "left_semi").select("place")
-
-
-def _with_crowd(entries: DataFrame) -> DataFrame:
-    """The entries whose key several lines have, with their number as ``crowd``."""
-    sizes = summarize(entries, ["key"], crowd="count(*)")
-    return materialize(attach(entries, sizes.where("crowd > 1"), ["key"]))
-
-
-def _split_crowds(entries: DataFrame, max_edits: int) -> DataFrame:
-    """Split large crowds by how their lines read with some characters left out.
-
-    Characters are dealt into classes, and an edit touches at most two of them. So for close lines
-    there is a way of leaving out two classes per edit under which they read alike, wherever they
-    differ. A larger crowd gets more classes, which takes more keys but tells more lines apart.
-    """
-    left_out = 2 * max_edits
-    choices = range(left_out + 1, left_out + _MAX_READ_CLASSES + 1)
-    least_crowd = {classes: SPLIT_LINES * math.comb(classes, left_out) ** 3 for classes in choices}
-    largest = entries.selectExpr("coalesce(max(crowd), 0)").first()[0]
-    cases = [
-        f"WHEN crowd >= {least} THEN {_reading_keys(classes, left_out)}"
-        for classes, least in reversed(least_crowd.items())
-        if least <= largest
-    ]
-    if not cases:
-        return entries
-
-    crowded = F.col("crowd") >= min(least_crowd.values())
-    codes = "explode(array(transform(split(line, ''), char -> ascii(char)))) AS codes"
-    dealt = entries.where(crowded).repartition(parallelism(entries), "place")
-    spelled = dealt.selectExpr("*", codes)
-    read = materialize(derive(spelled, keys=f"CASE {' '.join(cases)} END").drop("codes", "crowd"))
-    parts = read.withColumn("key", F.explode("keys")).drop("keys")
-    return entries.where(~crowded).unionByName(_with_crowd(parts))
-
-
-def _reading_keys(classes: int, left_out: int) -> str:
-    """For each way of leaving out classes, a hash of ``key`` and the character ``codes`` left."""
-    masks = (sum(1 << n for n in chosen) for chosen in combinations(range(classes), left_out))
-    reading = f"filter(codes, code -> getbit(mask, pmod(code, {classes})) = 0)"
-    return f"transform({array_of(masks)}, mask -> xxhash64(key, mask, {reading}))"
-
-
 def _candidates(rows: DataFrame, hashed: DataFrame, max_edits: int) -> DataFrame:
-    """The distinct lines that share index ``entries`` with another, at their first ``place``."""
+    """The distinct lines that share index ``keys`` with another, at their first ``place``."""
     listed = (
-        {"key": f"key{n}", "indexed": "false" if shift else "own_class"}
-        for n, (_, shift) in enumerate(_probed_spots(max_edits))
+        {"key": f"key{n}", "indexed": probe["indexed"]}
+        for n, probe in enumerate(probes("line", "0L", max_edits))
     )
-    probes = hashed.where("class IS NOT NULL").selectExpr("place", *_LINE_HASH, rows_of(listed))
-    keys = summarize(probes, ["key"], shared="bool_or(indexed) AND min(hash) < max(hash)")
+    probed = hashed.selectExpr("place", *_LINE_HASH, rows_of(listed)).where("key IS NOT NULL")
+    keys = summarize(probed, ["key"], shared="bool_or(indexed) AND min(hash) < max(hash)")
     shared = materialize_and_release(keys.where("shared").select("key"))
 
-    likely = probes.where(BloomFilter(shared).might_contain("key"))
+    likely = probed.where(BloomFilter(shared).might_contain("key"))
     found = attach(likely, shared, ["key"], "left_semi")
-    entries = "collect_set(struct(key, indexed))"
-    wanted = materialize(summarize(found, _LINE_HASH, place="min(place)", entries=entries))
+    wanted = materialize(summarize(found, _LINE_HASH, place="min(place)", keys="collect_set(key)"))
     owners = BloomFilter(wanted.selectExpr("xxhash64(place.doc) AS key"))
     lines = _lines(rows.where(owners.might_contain("xxhash64(doc)")))
-    fetched = lines.join(wanted.hint("shuffle_hash"), "place")
-    return derive(fetched, length="length(line)", sketch=_pair_parities("line"))
-
-
-def _pair_parities(line: str) -> str:
-    """A bit for each hash of two adjacent characters, set if it occurs an odd number of times."""
-    slot = f"pmod(hash(char, get(_chars, n + 1)), {64 * _SKETCH_WORDS})"
-    slots = f"transform(array(split({line}, '')), _chars -> transform(_chars, (char, n) -> {slot}))"
-    flip = "(bits, slot) -> IF(shiftright(slot, 6) = word, bits ^ shiftleft(1L, slot), bits)"
-    words = f"transform(sequence(0, {_SKETCH_WORDS - 1}), word -> aggregate(_slots, 0L, {flip}))"
-    return f"transform({slots}, _slots -> {words})[0]"
-
-
-def _probed_spots(max_edits: int) -> list[tuple[int, int]]:
-    """Each segment's number with every shift at which it must be looked for.
-
-    All segments but the last lie end to end from the start of a line. If one of them is unchanged,
-    then so is one with no more edits than segments before it, which bounds its shift. Otherwise
-    they have used up the edits, and the last segment is found unmoved at the very end.
-    """
-    leading = [(n, shift) for n in range(max_edits) for shift in range(-n, n + 1)]
-    return [*leading, (max_edits, 0)]
+    return lines.join(wanted.drop(*_LINE_HASH).hint("shuffle_hash"), "place")
 
 
-def _hashed_lines(rows: DataFrame, max_edits: int, min_length: int) -> DataFrame:
+def _hashed_lines(rows: DataFrame, max_edits: int) -> DataFrame:
     """For every line that is not blank: its ``place``, 128 bits of hash, and a key for each probe.
 
-    There is a row for each ``class`` that the line probes, or one without if it is too short. In
-    its ``own_class``, the probes without a shift are the line's own segments.
+    There is a row for each ``class`` that the line probes, one of which is its ``own``.
     """
-    lines = _lines(rows).where(F.col("line").rlike(r"\S"))
-    measured = lines.selectExpr("*", "explode(array(length(line))) AS length")
-    lengths = (f"greatest(length - {less}, {min_length})" for less in range(max_edits + 1))
-    classes = f"array_distinct(array({', '.join(map(_length_class, lengths))}))"
-    classed = measured.selectExpr(
-        "*", f"posexplode(IF(length < {min_length}, array(NULL), {classes})) AS (below, class)"
-    )
-    size = f"int(class DIV {max_edits + 1})"
-    keys = []
-    for n, (number, shift) in enumerate(_probed_spots(max_edits)):
-        start = f"{number} * {size} + {shift}" if number < max_edits else f"length - {size}"
-        keys.append(f"xxhash64(class, {number}, substring(line, {start} + 1, {size})) AS key{n}")
+    classed = with_classes(_lines(rows).where(F.col("line").rlike(r"\S")), "line", max_edits)
+    keys = (f"{probe['key']} AS key{n}" for n, probe in enumerate(probes("line", "0L", max_edits)))
     hashes = (f"xxhash64({seed}, line) AS {name}" for seed, name in enumerate(_LINE_HASH))
-    return classed.selectExpr("place", *hashes, "class", "below = 0 AS own_class", *keys)
-
-
-def _length_class(length: str) -> str:
-    spare_bits = f"greatest(length(bin({length})) - {_CLASS_BITS}, 0)"
-    return f"({length} & shiftleft(-1, {spare_bits}))"
+    return classed.selectExpr("place", *hashes, "class", "own", *keys)

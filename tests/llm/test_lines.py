@@ -3,10 +3,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from pairomics.llm import queries
+from pairomics.llm import crowds, queries
 from pairomics.llm.edit_distance import banded_distance
-from pairomics.llm.lines import _split_crowds, remove_repeated_lines
-from pairomics.settings import InvalidInput
+from pairomics.llm.lines import remove_repeated_lines
 from tests.helpers import frame, rows
 from tests.llm.corpora import assert_runs_no_python, by_id, column_by_id, corpus, prose
 
@@ -20,7 +19,7 @@ def edited(rng, text, edits):
     return text
 
 
-def removed_by_all_pairs(spark, texts, max_edits, min_length):
+def removed_by_all_pairs(spark, texts, max_edits):
     """The places of the lines to remove, from Spark's own edit distance on all similar lengths."""
     places = [
         ((n, number), line)
@@ -32,9 +31,8 @@ def removed_by_all_pairs(spark, texts, max_edits, min_length):
     lengths = f"explode(sequence(length(line) - {max_edits}, length(line) + {max_edits})) AS size"
     earlier = lines.selectExpr("n AS m", "line AS other", "length(line) AS size")
     pairs = lines.selectExpr("*", lengths).join(earlier, "size").where("m < n")
-    long_enough = F.least(F.length("line"), "size") >= min_length
-    close = long_enough & (F.levenshtein("line", "other", max_edits) >= 0)
-    return {places[n][0] for (n,) in rows(pairs.where(F.expr("line = other") | close), "n")}
+    close = pairs.where(F.levenshtein("line", "other", max_edits) >= 0).select("n").distinct()
+    return {places[n][0] for (n,) in rows(close)}
 
 
 def assert_lines_removed(found, texts, expected):
@@ -56,17 +54,17 @@ def test_bit_parallel_distance_equals_the_table_method(spark, threshold):
     assert all(found == expected for found, expected in rows(distances))
 
 
-@pytest.mark.parametrize("max_edits, min_length", [(0, 2), (1, 4), (2, 20), (3, 9)])
-def test_join_equals_all_pairs(spark, monkeypatch, max_edits, min_length):
-    monkeypatch.setattr("pairomics.llm.lines.BLOCK_LINES", 8)
-    monkeypatch.setattr("pairomics.llm.lines.SPLIT_LINES", 16 / (2 * max_edits + 1) ** 3)
+@pytest.mark.parametrize("max_edits", [0, 1, 2, 3])
+def test_join_equals_all_pairs(spark, monkeypatch, max_edits):
+    monkeypatch.setattr("pairomics.llm.crowds.BLOCK_LINES", 8)
     rng = random.Random(max_edits)
-    bases = [prose(n, 40, "abcde")[:n] for n in (3, 8, 15, 16, 19, 20, 21, 31, 32, 33, 63, 64, 129)]
+    lengths = (1, 2, 3, 5, 8, 15, 16, 19, 20, 21, 31, 32, 33, 63, 64, 129)
+    bases = [prose(n, 40, "abcde")[:n] for n in lengths]
     lines = [edited(rng, rng.choice(bases), rng.randint(0, 2 * max_edits + 1)) for _ in range(600)]
     texts = [None, "", "\n \n\r\n", *("\n".join(lines[at : at + 6]) for at in range(0, 600, 6))]
-    found = by_id(remove_repeated_lines(corpus(spark, texts), max_edits, min_length))
+    found = by_id(remove_repeated_lines(corpus(spark, texts), max_edits))
     texts = dict(enumerate(texts))
-    assert_lines_removed(found, texts, removed_by_all_pairs(spark, texts, max_edits, min_length))
+    assert_lines_removed(found, texts, removed_by_all_pairs(spark, texts, max_edits))
 
 
 def test_no_lone_pair_is_missed(spark):
@@ -76,25 +74,43 @@ def test_no_lone_pair_is_missed(spark):
     assert all(row.removed_lines == [1] for row in remove_repeated_lines(docs).collect())
 
 
-def shipping_notes(count):
+def shipping_notes(count, digits):
     rng = random.Random(count)
-    return [f"We have sent your parcel {rng.getrandbits(96):024x} today" for _ in range(count)]
+    fields = ("".join(rng.choices(digits, k=40)) for _ in range(count))
+    return [f"We have sent your parcel with the number {field} to you this morning" for field in fields]
 
 
-@pytest.mark.parametrize("split_lines", [16, 0.05])
-def test_no_pair_is_missed_in_a_crowd_that_is_split(spark, monkeypatch, split_lines):
-    monkeypatch.setattr("pairomics.llm.lines.SPLIT_LINES", split_lines)
+@pytest.mark.parametrize("digits, block_lines", [("0123456789abcdef", 1024), ("01", 3)])
+def test_no_pair_is_missed_in_a_crowd_that_is_split(spark, monkeypatch, digits, block_lines):
+    monkeypatch.setattr("pairomics.llm.crowds.BLOCK_LINES", block_lines)
     rng = random.Random(0)
-    docs = corpus(spark, [f"{line}\n{edited(rng, line, 2)}" for line in shipping_notes(2000)])
+    lines = shipping_notes(2000, digits)
+    varied = (line[:41] + edited(rng, line[41:81], 2) + line[81:] for line in lines[:-50])
+    varied = [*varied, *(edited(rng, line, 2) for line in lines[-50:])]
+    docs = corpus(spark, map("\n".join, zip(lines, varied)))
     assert all(row.removed_lines == [1] for row in remove_repeated_lines(docs).collect())
 
 
-def test_splitting_a_crowd_spares_most_comparisons(spark):
-    count = 3000
-    crowd = [(n, line, 1, count) for n, line in enumerate(shipping_notes(count))]
-    entries = frame(spark, "place int, line string, key bigint, crowd bigint", crowd)
-    parts = _split_crowds(entries, max_edits=2)
-    assert parts.selectExpr("sum(crowd)").first()[0] < count**2 / 50
+def test_a_field_of_two_digits_costs_a_bounded_number_of_comparisons_per_line(spark, monkeypatch):
+    compare, comparisons, count = crowds._with_earlier_partner, [], 30_000
+
+    def counted(entries, max_edits):
+        sizes = entries.groupBy("key", "exhaustive", "blocks").count()
+        comparisons.extend(sizes.selectExpr("sum(count * count / IF(exhaustive, 1, blocks))").first())
+        return compare(entries, max_edits)
+
+    monkeypatch.setattr(crowds, "_with_earlier_partner", counted)
+    remove_repeated_lines(corpus(spark, shipping_notes(count, "01")))
+    assert sum(comparisons) < 3 * crowds.BLOCK_LINES * count
+
+
+def test_short_lines_and_lines_of_a_megabyte(spark):
+    long = prose(0, 180_000)
+    pairs = [("All rights reserved.", "All rights reserved"), ("xy", "1x2y")]
+    pairs.append((long, f"{long[:500_000]}é{long[500_000:]}"))
+    docs = corpus(spark, [*map("\n".join, pairs), "345\n678", "語\né😀"])
+    found = rows(remove_repeated_lines(docs).orderBy("doc_id"), "removed_lines")
+    assert found == [([1],)] * len(pairs) + [([],), ([0, 1],)]
 
 
 def test_thousands_of_lines_that_differ_in_a_counter(spark):
@@ -107,9 +123,4 @@ def test_query_equals_all_pairs_and_stays_in_the_jvm(spark, sample_dir):
     assert_runs_no_python(
         spark, lambda: found.update(by_id(queries.repeated_lines(spark, sample_dir)))
     )
-    assert_lines_removed(found, texts, removed_by_all_pairs(spark, texts, 2, 20))
-
-
-def test_lines_too_short_for_their_segments_are_refused(spark):
-    with pytest.raises(InvalidInput):
-        remove_repeated_lines(corpus(spark, []), max_edits=3, min_length=4)
+    assert_lines_removed(found, texts, removed_by_all_pairs(spark, texts, 2))
