@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pairomics.llm.bloom import BloomFilter
 from pairomics.operators.ranking import rank_within
 from pairomics.operators.skew import split_by_size
 from pairomics.session import configured
@@ -44,6 +45,19 @@ def join_decisions(rows: DataFrame, decisions: DataFrame, how: str) -> DataFrame
     return rows.join(decisions.hint("shuffle_hash"), KEY, how)
 
 
+def with_decisions(rows: DataFrame, decisions: DataFrame) -> DataFrame:
+    """All :func:`keyed` rows, with the columns of the few ``decisions`` where there is one."""
+    decisions = materialize(decisions)
+    concerned = _may_concern(decisions)
+    joined = join_decisions(rows.where(concerned), decisions, "left")
+    return joined.unionByName(rows.where(~concerned), allowMissingColumns=True)
+
+
+def _may_concern(decisions: DataFrame) -> Column:
+    """A condition that lets nearly all other documents go round the join, and so unshuffled."""
+    return BloomFilter(decisions.selectExpr("xxhash64(doc) AS key")).might_contain("xxhash64(doc)")
+
+
 def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
     """The original columns of the :func:`keyed` rows whose key is not among the ``dropped``."""
     return join_decisions(rows, dropped.select(*KEY), "left_anti").select("row.*")
