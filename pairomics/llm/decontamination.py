@@ -1,236 +1,238 @@
 """Finding benchmark questions in a corpus, also with other numbers, names and units filled in.
 
-Texts are read twice: as they are, apart from case and punctuation, and as templates in which such
-words are typed placeholders. Windows of both readings are hashed and joined with the benchmark's.
-Windows that line up with one item form a match, which counts if its slots are filled consistently:
-where the item repeats a value the document must too, and different names must stay different.
+Texts are read verbatim and as templates (see :mod:`pairomics.llm.templates`), and the hashed windows
+of both readings are joined with the benchmark's.
 
-Items that read alike throughout, and repeat values in the same places, have one form. They match
-the same documents, so a document is compared once with each form and credited to all its items.
+Items are cut into *passages* wherever they start or stop sharing windows, so an item that shares
+nothing is one passage, and a common instruction is one passage for all its items. Every window thus
+has exactly one place, and the join never multiplies rows. A document's windows that line up in a
+passage form a *quote*. It counts for the items whose slots it fills consistently: where the item
+repeats a value the document must too, and different names must stay different. Items that repeat
+values alike are one *form* of the passage, and each distinct filling meets each form once.
 
 Documents are not shuffled. Only their windows that pass a Bloom filter of the benchmark are.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairomics.functions.expressions import derive, literal, summarize
-from pairomics.llm.arrays import SpanHashes, blocks, scrambled, struct_of, utf8
+from pairomics.functions.expressions import derive, literal, summarize, where_computed
+from pairomics.llm.arrays import blocks, utf8
 from pairomics.llm.bloom import BloomFilter, might_contain
 from pairomics.llm.documents import KEY, keyed, without
-from pairomics.llm.words import Words, word_stretches
+from pairomics.llm.templates import WINDOW_COLUMNS, Reading, readings
 from pairomics.operators.skew import attach
 from pairomics.session import spread
+from pairomics.settings import InvalidInput
 from pairomics.workspace import materialize
 
-# English words that fill a slot, by its type.
-NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen
-    fourteen fifteen sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy
-    eighty ninety hundred thousand million billion dozen"""
-UNIT_WORDS = """mm cm km meter meters metre metres kilometer kilometers kilometre kilometres inch
-    inches foot feet ft yard yards mile miles mg kg gram grams kilogram kilograms ounce ounces oz
-    pound pounds lb lbs ton tons ml liter liters litre litres gallon gallons cup cups second seconds
-    minute minutes hour hours day days week weeks month months year years mph kph cent cents dollar
-    dollars euro euros yen percent degree degrees"""
-# Pronouns change along with names, so they all read alike.
-PRONOUNS = "he she they him her them his hers their theirs"
-# Words that are capitalized because they open a sentence, and are no names.
-OPENERS = """a after all an and as at before but each every find for from how i if in it last on
-    so the then there these this to we what when where which while who why with you"""
-
-_WORDING, _NUMBER, _UNIT, _NAME = range(4)
-_WINDOW_COLUMNS = "position bigint, key bigint, slots array<struct<kind: int, value: bigint>>"
+# A passage with more forms than this is checked in several tasks.
+_FORMS_PER_TILE = 32
+
+
+class Leaks(NamedTuple):
+    """A row for each of the ``documents``, and the ``item_id`` of each ``item_class`` member.
+
+    A document has its ``doc_id`` and whether it is ``contaminated``. ``item_ids`` are the items
+    that a quote points to alone. A quote that fits several names their class among ``item_classes``
+    instead, so that the result grows with documents plus items and not with their product.
+    ``matched_words`` lie in quotes, and ``verbatim`` tells that all of them lie in unchanged ones.
+    """
+
+    documents: DataFrame
+    members: DataFrame
+
+    def pairs(self) -> DataFrame:
+        """Every ``doc_id`` with every ``item_id`` that it quotes, spelled out."""
+        alone = self.documents.selectExpr("doc_id", "explode(item_ids) AS item_id")
+        shared = self.documents.selectExpr("doc_id", "explode(item_classes) AS item_class")
+        expanded = attach(shared, self.members, ["item_class"]).drop("item_class")
+        return alone.union(expanded).distinct()
+
+
+class _Passages(NamedTuple):
+    """The ``places`` of all window keys, the ``forms`` of each passage, and their ``holders``."""
+
+    places: DataFrame
+    forms: DataFrame
+    holders: DataFrame
 
 
 def find_leaks(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    window: int = 10,
-    min_words: int = 6,
-    min_consistency: float = 0.9,
-) -> DataFrame:
-    """Compare documents with a ``benchmark`` of ``item_id`` and ``text``.
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, min_consistency: float = 0.9
+) -> Leaks:
+    """Compare whole documents, however long, with a ``benchmark`` of ``item_id`` and ``text``.
 
-    A match needs ``window`` words in a row, or the whole of a shorter item that has ``min_words``.
-    At least half of them must be wording and not slots, and the share ``min_consistency`` of a
-    match's slots must be free of conflicts. A window that several items share counts for each of
-    them. Returns per document its ``doc_id``, whether it is ``contaminated``, all ``item_ids``,
-    the ``matched_words`` of its longest match, and whether that one is ``verbatim``.
+    A quote needs ``window`` tokens in a row, or the whole of a shorter item, and the share
+    ``min_consistency`` of its slots must be free of conflicts. An item of one or two common words
+    therefore marks many documents, which ``matched_words`` shows.
 
-    Null and empty texts match nothing. Items with a null id still contaminate, repeated rows of
-    either table change nothing, and an empty benchmark leaves all documents clean.
+    Null texts and those without words match nothing. Items with a null id still contaminate,
+    repeated rows of either table change nothing, and an empty benchmark leaves all documents clean.
     """
     rows = keyed(docs, "doc_id")
-    forms, members = _forms(benchmark, window, min_words)
-    matches = _matches(rows, forms, min_consistency)
-    matched = summarize(matches, [*KEY, "form"], longest="max(struct(words, verbatim))")
+    passages = _passages(benchmark, window)
+    quotes = _quotes(rows, passages)
+    classes = summarize(
+        passages.holders,
+        ["form"],
+        only_item="IF(count(*) = 1, min(item_id), NULL)",
+        item_class="IF(count(*) > 1, bit_xor(xxhash64(item_id)), NULL)",
+    )
+    classes = materialize(classes)
+    credits = summarize(
+        attach(_consistent(quotes, passages, min_consistency), classes, ["form"]),
+        ["filling"],
+        items="collect_set(only_item)",
+        classes="collect_set(item_class)",
+    )
+
+    def merged(lists: str, condition: str = "true") -> str:
+        return f"array_distinct(flatten(collect_list({lists}) FILTER (WHERE {condition})))"
+
     leaks = summarize(
-        attach(matched, members, ["form"]),
+        attach(quotes.drop("slots"), credits, ["filling"]),
         KEY,
-        items="sort_array(collect_set(item_id))",
-        longest="max(longest)",
+        items=f"sort_array({merged('items')})",
+        classes=f"sort_array({merged('classes')})",
+        matched=f"size({merged('words')})",
+        unchanged=f"size({merged('words', 'NOT template')})",
     )
-    return rows.join(leaks, KEY, "left").selectExpr(
+    documents = rows.join(leaks, KEY, "left").selectExpr(
         "doc_id",
-        "items IS NOT NULL AS contaminated",
+        "matched IS NOT NULL AS contaminated",
         "coalesce(items, array()) AS item_ids",
-        "bigint(coalesce(longest.words, 0)) AS matched_words",
-        "coalesce(longest.verbatim, false) AS verbatim",
+        "coalesce(classes, array()) AS item_classes",
+        "bigint(coalesce(matched, 0)) AS matched_words",
+        "coalesce(unchanged = matched, false) AS verbatim",
     )
+    members = attach(passages.holders, classes.where("item_class IS NOT NULL"), ["form"])
+    return Leaks(documents, members.select("item_class", "item_id").distinct())
 
 
 def drop_leaks(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    window: int = 10,
-    min_words: int = 6,
-    min_consistency: float = 0.9,
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, min_consistency: float = 0.9
 ) -> DataFrame:
     """The rows of ``docs`` that :func:`find_leaks` does not call contaminated."""
     rows = keyed(docs)
-    forms, _ = _forms(benchmark, window, min_words)
-    return without(rows, _matches(rows, forms, min_consistency))
+    passages = _passages(benchmark, window)
+    quotes = _quotes(rows, passages)
+    fitting = _consistent(quotes, passages, min_consistency).select("filling").distinct()
+    return without(rows, attach(quotes, fitting, ["filling"], "left_semi"))
+
+
+def _passages(benchmark: DataFrame, window: int) -> _Passages:
+    if window < 1:
+        raise InvalidInput("a window needs at least one token")
+
+    def wanted(reading: Reading, starts: np.ndarray, _keys: np.ndarray, length: int) -> np.ndarray:
+        return reading.are_whole_texts(starts, length) | (length == window)
+
+    items = benchmark.select("item_id", F.xxhash64("text").alias("item"), utf8().alias("text"))
+    windows = _windows(items.drop("item_id").distinct(), range(1, window + 1), wanted)
+    along = "OVER (PARTITION BY item, template ORDER BY position)"
+    windows = materialize(derive(windows, before=f"lag(key) {along}"))
+
+    # Two windows are in one passage if neither ever occurs without the other beside it.
+    forked = "count(before) < count(*) OR min(before) < max(before)"
+    counted = attach(windows, summarize(windows, ["key"], uses="count(*)", forked=forked), ["key"])
+    marked = derive(counted, opens=f"forked OR uses != lag(uses) {along}")
+    placed = derive(
+        marked,
+        passage=f"last(IF(opens, key, NULL), true) {along}",
+        origin=f"last(IF(opens, position, NULL), true) {along}",
+    )
+    placed = materialize(placed)
 
+    held = materialize(_filled(placed, ["item"]).withColumnRenamed("filling", "form"))
+    by_token = "array_repeat(slot.first, slot.at - nvl(get(slots, n - 1).at, -1))"
+    forms = held.dropDuplicates(["form"]).selectExpr(
+        "passage", "form", f"flatten(transform(slots, (slot, n) -> {by_token})) AS pattern"
+    )
+    tiles = summarize(forms, ["passage"], tiles=f"ceil(count(*) / {_FORMS_PER_TILE})")
+    places = placed.selectExpr("key", "length", "passage", "position - origin AS offset").distinct()
+    holders = attach(held, items, ["item"]).select("form", "item_id").distinct()
+    return _Passages(materialize(places), materialize(attach(forms, tiles, ["passage"])), holders)
 
-def _matches(rows: DataFrame, forms: DataFrame, min_consistency: float) -> DataFrame:
-    """A row for each way in which a document lines up with a form and fills its slots."""
-    lengths = [length for (length,) in forms.select(F.size("item_slots")).distinct().collect()]
-    hits = attach(_likely_windows(rows, BloomFilter(forms), lengths), forms, ["key"])
 
-    word = "struct(item_position + n AS at, s.kind, item_slots[n].value AS was, s.value AS now)"
-    aligned = hits.selectExpr(
-        "*", "position - item_position shift", f"explode(transform(slots, (s, n) -> {word})) word"
-    )
-    lined_up = summarize(aligned, [*KEY, "form", "template", "shift"], covered="collect_set(word)")
-    return derive(
-        lined_up,
-        words="size(covered)",
-        _slots=f"filter(covered, word -> word.kind != {_WORDING})",
-        _swaps="array_distinct(transform(_slots, slot -> struct(slot.kind, slot.was, slot.now)))",
-        _names=f"filter(_swaps, swap -> swap.kind = {_NAME})",
-        _split="size(_swaps) - size(array_distinct(_swaps.was))",
-        _merged="size(_names) - size(array_distinct(_names.now))",
-        consistency="1 - (_split + _merged) / greatest(size(_slots), 1)",
-        verbatim="NOT template",
-    ).where(f"consistency >= {literal(float(min_consistency))}")
-
-
-def _forms(benchmark: DataFrame, window: int, min_words: int) -> tuple[DataFrame, DataFrame]:
-    """The windows of every ``form``, and a table of the ``item_id`` of each of its members.
-
-    A form is a hash of all windows of one reading of an item, and of the places of each slot value.
-    """
-    windows = materialize(_item_windows(benchmark, window, min_words))
-    reading = ["item_id", "item_hash", "template"]
-    words = windows.selectExpr(*reading, "position", "posexplode(slots) AS (n, slot)")
-    repeats = summarize(
-        words.where(f"slot.kind != {_WORDING}"),
-        [*reading, "slot"],
-        part="xxhash64(sort_array(collect_set(position + n)))",
-    )
-    wording = windows.selectExpr(*reading, "xxhash64(key, position) AS part")
-    parts = wording.unionByName(repeats.drop("slot"))
-    members = materialize(summarize(parts, reading, form="xxhash64(sort_array(collect_set(part)))"))
-
-    # One text lends its values to all windows of a form, so that they repeat across windows too.
-    forms = summarize(
-        attach(windows, members, reading).withColumnRenamed("position", "item_position"),
-        ["form", "item_position", "key"],
-        item_slots="min_by(slots, item_hash)",
-    )
-    return materialize(forms), members.select("form", "item_id")
+def _quotes(rows: DataFrame, passages: _Passages) -> DataFrame:
+    lengths = [length for (length,) in passages.places.select("length").distinct().collect()]
+    known = rows.sparkSession.sparkContext.broadcast(BloomFilter(passages.places).to_numpy())
 
+    def wanted(_reading: Reading, _starts: np.ndarray, keys: np.ndarray, _size: int) -> np.ndarray:
+        return might_contain(known.value, keys)
 
-def _item_windows(benchmark: DataFrame, window: int, min_words: int) -> DataFrame:
-    """The windows of both readings of every item."""
+    likely = _windows(spread(rows.select(*KEY, utf8().alias("text")), *KEY), lengths, wanted)
+    placed = attach(likely.drop("length"), passages.places, ["key"])
+    return materialize(_filled(derive(placed, origin="position - offset"), KEY))
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for owners, reading in _readings(batches, window):
-            item_length = np.diff(reading.words.offsets).clip(max=window)
-            for length in range(min(min_words, window), window + 1):
-                starts, keys = reading.windows(length)
-                chosen = item_length[reading.words.owner[starts]] == length
-                yield reading.describe(owners, starts[chosen], keys[chosen], length)
 
-    texts = benchmark.select("item_id", F.xxhash64("text").alias("item_hash"), utf8().alias("text"))
-    columns = f"{texts.drop('text').schema.toDDL()}, template boolean, {_WINDOW_COLUMNS}"
-    return texts.mapInArrow(read, columns)
+def _filled(placed: DataFrame, owner: Sequence[str]) -> DataFrame:
+    """Merge the windows that line up in a passage into the ``words`` and ``slots`` that they cover.
 
+    A slot's value is replaced by the place where it ``first`` occurs, so texts that repeat values
+    alike have the same ``filling``.
+    """
+    quote = [*owner, "template", "passage", "origin"]
+    slots = placed.repartition(*quote).selectExpr("*", "inline_outer(slots)")
+    first = derive(slots, first=f"min(at) OVER (PARTITION BY {', '.join(quote)}, value)")
+    slot = "struct(int(at - origin) AS at, int(first - origin) AS first, name)"
+    merged = summarize(
+        first,
+        quote,
+        spans="collect_set(struct(first_word, last_word))",
+        slots=f"sort_array(collect_set({slot}) FILTER (WHERE at IS NOT NULL))",
+    )
+    return derive(
+        merged,
+        words="array_distinct(flatten(transform(spans, s -> sequence(s.first_word, s.last_word))))",
+        filling="xxhash64(passage, slots)",
+    ).drop("spans")
+
+
+def _consistent(quotes: DataFrame, passages: _Passages, min_consistency: float) -> DataFrame:
+    """Each ``filling`` with every ``form`` of its passage that it has few enough conflicts with."""
+    fillings = quotes.select("passage", "filling", "slots").distinct()
+    tiled = attach(fillings, passages.forms.select("passage", "tiles").distinct(), ["passage"])
+    tiled = tiled.withColumn("tile", F.expr("explode(sequence(0, tiles - 1))")).drop("tiles")
+    pairs = attach(tiled, derive(passages.forms, tile="pmod(form, tiles)"), ["passage", "tile"])
+
+    def distinct(slots: str, value: str) -> str:
+        return f"size(array_distinct(transform({slots}, slot -> {value})))"
+
+    was, now = "pattern[slot.at]", "slot.first"
+    swap = f"shiftleft(bigint({was}), 32) + {now}"
+    judged = derive(
+        pairs,
+        _names="filter(slots, slot -> slot.name)",
+        _split=f"{distinct('slots', swap)} - {distinct('slots', was)}",
+        _merged=f"{distinct('_names', swap)} - {distinct('_names', now)}",
+        consistency="1 - (_split + _merged) / greatest(size(slots), 1)",
+    )
+    enough = f"consistency >= {literal(float(min_consistency))}"
+    return where_computed(judged, enough).select("filling", "form")
 
-def _likely_windows(rows: DataFrame, known: BloomFilter, lengths: Sequence[int]) -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast(known.to_numpy())
+
+def _windows(
+    texts: DataFrame,
+    lengths: Sequence[int],
+    wanted: Callable[[Reading, np.ndarray, np.ndarray, int], np.ndarray],
+) -> DataFrame:
+    """A row for each window that is ``wanted``, led by the other columns of its ``text``."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for owners, reading in _readings(batches, max(lengths, default=0)):
-            for length in lengths:
-                starts, keys = reading.windows(length)
-                likely = might_contain(shared.value, keys)
-                yield reading.describe(owners, starts[likely], keys[likely], length)
-
-    texts = spread(rows.select(*KEY, utf8().alias("text")), *KEY)
-    return texts.mapInArrow(read, f"doc bigint, copy bigint, template boolean, {_WINDOW_COLUMNS}")
-
-
-class _Reading:
-    """Words in which those of a kind other than wording stand for their type."""
-
-    def __init__(self, words: Words, hashes: np.ndarray, kinds: np.ndarray, template: bool) -> None:
-        self.words, self._kinds, self._template = words, kinds, template
-        placeholders = scrambled(np.arange(_NAME + 1))
-        tokens = np.where(kinds == _WORDING, hashes.view(np.uint64), placeholders.take(kinds))
-        self._hash = SpanHashes(~tokens if template else tokens)
-
-    def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """First word and hash of the windows that lie in one text and are at least half wording."""
-        owner, slots = self.words.owner, np.cumsum(np.append(0, self._kinds != _WORDING))
-        in_window = slots[length:] - slots[:-length]
-        whole = owner[: len(in_window)] == owner[length - 1 :]
-        starts = np.flatnonzero(whole & (2 * in_window <= length))
-        return starts, self._hash(starts, starts + length)
-
-    def describe(
-        self, owners: pa.RecordBatch, starts: np.ndarray, keys: np.ndarray, length: int
-    ) -> pa.RecordBatch:
-        """Rows for the windows at ``starts``, led by the columns of the texts that own them."""
-        at = (starts[:, None] + np.arange(length)).ravel()
-        slots = struct_of(kind=self._kinds[at], value=self.words.hashes[at])
-        columns = dict(zip(owners.column_names, owners.take(self.words.owner[starts]).columns))
-        return pa.record_batch(
-            {
-                **columns,
-                "template": np.full(len(starts), self._template),
-                "position": self.words.positions(starts),
-                "key": keys,
-                "slots": pa.ListArray.from_arrays(np.arange(0, len(at) + 1, length), slots),
-            }
-        )
-
-
-def _readings(
-    batches: Iterator[pa.RecordBatch], window: int
-) -> Iterator[tuple[pa.RecordBatch, _Reading]]:
-    """Both readings of every stretch of texts, each with the other columns of those texts.
-
-    Stretches overlap by a ``window``. A window that is seen twice has the same position both times.
-    """
-    lists = [Words([text]).hashes for text in (NUMBER_WORDS, UNIT_WORDS, PRONOUNS, OPENERS)]
-    listed = pa.array(np.concatenate(lists))
-    list_of = np.repeat(np.arange(len(lists) + 1), [*map(len, lists), 1])
-    for block in (batch[rows] for batch in batches for rows in blocks(batch["text"])):
-        owners = block.drop_columns("text")
-        for words in word_stretches(block["text"], overlap=window):
-            found = list_of.take(pc.index_in(words.hashes, listed).fill_null(-1))
-            number, unit, pronoun, _, unlisted = (found == n for n in range(len(lists) + 1))
-            kinds = np.zeros(len(found), np.int32)
-            yield owners, _Reading(words, words.hashes, kinds.copy(), template=False)
-
-            kinds[unlisted & words.capitalized] = _NAME
-            kinds[number | words.numeric] = _NUMBER
-            kinds[unit] = _UNIT
-            hashes = np.where(pronoun, lists[2][0], words.hashes)
-            yield owners, _Reading(words, hashes, kinds, template=True)
+        for block in (batch[rows] for batch in batches for rows in blocks(batch["text"])):
+            for reading in readings(block["text"], max(lengths, default=1)):
+                for length in lengths:
+                    starts, keys = reading.windows(length)
+                    chosen = wanted(reading, starts, keys, length)
+                    owners = block.drop_columns("text").take(reading.owner[starts[chosen]])
+                    described = reading.describe(starts[chosen], keys[chosen], length)
+                    yield pa.record_batch(dict(zip(owners.column_names, owners)) | described)
+
+    return texts.mapInArrow(read, f"{texts.drop('text').schema.toDDL()}, {WINDOW_COLUMNS}")

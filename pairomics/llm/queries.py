@@ -1,7 +1,8 @@
 """The corpus operators with production settings, over the tables of a data folder.
 
 ``documents`` has ``doc_id``, ``text``, ``lang`` and ``source``; ``labels`` has ``doc_id`` and
-``toxic``; ``benchmark`` has ``item_id`` and ``text``. Every query returns one row per document.
+``toxic``; ``benchmark`` has ``item_id`` and ``text``; ``embeddings`` has ``vec_id`` and
+``embedding``; ``pages`` has ``page_id``, ``url`` and ``html``.
 """
 
 import os
@@ -10,17 +11,22 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairomics.llm.clustering import cluster_vectors
 from pairomics.llm.decontamination import find_leaks
 from pairomics.llm.exact_copies import find_copies
 from pairomics.llm.identifiers import KNOWN_FORMATS
+from pairomics.llm.inverted_index import build_index
 from pairomics.llm.language import fit_languages, identify_languages
 from pairomics.llm.lines import remove_repeated_lines
 from pairomics.llm.mixing import Recipe, mix_report
 from pairomics.llm.personal_data import DISCOVERED, find_personal_data
+from pairomics.llm.search import search
 from pairomics.llm.simhash import find_near_copies
 from pairomics.llm.substrings import remove_repeats
 from pairomics.llm.token_counts import count_tokens, load_vocabulary
 from pairomics.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
+from pairomics.llm.warc import read_pages, write_archive
+from pairomics.sources.results import ResultFolder
 from pairomics.sources.tables import table_path
 
 RECIPE = Recipe(weights=(3, 1, 2), budget=1.5, max_epochs=2)
@@ -109,9 +115,14 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The benchmark items that each document quotes, verbatim or with other values filled in."""
-    return find_leaks(read(spark, data_dir), read(spark, data_dir, "benchmark"))
+def benchmark_leaks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The benchmark items that each document quotes, verbatim or with other values filled in.
+
+    Items that share a quoted passage are named as a class, and listed in the table ``item_classes``.
+    """
+    leaks = find_leaks(read(spark, data_dir), read(spark, data_dir, "benchmark"))
+    ResultFolder(spark, output_dir).write_parquet("item_classes", leaks.members)
+    return leaks.documents
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -138,3 +149,32 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{listed('spans')} AS spans",
         count(DISCOVERED),
     )
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster, of 16 after three rounds of k-means, and how tight that is."""
+    members, clusters = cluster_vectors(read(spark, data_dir, "embeddings"), k=16, dimensions=64)
+    one_row_per_cluster = clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        clusters.selectExpr("sum(inertia)").scalar().alias("inertia"),
+        F.expr("sha2(array_join(CAST(centroid AS ARRAY<STRING>), ','), 256) AS centroid_sha256"),
+    )
+    return members.join(F.broadcast(one_row_per_cluster), "cluster").select(
+        *members.columns, *one_row_per_cluster.columns[1:]
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the pages to the WARC archive ``pages_warc``, and describe each as it reads back."""
+    path = ResultFolder(spark, output_dir).location("pages_warc")
+    write_archive(read(spark, data_dir, "pages"), path, min_revisit_bytes=100)
+    digests = {"payload_bytes": "bigint(length(payload))", "payload_digest": "sha2(payload, 256)"}
+    return read_pages(spark, path, **digests).select(
+        "page_id", *digests, "record_type", "refers_to", "record_id"
+    )
+
+
+def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by BM25."""
+    return search(build_index(read(spark, data_dir)), read(spark, data_dir, "benchmark"), k=10)

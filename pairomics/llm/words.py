@@ -47,6 +47,7 @@ class Words:
         self._ends = np.flatnonzero(inside[:-1] & apart) + 1
         self._hash = SpanHashes(scrambled(folded).take(points))
         self._initials = kind[self._starts]
+        self.opens_line = points[self._starts - 1] == ord("\n")
 
         bounds = np.cumsum([1, *map(len, texts)])
         self.offsets = np.searchsorted(self._starts, bounds)

@@ -1,20 +1,28 @@
+import random
 import re
+from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
 
 from pairomics.llm import queries
-from pairomics.llm.decontamination import drop_leaks, find_leaks
+from pairomics.llm.decontamination import Leaks, drop_leaks, find_leaks
 from pairomics.llm.words import Words
 from pairomics.sources.tables import table_path
+from pairomics.workspace import materialize
 from tests.helpers import frame, rows
+from tests.llm import template_matcher
 from tests.llm.corpora import by_id, column_by_id, corpus, prose
 
+BENCHMARK = "item_id bigint, text string"
+
 # The questions and the people in them are made up for the test.
 QUESTION = "{} walks {} {} to meet {}, and {} walks back with {} friend. How far does {} go in all?"
 ORIGINAL = QUESTION.format("Tom", 3, "miles", "Ann", "Tom", "his", "Ann")
 SHORT = "Which river flows through the old town?"
 ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, SHORT), (3, "Too short"), (4, None), (5, "1 2 3 " * 9)]
+ITEMS += [(6, "Who painted the Mona Lisa?"), (7, "Convert 5 miles 300 feet to km"), (8, "Halve 4 km")]
+SPELLED = ("two hundred and twenty-five", "feet per second")
 CASES = {
     "quoted": (f"{prose(1, 5000)} {ORIGINAL} {prose(2, 9)}", [1], True),
     "restyled": (ORIGINAL.upper().replace(" ", " – "), [1], True),
@@ -26,7 +34,16 @@ CASES = {
     "merged names": (QUESTION.format("Al", 4, "km", "Al", "Al", "his", "Al"), [], False),
     "other wording": ("Tom runs 3 miles to see Ann, and Tom runs back. How far is it?", [], False),
     "only numbers": ("7 8 9 " * 9, [], False),
-    "too short": ("Too short", [], False),
+    "two words": ("Too short", [3], True),
+    "five words": ("Who painted the Mona Lisa?", [6], True),
+    "mostly slots": ("Convert 7 miles 200 feet to km", [7], False),
+    "only slots": ("Halve 9 feet.", [8], False),
+    "other name and no wording": ("Double 9 feet.", [], False),
+    "long slots": (
+        QUESTION.format("Mary Jane", *SPELLED, "Dr. Li Wei", "Mary Jane", "her", "Dr. Li Wei"),
+        [1],
+        False,
+    ),
     "null": (None, [], False),
 }
 
@@ -34,11 +51,19 @@ CASES = {
 @pytest.fixture(scope="module")
 def tables(spark):
     docs = corpus(spark, [text for text, _, _ in CASES.values()])
-    return docs, frame(spark, "item_id bigint, text string", ITEMS)
+    return docs, frame(spark, BENCHMARK, ITEMS)
+
+
+def credited(leaks, *columns):
+    """Each document's id, all items that it quotes, and some more of its columns."""
+    items = defaultdict(list)
+    for doc_id, item_id in sorted(rows(leaks.pairs())):
+        items[doc_id].append(item_id)
+    return [(n, items[n], *more) for n, *more in sorted(rows(leaks.documents, "doc_id", *columns))]
 
 
 def test_leaks_are_found_and_look_alikes_are_not(tables):
-    found = by_id(find_leaks(*tables))
+    found = by_id(find_leaks(*tables).documents)
     for n, (case, (_, items, verbatim)) in enumerate(CASES.items()):
         assert (found[n].item_ids, found[n].verbatim) == (items, verbatim), case
         assert found[n].contaminated == bool(items), case
@@ -62,8 +87,7 @@ def test_items_of_one_template_are_each_checked_by_how_they_repeat_values(spark)
     fillings = [("Li", 9, 4, 3, "Al", 2), ("Li", 9, 4, 3, "Al", 9), items[2]]
     merged_names = ("Li", 9, 4, 3, "Li", 2)
     docs = corpus(spark, [ask.format(*values) for values in (*fillings, merged_names)])
-    found = rows(find_leaks(docs, benchmark), "doc_id", "item_ids", "matched_words", "verbatim")
-    assert sorted(found) == [
+    assert credited(find_leaks(docs, benchmark), "matched_words", "verbatim") == [
         (0, [2, 3], 19, False),
         (1, [1, 2, 3], 19, False),
         (2, [2, 3], 19, True),
@@ -78,7 +102,40 @@ def test_a_shared_passage_is_credited_to_every_item_that_holds_it(spark):
     benchmark = frame(spark, "item_id bigint, text string", [*items, (4, items[2][1])])
     found = find_leaks(corpus(spark, [passage, items[2][1]]), benchmark)
     expected = [(0, [1, 2, 3, 4], 12), (1, [1, 2, 3, 4], 20)]
-    assert sorted(rows(found, "doc_id", "item_ids", "matched_words")) == expected
+    assert credited(found, "matched_words") == expected
+
+
+def test_an_instruction_that_all_items_share_is_one_class(spark):
+    instruction = prose(0, 20)
+    items = [(n, f"{instruction} x{n} {prose(n + 1, 12)}") for n in range(2000)]
+    texts = [items[n][1] if n < 1000 else f"x{n} {instruction}" for n in range(20_000)]
+    leaks = find_leaks(corpus(spark, texts), frame(spark, BENCHMARK, items))
+    members = sorted(rows(leaks.members))
+    shared = members[0][0]
+    assert members == [(shared, n) for n in range(2000)]
+    found = sorted(rows(leaks.documents, "doc_id", "item_ids", "item_classes"))
+    assert found == [(n, [n] * (n < 1000), [shared]) for n in range(20_000)]
+
+
+def test_query_equals_a_plain_template_matcher_and_finds_the_refillings(spark, tmp_path):
+    rng = random.Random(0)
+    questions = [template_matcher.question(rng) for _ in range(40)]
+    questions += [f"{questions[0]} {other}" for other in questions[1:6]] + questions[6:10]
+    items = [(n, template_matcher.filled(rng, ask)) for n, ask in enumerate(questions)]
+    refilled = [template_matcher.filled(rng, ask) for ask in questions * 4]
+    muddled = [template_matcher.filled(rng, ask, consistent=False) for ask in questions * 2]
+    cut = [text[rng.randrange(len(text)) :] for text in refilled[:50] + [*dict(items).values()]]
+    texts = [f"{prose(n, n % 9)} {text} {prose(-n, 3)}" for n, text in enumerate(refilled + muddled)]
+    texts += cut
+    corpus(spark, texts).write.parquet(table_path(tmp_path, "documents"))
+    frame(spark, BENCHMARK, items).write.parquet(table_path(tmp_path, "benchmark"))
+
+    documents = materialize(queries.benchmark_leaks(spark, str(tmp_path), str(tmp_path)))
+    members = spark.read.parquet(str(tmp_path / "item_classes"))
+    found = credited(Leaks(documents, members), "matched_words", "verbatim")
+    assert found == list(template_matcher.leaks(texts, items))
+    recalled = [n % len(questions) in quoted for n, quoted, _, _ in found[: len(refilled)]]
+    assert all(recalled)
 
 
 def test_words_of_any_script():

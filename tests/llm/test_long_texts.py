@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pairomics.llm import decontamination, mixing, simhash, toxicity
+from pairomics.llm import decontamination, mixing, simhash, templates, toxicity
 from pairomics.llm.arrays import BLOCK_BYTES
 from pairomics.llm.token_counts import token_counts
 from pairomics.llm.words import Words
@@ -21,7 +21,8 @@ from tests.llm.test_token_counts import PIECES, VOCABULARY, library_count
 
 LEXICON = toxicity.Lexicon(np.sort(Words(["the 語"]).hashes), np.array([3.0, 4.0]), -0.7)
 
-TEXTS = st.lists(st.sampled_from([*PIECES, " the", " Ann", " 1.5", " km", " x"]), max_size=60)
+SLOT_WORDS = [" Ann", " Jo van Dam", " Dr.", " 1.5", " hundred and six", " km", " per"]
+TEXTS = st.lists(st.sampled_from([*PIECES, *SLOT_WORDS, " the", " x"]), max_size=60)
 BLOCKS = st.lists(TEXTS.map("".join), max_size=3)
 
 
@@ -46,13 +47,16 @@ def term_counts(block):
 
 
 def readings(block):
-    batch = pa.record_batch({"doc": np.arange(len(block)), "text": block})
-    return decontamination._readings([batch], window=3)
+    return templates.readings(block, window=3)
 
 
 def windows(block):
-    described = (found.describe(docs, *found.windows(3), 3) for docs, found in readings(block))
-    return {str(row) for batch in described for row in batch.to_pylist()}
+    described = (
+        pa.table({"doc": reading.owner[starts], **reading.describe(starts, keys, 3)})
+        for reading in readings(block)
+        for starts, keys in [reading.windows(3)]
+    )
+    return sorted(str(row) for table in described for row in table.to_pylist())
 
 
 @pytest.mark.parametrize("compute", [mixing._count_words, toxic_segments, term_counts, windows])
@@ -101,4 +105,4 @@ def test_a_question_across_a_cut_is_found_whole(spark):
     text = f"{prose(2, BLOCK_BYTES // 5)[: BLOCK_BYTES - 90]} {question} {prose(3, 50)}"
     benchmark = frame(spark, "item_id bigint, text string", [(7, question)])
     found = decontamination.find_leaks(corpus(spark, [text]), benchmark)
-    assert rows(found, "item_ids", "matched_words") == [([7], 30)]
+    assert rows(found.documents, "item_ids", "matched_words") == [([7], 30)]
