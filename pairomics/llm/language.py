@@ -7,11 +7,15 @@ The counts are frozen, so the sum of these costs is a text's exact code length i
 
 A node of a tree is a byte with its context, packed into one integer that is called a gram: nine
 bits per byte, oldest first, each holding the byte plus one so that the gram shows its own length.
+
+The trees stay in a stored table. As many as fit in a shard are broadcast for one scan of the texts,
+and only each shard's best guess is shuffled to meet the others.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairomics.functions.expressions import summarize
+from pairomics.functions.expressions import array_of, summarize
 from pairomics.llm.arrays import (
     BLOCK_BYTES,
     byte_buffer,
@@ -30,8 +34,8 @@ from pairomics.llm.arrays import (
     sum_between,
     utf8,
 )
+from pairomics.llm.documents import KEY, keyed
 from pairomics.operators.ranking import top_k
-from pairomics.operators.skew import split_by_size
 from pairomics.session import spread
 from pairomics.settings import InvalidInput
 from pairomics.workspace import materialize
@@ -39,6 +43,7 @@ from pairomics.workspace import materialize
 UNDETERMINED = "und"
 MAX_LANGUAGES = 10_000
 
+_GUESS = "struct<total: double, lang: string, bits: double, mass: double>"
 _SYMBOL_BITS = 9
 _MAX_ORDER = 63 // _SYMBOL_BITS - 1
 
@@ -54,24 +59,34 @@ class ContextTree(NamedTuple):
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A context tree per language, and the bits that it takes to name that language."""
+    """The stored ``nodes`` of all context trees, and the bits that it takes to name each language.
+
+    ``shards`` list the languages whose trees are held in memory together.
+    """
 
     order: int
-    languages: list[str]
-    prior_bits: list[float]
-    trees: list[ContextTree]
+    nodes: DataFrame
+    prior_bits: dict[str, float]
+    shards: list[list[str]]
+
+    def trees(self, languages: list[str]) -> list[ContextTree]:
+        number = F.expr(f"int(array_position({array_of(languages)}, lang)) - 1 AS number")
+        nodes = self.nodes.where(F.col("lang").isin(languages)).select(number, "gram", "n")
+        number, grams, counts = map(np.asarray, nodes.toArrow().sort_by("gram").columns)
+        return [build_tree(grams[number == n], counts[number == n]) for n in range(len(languages))]
 
 
 def fit_languages(
-    docs: DataFrame, order: int = 4, sample_rows: int = 1000, max_nodes: int = 2_000_000
+    docs: DataFrame, order: int = 4, sample_rows: int = 1000, shard_nodes: int = 4_000_000
 ) -> LanguageModel:
     """Learn contexts of up to ``order`` bytes from ``text`` and ``lang``.
 
     Each language is fitted on ``sample_rows`` of its distinct texts, read whole and chosen by their
     hash, or on all if it has fewer. Copies count only for the prior, which is a language's share of
     the rows. Rows without language or text are ignored.
-    The trees share ``max_nodes`` nodes evenly and keep their most frequent ones, which bounds the
-    model at 32 bytes a node.
+
+    Trees are kept whole. ``shard_nodes`` bounds how many nodes, of 32 bytes each, are broadcast at
+    once. It affects no result, but a single tree that is larger is refused.
     """
     if not 0 <= order <= _MAX_ORDER:
         raise InvalidInput(f"the context length must lie between 0 and {_MAX_ORDER}")
@@ -82,8 +97,6 @@ def fit_languages(
     sizes = dict(totals.select("lang", "size").take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise InvalidInput(f"the column lang holds more than {MAX_LANGUAGES} languages")
-    if not sizes:
-        return LanguageModel(order, [], [], [])
 
     # Distinct draws are even over all 64-bit values, so the scan need keep only the lowest few.
     lowest = f"(draw / pow(2, 64) + 0.5) * texts <= {2 * sample_rows + 100}"
@@ -93,18 +106,21 @@ def fit_languages(
         lambda batches: _count_grams(batches, order), "lang string, gram bigint, n bigint"
     )
     counts = materialize(summarize(counted, ["lang", "gram"], n="sum(n)"))
-    share = max(max_nodes // len(sizes), 1)
-    kept, oversized = split_by_size(counts, ["lang"], share)
-    if oversized is not None:
-        # A gram is never more frequent than its shorter forms, so this cut leaves a proper tree.
-        kept = kept.union(top_k(oversized, ["lang"], [F.desc("n"), "gram"], share).drop("rank"))
-    nodes = kept.toArrow()
+    prior_bits = {lang: math.log2(sum(sizes.values()) / sizes[lang]) for lang in sorted(sizes)}
+    return LanguageModel(order, counts, prior_bits, _shards(counts, shard_nodes))
 
-    languages = sorted(sizes)
-    tables = (nodes.filter(pc.field("lang") == lang).sort_by("gram") for lang in languages)
-    trees = [build_tree(np.asarray(table["gram"]), np.asarray(table["n"])) for table in tables]
-    prior_bits = [math.log2(sum(sizes.values()) / sizes[lang]) for lang in languages]
-    return LanguageModel(order, languages, prior_bits, trees)
+
+def _shards(counts: DataFrame, shard_nodes: int) -> list[list[str]]:
+    shards, room = [], 0
+    for lang, nodes in sorted(counts.groupBy("lang").count().collect()):
+        if nodes > shard_nodes:
+            raise InvalidInput(f"the tree of {lang} needs shard_nodes of {nodes}, or a lower order")
+        if nodes > room:
+            shards.append([])
+            room = shard_nodes
+        shards[-1].append(lang)
+        room -= nodes
+    return shards
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -114,27 +130,42 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     equals the first by name. A text that is null or has no letter gets ``und``, a score of 0 and no
     code length, as does every text if the model knows no language. An empty table gives no rows.
     """
-    order, languages, prior_bits = model.order, model.languages, model.prior_bits
-    trees = docs.sparkSession.sparkContext.broadcast([tuple(tree) for tree in model.trees])
+    if not model.shards:
+        return _reported(docs.select("doc_id", F.lit(None).cast(f"array<{_GUESS}>").alias("guesses")))
+    rows = spread(keyed(docs, "doc_id").drop("row"), *KEY)
+    guesses = reduce(DataFrame.union, (_guesses(rows, model, shard) for shard in model.shards))
+    return _reported(summarize(guesses, [*KEY, "doc_id"], guesses="sort_array(collect_list(guess))"))
+
+
+def _guesses(rows: DataFrame, model: LanguageModel, languages: list[str]) -> DataFrame:
+    """The best of some languages for each row. ``mass`` is their joint chance relative to its own."""
+    order, prior_bits = model.order, [model.prior_bits[lang] for lang in languages]
+    trees = rows.sparkSession.sparkContext.broadcast(list(map(tuple, model.trees(languages))))
 
     def predict(texts: pa.Array) -> pa.Array:
         bits = code_lengths(texts, [ContextTree(*tree) for tree in trees.value], order)
         total = bits + prior_bits
-        best = total.argmin(axis=1)
+        best, least = total.argmin(axis=1), total.min(axis=1)
         return struct_of(
+            total=least,
             lang=pa.array(languages).take(best),
-            score=1 / np.exp2(total.min(axis=1, keepdims=True) - total).sum(axis=1),
             bits=bits[np.arange(len(best)), best],
+            mass=np.exp2(least[:, None] - total).sum(axis=1),
         )
 
-    result = "struct<lang: string, score: double, bits: double>"
-    guess = map_texts(predict, result) if languages else F.lit(None).cast(result)
-    rows = spread(docs.select("doc_id", "text"), "doc_id")
-    return rows.withColumn("guess", F.when(F.col("text").rlike(r"\p{L}"), guess)).selectExpr(
+    guess = F.when(F.col("text").rlike(r"\p{L}"), map_texts(predict, _GUESS)).alias("guess")
+    stored = materialize(rows.select(*KEY, "doc_id", guess))
+    trees.destroy()
+    return stored
+
+
+def _reported(guessed: DataFrame) -> DataFrame:
+    mass = "aggregate(guesses, 0D, (mass, g) -> mass + g.mass * pow(2, guesses[0].total - g.total))"
+    return guessed.selectExpr(
         "doc_id",
-        f"coalesce(guess.lang, '{UNDETERMINED}') AS lang_pred",
-        "coalesce(guess.score, 0D) AS score",
-        "guess.bits AS code_bits",
+        f"coalesce(get(guesses, 0).lang, '{UNDETERMINED}') AS lang_pred",
+        f"coalesce(try_divide(1, {mass}), 0D) AS score",
+        "get(guesses, 0).bits AS code_bits",
     )
 
 

@@ -6,7 +6,8 @@ import pytest
 
 from pairomics.llm import queries
 from pairomics.llm.language import code_lengths, fit_languages, identify_languages
-from tests.helpers import frame, rows
+from pairomics.settings import InvalidInput
+from tests.helpers import assert_same_rows, frame, rows
 from tests.llm.corpora import DOCUMENTS, by_id, column_by_id, corpus, prose
 
 LETTERS = {"aa": "aeilmnst", "bb": "aeoüßkrz", "cc": "дежзик"}
@@ -41,21 +42,37 @@ def test_code_lengths_equal_those_of_a_sequential_coder(spark, monkeypatch, orde
     monkeypatch.setattr("pairomics.llm.language.BLOCK_BYTES", 101)
     model = fit_languages(frame(spark, DOCUMENTS, TRAINING), order)
     texts = [text.encode() for text in ("", "a", TRAINING[0][1], prose(50, 30), "\0ü\0 😀 tал")]
-    found = code_lengths(pa.array(texts), model.trees, order)
-    for column, lang in enumerate(model.languages):
+    found = code_lengths(pa.array(texts), model.trees([*LETTERS]), order)
+    for column, lang in enumerate(LETTERS):
         training = [text.encode() for _, text, own in TRAINING if own == lang]
         expected = [sequential_code_length(training, text, order) for text in texts]
         assert found[:, column] == pytest.approx(expected)
 
 
-def test_a_pruned_tree_is_still_a_distribution(spark):
-    model = fit_languages(frame(spark, DOCUMENTS, TRAINING), 3, sample_rows=2, max_nodes=300)
-    assert [len(tree.grams) for tree in model.trees] == [100] * 3
+def test_a_tree_is_a_distribution(spark):
+    model = fit_languages(frame(spark, DOCUMENTS, TRAINING), 3, sample_rows=2)
     texts = [b"a e", *(b"a e" + bytes([byte]) for byte in range(256))]
-    bits = code_lengths(pa.array(texts), model.trees, 3)
+    bits = code_lengths(pa.array(texts), model.trees([*LETTERS]), 3)
     assert (2 ** (bits[0] - bits[1:])).sum(axis=0) == pytest.approx([1, 1, 1])
 
 
+def test_fifty_whole_trees_are_scored_a_shard_at_a_time(spark):
+    training = {f"l{n:02}": prose(n, 60, "abcdef") for n in range(50)}
+    docs = frame(spark, DOCUMENTS, [(0, text, lang) for lang, text in training.items()])
+    model = fit_languages(docs, shard_nodes=12_000)
+    assert len(model.shards) > 2
+
+    texts, expected = [prose(100 + n, 1 + n, "abcdef") for n in range(6)], []
+    for n, text in enumerate(texts):
+        coded = ((own.encode(), lang) for lang, own in training.items())
+        bits = sorted((sequential_code_length([own], text.encode(), 4), lang) for own, lang in coded)
+        least, best = bits[0]
+        expected.append((n, best, 1 / sum(2 ** (least - other) for other, _ in bits), least))
+    assert_same_rows(rows(identify_languages(corpus(spark, texts), model)), expected)
+    with pytest.raises(InvalidInput, match="shard_nodes"):
+        fit_languages(docs, shard_nodes=100)
+
+
 def test_texts_without_letters_are_undetermined_and_ties_go_to_the_first_name(spark):
     model = fit_languages(frame(spark, DOCUMENTS, [(0, "ab", "y"), (1, "ab", "x"), (2, "ab")]))
     found = identify_languages(corpus(spark, [None, "", "12 ?!", "1 語"]), model)
@@ -73,9 +90,10 @@ def test_a_group_of_copies_counts_for_the_prior_and_leaves_the_sample_whole(spar
     drawn = docs.where("lang = 'aa'").selectExpr("xxhash64(text)", "text").collect()
     sample = [text.encode() for _, text in sorted(drawn)[:sample_rows]]
     text = prose(301, 50).encode()
-    found = code_lengths(pa.array([text]), model.trees, 0)[0, 0]
+    found = code_lengths(pa.array([text]), model.trees(["aa"]), 0)[0, 0]
     assert found == pytest.approx(sequential_code_length(sample, text, 0))
-    assert model.prior_bits == pytest.approx([math.log2(100_301 / n) for n in (100_300, 1)])
+    expected = {"aa": math.log2(100_301 / 100_300), "bb": math.log2(100_301)}
+    assert model.prior_bits == pytest.approx(expected)
 
 
 def test_the_whole_text_decides(spark):
