@@ -3,17 +3,15 @@
 Equal strings hold the same first trigger (see :mod:`pairomics.llm.prefix_free`), so the order can
 be sharded by trigger, and most of it never needs to be built:
 
-1. Phrases travel to their trigger's shard as hashes. One whose context, meaning all bytes that its
-   strings cover, has occurred before starts only repeats. One whose trigger has no other context
-   starts none. The rest are open.
-2. Open phrases fetch their bytes and meet again. The suffix arrays of their dictionary and parse
-   put their positions in corpus order, where equal strings are neighbours and the first can be
-   picked.
-3. Every document cuts out the strings that were not first.
-
-The more repetitive a corpus is, the more of it the first step settles. A trigger is sent once per
-batch however frequent it is, and the strings of one with too many contexts are shared out singly.
-Triggers, and the contexts and such strings of each, are told apart by 64-bit hashes.
+1. Triggers travel to their shards as hashes. A phrase whose trigger occurs nowhere else starts no
+   repeat. All others are suspects, so a collision of hashes costs work but changes no result.
+2. Suspects fetch their context, meaning all bytes that their strings cover, and the distinct ones
+   enter the dictionary. Its suffix array and that of the parse put their positions in corpus order,
+   where equal strings are neighbours and the first can be picked.
+3. Every document cuts out the suspected strings that this order did not show to be first.
+
+A trigger with too many phrases for one task is first ordered in runs, wherever they fall. The runs
+are then merged in ranges of the order, each in a task of its own and by the same suffix arrays.
 """
 
 from collections.abc import Iterator
@@ -32,6 +30,8 @@ from pairomics.llm.arrays import (
     blocks,
     byte_buffer,
     changes,
+    from_buffer,
+    ranges,
     scrambled,
     true_runs,
 )
@@ -45,20 +45,19 @@ MAX_CONTEXTS = 4096
 
 _PHRASES_AT_ONCE = 2**18
 _CONTEXTS_AT_ONCE = 2048
-_FRESH, _OPEN, _REPEAT = range(3)
 _PHRASE = np.dtype(
     [
         ("trigger", "<i8"),
-        ("context", "<i8"),
         ("doc", "<i8"),
         ("copy", "<i8"),
         ("start", "<i4"),
         ("count", "<i4"),
-        ("verdict", "u1"),
+        ("shared", "?"),
     ]
 )
 _PLACE = [*KEY, "start"]
-_RUN = "doc bigint, copy bigint, start int, count int"
+_RUN = "doc bigint, copy bigint, start int, count int, trigger bigint"
+_CONTEXT = f"{_RUN}, context binary"
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 
@@ -82,10 +81,11 @@ def remove_repeats(
 
     # Both joins below read the same shuffle of the texts, as long as they read the same columns.
     texts = texts.repartition(*KEY)
-    few, many = split_by_size(suspects.where("trigger IS NOT NULL"), ["trigger"], max_contexts)
-    firsts = _firsts_by_suffix_order(_fetch(texts, few, length), length)
+    few, many = split_by_size(suspects, ["trigger"], max_contexts)
+    entries = _dictionary(_fetch(texts, few, length).repartition("trigger"))
+    firsts = _firsts(entries, "trigger", length).select(*_PLACE, "count")
     if many is not None:
-        firsts = firsts.union(_firsts_by_string(_fetch(texts, many, length), length))
+        firsts = firsts.union(_firsts_in_ranges(_dictionary(_fetch(texts, many, length)), length))
 
     signed = suspects.drop("trigger").withColumn("sign", F.lit(1))
     marks = _per_document(signed.union(firsts.withColumn("sign", F.lit(-1))), "sign")
@@ -101,7 +101,7 @@ def _per_document(runs: DataFrame, extra: str) -> DataFrame:
 
 
 def _suspects(texts: DataFrame, length: int) -> DataFrame:
-    """The runs of positions that start repeats or, if they have a ``trigger``, may do so."""
+    """The runs of positions whose ``trigger`` also ends another phrase."""
     size = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
     expected_phrases = 3 * size // trigger_width(length)
     tasks = parallelism(texts)
@@ -112,7 +112,7 @@ def _suspects(texts: DataFrame, length: int) -> DataFrame:
         shared = shared.sortWithinPartitions(*KEY)
     send = partial(_send_phrases, length=length, shards=shards)
     parcels = shared.mapInArrow(send, "shard int, phrases binary").repartitionById(tasks, "shard")
-    return parcels.groupBy("shard").applyInArrow(_judge_shard, f"{_RUN}, trigger bigint")
+    return parcels.groupBy("shard").applyInArrow(_judge_shard, _RUN)
 
 
 def _send_phrases(
@@ -138,7 +138,6 @@ def _hashed_phrases(batch: pa.RecordBatch, length: int) -> Iterator[np.ndarray]:
         hashes = SpanHashes(scrambled(np.arange(256)).take(block))
         phrases = np.zeros(len(owner), _PHRASE)
         phrases["trigger"] = hashes(trigger, trigger + trigger_width(length))
-        phrases["context"] = hashes(start, start + count + length - 1)
         phrases["start"], phrases["count"] = begin + start - offsets[owner], count
         for column in KEY:
             phrases[column] = np.asarray(batch[column])[owner]
@@ -146,30 +145,22 @@ def _hashed_phrases(batch: pa.RecordBatch, length: int) -> Iterator[np.ndarray]:
 
 
 def _judged(phrases: np.ndarray) -> np.ndarray:
-    """Sort phrases by trigger, and raise their verdicts by what they show about each other."""
-    keys = ["trigger", "context", *_PLACE]
-    phrases = phrases.take(np.lexsort([phrases[key].copy() for key in reversed(keys)]))
-    new_trigger, new_context = changes(phrases["trigger"]), changes(phrases["context"])
-    group = np.cumsum(new_trigger) - 1
-    branches = np.bincount(group, (new_context & ~new_trigger) | (phrases["verdict"] == _OPEN))
-    if_first = np.where(branches[group] > 0, _OPEN, _FRESH)
-    verdict = np.where(new_trigger | new_context, if_first, _REPEAT)
-    phrases["verdict"] = np.maximum(phrases["verdict"], verdict)
+    """Sort phrases by trigger, and mark those that share theirs."""
+    phrases = phrases.take(np.argsort(phrases["trigger"], kind="stable"))
+    again = ~changes(phrases["trigger"])
+    phrases["shared"] |= again | np.roll(again, -1)
     return phrases
 
 
 def _parcels(phrases: np.ndarray, shards: int) -> pa.RecordBatch:
-    """One phrase per trigger goes to that trigger's shard. The rest have a verdict already, and go
-    by their context, where they may still meet an earlier copy.
+    """One phrase per trigger goes to that trigger's shard. The rest are known suspects already, and
+    are dealt out evenly.
 
     A parcel holds the first bytes of all its phrases, then the second and so on, to compress well.
     """
     phrases = _judged(phrases)
-    repeat = phrases["verdict"] == _REPEAT
-    firsts, repeats = phrases[~repeat], _joined(phrases[repeat])
-    address = np.where(changes(firsts["trigger"]), firsts["trigger"], firsts["context"])
-    anywhere = np.arange(len(repeats))
-    phrases, shard = np.append(firsts, repeats), np.append(address, anywhere) % shards
+    anywhere = np.arange(len(phrases))
+    shard = np.where(changes(phrases["trigger"]), phrases["trigger"], anywhere) % shards
     order = np.argsort(shard)
     shard, rows = shard[order], phrases.take(order).view(np.uint8).reshape(-1, _PHRASE.itemsize)
     starts = np.flatnonzero(changes(shard))
@@ -178,25 +169,11 @@ def _parcels(phrases: np.ndarray, shards: int) -> pa.RecordBatch:
     return pa.record_batch(columns, names=["shard", "phrases"])
 
 
-def _joined(repeats: np.ndarray) -> np.ndarray:
-    """Let the first of adjacent phrases stand for them all."""
-    repeats = repeats.take(np.lexsort([repeats[key] for key in reversed(_PLACE)]))
-    # This stays the same for as long as each phrase starts where the one before it ends.
-    gaps = repeats["start"] - np.cumsum(repeats["count"]) + repeats["count"]
-    heads = np.flatnonzero(changes(repeats["doc"]) | changes(repeats["copy"]) | changes(gaps))
-    joined = repeats.take(heads)
-    joined["count"] = np.add.reduceat(repeats["count"], heads)
-    return joined
-
-
 def _judge_shard(parcels: pa.Table) -> pa.Table:
     packed = (np.frombuffer(parcel, np.uint8) for parcel in parcels["phrases"].to_pylist())
     planes = np.hstack([parcel.reshape(_PHRASE.itemsize, -1) for parcel in packed])
     phrases = _judged(planes.T.ravel().view(_PHRASE))
-    phrases = phrases[phrases["verdict"] != _FRESH]
-    trigger = pa.array(phrases["trigger"].copy(), mask=phrases["verdict"] == _REPEAT)
-    runs = {key: phrases[key].copy() for key in [*_PLACE, "count"]}
-    return pa.table({**runs, "trigger": trigger})
+    return pa.table({key: phrases[key][phrases["shared"]] for key in [*_PLACE, "count", "trigger"]})
 
 
 def _fetch(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
@@ -209,31 +186,45 @@ def _fetch(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
             wanted = wanted.append_column("owner", batch["runs"].value_parent_indices())
             for part in wanted.to_batches(_CONTEXTS_AT_ONCE):
                 begins = offsets[part["owner"]] + part["start"]
-                ends = begins + part["count"] + (length - 1)
-                contexts = [data[begin:end].tobytes() for begin, end in zip(begins, ends)]
                 columns = {key: batch[key].take(part["owner"]) for key in KEY}
                 columns |= {name: part[name] for name in ("start", "count", "trigger")}
-                yield pa.record_batch({**columns, "context": pa.array(contexts, pa.binary())})
+                contexts = _contexts(data, begins, np.asarray(part["count"]), length)
+                yield pa.record_batch({**columns, "context": contexts})
 
     asked = texts.join(_per_document(runs, "trigger"), KEY)
-    return asked.mapInArrow(cut_contexts, f"{_RUN}, trigger bigint, context binary")
+    return asked.mapInArrow(cut_contexts, _CONTEXT)
+
+
+def _contexts(data: np.ndarray, begins: np.ndarray, counts: np.ndarray, length: int) -> pa.Array:
+    sizes = counts + (length - 1)
+    return from_buffer(data[ranges(begins, sizes)], np.append(0, np.cumsum(sizes))).cast(pa.binary())
+
+
+def _dictionary(contexts: DataFrame) -> DataFrame:
+    """The contexts that differ in their bytes, each at its first place."""
+    first = "min(struct(doc, copy, start, count))"
+    entries = summarize(contexts, ["trigger", "context"], first=first)
+    return entries.select("first.*", "trigger", "context")
 
 
-def _firsts_by_suffix_order(contexts: DataFrame, length: int) -> DataFrame:
-    """The runs of positions whose strings start nowhere earlier."""
+def _firsts(contexts: DataFrame, group: str, length: int, whole_groups: bool = True) -> DataFrame:
+    """The runs of positions whose strings start nowhere earlier in their ``group`` and task.
+
+    Without ``whole_groups``, a bounded part of a group is ordered at a time.
+    """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = []
         for part in chain.from_iterable(pa.table(b).to_batches(_CONTEXTS_AT_ONCE) for b in batches):
             rows = pa.concat_batches([*unfinished, part])
-            last_group = np.flatnonzero(changes(np.asarray(rows["trigger"])))[-1]
-            unfinished = [rows[last_group:]]
-            if last_group:
-                yield _first_runs(rows[:last_group], length)
-        for rows in unfinished:
+            done = rows[group].index(rows[group][-1]).as_py() if whole_groups else len(rows)
+            unfinished = [rows[done:]]
+            if done:
+                yield _first_runs(rows[:done], length)
+        for rows in filter(len, unfinished):
             yield _first_runs(rows, length)
 
-    return contexts.repartition("trigger").sortWithinPartitions("trigger").mapInArrow(search, _RUN)
+    return contexts.sortWithinPartitions(group).mapInArrow(search, _CONTEXT)
 
 
 def _first_runs(contexts: pa.RecordBatch, length: int) -> pa.RecordBatch:
@@ -246,19 +237,22 @@ def _first_runs(contexts: pa.RecordBatch, length: int) -> pa.RecordBatch:
     owner = np.searchsorted(offsets, begins, side="right") - 1
     start = np.asarray(contexts["start"])[owner] + begins - offsets[owner]
     runs = {"start": start.astype(np.int32), "count": (ends - begins).astype(np.int32)}
-    return pa.record_batch({**{key: contexts[key].take(owner) for key in KEY}, **runs})
-
-
-def _firsts_by_string(contexts: DataFrame, length: int) -> DataFrame:
-    """The same for triggers that are too common for one task, string by string."""
-    strings = contexts.selectExpr("*", "explode(sequence(0, count - 1)) AS step").selectExpr(
+    runs["trigger"] = contexts["trigger"].take(owner)
+    runs["context"] = _contexts(data, begins, ends - begins, length)
+    return pa.record_batch({key: contexts[key].take(owner) for key in KEY} | runs)
+
+
+def _firsts_in_ranges(entries: DataFrame, length: int) -> DataFrame:
+    """The same for triggers that span tasks. A run sends each string once, so none is crowded."""
+    runs = _firsts(entries, "trigger", length, whole_groups=False)
+    strings = runs.selectExpr("*", "explode(sequence(0, count - 1)) AS step").selectExpr(
+        *KEY,
+        "start + step AS start",
+        "1 AS count",
         "trigger",
-        f"xxhash64(substring(context, step + 1, {length})) AS string",
-        "struct(doc, copy, start + step AS start) AS place",
-    )
-    return summarize(strings, ["trigger", "string"], first="min(place)").selectExpr(
-        "first.*", "1 AS count"
+        f"substring(context, step + 1, {length}) AS context",
     )
+    return _firsts(strings.repartitionByRange("context"), "context", length).select(*_PLACE, "count")
 
 
 def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
