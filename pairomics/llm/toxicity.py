@@ -6,39 +6,39 @@ segments of these scores (Ruzzo and Tompa, 1999). In clean text of ``n`` words,
 reach a score ``s`` is about ``K n exp(-lambda s)`` (Karlin and Altschul, 1990), so a segment is a
 significant passage if less than one such is expected. A document's evidence is the sum of its
 passages' surprise, and a logistic curve turns that into a probability. Both the extreme-value law
-and the curve are fitted on documents that the word scores have not seen.
+and the curve are fitted by cross-validation, on documents that the word scores have not seen, and the
+same folds choose how clearly a term must lean to be marked.
 """
 
 import math
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from pairomics.functions.expressions import summarize
-from pairomics.llm.arrays import SpanHashes, blocks, changes, look_up, map_texts, struct_of, utf8
+from pairomics.functions.expressions import array_of, derive, summarize
+from pairomics.llm.arrays import blocks, changes, look_up, map_texts, struct_of
+from pairomics.llm.training_sample import labelled_sample
 from pairomics.llm.words import Words, word_stretches
-from pairomics.operators.ranking import top_k
-from pairomics.session import spread
+from pairomics.session import parallelism, spread
+from pairomics.settings import InvalidInput
 from pairomics.workspace import materialize
 
 THRESHOLD = 0.7
 
+MAX_TERMS = 1_000_000
+"""A sample in which more terms than this lean significantly is refused."""
+
 _STEM_LENGTHS = range(3, 8)
 _FOLDS = 5
-_FAMILY_SHINGLE = 5
 
 # The prior is worth one occurrence of a term, shared between the classes as all terms are.
 _PRIOR = 1.0
-# A term counts if it is this much likelier in toxic text, at this likelihood-ratio statistic.
-_MIN_LOG_ODDS = 2.5
-_MIN_SIGNIFICANCE = 16.0
 # Even where marked terms are very rare, a passage must end somewhere.
 _MAX_PLAIN_SCORE = -0.01
 
@@ -46,6 +46,17 @@ _PASSAGE = pa.struct({"start": pa.int64(), "end": pa.int64(), "e_value": pa.floa
 _PASSAGES_TYPE = "array<struct<start: bigint, end: bigint, e_value: double>>"
 
 
+class Cutoff(NamedTuple):
+    """A term is marked from these ``log_odds`` and this likelihood-ratio statistic on."""
+
+    log_odds: float
+    significance: float
+
+
+CUTOFFS = [Cutoff(*pair) for pair in product((1.5, 2.0, 2.5, 3.0, 3.5), (8.0, 16.0, 32.0))]
+"""What cross-validation chooses from. The first marks all terms that any other does."""
+
+
 class Lexicon(NamedTuple):
     """The log-odds of the sorted hashes of marked ``terms``, and those of any ``plain`` word."""
 
@@ -53,6 +64,10 @@ class Lexicon(NamedTuple):
     log_odds: np.ndarray
     plain: float
 
+    def scores(self, terms: np.ndarray) -> np.ndarray:
+        """The highest log-odds in each row of terms, or 0 if none is marked."""
+        return look_up(self.terms, self.log_odds, terms, default=0.0).max(axis=1)
+
 
 class Segment(NamedTuple):
     """The code points from ``start`` to ``end`` of a block's ``text``, and their words' score."""
@@ -78,40 +93,33 @@ class Tail(NamedTuple):
 class ToxicityModel:
     """Word scores, the law of their segments, and the line from evidence to log-odds."""
 
+    cutoff: Cutoff
     lexicon: Lexicon
     tail: Tail
     intercept: float
     slope: float
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, sample_rows: int = 30_000, max_terms: int = 200_000
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 30_000) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
     The model is fitted on the whole texts of at most ``sample_rows`` labelled ids, chosen by hash,
-    and holds at most ``max_terms`` terms. Null ids and labels are ignored, an id with both labels
-    is toxic, and a group of copies or near copies counts once. Without any labels, nothing is
-    toxic.
+    and keeps every term that passes the cutoff with the least cross-validated log loss. Null ids
+    and labels are ignored, an id with both labels is toxic, and a group of copies or near copies
+    counts once. Without any labels, nothing is toxic.
     """
-    sample = materialize(_sample(docs, labels, sample_rows))
-    counted = sample.mapInArrow(_count_terms, "term bigint, cell bigint, n bigint")
-    cells = {f"n{cell}": f"sum(if(cell = {cell}, n, 0))" for cell in range(2 * _FOLDS)}
-    counts = materialize(summarize(counted, ["term"], **cells))
-    totals = np.reshape(counts.selectExpr(*(f"nvl(sum({n}), 0)" for n in cells)).first(), (-1, 2))
-
-    clean, toxic = (f"({' + '.join(list(cells)[label::2])})" for label in (0, 1))
-    share = _toxic_share(totals.sum(axis=0))
-    excess = F.expr(f"({toxic} - {share} * ({toxic} + {clean})) / sqrt({toxic} + {clean})")
-    leaning = counts.where(f"{toxic} > 1").where(excess > 0)
-    table = leaning.orderBy(excess.desc(), "term").limit(max_terms).toArrow().sort_by("term")
-    terms = np.asarray(table["term"])
-    by_fold = np.array([table[n] for n in cells]).reshape(_FOLDS, 2, len(terms))
+    sample = derive(labelled_sample(docs, labels, "toxic", sample_rows), fold=f"pmod(draw, {_FOLDS})")
+    sample = materialize(sample.repartition(parallelism(sample), "draw"))
+    terms, by_fold, totals = _leaning_terms(sample)
+    counts, total = by_fold.sum(axis=0), totals.sum(axis=0)
+    unseen = [_lexicons(terms, counts - n, total - t) for n, t in zip(by_fold, totals)]
 
-    all_counts, all_totals = by_fold.sum(axis=0), totals.sum(axis=0)
-    unseen = [_lexicon(terms, all_counts - n, all_totals - t) for n, t in zip(by_fold, totals)]
-    segments = _held_out_segments(sample, unseen).limit(sample_rows).toArrow()
-    return ToxicityModel(_lexicon(terms, all_counts, all_totals), *_calibrate(segments))
+    segments = materialize(_held_out_segments(sample, unseen))
+    tails = _tails(segments)
+    losses, curves = zip(*map(_logistic_curve, _evidence_counts(segments, tails)))
+    best = losses.index(min(losses))
+    lexicon = _lexicons(terms, counts, total)[best]
+    return ToxicityModel(CUTOFFS[best], lexicon, tails[best], *curves[best])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -134,7 +142,7 @@ def _judge(docs: DataFrame, model: ToxicityModel) -> Column:
     tail, intercept, slope = model.tail, model.intercept, model.slope
 
     def judge(texts: pa.Array) -> pa.Array:
-        n_words, segments = _segments(texts, Lexicon(*lexicon.value))
+        n_words, (segments,) = _segments(texts, Lexicon(*lexicon.value))
         evidence, passages = np.zeros(len(texts)), [[] for _ in range(len(texts))]
         for text, start, end, score in segments:
             if (surprise := tail.surprise(score, n_words[text])) > 0:
@@ -171,29 +179,31 @@ def maximal_segments(
     return [(first, last, high - low) for low, high, first, last, _ in found]
 
 
-def _segments(block: pa.Array, lexicon: Lexicon) -> tuple[np.ndarray, list[Segment]]:
-    """Each text's number of words, and all maximal segments. Only marked words are held for them.
+def _segments(block: pa.Array, *lexicons: Lexicon) -> tuple[np.ndarray, list[list[Segment]]]:
+    """Each text's number of words, and all maximal segments under each lexicon.
 
-    A word scores as the most telling of its terms.
+    A word scores as the most telling of its terms. Only the words that the first lexicon marks are
+    held, so it must have the terms of all others.
     """
     n_words, marked = np.zeros(len(block), np.int64), []
     for words in word_stretches(block):
         terms, word_of = _terms(words)
-        scores = look_up(lexicon.terms, lexicon.log_odds, terms, default=0.0).max(axis=1)[word_of]
-        at = np.flatnonzero(scores)
-        spans = np.column_stack([words.starts[at], words.ends[at]])
-        marked.append((words.owner[at], words.positions(at), scores[at], spans))
+        at = np.flatnonzero(lexicons[0].scores(terms)[word_of])
+        scores = np.column_stack([lexicon.scores(terms[word_of[at]]) for lexicon in lexicons])
+        places = [words.owner[at], words.positions(at), words.starts[at], words.ends[at]]
+        marked.append((np.column_stack(places), scores))
         n_words += np.diff(words.offsets)
+    places, scores = map(np.concatenate, zip(*marked))
+    scans = zip(scores.T, lexicons)
+    return n_words, [list(_scan(places[own > 0], own[own > 0], by.plain)) for own, by in scans]
+
 
-    owner, positions, scores, spans = map(np.concatenate, zip(*marked))
-    segments = []
-    for begin, end in pairwise([*np.flatnonzero(changes(owner)), len(owner)]):
-        places, (starts, ends) = positions[begin:end].tolist(), spans[begin:end].T
-        found = maximal_segments(places, scores[begin:end].tolist(), lexicon.plain)
-        for first, last, score in found:
-            span = starts[bisect_left(places, first)], ends[bisect_left(places, last)]
-            segments.append(Segment(owner[begin], *span, score))
-    return n_words, segments
+def _scan(places: np.ndarray, scores: np.ndarray, plain: float) -> Iterator[Segment]:
+    (owner, positions, starts, ends), scores = places.T.tolist(), scores.tolist()
+    for begin, end in pairwise([*np.flatnonzero(changes(places[:, 0])).tolist(), len(owner)]):
+        for first, last, score in maximal_segments(positions[begin:end], scores[begin:end], plain):
+            first, last = (bisect_left(positions, at, begin, end) for at in (first, last))
+            yield Segment(owner[begin], starts[first], ends[last], score)
 
 
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -206,26 +216,29 @@ def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.column_stack([words.hashes[example], *stems]), word_of
 
 
-def _sample(docs: DataFrame, labels: DataFrame, sample_rows: int) -> DataFrame:
-    """Training texts with ``toxic`` and ``fold``. Copies would make their words look telling."""
-    known = labels.where("doc_id IS NOT NULL AND int(toxic) IN (0, 1)")
-    chosen = summarize(known, ["doc_id"], toxic="max(int(toxic))")
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    texts = docs.select("doc_id", utf8().alias("text")).join(F.broadcast(chosen), "doc_id")
-    grouped = texts.withColumn("family", map_texts(_smallest_shingles, "bigint"))
-    distinct = top_k(grouped, ["family", "toxic"], [F.xxhash64("text")], 1)
-    return distinct.selectExpr("text", "toxic", f"pmod(family, {_FOLDS}) AS fold")
+def _leaning_terms(sample: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The terms that any cutoff marks, with or without any fold; their counts by fold and label;
+    and the totals of all terms there.
+    """
+    counted = sample.mapInArrow(_count_terms, "term bigint, cell bigint, n bigint")
+    cells = {f"n{cell}": f"sum(if(cell = {cell}, n, 0))" for cell in range(2 * _FOLDS)}
+    counts = materialize(summarize(counted, ["term"], **cells))
+    totals = np.reshape(counts.selectExpr(*(f"nvl(sum({n}), 0)" for n in cells)).first(), (-1, 2))
+
+    def by_fold(table: pa.Table | pa.RecordBatch) -> np.ndarray:
+        return np.array([table[n] for n in cells]).reshape(_FOLDS, 2, len(table))
 
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = by_fold(batch)
+            left_out = [(0, 0), *zip(n, totals)]
+            tests = (_leanings(n.sum(axis=0) - a, totals.sum(axis=0) - b) for a, b in left_out)
+            yield batch.filter(np.any([(test >= CUTOFFS[0]).all(axis=1) for test in tests], axis=0))
 
-def _smallest_shingles(texts: pa.Array) -> pa.Array:
-    """Each text's least hash of five words in a row, which its near copies are likely to share."""
-    least = np.full(len(texts), np.iinfo(np.int64).max)
-    for words in word_stretches(texts, overlap=_FAMILY_SHINGLE):
-        text_starts, text_ends = words.offsets[words.owner], words.offsets[words.owner + 1]
-        ends = np.minimum(np.arange(len(words.owner)) + _FAMILY_SHINGLE, text_ends)
-        starts = np.maximum(ends - _FAMILY_SHINGLE, text_starts)
-        np.minimum.at(least, words.owner, SpanHashes(words.hashes.view(np.uint64))(starts, ends))
-    return pa.array(least)
+    table = counts.mapInArrow(sift, counts.schema).limit(MAX_TERMS + 1).toArrow().sort_by("term")
+    if len(table) > MAX_TERMS:
+        raise InvalidInput(f"over {MAX_TERMS} terms lean towards toxic text; lower sample_rows")
+    return np.asarray(table["term"]), by_fold(table), totals
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -255,70 +268,102 @@ def _document_counts(block: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]
         yield terms[counted], n[counted]
 
 
-def _toxic_share(totals: np.ndarray) -> float:
-    return float((totals[1] + 1) / (totals.sum() + 2))
-
-
-def _lexicon(terms: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> Lexicon:
-    """Score terms from their counts in clean and toxic text, and the totals of all terms there."""
-    share = _toxic_share(totals)
-    shares = np.array([[1 - share], [share]])
+def _leanings(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Each term's log-odds and significance, from its counts in clean and in toxic text."""
+    shares = ((totals + 1) / (totals.sum() + 2))[:, None]
     clean, toxic = (counts + _PRIOR * shares) / shares
-    log_odds = np.log(toxic / clean)
     expected = shares * counts.sum(axis=0).clip(min=1)
     significance = 2 * (counts * np.log(counts.clip(min=1) / expected)).sum(axis=0)
-    marked = (log_odds >= _MIN_LOG_ODDS) & (significance >= _MIN_SIGNIFICANCE)
-    clean_rest, toxic_rest = 1 - counts[:, marked].sum(axis=1) / (totals + 1)
-    plain = min(math.log(toxic_rest / clean_rest), _MAX_PLAIN_SCORE)
-    return Lexicon(terms[marked], log_odds[marked], plain)
+    return np.column_stack([np.log(toxic / clean), significance])
 
 
-def _held_out_segments(sample: DataFrame, lexicons: list[Lexicon]) -> DataFrame:
-    """Each sample text's segment ``scores`` under the lexicon that was made without its fold."""
-    shared = sample.sparkSession.sparkContext.broadcast([tuple(lexicon) for lexicon in lexicons])
+def _lexicons(terms: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> list[Lexicon]:
+    """One for each of the ``CUTOFFS``."""
+    leanings, lexicons = _leanings(counts, totals), []
+    for cutoff in CUTOFFS:
+        marked = (leanings >= cutoff).all(axis=1)
+        clean_rest, toxic_rest = 1 - counts[:, marked].sum(axis=1) / (totals + 1)
+        plain = min(math.log(toxic_rest / clean_rest), _MAX_PLAIN_SCORE)
+        lexicons.append(Lexicon(terms[marked], leanings[marked, 0], plain))
+    return lexicons
+
+
+def _held_out_segments(sample: DataFrame, unseen: list[list[Lexicon]]) -> DataFrame:
+    """Each text's segment ``scores`` at each ``cutoff``, by lexicons made without its fold."""
+    shared = sample.sparkSession.sparkContext.broadcast([list(map(tuple, own)) for own in unseen])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for fold, lexicon in enumerate(shared.value):
+            for fold, lexicons in enumerate(shared.value):
                 rows = batch.filter(np.asarray(batch["fold"]) == fold)
-                for block in blocks(rows["text"]):
-                    n_words, segments = _segments(rows["text"][block], Lexicon(*lexicon))
-                    scores = [[] for _ in n_words]
-                    for segment in segments:
-                        scores[segment.text].append(segment.score)
-                    yield pa.record_batch(
-                        {
-                            "toxic": rows["toxic"][block],
-                            "n_words": n_words,
-                            "scores": pa.array(scores, pa.list_(pa.float64())),
-                        }
-                    )
-
-    segments = sample.mapInArrow(scan, "toxic int, n_words bigint, scores array<double>")
-    return segments.orderBy(F.xxhash64(*segments.columns))
-
-
-def _calibrate(segments: pa.Table) -> tuple[Tail, float, float]:
-    """Fit the tail to the segments of clean texts, and then the logistic curve to all texts."""
-    toxic, n_words = np.asarray(segments["toxic"]), np.asarray(segments["n_words"])
-    lists = segments["scores"].combine_chunks()
-    scores, owner = np.asarray(lists.flatten()), np.asarray(lists.value_parent_indices())
-
-    # Scores beyond the least possible one are exponential. True log-odds would decay at rate 1.
-    excess = scores[toxic[owner] == 0] - _MIN_LOG_ODDS
-    decay = (len(excess) + 1) / (excess.sum() + 1)
-    rate = (len(excess) + 1) / (n_words[toxic == 0].sum() + 1)
-    tail = Tail(float(decay), math.log(rate) + float(decay) * _MIN_LOG_ODDS)
-
-    evidence = np.bincount(owner, tail.surprise(scores, n_words[owner]).clip(min=0), len(toxic))
-    inputs = np.column_stack([np.ones(len(toxic)), np.log1p(evidence)])
+                for block in (rows[part] for part in blocks(rows["text"])):
+                    yield from _segment_scores(block, [Lexicon(*own) for own in lexicons])
+
+    return sample.mapInArrow(scan, "cutoff int, toxic int, n_words bigint, scores array<double>")
+
+
+def _segment_scores(block: pa.RecordBatch, lexicons: list[Lexicon]) -> Iterator[pa.RecordBatch]:
+    n_words, by_cutoff = _segments(block["text"], *lexicons)
+    for cutoff, segments in enumerate(by_cutoff):
+        scores = [[] for _ in n_words]
+        for segment in segments:
+            scores[segment.text].append(segment.score)
+        yield pa.record_batch(
+            {
+                "cutoff": np.full(len(block), cutoff, np.int32),
+                "toxic": block["toxic"],
+                "n_words": n_words,
+                "scores": pa.array(scores, pa.list_(pa.float64())),
+            }
+        )
+
+
+def _tails(segments: DataFrame) -> list[Tail]:
+    """The law of the segments of clean texts, for each cutoff."""
+    score = "aggregate(scores, 0D, (total, score) -> total + score)"
+    sums = summarize(
+        segments.where("toxic = 0"),
+        ["cutoff"],
+        segments="sum(size(scores))",
+        score=f"double(sum(CAST({score} AS DECIMAL(28, 9))))",
+        words="sum(n_words)",
+    )
+    known, tails = {cutoff: rest for cutoff, *rest in sums.collect()}, []
+    for number, (least, _) in enumerate(CUTOFFS):
+        count, score, words = known.get(number, (0, 0, 0))
+        # Scores beyond the least possible one are exponential. True log-odds would decay at rate 1.
+        decay = (count + 1) / (score - count * least + 1)
+        tails.append(Tail(decay, math.log((count + 1) / (words + 1)) + decay * least))
+    return tails
+
+
+def _evidence_counts(segments: DataFrame, tails: list[Tail]) -> list[np.ndarray]:
+    """For each cutoff, rows of a level of evidence, its texts and the toxic ones among them.
+
+    Levels are logarithms at two decimals, so there are at most a few thousand.
+    """
+    decay, log_rate = (f"{array_of(values)}[cutoff]" for values in zip(*tails))
+    surprise = f"greatest({decay} * score - {log_rate} - ln(n_words), 0)"
+    level = f"round(log1p(aggregate(scores, 0D, (total, score) -> total + {surprise})), 2)"
+    levels = derive(segments, level=level)
+    counts = summarize(levels, ["cutoff", "level"], texts="count(*)", toxic="sum(toxic)")
+    table = np.reshape(sorted(counts.collect()), (-1, 4))
+    return [table[table[:, 0] == cutoff, 1:] for cutoff in range(len(tails))]
+
+
+def _logistic_curve(counts: np.ndarray) -> tuple[float, tuple[float, float]]:
+    """The log loss, intercept and slope of the best curve through :func:`_evidence_counts`."""
+    level, texts, toxic = counts.T
+    inputs = np.column_stack([np.ones(len(level)), level])
     # Newton's method, with a weak pull towards zero in case the classes do not overlap.
     weights, pull = np.zeros(2), 0.02
     for _ in range(50):
         chance = _logistic(inputs @ weights)
-        curvature = (inputs.T * chance * (1 - chance)) @ inputs + pull * np.eye(2)
-        weights += np.linalg.solve(curvature, inputs.T @ (toxic - chance) - pull * weights)
-    return tail, float(weights[0]), max(float(weights[1]), 0.0)
+        curvature = (inputs.T * texts * chance * (1 - chance)) @ inputs + pull * np.eye(2)
+        weights += np.linalg.solve(curvature, inputs.T @ (toxic - texts * chance) - pull * weights)
+    weights[1] = max(weights[1], 0)
+    loss = texts @ np.logaddexp(0, inputs @ weights) - toxic @ (inputs @ weights)
+    return float(loss), tuple(weights.tolist())
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:

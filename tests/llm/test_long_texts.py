@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pairomics.llm import decontamination, mixing, simhash, templates, toxicity
+from pairomics.llm import decontamination, mixing, simhash, templates, toxicity, training_sample
 from pairomics.llm.arrays import BLOCK_BYTES
 from pairomics.llm.token_counts import token_counts
 from pairomics.llm.words import Words
@@ -84,7 +84,7 @@ def test_cut_texts_keep_their_fingerprints_and_token_counts(texts, size, shingle
         mixing._count_words,
         toxic_segments,
         term_counts,
-        toxicity._smallest_shingles,
+        training_sample._band_keys,
         lambda block: simhash.fingerprints(block, 3),
         lambda block: token_counts(block, VOCABULARY, {}),
         lambda block: sum(1 for _ in readings(block)),

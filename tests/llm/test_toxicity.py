@@ -1,12 +1,23 @@
+import math
 import random
+from collections import Counter
 from pathlib import Path
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pairomics.llm import queries
-from pairomics.llm.toxicity import drop_toxic, fit_toxicity, maximal_segments, score_toxicity
+from pairomics.llm.toxicity import (
+    CUTOFFS,
+    drop_toxic,
+    fit_toxicity,
+    maximal_segments,
+    score_toxicity,
+)
+from pairomics.llm.training_sample import labelled_sample
+from pairomics.sources.tables import table_path
 from tests.helpers import frame, rows
 from tests.llm.corpora import by_id, column_by_id, corpus, prose
 
@@ -56,6 +67,93 @@ def test_clean_texts_stay_even_if_copied_from_a_toxic_one(spark, model):
     assert sorted(rows(drop_toxic(docs, model), "doc_id")) == [(0,), (1,), (2,), (3,)]
 
 
+def terms_of(word):
+    return {word, *((word[:length],) for length in range(3, min(len(word), 7) + 1))}
+
+
+def plain_lexicon(sample, cutoff):
+    counts = [Counter(), Counter()]
+    for words, toxic, _ in sample:
+        counts[toxic].update(set().union(*map(terms_of, words)))
+    totals = [own.total() + 1 for own in counts]
+    shares, marked = [total / sum(totals) for total in totals], {}
+    for term in counts[1]:
+        seen = [own[term] for own in counts]
+        log_odds = math.log((seen[1] / shares[1] + 1) / (seen[0] / shares[0] + 1))
+        g = 2 * sum(n * math.log(n / sum(seen) / share) for n, share in zip(seen, shares) if n)
+        if log_odds >= cutoff.log_odds and g >= cutoff.significance:
+            marked[term] = log_odds
+    rests = [1 - sum(map(own.__getitem__, marked)) / total for own, total in zip(counts, totals)]
+    return marked, min(math.log(rests[1] / rests[0]), -0.01)
+
+
+def segment_scores(words, lexicon):
+    scores = [max(lexicon[0].get(term, 0) for term in terms_of(word)) for word in words]
+    places = [at for at, score in enumerate(scores) if score]
+    return [found[2] for found in maximal_segments(places, [*filter(None, scores)], lexicon[1])]
+
+
+def plain_model(sample, cutoff):
+    """The cross-validated loss of a cutoff, and the function that scores a text with it."""
+    unseen = [plain_lexicon([row for row in sample if row[2] != n], cutoff) for n in range(5)]
+    held_out = [segment_scores(words, unseen[fold]) for words, _, fold in sample]
+    toxic = np.array([row[1] for row in sample])
+    excess = [s - cutoff.log_odds for own, label in zip(held_out, toxic) if not label for s in own]
+    decay = (len(excess) + 1) / (sum(excess) + 1)
+    rate = (len(excess) + 1) / (sum(len(words) for words, label, _ in sample if not label) + 1)
+
+    def level(scores, words):
+        logs = (decay * (s - cutoff.log_odds) - math.log(rate * len(words)) for s in scores)
+        return math.log1p(sum(max(surprise, 0) for surprise in logs))
+
+    x = np.array([(1, round(level(own, row[0]), 2)) for own, row in zip(held_out, sample)])
+    weights = np.zeros(2)
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-x @ weights))
+        step = np.linalg.inv(x.T * p * (1 - p) @ x + 0.02 * np.eye(2))
+        weights += step @ (x.T @ (toxic - p) - 0.02 * weights)
+    lexicon = plain_lexicon(sample, cutoff)
+
+    def score(words):
+        return 1 / (1 + math.exp(-weights @ (1, level(segment_scores(words, lexicon), words))))
+
+    return -np.log(np.where(toxic, p, 1 - p)).sum(), cutoff, score
+
+
+def test_scores_and_the_chosen_cutoff_equal_those_of_a_plain_model(spark):
+    rng, texts = random.Random(1), []
+    for n in range(300):
+        rude = [f"grumpk{rng.choice('aeiou')}n", "snarfle", "blorty", "zibbet"]
+        chances = (0.6, 0.5, 0.3, 0.1) if n < 70 else (0.02, 0.06, 0.01, 0)
+        words = prose(n, rng.randint(3, 30)).split()
+        words += [word for word, chance in zip(rude, chances) if rng.random() < chance]
+        texts.append(" ".join(rng.sample(words, len(words))))
+    docs = corpus(spark, texts).selectExpr("doc_id", "text", "int(doc_id < 70) AS toxic")
+    model = fit_toxicity(docs, docs)
+
+    sample = rows(docs.selectExpr("split(text, ' ')", "toxic", "pmod(xxhash64(text, toxic), 5)"))
+    _, cutoff, score = min(plain_model(sample, cutoff) for cutoff in CUTOFFS)
+    assert model.cutoff == cutoff
+    expected = {n: score(text.split()) for n, text in enumerate(texts)}
+    assert dict(rows(score_toxicity(docs, model), "doc_id", "score")) == pytest.approx(expected)
+
+
+def test_a_shared_footer_makes_no_copies_but_a_changed_word_does(spark):
+    texts = [f"{prose(n, 12)} {prose(1000, 60)}" for n in range(400)]
+    texts += [f"{prose(1001, 80)} {n}" for n in range(30)] + texts[:5] + [None, ""]
+    docs = corpus(spark, texts).selectExpr("doc_id", "text", "0 AS toxic")
+    assert labelled_sample(docs, docs, "toxic", 1000).count() == 402
+
+
+def test_flipping_all_held_out_labels_changes_no_score(spark, sample_dir, tmp_path):
+    flipped = f"IF({queries.TOXICITY_HOLDOUT}, 1 - toxic, toxic) AS toxic"
+    labels = queries.read(spark, sample_dir, "labels").selectExpr("doc_id", flipped)
+    labels.write.parquet(table_path(tmp_path, "labels"))
+    queries.read(spark, sample_dir).repartition(3).write.parquet(table_path(tmp_path, "documents"))
+    before, after = (by_id(queries.toxicity_scores(spark, at)) for at in (sample_dir, tmp_path))
+    assert before == after
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = corpus(spark, [INSULT, None])
     assert drop_toxic(docs, fit_toxicity(docs, frame(spark, LABELS, []))).count() == 2
