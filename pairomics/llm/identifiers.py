@@ -4,7 +4,9 @@ All searches take linear time, however long a run of digits or letters is.
 """
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 Span = tuple[int, int]
 
@@ -15,11 +17,23 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 
-# Letters and digits, perhaps in groups, with a digit or an at sign somewhere among them.
+# A long hexadecimal number in quotes, as keys and access tokens stand in code and settings.
+_KEY = re.compile(r"""["']([0-9A-Fa-f]{32,}+)(?=["'])""")
+
+# Letters and digits, perhaps in groups, with a digit, an at sign or an underscore among them.
 _CODE = re.compile(
-    r"(?<![\w.@/+-])(?=[A-Za-z_./+-]*+[\d@])\w++(?:(?:[.@/+-]|(?<=\d) (?=\d))\w++)*+", re.ASCII
+    r"(?<![\w.@/+-])(?=[A-Za-z./+-]*+[\d@_])@?\w++(?:(?:[.@/+-]|(?<=\d) (?=\d))\w++)*+", re.ASCII
+)
+
+# Capitalized words in a row. Within a sentence one is enough, but at its start that says nothing.
+_CAPITALS = "".join(filter(str.isupper, map(chr, range(0x2000))))
+_NAME_END = rf"(?:['’][{_CAPITALS}])?[^\W\d_{_CAPITALS}][^\W\d_]*+(?![\w@])"
+_NEXT_NAME = rf"(?:[ -][{_CAPITALS}]{_NAME_END})"
+_IN_SENTENCE = r"(?<=[^\s.!?] .)|(?<=\(.)|(?<=(?:Mr|Ms|Dr)\. .)|(?<=Mrs\. .)"
+_NAME = re.compile(
+    rf"[{_CAPITALS}](?<![\w.@/+-].)"
+    rf"(?:(?:{_IN_SENTENCE}){_NAME_END}|{_NAME_END}(?P<second>{_NEXT_NAME})){_NEXT_NAME}*+"
 )
-MIN_CODE_LENGTH = 6
 
 
 def emails(text: str) -> Iterator[Span]:
@@ -56,11 +70,25 @@ def phone_numbers(text: str) -> Iterator[Span]:
 KNOWN_FORMATS = {"email": emails, "ip": ip_addresses, "card": card_numbers, "phone": phone_numbers}
 
 
-def codes(text: str, taken: list[Span]) -> Iterator[Span]:
-    """What looks like an account number, a key or a handle, outside the spans already taken."""
-    covered = bytearray(len(text))
-    for start, end in taken:
-        covered[start:end] = b"\1" * (end - start)
-    for match in _CODE.finditer(text):
-        if len(match[0]) >= MIN_CODE_LENGTH and covered.find(1, *match.span()) < 0:
-            yield match.span()
+def keys(text: str) -> Iterator[Span]:
+    return (match.span(1) for match in _KEY.finditer(text))
+
+
+def codes(text: str) -> Iterator[Span]:
+    """What could be an account number, a key or a handle, however short."""
+    return (match.span() for match in _CODE.finditer(text))
+
+
+def names(text: str) -> Iterator[Span]:
+    """What could be a name. A sentence's first word may belong to it or not, so both are offered."""
+    for match in _NAME.finditer(text):
+        yield match.span()
+        if (match["second"] or "").startswith(" "):
+            yield match.start("second") + 1, match.end()
+
+
+def outside(spans: Iterable[Span], taken: Iterable[Span]) -> list[Span]:
+    """The spans that overlap none of those already taken."""
+    taken = sorted(taken)
+    reach = list(accumulate((end for _, end in taken), max, initial=0))
+    return [(start, end) for start, end in spans if reach[bisect_left(taken, (end,))] <= start]

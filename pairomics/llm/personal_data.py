@@ -1,15 +1,17 @@
 """Finding personal data by bootstrapping from known formats (Agichtein and Gravano, 2000).
 
-Email addresses, IP addresses, card numbers and phone numbers are the seeds. The words around every
-seed and every other possible identifier are its patterns, and patterns and values form a graph. A
-pattern is trusted as far as its values are, and a value as far as it appears in trusted patterns.
-Each pass over the graph lets new values vouch for further patterns.
+Email addresses, IP addresses, card numbers, phone numbers and quoted keys are the seeds. Codes,
+handles and names are candidates. The words around each are its patterns, and patterns and values
+form a graph. A pattern is trusted as far as its values are, and a value as far as it appears in
+trusted patterns. Each pass over the graph lets new values vouch for further patterns.
 
 Values are hashed in the one scan over the texts, so no intermediate table holds them.
 """
 
 import re
-from itertools import count
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
+from itertools import batched, count
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,9 +20,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from pairomics.functions.expressions import array_of, literal, summarize
-from pairomics.llm.arrays import map_texts
+from pairomics.llm.arrays import blocks, decoded, utf8
 from pairomics.llm.documents import KEY, keyed
-from pairomics.llm.identifiers import KNOWN_FORMATS, codes
+from pairomics.llm.identifiers import KNOWN_FORMATS, codes, keys, names, outside
 from pairomics.operators.skew import attach
 from pairomics.session import spread
 from pairomics.workspace import materialize
@@ -31,20 +33,18 @@ KINDS = (*KNOWN_FORMATS, DISCOVERED)
 # A discovered value vouches for less than a seed does, so trust fades with every step.
 _DAMPING = 0.95
 
-_CONTEXT_CHARS = 48
 _CONTEXT_WORD = re.compile(r"(?<![\w@.])[^\W\d_]++(?![\w@]|\.\w)")
-_MENTION = pa.struct(
-    {
-        "kind": pa.int32(),
-        "start": pa.int64(),
-        "end": pa.int64(),
-        "value": pa.int64(),
-        "patterns": pa.list_(pa.string()),
-    }
-)
-_MENTIONS_TYPE = (
-    "array<struct<kind: int, start: bigint, end: bigint, value: bigint, patterns: array<string>>>"
-)
+_MENTIONS_AT_ONCE = 2**14
+_MENTION = {
+    "doc": "bigint",
+    "copy": "bigint",
+    "kind": "bigint",
+    "seed": "boolean",
+    "start": "bigint",
+    "end": "bigint",
+    "value": "bigint",
+    "patterns": "array<bigint>",
+}
 
 
 def find_personal_data(
@@ -58,21 +58,25 @@ def find_personal_data(
     ``min_confidence``; patterns below it are ignored. Trust spreads until no value is added and no
     confidence changes, unless a number of ``passes`` is given to end it sooner.
 
-    Null and empty texts have no spans. A pattern gains nothing from seeing a value again, so
-    repeated rows cannot make it trusted. An empty table gives no rows.
+    Null and empty texts have no spans, and very long ones are searched whole, in linear time. A
+    pattern gains nothing from seeing a value again, so repeated rows cannot make it trusted. An
+    empty table gives no rows.
     """
     rows = keyed(docs, "doc_id")
-    texts = spread(rows.select(*KEY, "text"), *KEY)
-    mentions = materialize(texts.select(*KEY, F.inline(map_texts(_mentions, _MENTIONS_TYPE))))
-    seed = f"kind < {len(KNOWN_FORMATS)}"
-    trusted = _bootstrap(mentions.withColumn("seed", F.expr(seed)), passes, min_confidence)
-
-    places = mentions.drop("patterns")
-    found = places.where(seed).withColumn("confidence", F.lit(1.0))
-    found = found.unionByName(attach(places.where(f"NOT {seed}"), trusted, ["value"]))
+    texts = spread(rows.select(*KEY, utf8().alias("text")), *KEY)
+    mentions = materialize(texts.mapInArrow(_mentions, ", ".join(map(" ".join, _MENTION.items()))))
+    trusted = _bootstrap(mentions, passes, min_confidence)
+
+    # Of the two readings of a name at the start of a sentence, the likelier or longer one stays.
+    readings = attach(mentions.where("NOT seed"), trusted, ["value"])
+    best = "max_by(start, struct(confidence, -start))"
+    added = summarize(readings, [*KEY, "kind", "end"], start=best, confidence="max(confidence)")
+    found = mentions.where("seed").withColumn("confidence", F.lit(1.0))
+    found = found.select(added.columns).union(added)
     in_order = "sort_array(collect_list(struct(kind, start, end, confidence)))"
     spans = summarize(found, KEY, found=in_order)
-    named = f"struct({array_of(KINDS)}[span.kind] AS kind, span.start, span.end, span.confidence)"
+    kind = f"{array_of(KINDS)}[int(span.kind)]"
+    named = f"struct({kind} AS kind, span.start, span.end, span.confidence)"
     return rows.join(spans, KEY, "left").selectExpr(
         "doc_id", f"coalesce(transform(found, span -> {named}), array()) AS spans"
     )
@@ -114,31 +118,56 @@ def _bootstrap(mentions: DataFrame, passes: int | None, min_confidence: float) -
     return discovered.union(values.where("seed").selectExpr("value", "1D AS confidence"))
 
 
-def _mentions(texts: pa.Array) -> pa.Array:
-    found = [[] for _ in range(len(texts))]
-    for number in pc.indices_nonzero(pc.match_substring_regex(texts, "[0-9@]")).to_pylist():
-        text = texts[number].as_py().decode(errors="replace")
-        spans = [list(search(text)) for search in KNOWN_FORMATS.values()]
-        spans.append(codes(text, [span for of_kind in spans for span in of_kind]))
-        found[number] = [
-            (kind, start, end, _hash(text[start:end]), context_patterns(text, start, end))
-            for kind, of_kind in enumerate(spans)
-            for start, end in of_kind
-        ]
-    return pa.array(found, pa.list_(_MENTION))
+def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in (batch[rows] for batch in batches for rows in blocks(batch["text"])):
+        coded = pc.match_substring_regex(block["text"], "[0-9@_]").to_pylist()
+        texts = zip(*block.select(KEY).to_pydict().values(), decoded(block["text"]), coded)
+        found = ((doc, copy, *row) for doc, copy, *text in texts for row in text_mentions(*text))
+        for rows in batched(found, _MENTIONS_AT_ONCE):
+            *plain, patterns = zip(*rows)
+            columns = [*map(pa.array, plain), pa.array(patterns, pa.list_(pa.int64()))]
+            yield pa.record_batch(columns, names=list(_MENTION))
+
+
+def text_mentions(text: str, coded: bool = True) -> Iterator[tuple]:
+    """Kind, whether it is a seed, span, value and patterns of all that a text mentions.
+
+    A text that is not ``coded`` has no digit, at sign or underscore, and can hold only names.
+    """
+    groups = []
+    if coded:
+        groups = [(n, True, list(search(text))) for n, search in enumerate(KNOWN_FORMATS.values())]
+    for seed, search in [(True, keys), (False, codes)] * coded + [(False, names)]:
+        taken = (span for _, _, spans in groups for span in spans)
+        groups.append((KINDS.index(DISCOVERED), seed, outside(search(text), taken)))
+
+    line = None
+    for (start, end), kind, seed in sorted((at, *group) for *group, spans in groups for at in spans):
+        if line is None or start > line.end:
+            line = _Line(text, start)
+        patterns = list(map(_hash, line.patterns(start, end)))
+        yield kind, seed, start, end, _hash(text[start:end]), patterns
 
 
 def _hash(value: str) -> int:
     return xxh64_intdigest(value.encode()) - 2**63
 
 
-def context_patterns(text: str, start: int, end: int) -> list[str]:
-    """The one or two plain words next to a span on its line, with ``_`` in the span's place."""
-    left = text[max(start - _CONTEXT_CHARS, 0) : start].rpartition("\n")[2]
-    right = text[end : end + _CONTEXT_CHARS].partition("\n")[0]
-    before, after = _CONTEXT_WORD.findall(left.lower()), _CONTEXT_WORD.findall(right.lower())
-    return [
-        " ".join([*before[len(before) - n_before :], "_", *after[:n_after]])
-        for n_before, n_after in ((1, 0), (2, 0), (1, 1), (0, 1), (0, 2))
-        if n_before <= len(before) and n_after <= len(after)
-    ]
+class _Line:
+    """The plain words of the line that holds a place, found once for all its mentions."""
+
+    def __init__(self, text: str, place: int) -> None:
+        self.end = text.find("\n", place) % (len(text) + 1)
+        self._words = list(_CONTEXT_WORD.finditer(text, text.rfind("\n", 0, place) + 1, self.end))
+
+    def patterns(self, start: int, end: int) -> list[str]:
+        """The one or two words next to a span, however far away, with ``_`` in the span's place."""
+        left = bisect_right(self._words, start, key=re.Match.end)
+        right = bisect_left(self._words, end, key=re.Match.start)
+        before = [word[0].lower() for word in self._words[max(left - 2, 0) : left]]
+        after = [word[0].lower() for word in self._words[right : right + 2]]
+        return [
+            " ".join([*before[len(before) - n_before :], "_", *after[:n_after]])
+            for n_before, n_after in ((1, 0), (2, 0), (1, 1), (0, 1), (0, 2))
+            if n_before <= len(before) and n_after <= len(after)
+        ]

@@ -1,15 +1,19 @@
 """All addresses, numbers and accounts here are made up for the tests."""
 
 import hashlib
+import math
+import random
 import re
+from collections import Counter, defaultdict
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pairomics.llm import queries
 from pairomics.llm.identifiers import KNOWN_FORMATS
-from pairomics.llm.personal_data import find_personal_data
-from tests.llm.corpora import by_id, column_by_id, corpus
+from pairomics.llm.personal_data import KINDS, find_personal_data, text_mentions
+from tests.helpers import assert_same_rows
+from tests.llm.corpora import by_id, column_by_id, corpus, prose
 
 PIECES = [*"@.-+ ()a_%٣", "0", "7", "255", "256", "0001", "1.2", "x.y", "4111 1111 1111 1111"]
 
@@ -83,6 +87,61 @@ def test_trust_spreads_to_the_end_of_a_long_chain(spark):
     assert all(len(spans) == 1 for spans in found)
 
 
+def bootstrapped_in_dictionaries(texts):
+    mentions = [(n, *found) for n, text in enumerate(texts) for found in text_mentions(text)]
+    seen, uses, values, seeds = Counter(), defaultdict(Counter), defaultdict(set), {}
+    for _, _, seed, _, _, value, patterns in mentions:
+        seen[value] += 1
+        uses[value].update(patterns)
+        for pattern in patterns:
+            values[pattern].add(value)
+        if seed:
+            seeds[value] = 1.0
+    trust = seeds
+    for _ in range(60):
+        rated = {p: sum(trust.get(v, 0) for v in own) / (len(own) + 1) for p, own in values.items()}
+        doubts = {
+            value: math.prod(1 - n / seen[value] * rated[p] for p, n in own.items() if rated[p] >= 0.7)
+            for value, own in uses.items()
+        }
+        scores = {value: 0.95 * (1 - doubt) for value, doubt in doubts.items()}
+        trust = {value: score for value, score in scores.items() if score >= 0.7} | seeds
+    readings = defaultdict(list)
+    for n, kind, _, start, end, value, _ in mentions:
+        if value in trust:
+            readings[n, kind, end].append((n, KINDS[kind], start, end, trust[value]))
+    return [max(spans, key=lambda span: (round(span[4], 9), -span[2])) for spans in readings.values()]
+
+
+def planted_corpus():
+    """Texts, and the spans of the names, handles and codes that stand where seeds usually do."""
+    rng, texts, planted = random.Random(0), [], set()
+    telling = ["so please contact {} today", "signed: {}", "and. Ask {} about", "x\n{} wrote this"]
+    telling.append(f"account holder {'.' * 70} {{}}")
+    for n in range(3000):
+        first, last = prose(n, 2, "abcdeéghiklmnoö").title().split()
+        handle = prose(n, 2).replace(" ", "_")
+        unknown = [f"{first} {last}", f"{first} O'{last}", handle, f"@{handle}", f"K{n}", str(n)]
+        seeds = [f"{handle}@example.org", f"10.1.{n // 256}.{n % 256}", f'"{n:032x}"']
+        value, frame = rng.choice(seeds if n % 10 > 1 else unknown), rng.choice(telling)
+        if n % 10 == 1:
+            frame = "the town of {} lies"
+        before, after = f"{prose(n + 10_000, 5)} {frame} {prose(n + 20_000, 5)}".split("{}")
+        texts.append(before + value + after)
+        if n % 10 == 0:
+            planted.add((n, len(before), len(before + value)))
+    return texts, planted
+
+
+def test_planted_identifiers_are_found_as_a_plain_bootstrap_finds_them(spark):
+    texts, planted = planted_corpus()
+    found = find_personal_data(corpus(spark, texts)).selectExpr("doc_id", "inline(spans)").collect()
+    assert_same_rows(found, bootstrapped_in_dictionaries(texts), absolute=1e-7)
+    discovered = {(n, start, end) for n, _, start, end, confidence in found if confidence < 1}
+    assert discovered <= planted
+    assert len(discovered) / len(planted) >= 0.95
+
+
 def test_repeating_a_seed_earns_a_pattern_no_trust(spark):
     texts = ["Write to a@example.org"] * 30 + ["Write to room101"]
     assert found_values(spark, texts)[-1] == []
