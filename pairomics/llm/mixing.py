@@ -8,7 +8,8 @@ sorts, so no source has to fit in a task, and the number of sources is not limit
 
 A document's size is its number of words between ASCII white space. Null and blank texts have none
 and are never taken, a null source is a source of its own, and repeated rows are separate documents.
-The same rows and seed give the same mix however they are partitioned; no rows give an empty one.
+Equal finish times go by ascending id. The same rows and seed give the same mix however they are
+partitioned; no rows give an empty one.
 """
 
 from collections.abc import Iterator, Sequence

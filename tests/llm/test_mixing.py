@@ -1,14 +1,16 @@
 import random
 import re
-from collections import Counter
+import struct
+from collections import Counter, defaultdict, deque
 from itertools import accumulate, cycle
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from pairomics.llm import queries
 from pairomics.llm.mixing import Recipe, mix, mix_report
 from pairomics.settings import InvalidInput
-from tests.helpers import frame
+from tests.helpers import frame, rows
 from tests.llm.corpora import DOCUMENTS, by_id, column_by_id
 
 RECIPE = Recipe(weights=(3, 1, 2), budget=1.5, max_epochs=2)
@@ -33,6 +35,35 @@ def reshared_targets(sizes, recipe):
             del weights[name]
 
 
+def shuffled_place(seed, epoch, doc_id):
+    draw = 42
+    for kind, value in zip("iiqq", (seed, epoch, doc_id, 0)):
+        draw = xxh64_intdigest(struct.pack(f"<{kind}", value), draw)
+    return (draw + 2**63) % 2**64
+
+
+def served_one_by_one(docs, targets, recipe):
+    """Always serve the queue whose next document would finish first, until the budget is spent."""
+    queues, served, stream = defaultdict(deque), Counter(), []
+    for epoch in range(recipe.max_epochs):
+        for doc in sorted(docs, key=lambda doc: shuffled_place(recipe.seed, epoch, doc.doc_id)):
+            if size(doc.text):
+                queues[doc.source].append((doc.doc_id, epoch, size(doc.text)))
+
+    def finish(source):
+        return (served[source] + queues[source][0][2]) / targets[source], queues[source][0]
+
+    budget = recipe.budget * sum(size(doc.text) for doc in docs)
+    while waiting := [source for source in queues if queues[source]]:
+        source = min(waiting, key=finish)
+        doc_id, epoch, words = queues[source].popleft()
+        if served.total() + words > budget:
+            break
+        stream.append((doc_id, epoch, served.total()))
+        served[source] += words
+    return stream
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     rng = random.Random(1)
@@ -57,6 +88,14 @@ def test_sources_come_near_their_targets(docs, recipe):
     assert -1e-6 <= sum(targets.values()) - taken.total() < LONGEST
 
 
+def test_the_mix_equals_a_sequential_queue(docs):
+    report = mix_report(docs, RECIPE).collect()
+    expected = served_one_by_one(docs.collect(), {row.source: row.target for row in report}, RECIPE)
+    assert rows(mix(docs, RECIPE).orderBy("position"), "doc_id", "epoch", "position") == expected
+    uses = Counter(doc_id for doc_id, _, _ in expected)
+    assert all(row.taken == row.size * uses[row.doc_id] for row in report)
+
+
 def test_every_stretch_of_the_stream_is_mixed_whatever_the_slicing(docs, configure):
     stream = mix(docs, RECIPE).orderBy("position").collect()
     sizes = [size(row.text) for row in stream]
