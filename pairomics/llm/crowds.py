@@ -20,7 +20,12 @@ from pairomics.llm.segments import probes, with_classes
 from pairomics.operators.skew import attach
 from pairomics.workspace import materialize
 
-BLOCK_LINES = 1024
+BLOCK_LINES = 512
+
+# The blocks of a large crowd only serve as samples, and are this many times smaller.
+_SAMPLE_FRACTION = 8
+# With nothing left to cut, a crowd is dense. It is sampled this often before all of it is compared.
+_IDLE_SAMPLES = 3
 
 _SKETCH_WORDS = 4
 _PREFIX_BITS = 60
@@ -80,12 +85,13 @@ def _entries(rests: DataFrame, max_edits: int) -> DataFrame:
 
 def _in_crowds(entries: DataFrame) -> DataFrame:
     """The entries that may find a partner or be one, without the ends that their crowd shares."""
+    exhaustive = f"count_if(asks) <= {BLOCK_LINES} OR min(idle) > {_IDLE_SAMPLES}"
     crowds = summarize(
         entries,
         ["key"],
         useful="count(*) > 1 AND bool_or(asks) AND bool_or(indexed)",
-        exhaustive=f"count_if(asks) <= {BLOCK_LINES} OR min(idle) > 1",
-        blocks=f"int(ceil(count(*) / {BLOCK_LINES}))",
+        exhaustive=exhaustive,
+        blocks=f"int(ceil(count(*) * IF({exhaustive}, 1, {_SAMPLE_FRACTION}) / {BLOCK_LINES}))",
         parent="bit_xor(xxhash64(place, indexed))",
         shortest="min(length(rest))",
         longest="max(length(rest))",
@@ -127,7 +133,7 @@ def _with_earlier_partner(entries: DataFrame, max_edits: int) -> DataFrame:
     differing = " + ".join(f"bit_count(sketch{n} ^ other_sketch{n})" for n in range(_SKETCH_WORDS))
     cheapest_first = f"""key = other_key AND block = other_home AND (indexed OR other_indexed)
         AND {gap} <= {max_edits} AND {differing} <= {4 * max_edits} - {gap}
-        AND {_prefixes_align(max_edits)} AND other_place < place
+        AND other_place < place AND {_prefixes_align(max_edits)}
         AND {banded_distance("line", "other_line", max_edits)} <= {max_edits}"""
     matched = askers.join(others.hint("merge"), F.expr(cheapest_first), "left_semi")
     return matched.select("place").distinct()
