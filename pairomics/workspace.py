@@ -4,7 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -41,11 +41,24 @@ def materialize(df: DataFrame) -> DataFrame:
     The result outlives any executor and has no lineage. Being Parquet, it also tells later joins
     its true size, so Spark broadcasts it only if it really is small.
     """
-    spark = df.sparkSession
-    scope = _scope_folder.get()
-    path = f"{scope}/stage-{uuid.uuid4().hex}" if scope else new_folder(spark, "stage")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _store(df, _stage_folder(df.sparkSession))
+
+
+def run_steps(df: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Pass a table through ``steps``, materializing each result for the next one.
+
+    A step's intermediate tables are removed when it ends, and its result as soon as the next is
+    stored. So at most two results take up space at a time. ``df`` itself is left alone.
+    """
+    spark, superseded = df.sparkSession, None
+    for step in steps:
+        folder = _stage_folder(spark)
+        with temporary_tables(spark):
+            df = _store(step(df), folder)
+        if superseded:
+            remove_own_folder(spark, superseded)
+        superseded = folder
+    return df
 
 
 @contextmanager
@@ -96,6 +109,16 @@ def scan_tasks(df: DataFrame) -> int:
     return max(len(df._jdf.inputFiles()), size // split)
 
 
+def _stage_folder(spark: SparkSession) -> str:
+    scope = _scope_folder.get()
+    return f"{scope}/stage-{uuid.uuid4().hex}" if scope else new_folder(spark, "stage")
+
+
+def _store(df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def _locate(spark: SparkSession, location: str) -> tuple:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -7,8 +7,8 @@ import pytest
 
 from pairomics.plans.catalog import QUERIES
 from pairomics.session import concurrently, spread
-from pairomics.workspace import materialize, shared_dir, temporary_tables
-from tests.helpers import intermediate_files
+from pairomics.workspace import materialize, run_steps, shared_dir, temporary_tables
+from tests.helpers import intermediate_files, rows
 
 
 def folder_of(df):
@@ -36,6 +36,21 @@ def test_only_tables_materialized_in_a_scope_are_removed_with_it(spark):
     assert before.count() == 3
 
 
+def test_a_chain_of_steps_keeps_only_its_input_and_its_latest_result(spark):
+    start = materialize(spark.range(4))
+    before, seen = intermediate_files(spark), []
+
+    def double(df):
+        seen.append({file.parent for file in intermediate_files(spark) - before} - {folder_of(df)})
+        return materialize(df).selectExpr("2 * id AS id")
+
+    result = run_steps(start, [double] * 3)
+    assert seen == [set()] * 3
+    assert {file.parent for file in intermediate_files(spark) - before} == {folder_of(result)}
+    assert sorted(rows(result)) == [(0,), (8,), (16,), (24,)]
+    assert start.count() == 4
+
+
 def test_concurrent_steps_keep_their_order_and_their_errors(spark):
     assert concurrently(spark, spark.range(2).count, spark.range(5).count) == [2, 5]
     with pytest.raises(ZeroDivisionError):
