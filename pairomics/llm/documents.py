@@ -59,8 +59,14 @@ def _may_concern(decisions: DataFrame) -> Column:
 
 
 def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The original columns of the :func:`keyed` rows whose key is not among the ``dropped``."""
-    return join_decisions(rows, dropped.select(*KEY), "left_anti").select("row.*")
+    """The original columns of the :func:`keyed` rows whose key is not among the ``dropped``.
+
+    Only rows that are likely to go are shuffled.
+    """
+    dropped = materialize(dropped.select(*KEY))
+    concerned = _may_concern(dropped)
+    spared = join_decisions(rows.where(concerned), dropped, "left_anti")
+    return spared.unionByName(rows.where(~concerned)).select("row.*")
 
 
 def materialize_and_release(df: DataFrame) -> DataFrame:
