@@ -6,6 +6,8 @@ Null texts count as empty, rows with a null or repeated id are documents like an
 empty table stays empty.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pairomics.llm.decontamination import drop_leaks
@@ -14,7 +16,7 @@ from pairomics.llm.mixing import mix
 from pairomics.llm.queries import RECIPE, read, toxicity_model
 from pairomics.llm.simhash import drop_near_copies
 from pairomics.llm.toxicity import drop_toxic
-from pairomics.workspace import materialize
+from pairomics.workspace import run_steps
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +54,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, storing each result as Parquet for the next."""
-    docs = read(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the folder's documents.
+
+    Each result is stored as Parquet for the next stage, and removed once that one has ended.
+    """
+    steps = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    return run_steps(read(spark, sf_dir), steps)
