@@ -8,7 +8,7 @@ from pairomics.llm.mixing import mix_report
 from pairomics.llm.simhash import find_near_copies
 from pairomics.sources.tables import table_path
 from pairomics.workspace import materialize
-from tests.helpers import rows
+from tests.helpers import intermediate_files, rows
 
 
 @pytest.fixture
@@ -28,7 +28,7 @@ def test_each_stage_acts_on_its_operators_report(spark, data_dir):
         lambda docs: queries.toxicity_scores(spark, data_dir).where("predicted = 0"),
         lambda docs: find_copies(docs).where("kept"),
         lambda docs: find_near_copies(docs).where("kept"),
-        lambda docs: find_leaks(docs, benchmark).where("NOT contaminated"),
+        lambda docs: find_leaks(docs, benchmark).documents.where("NOT contaminated"),
     ]
     docs = queries.read(spark, data_dir)
     for (_, stage), report in zip(corpus_pipeline.STAGES, reports):
@@ -39,5 +39,7 @@ def test_each_stage_acts_on_its_operators_report(spark, data_dir):
         docs = kept
 
     planned = mix_report(docs, queries.RECIPE).selectExpr("explode(positions)", "doc_id")
+    before = intermediate_files(spark)
     mixed = corpus_pipeline.run(spark, data_dir)
+    assert len({file.parent for file in intermediate_files(spark) - before}) == 1
     assert sorted(rows(mixed, "position", "doc_id")) == sorted(rows(planned))
