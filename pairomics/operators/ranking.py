@@ -1,11 +1,13 @@
-"""Ranks and top-k lists within groups of any size."""
+"""Ranks, running sums and top-k lists within groups of any size."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairomics.functions.expressions import summarize
+from pairomics.functions.expressions import derive, summarize
 from pairomics.operators.skew import attach, split_by_size
 from pairomics.session import parallelism
 from pairomics.settings import Keys
@@ -65,5 +67,33 @@ def rank_in_slices(df: DataFrame, by: Keys, order: Order) -> DataFrame:
     return placed.withColumn("_rank", F.expr("_place + _shift")).drop("_place", "_shift")
 
 
+def running_sums(df: DataFrame, order: Order, **sums: str) -> DataFrame:
+    """Add the named running sums of columns, over all rows in a total ``order``.
+
+    Each slice of a range sort sums its own rows, and then adds the totals of the slices before it.
+    """
+
+    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = dict.fromkeys(sums, 0)
+        for batch in batches:
+            for name, column in sums.items():
+                running = carried[name] + np.cumsum(np.asarray(batch[column]))
+                batch, carried[name] = batch.append_column(name, pa.array(running)), running[-1]
+            yield batch
+
+    in_order = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    in_order = in_order.withColumn("slice", F.spark_partition_id())
+    # The slice bounds come from a sample, so they are fixed by storing the rows before adding up.
+    sliced = materialize(in_order.mapInArrow(accumulate, derive(in_order, **sums).schema))
+
+    totals = summarize(sliced, ["slice"], **{name: f"sum({sums[name]})" for name in sums})
+    earlier = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    carries = [F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in sums]
+    one_row_per_slice = totals.select("slice", F.struct(*carries).alias("carry"))
+    joined = sliced.join(F.broadcast(one_row_per_slice), "slice")
+    added = {name: F.col(name) + F.col("carry")[name] for name in sums}
+    return joined.withColumns(added).drop("slice", "carry")
+
+
 def _row_number(by: Keys, order: Order) -> Column:
     return F.row_number().over(Window.partitionBy(*by).orderBy(*order))
