@@ -12,18 +12,19 @@ Equal finish times go by ascending id. The same rows and seed give the same mix
 partitioned; no rows give an empty one.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairomics.functions.expressions import array_of, derive, literal, summarize
 from pairomics.llm.arrays import byte_buffer, map_texts, stretches
 from pairomics.llm.documents import KEY, join_decisions, keyed
 from pairomics.llm.words import spaced_words
+from pairomics.operators.ranking import running_sums
 from pairomics.operators.skew import attach
 from pairomics.settings import InvalidInput
 from pairomics.workspace import materialize
@@ -97,7 +98,7 @@ def _count_words(texts: pa.Array) -> pa.Array:
 def _targets(sized: DataFrame, recipe: Recipe) -> DataFrame:
     """Each source's ``source_size`` and ``target``, and the words of all sources ``before`` it."""
     sources = summarize(sized, ["source"], source_size="sum(size)", one="1L")
-    named = _running_sums(sources, [F.asc_nulls_last("source")], rank="one", end="source_size")
+    named = running_sums(sources, [F.asc_nulls_last("source")], rank="one", end="source_size")
     weights = array_of(map(float, recipe.weights))
     weighted = derive(
         named,
@@ -108,7 +109,7 @@ def _targets(sized: DataFrame, recipe: Recipe) -> DataFrame:
     # Sources run out in order of cap per weight. Had just those before a given one run out, the
     # others would get a certain number of words per weight. The true level is the largest of these.
     by_room = [F.expr("cap / weight"), "rank"]
-    filled = _running_sums(weighted, by_room, caps="cap", weights="weight")
+    filled = running_sums(weighted, by_room, caps="cap", weights="weight")
     totals = summarize(weighted, [], budget=_budget(recipe), all_weights="sum(weight)")
     levels = filled.withColumn("totals", totals.selectExpr("struct(*)").scalar()).selectExpr(
         "max((totals.budget - caps + cap) / (totals.all_weights - weights + weight))"
@@ -133,38 +134,10 @@ def _stream(sized: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
         f"explode(sequence(0, {recipe.max_epochs - 1})) AS epoch",
     )
     shuffle = F.xxhash64(F.lit(recipe.seed), "epoch", *KEY)
-    queues = _running_sums(uses, ["rank", "epoch", shuffle, *KEY], queued="size")
+    queues = running_sums(uses, ["rank", "epoch", shuffle, *KEY], queued="size")
     finish = f"(queued - before * {recipe.max_epochs}) / target AS finish"
     timed = queues.selectExpr(*KEY, "epoch", "size", finish)
 
-    served = _running_sums(timed, ["finish", *KEY, "epoch"], end="size")
+    served = running_sums(timed, ["finish", *KEY, "epoch"], end="size")
     within = served.where(F.col("end") <= sources.selectExpr(_budget(recipe)).scalar())
     return within.selectExpr(*KEY, "epoch", "end - size AS position")
-
-
-def _running_sums(df: DataFrame, order: Sequence[Column | str], **sums: str) -> DataFrame:
-    """Add the named running sums of columns, over all rows in a total ``order``.
-
-    Each slice of a range sort sums its own rows, and then adds the totals of the slices before it.
-    """
-
-    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        carried = dict.fromkeys(sums, 0)
-        for batch in batches:
-            for name, column in sums.items():
-                running = carried[name] + np.cumsum(np.asarray(batch[column]))
-                batch, carried[name] = batch.append_column(name, pa.array(running)), running[-1]
-            yield batch
-
-    in_order = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    in_order = in_order.withColumn("slice", F.spark_partition_id())
-    # The slice bounds come from a sample, so they are fixed by storing the rows before adding up.
-    sliced = materialize(in_order.mapInArrow(accumulate, derive(in_order, **sums).schema))
-
-    totals = summarize(sliced, ["slice"], **{name: f"sum({sums[name]})" for name in sums})
-    earlier = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    carries = [F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in sums]
-    one_row_per_slice = totals.select("slice", F.struct(*carries).alias("carry"))
-    joined = sliced.join(F.broadcast(one_row_per_slice), "slice")
-    added = {name: F.col(name) + F.col("carry")[name] for name in sums}
-    return joined.withColumns(added).drop("slice", "carry")
