@@ -1,5 +1,6 @@
 """The words of a block of texts, as arrays."""
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -10,6 +11,12 @@ from pairomics.llm.arrays import SpanHashes, decoded, scrambled, stretches
 # Kana and ideographs are written without spaces, so each counts as a word of its own.
 _UNSPACED = slice(0x3040, 0xA000)
 
+# No word goes on into one of these: ASCII marks, save a point or comma that may lie in a number;
+# wide spaces and general punctuation; and East Asian punctuation, kana and ideographs.
+_GAP = rb"""[^\w.,\x80-\xff] | _ | [.,][^0-9\x80-\xff] | \xc2\xa0 | \xe2\x80
+    | \xe3\x80[\x80-\x83] | \xe3[\x81-\xbf] | [\xe4-\xe9]"""
+_UP_TO_GAP = re.compile(rb"(?sx) .{0,1048576}? (?=%b) | .{1048576} [\x80-\xbf]{0,3}" % _GAP)
+
 _OTHER, _LETTER, _CAPITAL, _DIGIT, _ALONE = range(5)
 
 
@@ -81,9 +88,13 @@ class Words:
 
 
 def word_stretches(block: pa.Array, overlap: int = 0) -> Iterator[Words]:
-    """The words of a block's :func:`stretches`, each led by the ``overlap`` words before it."""
+    """The words of a block's :func:`stretches`, each led by the ``overlap`` words before it.
+
+    Memory is bounded also for text without white space. To that end, a single word of over a
+    megabyte may be read as several.
+    """
     lead, skipped_points, skipped_words = "", 0, 0
-    for stretch in stretches(block):
+    for stretch in stretches(block, _UP_TO_GAP):
         texts = decoded(stretch)
         if lead:
             texts[0] = lead + texts[0]

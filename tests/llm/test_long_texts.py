@@ -22,7 +22,7 @@ from tests.llm.test_token_counts import PIECES, VOCABULARY, library_count
 LEXICON = toxicity.Lexicon(np.sort(Words(["the 語"]).hashes), np.array([3.0, 4.0]), -0.7)
 
 SLOT_WORDS = [" Ann", " Jo van Dam", " Dr.", " 1.5", " hundred and six", " km", " per"]
-TEXTS = st.lists(st.sampled_from([*PIECES, *SLOT_WORDS, " the", " x"]), max_size=60)
+TEXTS = st.lists(st.sampled_from([*PIECES, *SLOT_WORDS, " the", " x", *".,_々—7"]), max_size=60)
 BLOCKS = st.lists(TEXTS.map("".join), max_size=3)
 
 
@@ -34,6 +34,15 @@ def as_block(texts):
     return pa.array([text.encode() for text in texts], pa.binary())
 
 
+def working_memory(compute, block):
+    with blocks_of(4096):
+        tracemalloc.start()
+        compute(block)
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+    return peak
+
+
 def toxic_segments(block):
     n_words, segments = toxicity._segments(block, LEXICON)
     return n_words.tolist(), segments
@@ -92,12 +101,18 @@ def test_cut_texts_keep_their_fingerprints_and_token_counts(texts, size, shingle
 )
 def test_working_memory_is_less_than_the_text(compute):
     block = as_block([f"{prose(0, 300)}\n" * 1000])
-    with blocks_of(4096):
-        tracemalloc.start()
-        compute(block)
-        _, peak = tracemalloc.get_traced_memory()
-        tracemalloc.stop()
-    assert peak < block.nbytes
+    assert working_memory(compute, block) < block.nbytes
+
+
+@pytest.mark.parametrize("piece", ['{"key":[12,"value"]},', "日本では、", "column\tcell\t"])
+def test_text_without_spaces_is_cut_between_its_words(piece):
+    block = as_block([piece * 150_000])
+    assert working_memory(term_counts, block) < block.nbytes
+
+
+def test_working_memory_does_not_follow_the_length_of_a_word():
+    short, long = (working_memory(term_counts, as_block(["ACGT" * 2**n])) for n in (20, 22))
+    assert long < 1.1 * short
 
 
 def test_a_question_across_a_cut_is_found_whole(spark):
