@@ -7,6 +7,7 @@
 
 import os
 from pathlib import Path
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -165,16 +166,82 @@ def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_ASSIGNMENT_SQL = """members{n} AS (
+    SELECT vec_id, point, cluster, centroid,
+           list_sum([(point[i] - centroid[i]) * (point[i] - centroid[i]) FOR i IN range(1, 65)]) AS d
+    FROM points, centroids{n} QUALIFY row_number() OVER (PARTITION BY place ORDER BY d, cluster) = 1
+)"""
+_ROUND_SQL = f"""{_ASSIGNMENT_SQL}, centroids{{next}} AS (
+    SELECT cluster, coalesce(moved, centroid) AS centroid
+    FROM centroids{{n}} LEFT JOIN (
+        SELECT cluster, list((total - (total % n + n) % n) // n ORDER BY i)::BIGINT[] AS moved
+        FROM (SELECT cluster, i, sum(point[i]) AS total, count(*) AS n
+              FROM members{{n}}, range(1, 65) AS components(i) GROUP BY cluster, i)
+        GROUP BY cluster
+    ) USING (cluster)
+)"""
+VECTOR_CLUSTERS_SQL = f"""
+WITH points AS MATERIALIZED (
+    SELECT row_number() OVER () AS place, vec_id,
+           [floor(64 * x::DOUBLE)::BIGINT FOR x IN embedding] AS point
+    FROM embeddings WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64
+), centroids0 AS (
+    SELECT row_number() OVER (ORDER BY sha256('1:' || vec_id), point) - 1 AS cluster, point AS centroid
+    FROM points QUALIFY cluster < 16
+), {", ".join(_ROUND_SQL.format(n=n, next=n + 1) for n in range(3))}, {_ASSIGNMENT_SQL.format(n=3)}
+SELECT vec_id, cluster::INT AS cluster, d::BIGINT AS distance,
+       (sum(d) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+       (sum(d) OVER ())::BIGINT AS inertia, sha256(array_to_string(centroid, ',')) AS centroid_sha256
+FROM members3
+"""
+
+
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the pages to the WARC archive ``pages_warc``, and describe each as it reads back."""
     path = ResultFolder(spark, output_dir).location("pages_warc")
     write_archive(read(spark, data_dir, "pages"), path, min_revisit_bytes=100)
     digests = {"payload_bytes": "bigint(length(payload))", "payload_digest": "sha2(payload, 256)"}
-    return read_pages(spark, path, **digests).select(
-        "page_id", *digests, "record_type", "refers_to", "record_id"
-    )
+    return read_pages(spark, path, **digests).select("page_id", *digests, "record_type", "refers_to")
+
+
+ARCHIVED_PAGES_SQL = """
+WITH copies AS (
+    SELECT page_id, payload, first(page_id) OVER equals AS original,
+           strlen(payload) >= 100 AND row_number() OVER equals > 1 AS revisit
+    FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages)
+    WINDOW equals AS (PARTITION BY payload ORDER BY page_id)
+)
+SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_digest,
+       if(revisit, 'revisit', 'response') AS record_type, if(revisit, original, NULL) AS refers_to
+FROM copies
+"""
 
 
 def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best by BM25."""
     return search(build_index(read(spark, data_dir)), read(spark, data_dir, "benchmark"), k=10)
+
+
+_TERMS_SQL = rf"""unnest(regexp_extract_all(
+    translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '[0-9a-z\x{{80}}-\x{{10FFFF}}]+'))"""
+BEST_MATCHES_SQL = f"""
+WITH counts AS (
+    SELECT place, doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY place) AS length,
+           count(*) OVER (PARTITION BY term) AS df
+    FROM (SELECT place, doc_id, {_TERMS_SQL} AS term
+          FROM (SELECT row_number() OVER () AS place, doc_id, text FROM documents))
+    GROUP BY place, doc_id, term
+), corpus AS (
+    SELECT count(DISTINCT place) AS n, sum(tf) AS total FROM counts
+), scored AS (
+    SELECT item_id, doc_id,
+           sum(floor(1000 * ln((2 * n + 2) / (2 * df + 1)))::BIGINT
+               * (1000000000 * tf // (1000 * tf + 8 * (10 + 90 * length * n // total)))) AS score
+    FROM (SELECT DISTINCT item_id, {_TERMS_SQL} AS term FROM benchmark)
+    JOIN counts USING (term), corpus
+    GROUP BY item_id, place, doc_id
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank,
+       doc_id, score::BIGINT AS score
+FROM scored WHERE score > 0 QUALIFY rank <= 10
+"""

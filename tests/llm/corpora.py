@@ -2,6 +2,7 @@
 
 import random
 
+import duckdb
 import pyarrow.parquet as pq
 
 from pairomics.sources.tables import table_path
@@ -31,6 +32,13 @@ def column_by_id(data_dir, column="text", table="documents"):
     return dict(sorted(zip(values["doc_id"], values[column])))
 
 
+def by_sql(statement, data_dir, *tables):
+    with duckdb.connect() as database:
+        for table in tables:
+            database.register(table, pq.read_table(table_path(data_dir, table)))
+        return database.sql(statement).fetchall()
+
+
 def assert_runs_no_python(spark, action):
     """None of the Spark queries that ``action`` starts has a Python step in its plan."""
     store = spark._jsparkSession.sharedState().statusStore()
