@@ -48,18 +48,36 @@ def cluster_vectors(
     is the last to become a centroid. Fewer than ``k`` vectors give as many clusters, and an empty
     table none. Other columns are ignored. A result beyond 64 bits is an error and never wraps.
     """
-    if min(k, dimensions) < 1 or rounds < 0 or k * dimensions > MAX_CENTROID_COMPONENTS:
-        raise InvalidInput(f"centroids need 1 to {MAX_CENTROID_COMPONENTS} components in all")
+    _require_bounded(k, dimensions)
     points = materialize(_quantized(vectors, dimensions, scale))
     draw = F.expr(f"sha2(concat('{seed}:', vec_id), 256)").asc_nulls_last()
     first = points.orderBy(draw, "point").limit(k).toArrow()
     centroids = _matrix(first["point"].combine_chunks(), dimensions)
     for _ in range(rounds):
-        centroids = _moved(points, centroids)
+        before, centroids = centroids, _moved(points, centroids)
+        if np.array_equal(before, centroids):
+            break
     members = materialize(_assigned(points, centroids))
     return Clustering(members, materialize(_described(members, centroids)))
 
 
+def assign_vectors(vectors: DataFrame, clusters: DataFrame, scale: int = 64) -> DataFrame:
+    """Make further vectors members of the ``clusters`` that were found with the same ``scale``.
+
+    No centroid moves. Odd rows are treated as in :func:`cluster_vectors`.
+    """
+    k, dimensions = clusters.selectExpr("count(*)", "nvl(max(size(centroid)), 0)").first()
+    _require_bounded(k, dimensions)
+    centroids = clusters.select("cluster", "centroid").toArrow().sort_by("cluster")["centroid"]
+    points = _quantized(vectors, dimensions, scale)
+    return _assigned(points, _matrix(centroids.combine_chunks(), dimensions))
+
+
+def _require_bounded(k: int, dimensions: int) -> None:
+    if min(k, dimensions) < 1 or k * dimensions > MAX_CENTROID_COMPONENTS:
+        raise InvalidInput(f"centroids need 1 to {MAX_CENTROID_COMPONENTS} components in all")
+
+
 def _quantized(vectors: DataFrame, dimensions: int, scale: int) -> DataFrame:
     whole = f"size(embedding) = {dimensions} AND forall(embedding, x -> {is_present('double(x)')})"
     usable = spread(vectors.select("vec_id", "embedding"), "vec_id").where(whole)

@@ -14,7 +14,8 @@ LEAF_SIZE = 4
 
 # Far more than the relative error of a square root in double precision.
 _ROUNDING = 1e-12
-_CELLS_AT_ONCE = 2**19
+_COMPONENTS_AT_ONCE = 2**19
+_QUEUE_SLOTS = 2**22
 
 
 class VantageTree(NamedTuple):
@@ -60,36 +61,57 @@ def nearest(tree: VantageTree, points: np.ndarray) -> Nearest:
     """The nearest centroid of each row of ``points``; among equally near ones, the first."""
     exact = _exact_type(points, tree.centroids)
     tree = tree._replace(centroids=tree.centroids.astype(exact, copy=False))
-    cells = len(points) * (len(tree.members) + LEAF_SIZE * points.shape[1])
-    blocks = np.array_split(points.astype(exact, copy=False), cells // _CELLS_AT_ONCE + 1)
+    per_leaf, nodes = LEAF_SIZE * points.shape[1], len(tree.members)
+    at_once = min(_COMPONENTS_AT_ONCE // per_leaf, _QUEUE_SLOTS // nodes)
+    blocks = np.array_split(points.astype(exact, copy=False), len(points) // max(at_once, 1) + 1)
     return Nearest(*map(np.concatenate, zip(*(_search(tree, block) for block in blocks))))
 
 
+class _Queues:
+    """A priority queue of nodes for each vector, as wide as the longest. At first all hold the root.
+
+    A free slot has an infinite bound, and so has what an empty queue gives.
+    """
+
+    def __init__(self, size: int) -> None:
+        self._bounds, self._nodes = np.zeros((size, 1)), np.zeros((size, 1), np.int32)
+
+    def pop(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        slots = rows, self._bounds[rows].argmin(axis=1)
+        bounds, self._bounds[slots] = self._bounds[slots], np.inf
+        return self._nodes[slots], bounds
+
+    def push(self, rows: np.ndarray, nodes: np.ndarray, bounds: np.ndarray) -> None:
+        if np.isfinite(self._bounds[rows]).all(axis=1).any():
+            self._bounds = np.hstack([self._bounds, np.full_like(self._bounds, np.inf)])
+            self._nodes = np.hstack([self._nodes, self._nodes])
+        slots = rows, self._bounds[rows].argmax(axis=1)
+        self._nodes[slots], self._bounds[slots] = nodes, bounds
+
+
 def _search(tree: VantageTree, points: np.ndarray) -> Nearest:
     """Best-first branch and bound. Every vector has its own queue, and all take a step at once."""
     size = len(points)
-    queues = np.full((size, len(tree.members)), np.inf)
-    queues[:, 0] = 0
     best = Nearest(np.zeros(size, np.int32), np.zeros(size, points.dtype), np.zeros(size, np.int32))
-    radius = np.full(size, np.finfo(float).max)
-    rows = np.arange(size)
+    queues, radius, rows = _Queues(size), np.full(size, np.finfo(float).max), np.arange(size)
     while len(rows):
-        nodes = queues[rows].argmin(axis=1)
+        nodes, bounds = queues.pop(rows)
         # A node exactly on the radius may hold an equally near centroid with a smaller number.
-        within = queues[rows, nodes] <= radius[rows]
-        rows, nodes = rows[within], nodes[within]
+        within = bounds <= radius[rows]
+        rows, nodes, bounds = rows[within], nodes[within], bounds[within]
         leaf = tree.children[nodes, 0] == 0
 
         at, inner = rows[~leaf], nodes[~leaf]
-        away = _root(_squared(points[at] - tree.centroids[tree.members[inner, 0]]))[:, None]
-        low, high = tree.shells[inner, :, 0], tree.shells[inner, :, 1]
-        bounds = np.maximum(low - away, away - high) - _ROUNDING * (away + high)
-        queues[at[:, None], tree.children[inner]] = np.maximum(bounds, queues[at, inner][:, None])
+        away = _root(_squared(points[at] - tree.centroids[tree.members[inner, 0]]))
+        for side in range(2):
+            low, high = tree.shells[inner, side].T
+            gap = np.maximum(low - away, away - high) - _ROUNDING * (away + high)
+            bound = np.where(gap <= radius[at], np.maximum(gap, bounds[~leaf]), np.inf)
+            queues.push(at, tree.children[inner, side], bound)
 
         at = rows[leaf]
         _visit_leaves(tree, tree.members[nodes[leaf]], points, at, best)
         radius[at] = _root(best.distance[at])
-        queues[rows, nodes] = np.inf
     return best
 
 

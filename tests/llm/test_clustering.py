@@ -10,11 +10,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pairomics.llm import queries
-from pairomics.llm.clustering import cluster_vectors
+from pairomics.llm.clustering import assign_vectors, cluster_vectors
 from pairomics.llm.vantage_tree import LEAF_SIZE, build_tree, nearest
 from pairomics.settings import InvalidInput
 from pairomics.sources.tables import table_path
 from tests.helpers import INF, NAN, arrow_table, frame, rows
+from tests.llm.corpora import by_sql
 
 VECTORS = "vec_id bigint, embedding array<float>, point string, cluster string, distance string"
 
@@ -51,6 +52,7 @@ def assert_query_equals_plain_k_means(spark, data_dir):
     table = pq.read_table(table_path(data_dir, "embeddings")).to_pydict()
     expected = plain_k_means(zip(table["vec_id"], table["embedding"]))
     assert Counter(rows(queries.vector_clusters(spark, str(data_dir)))) == expected
+    assert Counter(by_sql(queries.VECTOR_CLUSTERS_SQL, data_dir, "embeddings")) == expected
 
 
 POINTS = st.lists(st.tuples(*[st.integers(-3, 3)] * 2), min_size=1, max_size=70)
@@ -87,6 +89,14 @@ def test_odd_vectors_repeated_rows_and_tables_smaller_than_k(spark, tmp_path, si
     assert_query_equals_plain_k_means(spark, tmp_path)
 
 
+def test_settled_clusters_take_further_vectors(spark):
+    corners = [(0.0, 0.0), (9.0, 9.0)]
+    vectors = frame(spark, VECTORS, [(n, [x + n / 64 for x in corners[n % 2]]) for n in range(20)])
+    members, clusters = cluster_vectors(vectors, k=2, dimensions=2, rounds=10**6)
+    assert sorted(rows(clusters, "centroid", "size")) == [([9, 9], 10), ([586, 586], 10)]
+    assert sorted(rows(assign_vectors(vectors, clusters))) == sorted(rows(members))
+
+
 def test_centroids_too_large_to_broadcast_are_refused(spark):
     with pytest.raises(InvalidInput):
         cluster_vectors(frame(spark, VECTORS, []), k=10**6, dimensions=1024)
