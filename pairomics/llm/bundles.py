@@ -16,6 +16,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairomics.functions.expressions import literal, summarize
 from pairomics.llm.seekable import FrameReader, FrameWriter
 from pairomics.session import parallelism
 from pairomics.settings import InvalidInput
@@ -24,6 +25,8 @@ from pairomics.workspace import full_uri, list_names
 INDEX_COLUMNS = "record_id string, kind string, bundle string, frame long, offset long, length long"
 
 _FRAMES_PER_READ = 16
+# Hadoop's names for file systems that PyArrow knows by another.
+_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 @dataclass(frozen=True)
@@ -43,7 +46,7 @@ class BundleStore:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark, self._path = spark, str(path).rstrip("/")
-        self._bundles = full_uri(spark, f"{self._path}/bundles")
+        self._bundles = arrow_uri(full_uri(spark, f"{self._path}/bundles"))
 
     def write(self, records: DataFrame, suffix: str, layout: BundleLayout) -> None:
         """Store the bytes ``record`` of each ``record_id`` and ``kind``. Nothing is replaced."""
@@ -64,6 +67,13 @@ class BundleStore:
         """Each record's ``bundle``, ``frame``, and ``offset`` and ``length`` within that frame."""
         return self._spark.read.schema(INDEX_COLUMNS).parquet(f"{self._path}/index")
 
+    @property
+    def files(self) -> DataFrame:
+        """The ``path`` and the number of ``records`` of every bundle, for readers without the index."""
+        counted = summarize(self.index, ["bundle"], records="count(*)")
+        folder = literal(f"{self._path}/bundles/")
+        return counted.selectExpr(f"concat({folder}, bundle) AS path", "records")
+
     def read(self, entries: DataFrame) -> DataFrame:
         """The ``record`` of each of some rows of the index. Only their frames are read, once each."""
         folder = self._bundles
@@ -84,6 +94,12 @@ class BundleStore:
         return dealt.sortWithinPartitions("bundle", "frame").mapInArrow(read_frames, "record binary")
 
 
+def arrow_uri(hadoop_uri: str) -> str:
+    """An address as Spark gives it, in the form that PyArrow takes."""
+    scheme, rest = hadoop_uri.split(":", 1)
+    return f"{_SCHEMES.get(scheme, scheme)}:{rest}"
+
+
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     return chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
 

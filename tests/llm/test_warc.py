@@ -11,13 +11,13 @@ import pytest
 import zstandard
 
 from pairomics.llm import queries
-from pairomics.llm.bundles import BundleLayout, BundleStore
+from pairomics.llm.bundles import BundleLayout, BundleStore, arrow_uri
 from pairomics.llm.seekable import FrameReader, FrameWriter
 from pairomics.llm.warc import REVISIT_PROFILE, read_pages, read_records, write_archive
 from pairomics.settings import InvalidInput
 from pairomics.sources.tables import table_path
 from tests.helpers import arrow_table, frame, rows
-from tests.llm.corpora import prose
+from tests.llm.corpora import by_sql, prose
 
 PAGES = "page_id bigint, url string, html string, text string, record string, doc_id string"
 LIKE_A_RECORD = "é😀\0\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n" * 3
@@ -83,6 +83,18 @@ def test_bundles_are_plain_warc_files_to_any_zstandard_reader(archive):
         assert headers["WARC-Payload-Digest"] == f"sha256:{hashlib.sha256(payload).hexdigest()}"
 
 
+def test_the_list_of_files_leaves_out_the_bundle_of_a_repeated_task(spark, archive):
+    (archive / "bundles" / "again").write_bytes(next(archive.glob("bundles/*.zst")).read_bytes())
+    files = rows(BundleStore(spark, archive).files)
+    assert all(len(list(plain_records(path))) == records for path, records in files)
+    assert sum(records for _, records in files) == len(ODD_PAGES)
+
+
+def test_object_store_addresses_are_translated_for_the_tasks():
+    assert arrow_uri("s3a://bucket/a:b") == "s3://bucket/a:b"
+    assert arrow_uri("hdfs://host:8020/s3a") == "hdfs://host:8020/s3a"
+
+
 def test_records_are_fetched_by_id_from_the_middle_of_a_frame(spark, archive):
     ids = BundleStore(spark, archive).index.where("frame = 1 AND offset > 0").select("record_id")
     assert sorted(rows(read_records(spark, archive, ids), "record_id")) == sorted(rows(ids)) != []
@@ -117,6 +129,7 @@ def test_query_describes_every_page_and_an_empty_table(spark, sample_dir, tmp_pa
         (page_id, len(payload), hashlib.sha256(payload).hexdigest(), *kind)
         for page_id, payload, *kind in expected_pages(pages)
     ]
-    assert sorted(row[:5] for row in rows(queries.archived_pages(spark, sample_dir))) == expected
+    assert sorted(rows(queries.archived_pages(spark, sample_dir))) == expected
+    assert sorted(by_sql(queries.ARCHIVED_PAGES_SQL, sample_dir, "pages")) == expected
     pq.write_table(arrow_table(PAGES, []), tmp_path / "pages.parquet")
     assert rows(queries.archived_pages(spark, str(tmp_path))) == []
