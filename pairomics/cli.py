@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pairomics.jobs.analysis import run_analysis
 from pairomics.jobs.reports import PATHWAY_LIBRARY, PROCESS_LIBRARY
+from pairomics.jobs.term_reports import plot_term_reports
 from pairomics.jobs.upload_analysis import interpret_uploads
 from pairomics.jobs.uploads import analyze_upload_folder
 from pairomics.plans.catalog import QUERIES
@@ -85,6 +86,11 @@ def _uploads(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return interpret_uploads(uploads, lines, annotations, results)
 
 
+def _terms(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    results = ResultFolder(spark, options.output)
+    return plot_term_reports(options.reports, results, options.top, sep=options.sep)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     query = QUERIES[options.name]
     stores_results = "output_dir" in inspect.signature(query).parameters
@@ -113,6 +119,13 @@ def _parser() -> argparse.ArgumentParser:
     uploads.add_argument("output", help="folder for the results")
     uploads.add_argument("--annotations", help="data folder; with it, the whole analysis is run")
 
+    terms = commands.add_parser("terms", help="rank and plot the terms of saved enrichment reports")
+    terms.set_defaults(run=_terms)
+    terms.add_argument("reports", help="CSV files with Term, Overlap and Adjusted P-value")
+    terms.add_argument("output", help="folder for the results")
+    terms.add_argument("--top", type=int, default=20, help="terms to plot for each report")
+    terms.add_argument("--sep", default=",", help="the files' field separator")
+
     analyze = commands.add_parser("analyze", help="run the whole comparison")
     analyze.set_defaults(run=_analyze)
     add = analyze.add_argument
