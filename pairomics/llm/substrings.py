@@ -5,23 +5,23 @@ be sharded by trigger, and most of it never needs to be built:
 
 1. Triggers travel to their shards as hashes. A phrase whose trigger occurs nowhere else starts no
    repeat. All others are suspects, so a collision of hashes costs work but changes no result.
-2. Suspects fetch their context, meaning all bytes that their strings cover, and the distinct ones
-   enter the dictionary. Its suffix array and that of the parse put their positions in corpus order,
-   where equal strings are neighbours and the first can be picked.
+2. Suspects fetch their context, meaning all bytes that their strings cover. Those whose bytes differ
+   enter the dictionary, first within each task and then across tasks. Its suffix array and that of
+   the parse put their positions in corpus order, where equal strings are neighbours and the first
+   can be picked.
 3. Every document cuts out the suspected strings that this order did not show to be first.
 
 A trigger with too many phrases for one task is first ordered in runs, wherever they fall. The runs
 are then merged in ranges of the order, each in a task of its own and by the same suffix arrays.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sized
 from functools import partial
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pairomics.functions.expressions import summarize
 from pairomics.llm.arrays import (
@@ -35,9 +35,9 @@ from pairomics.llm.arrays import (
     scrambled,
     true_runs,
 )
+from pairomics.llm.bloom import BloomFilter, might_contain
 from pairomics.llm.documents import KEY, keyed, materialize_and_release
 from pairomics.llm.prefix_free import parse, suffix_order, trigger_width
-from pairomics.operators.skew import split_by_size
 from pairomics.session import parallelism, spread
 from pairomics.settings import InvalidInput
 
@@ -52,7 +52,7 @@ _PHRASE = np.dtype(
         ("copy", "<i8"),
         ("start", "<i4"),
         ("count", "<i4"),
-        ("shared", "?"),
+        ("uses", "<i4"),
     ]
 )
 _PLACE = [*KEY, "start"]
@@ -77,31 +77,30 @@ def remove_repeats(
     if length < 2:
         raise InvalidInput("repeated strings must be at least two bytes long")
     texts = keyed(docs, "doc_id").selectExpr(*KEY, "doc_id", "binary(text) AS text")
-    suspects = materialize_and_release(_suspects(texts, length))
-
-    # Both joins below read the same shuffle of the texts, as long as they read the same columns.
-    texts = texts.repartition(*KEY)
-    few, many = split_by_size(suspects, ["trigger"], max_contexts)
-    entries = _dictionary(_fetch(texts, few, length).repartition("trigger"))
-    firsts = _firsts(entries, "trigger", length).select(*_PLACE, "count")
-    if many is not None:
-        firsts = firsts.union(_firsts_in_ranges(_dictionary(_fetch(texts, many, length)), length))
-
-    signed = suspects.drop("trigger").withColumn("sign", F.lit(1))
-    marks = _per_document(signed.union(firsts.withColumn("sign", F.lit(-1))), "sign")
+    suspects = materialize_and_release(_suspects(texts, length, max_contexts))
+
+    # All joins below read the same two shuffles, as long as they read the same columns.
+    texts, suspected = texts.repartition(*KEY), _per_document(suspects, "suspected", sign=1)
+    crowded = suspects.selectExpr("trigger AS key").dropna().distinct()
+    firsts = _per_document(_first_starts(texts.join(suspected, KEY), crowded, length), "firsts", -1)
+    marked = texts.join(suspected, KEY, "left").join(firsts, KEY, "left")
+    marks = "concat(nvl(suspected, array()), nvl(firsts, array())) AS runs"
     columns = "n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
-    return texts.join(marks, KEY, "left").mapInArrow(
+    return marked.selectExpr("doc_id", "text", marks).mapInArrow(
         partial(_cut, length=length), f"{texts.select('doc_id').schema.toDDL()}, {columns}"
     )
 
 
-def _per_document(runs: DataFrame, extra: str) -> DataFrame:
-    listed = f"collect_list(struct(start, count, {extra}))"
-    return summarize(runs.repartition(*KEY), KEY, runs=listed)
+def _per_document(runs: DataFrame, name: str, sign: int) -> DataFrame:
+    listed = f"collect_list(struct(start, count, {sign} AS sign))"
+    return summarize(runs.repartition(*KEY), KEY, **{name: listed})
 
 
-def _suspects(texts: DataFrame, length: int) -> DataFrame:
-    """The runs of positions whose ``trigger`` also ends another phrase."""
+def _suspects(texts: DataFrame, length: int, max_contexts: int) -> DataFrame:
+    """The runs of positions whose triggers also end other phrases.
+
+    A ``trigger`` is named only if it ends more than ``max_contexts``.
+    """
     size = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
     expected_phrases = 3 * size // trigger_width(length)
     tasks = parallelism(texts)
@@ -112,25 +111,33 @@ def _suspects(texts: DataFrame, length: int) -> DataFrame:
         shared = shared.sortWithinPartitions(*KEY)
     send = partial(_send_phrases, length=length, shards=shards)
     parcels = shared.mapInArrow(send, "shard int, phrases binary").repartitionById(tasks, "shard")
-    return parcels.groupBy("shard").applyInArrow(_judge_shard, _RUN)
+    return parcels.groupBy("shard").applyInArrow(lambda shard: _judged(shard, max_contexts), _RUN)
 
 
 def _send_phrases(
     batches: Iterator[pa.RecordBatch], length: int, shards: int
 ) -> Iterator[pa.RecordBatch]:
-    held = []
-    for batch in batches:
-        for phrases in _hashed_phrases(batch, length):
-            held.append(phrases)
-            if sum(map(len, held)) >= _PHRASES_AT_ONCE:
-                yield _parcels(np.concatenate(held), shards)
-                held = []
-    if held:
-        yield _parcels(np.concatenate(held), shards)
+    for held in _gathered(part for batch in batches for part in _hashed_phrases(batch, length)):
+        yield _parcels(np.concatenate([phrases for phrases, _ in held]), shards)
+
+
+def _gathered(parts: Iterable[tuple[Sized, ...]]) -> Iterator[list]:
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += len(part[0])
+        if size >= _PHRASES_AT_ONCE:
+            yield held
+            held, size = [], 0
+    if size:
+        yield held
 
 
-def _hashed_phrases(batch: pa.RecordBatch, length: int) -> Iterator[np.ndarray]:
-    """Parse a block of positions at a time. A phrase across two blocks is treated as two."""
+def _hashed_phrases(batch: pa.RecordBatch, length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The phrases of a block of positions at a time, and where they begin in the batch's bytes.
+
+    A phrase across two blocks is treated as two.
+    """
     data, offsets = byte_buffer(batch["text"])
     for begin in range(0, len(data), BLOCK_BYTES):
         block = data[begin : begin + BLOCK_BYTES + length - 1]
@@ -141,26 +148,39 @@ def _hashed_phrases(batch: pa.RecordBatch, length: int) -> Iterator[np.ndarray]:
         phrases["start"], phrases["count"] = begin + start - offsets[owner], count
         for column in KEY:
             phrases[column] = np.asarray(batch[column])[owner]
-        yield phrases
+        yield phrases, begin + start
 
 
-def _judged(phrases: np.ndarray) -> np.ndarray:
-    """Sort phrases by trigger, and mark those that share theirs."""
+def _counted(phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The phrases sorted by trigger, and for each the ``uses`` of its trigger in all."""
     phrases = phrases.take(np.argsort(phrases["trigger"], kind="stable"))
-    again = ~changes(phrases["trigger"])
-    phrases["shared"] |= again | np.roll(again, -1)
-    return phrases
+    group = np.cumsum(changes(phrases["trigger"])) - 1
+    return phrases, np.bincount(group, phrases["uses"])[group]
+
+
+def _joined(phrases: np.ndarray) -> np.ndarray:
+    """Runs of adjacent phrases, which have no trigger and count for none."""
+    phrases = phrases.take(np.lexsort([phrases[key] for key in reversed(_PLACE)]))
+    # This stays the same for as long as each phrase starts where the one before it ends.
+    gaps = phrases["start"] - np.cumsum(phrases["count"]) + phrases["count"]
+    heads = np.flatnonzero(changes(phrases["doc"]) | changes(phrases["copy"]) | changes(gaps))
+    runs = phrases.take(heads)
+    runs["count"], runs["trigger"], runs["uses"] = np.add.reduceat(phrases["count"], heads), 0, 0
+    return runs
 
 
 def _parcels(phrases: np.ndarray, shards: int) -> pa.RecordBatch:
-    """One phrase per trigger goes to that trigger's shard. The rest are known suspects already, and
-    are dealt out evenly.
+    """One phrase per trigger goes to that trigger's shard, and counts for all. The rest are known
+    suspects already, and are dealt out evenly.
 
     A parcel holds the first bytes of all its phrases, then the second and so on, to compress well.
     """
-    phrases = _judged(phrases)
-    anywhere = np.arange(len(phrases))
-    shard = np.where(changes(phrases["trigger"]), phrases["trigger"], anywhere) % shards
+    phrases["uses"] = 1
+    phrases, uses = _counted(phrases)
+    phrases["uses"], first = uses, changes(phrases["trigger"])
+    envoys, known = phrases[first], _joined(phrases[~first])
+    phrases = np.append(envoys, known)
+    shard = np.append(envoys["trigger"], np.arange(len(known))) % shards
     order = np.argsort(shard)
     shard, rows = shard[order], phrases.take(order).view(np.uint8).reshape(-1, _PHRASE.itemsize)
     starts = np.flatnonzero(changes(shard))
@@ -169,30 +189,59 @@ def _parcels(phrases: np.ndarray, shards: int) -> pa.RecordBatch:
     return pa.record_batch(columns, names=["shard", "phrases"])
 
 
-def _judge_shard(parcels: pa.Table) -> pa.Table:
+def _judged(parcels: pa.Table, max_contexts: int) -> pa.Table:
     packed = (np.frombuffer(parcel, np.uint8) for parcel in parcels["phrases"].to_pylist())
     planes = np.hstack([parcel.reshape(_PHRASE.itemsize, -1) for parcel in packed])
-    phrases = _judged(planes.T.ravel().view(_PHRASE))
-    return pa.table({key: phrases[key][phrases["shared"]] for key in [*_PLACE, "count", "trigger"]})
-
-
-def _fetch(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
-    """Give each run of positions the ``context`` that its strings cover."""
-
-    def cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = byte_buffer(batch["text"])
-            wanted = pa.Table.from_struct_array(batch["runs"].flatten())
-            wanted = wanted.append_column("owner", batch["runs"].value_parent_indices())
-            for part in wanted.to_batches(_CONTEXTS_AT_ONCE):
-                begins = offsets[part["owner"]] + part["start"]
-                columns = {key: batch[key].take(part["owner"]) for key in KEY}
-                columns |= {name: part[name] for name in ("start", "count", "trigger")}
-                contexts = _contexts(data, begins, np.asarray(part["count"]), length)
-                yield pa.record_batch({**columns, "context": contexts})
-
-    asked = texts.join(_per_document(runs, "trigger"), KEY)
-    return asked.mapInArrow(cut_contexts, _CONTEXT)
+    phrases, uses = _counted(planes.T.ravel().view(_PHRASE))
+    shared = (uses > 1) | (phrases["uses"] == 0)
+    crowded = pa.array(phrases["trigger"][shared], mask=uses[shared] <= max_contexts)
+    return pa.table({key: phrases[key][shared] for key in [*_PLACE, "count"]} | {"trigger": crowded})
+
+
+def _first_starts(asked: DataFrame, crowded: DataFrame, length: int) -> DataFrame:
+    """The runs of ``suspected`` positions whose strings start nowhere earlier.
+
+    A trigger that the filter mistakes for a ``crowded`` one is only ordered at a higher cost.
+    """
+    words = BloomFilter(crowded).to_numpy()
+    known = asked.sparkSession.sparkContext.broadcast(words)
+    few = _fetch(asked, lambda triggers: ~might_contain(known.value, triggers), length)
+    firsts = _firsts(_dictionary(few.repartition("trigger")), "trigger", length)
+    firsts = firsts.select(*_PLACE, "count")
+    if not words.any():
+        return firsts
+    many = _fetch(asked, lambda triggers: might_contain(known.value, triggers), length)
+    return firsts.union(_firsts_in_ranges(_dictionary(many), length))
+
+
+def _fetch(asked: DataFrame, wanted: Callable[[np.ndarray], np.ndarray], length: int) -> DataFrame:
+    """The ``context`` of the suspected phrases with a ``wanted`` trigger.
+
+    Of those that a task holds at once and whose bytes are equal, only the first is sent on.
+    """
+
+    def cut_contexts(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, pa.Array]]:
+        data, offsets = byte_buffer(batch["text"])
+        start, count, _ = map(np.asarray, batch["suspected"].flatten().flatten())
+        lows = offsets[batch["suspected"].value_parent_indices()] + start
+        edges = np.sort(np.append(lows, lows + count))
+        for phrases, begins in _hashed_phrases(batch, length):
+            suspected = np.searchsorted(edges, begins, side="right") % 2 == 1
+            chosen = np.flatnonzero(suspected & wanted(phrases["trigger"].copy()))
+            for part in np.split(chosen, range(_CONTEXTS_AT_ONCE, len(chosen), _CONTEXTS_AT_ONCE)):
+                yield phrases[part], _contexts(data, begins[part], phrases["count"][part], length)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in _gathered(chain.from_iterable(map(cut_contexts, batches))):
+            phrases, contexts = zip(*held)
+            phrases, contexts = np.concatenate(phrases), pa.concat_arrays(contexts)
+            order = np.lexsort([phrases[key] for key in reversed(_PLACE)])
+            entry = np.asarray(contexts.dictionary_encode().indices)[order]
+            firsts = order[np.unique(entry, return_index=True)[1]]
+            columns = {key: phrases[key][firsts] for key in [*_PLACE, "count", "trigger"]}
+            yield pa.record_batch({**columns, "context": contexts.take(firsts)})
+
+    return asked.mapInArrow(send, _CONTEXT)
 
 
 def _contexts(data: np.ndarray, begins: np.ndarray, counts: np.ndarray, length: int) -> pa.Array:
