@@ -6,6 +6,7 @@ most frequent term is cut into as many parts as there are segments.
 Terms are runs of ASCII letters, digits and non-ASCII characters, with only A to Z in lower case.
 """
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -26,6 +27,7 @@ SEGMENT_BYTES = 2**25
 _FOLDED = np.frombuffer(
     bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)).lower(), "u1"
 )
+_UP_TO_SEPARATOR = re.compile(rb"(?s)[0-9A-Za-z\x80-\xff]*+(?=.)")
 _COLUMNS = """segment bigint, term binary, docs array<int>, counts array<int>, df bigint,
     doc_ids array<bigint>, lengths array<int>"""
 
@@ -42,6 +44,12 @@ class InvertedIndex(NamedTuple):
     segments: DataFrame
     postings: DataFrame
 
+    def extended(self, other: "InvertedIndex") -> "InvertedIndex":
+        """The index of both corpora. Nothing is rebuilt, since no segment holds corpus statistics."""
+        (used,) = self.segments.selectExpr("nvl(max(segment) + 1, 0)").first()
+        renumbered = (table.withColumn("segment", table["segment"] + used) for table in other)
+        return InvertedIndex(*(own.unionByName(new) for own, new in zip(self, renumbered)))
+
 
 def build_index(docs: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> InvertedIndex:
     """Index every whole ``text`` by ``doc_id``. A segment covers about ``segment_bytes`` of them.
@@ -130,7 +138,7 @@ def _occurrences(held: list[pa.RecordBatch]) -> tuple[pa.Array, np.ndarray, np.n
     """The distinct terms, and for each use of one in a stretch: its number, the row, and how often."""
     dictionaries, parts, first_row, first_term = [], [], 0, 0
     for block in held:
-        for terms in map(split_terms, stretches(block["text"])):
+        for terms in map(split_terms, stretches(block["text"], _UP_TO_SEPARATOR)):
             encoded = terms.values.dictionary_encode()
             numbers = np.asarray(encoded.indices).astype(np.int64)
             uses, n = np.unique_counts(numbers << 32 | np.asarray(terms.value_parent_indices()))

@@ -3,6 +3,9 @@
 Corpus statistics are summed over all segments of the index first. The lists of the queries' terms
 then meet by segment, each segment names its best documents for every query, and those are merged.
 Queries reach the tasks in blocks of bounded size.
+
+Segments are searched in waves of growing size. A query's worst winner so far is a score that all
+later segments must reach, so they skip nearly all of their long lists and name few documents.
 """
 
 from collections.abc import Iterator
@@ -28,6 +31,8 @@ from pairomics.workspace import materialize
 BLOCK_TERMS = 2**20
 """A block of queries has at most this many terms, beyond those of its last query."""
 
+_WAVE_GROWTH = 8
+
 
 @dataclass(frozen=True)
 class Scoring:
@@ -52,13 +57,17 @@ def search(
     k: int = 10,
     scoring: Scoring = Scoring(),
     long_share: float = 0.1,
+    first_wave: int | None = None,
 ) -> DataFrame:
     """The ``k`` best documents for each ``item_id`` and ``text``: ``rank``, ``doc_id``, ``score``.
 
-    A term counts once per query, and its list is long if more than ``long_share`` of the documents
-    hold it, which affects only speed. Equal scores go by ascending ``doc_id``, null last. Documents
-    that score 0 are left out, so null and empty texts neither find nor are found, and empty tables
-    give no rows. Rows that share an ``item_id``, null included, are one query with all their terms.
+    A term counts once per query. Equal scores go by ascending ``doc_id``, null last. Documents that
+    score 0 are left out, so null and empty texts neither find nor are found, and empty tables give
+    no rows. Rows that share an ``item_id``, null included, are one query with all their terms, and
+    other columns are ignored.
+
+    Two settings affect only speed. A list is long if more than ``long_share`` of the documents hold
+    its term, and the ``first_wave`` has at most so many segments, by default one per core.
     """
     if k < 1:
         raise InvalidInput("a search must return at least one document")
@@ -71,11 +80,10 @@ def search(
     numbered = materialize(rank_within(attach(asked, weights, ["term"]), (), ["item_id", "term"]))
     items = summarize(numbered, ["item_id"], item="min(rank)", terms="collect_list(term)")
     items = materialize(derive(items, block=f"(item - 1) DIV {BLOCK_TERMS}"))
-    found = []
+    waves, found = _waves(index, first_wave), []
     for block in range(items.selectExpr("nvl(max(block), 0)").first()[0] + 1):
-        best = _segment_winners(index, weights, items.where(f"block = {block}"), k, scoring, totals)
-        order = [F.desc("score"), F.asc_nulls_last("doc_id")]
-        found.append(materialize(top_k(best, ["item"], order, k)))
+        own = items.where(f"block = {block}")
+        found.append(_winners(waves, weights, own, k, scoring, totals))
     ranked = reduce(DataFrame.union, found).join(items, "item")
     return ranked.selectExpr("item_id", "int(rank) AS rank", "doc_id", "score")
 
@@ -91,6 +99,34 @@ def _weights(index: InvertedIndex, asked: DataFrame, documents: int, share: floa
     ).where("weight > 0")
 
 
+def _waves(index: InvertedIndex, first: int | None) -> list[InvertedIndex]:
+    """Ranges of segments. Each reads only its own files, since those hold runs of segments."""
+    first = first or index.segments.sparkSession.sparkContext.defaultParallelism
+    segments, shares = index.segments.count(), [1.0]
+    while segments * shares[0] > first:
+        shares.insert(0, shares[0] / _WAVE_GROWTH)
+    ends = map(int, index.segments.approxQuantile("segment", shares, 1e-4)[:-1])
+    ranges = (F.col("segment").between(a + 1, b) for a, b in pairwise([-1, *ends, 2**63 - 1]))
+    return [InvertedIndex(*(table.where(within) for table in index)) for within in ranges]
+
+
+def _winners(
+    waves: list[InvertedIndex],
+    weights: DataFrame,
+    items: DataFrame,
+    k: int,
+    scoring: Scoring,
+    totals: tuple[int, int],
+) -> DataFrame:
+    best = items.selectExpr("item", "0L AS doc_id", "0L AS score", "0L AS rank").limit(0)
+    for wave in waves:
+        floors = best.where(f"rank = {k}").selectExpr("item", "score AS floor")
+        asked = items.join(floors, "item", "left").selectExpr("item", "terms", "nvl(floor, 1)")
+        rivals = best.drop("rank").union(_segment_winners(wave, weights, asked, k, scoring, totals))
+        best = materialize(top_k(rivals, ["item"], [F.desc("score"), F.asc_nulls_last("doc_id")], k))
+    return best
+
+
 def _segment_winners(
     index: InvertedIndex,
     weights: DataFrame,
@@ -99,7 +135,7 @@ def _segment_winners(
     scoring: Scoring,
     totals: tuple[int, int],
 ) -> DataFrame:
-    shared = items.sparkSession.sparkContext.broadcast(items.select("item", "terms").toArrow())
+    shared = items.sparkSession.sparkContext.broadcast(items.toArrow())
 
     def rank_segment(postings: pa.Table, segment: pa.Table) -> pa.Table:
         ids = segment["doc_ids"][0].values
@@ -109,9 +145,9 @@ def _segment_winners(
             for kind in (True, False)
         )
         winners = []
-        for item, terms in zip(*shared.value.to_pydict().values()):
+        for item, terms, floor in zip(*shared.value.to_pydict().values()):
             lists = ([among[term] for term in terms if term in among] for among in (short, long))
-            winners += [(item, *winner) for winner in top_documents(*lists, len(ids), k)]
+            winners += [(item, *winner) for winner in top_documents(*lists, len(ids), k, floor)]
         item, doc, score = np.array(winners, np.int64).reshape(-1, 3).T.copy()
         return pa.table({"item": item, "doc_id": ids.take(doc), "score": score})
 

@@ -24,14 +24,17 @@ class ScoredList:
 
 
 def top_documents(
-    short: list[ScoredList], long: list[ScoredList], documents: int, k: int
+    short: list[ScoredList], long: list[ScoredList], documents: int, k: int, floor: int = 1
 ) -> list[tuple[int, int]]:
-    """Up to ``k`` pairs of a document and its summed score. Among equals the earlier ones win."""
+    """Up to ``k`` pairs of a document and its summed score, of those that reach ``floor``.
+
+    Among equals the earlier ones win.
+    """
     sums = np.zeros(documents, np.int64)
     for postings in short:
         sums[postings.docs[:-1]] += postings.scores
     # Long lists only add to a score, so the accumulators already tell how much a winner needs.
-    needed = max(int(np.partition(sums, -k)[-k]) if documents >= k else 0, 1)
+    needed = max(int(np.partition(sums, -k)[-k]) if documents >= k else 0, floor)
     hopeful = np.flatnonzero(sums >= max(needed - sum(postings.bound for postings in long), 1))
     return _walk([*long, ScoredList(hopeful, sums[hopeful])], needed, k)
 

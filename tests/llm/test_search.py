@@ -17,7 +17,7 @@ from pairomics.llm.search import search
 from pairomics.llm.top_documents import ScoredList, top_documents
 from pairomics.sources.tables import table_path
 from tests.helpers import frame, rows
-from tests.llm.corpora import column_by_id, corpus, prose
+from tests.llm.corpora import by_sql, column_by_id, corpus, prose
 
 ITEMS = "item_id bigint, text string, term string, rank string"
 
@@ -65,6 +65,14 @@ def test_the_hybrid_walk_equals_summing_everything(short, long, k):
     assert top_documents([*map(scored_list, short)], [*map(scored_list, long)], 25, k) == expected
 
 
+@given(LISTS, LISTS, st.integers(1, 12))
+@settings(max_examples=200, deadline=None)
+def test_a_floor_removes_only_the_winners_below_it(short, long, floor):
+    lists = [*map(scored_list, short)], [*map(scored_list, long)]
+    expected = [winner for winner in top_documents(*lists, 25, 3) if winner[1] >= floor]
+    assert top_documents(*lists, 25, 3, floor) == expected
+
+
 def test_long_lists_are_skipped_through():
     long = [ScoredList(np.arange(100_000), np.full(100_000, n)) for n in (1, 2, 3)]
     short = [scored_list({n: 100 + n for n in range(0, 100_000, step)}) for step in (997, 1009)]
@@ -77,6 +85,7 @@ def test_query_equals_scoring_everything(spark, sample_dir):
     items = zip(*pq.read_table(table_path(sample_dir, "benchmark")).to_pydict().values())
     expected = ranked_by_scoring_everything(column_by_id(sample_dir).items(), items)
     assert Counter(rows(queries.best_matches(spark, sample_dir))) == expected
+    assert Counter(by_sql(queries.BEST_MATCHES_SQL, sample_dir, "documents", "benchmark")) == expected
 
 
 @pytest.fixture(scope="module")
@@ -99,6 +108,16 @@ def test_ties_odd_rows_and_blocks_of_queries(spark, odd_index, monkeypatch, long
     assert Counter(rows(found)) == ranked_by_scoring_everything([doc[:2] for doc in docs], items)
 
 
+def test_later_waves_of_an_extended_index_still_win_ties(spark, odd_index):
+    docs, index = odd_index
+    added = [(-100 - n, prose(n, n, "ab")) for n in range(60)]
+    index = index.extended(build_index(frame(spark, "doc_id bigint, text string", added)))
+    items = [(n, prose(n, n, "ab")) for n in range(12)]
+    found = search(index, frame(spark, ITEMS, items), k=2, first_wave=1)
+    expected = ranked_by_scoring_everything([doc[:2] for doc in docs] + added, items, k=2)
+    assert Counter(rows(found)) == expected
+
+
 def test_empty_tables_give_no_rows(spark, odd_index):
     assert rows(search(odd_index[1], frame(spark, ITEMS, []))) == []
     assert rows(search(build_index(corpus(spark, [])), frame(spark, ITEMS, [(1, "aa")]))) == []
