@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from pairomics.functions.expressions import derive, literal, summarize
 from pairomics.llm.arrays import map_texts
+from pairomics.llm.bloom import BloomFilter
 from pairomics.llm.inverted_index import InvertedIndex, split_terms
 from pairomics.llm.top_documents import ScoredList, top_documents
 from pairomics.operators.ranking import rank_within, top_k
@@ -75,6 +76,9 @@ def search(
     totals = tuple(lengths.selectExpr("count(*)", "sum(length)").first())
     terms = F.explode(F.array_distinct(map_texts(split_terms, "array<binary>"))).alias("term")
     asked = materialize(queries.select("item_id", terms).distinct())
+    # Even if the terms are too many to broadcast, hardly any list but theirs is shuffled.
+    likely = BloomFilter(asked.selectExpr("xxhash64(term) AS key")).might_contain("xxhash64(term)")
+    index = index._replace(postings=materialize(index.postings.where(likely)))
     weights = materialize(_weights(index, asked, totals[0], long_share))
 
     numbered = materialize(rank_within(attach(asked, weights, ["term"]), (), ["item_id", "term"]))
@@ -118,6 +122,7 @@ def _winners(
     scoring: Scoring,
     totals: tuple[int, int],
 ) -> DataFrame:
+    weights = materialize(weights.join(items.selectExpr("explode(terms) term").distinct(), "term"))
     best = items.selectExpr("item", "0L AS doc_id", "0L AS score", "0L AS rank").limit(0)
     for wave in waves:
         floors = best.where(f"rank = {k}").selectExpr("item", "score AS floor")
@@ -151,8 +156,7 @@ def _segment_winners(
         item, doc, score = np.array(winners, np.int64).reshape(-1, 3).T.copy()
         return pa.table({"item": item, "doc_id": ids.take(doc), "score": score})
 
-    used = weights.join(items.selectExpr("explode(terms) AS term").distinct(), "term")
-    lists = attach(index.postings.drop("df"), used, ["term"])
+    lists = attach(index.postings.drop("df"), weights, ["term"])
     lists = lists.repartition(parallelism(lists), "segment").groupBy("segment")
     segments = index.segments.withColumnRenamed("segment", "part")
     segments = segments.repartition(parallelism(segments), "part").groupBy("part")
