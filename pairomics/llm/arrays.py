@@ -15,8 +15,7 @@ BLOCK_BYTES = 2**20
 
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-# A space or line feed before something visible. Other white space starts with C2 or E1 to E3.
-_UP_TO_SPACE = re.compile(rb"(?s).*?(?=[ \n][^\x00-\x20\xc2\xe1-\xe3])")
+_ANYWHERE = re.compile(rb"(?s)(?=.)")
 
 
 def utf8(text: Column | str = "text") -> Column:
@@ -42,17 +41,23 @@ def blocks(texts: pa.Array) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
-def stretches(block: pa.Array, overhang: re.Pattern = _UP_TO_SPACE) -> Iterator[pa.Array]:
+def starts_long(block: pa.Array) -> bool:
+    """Whether the first text of one of the :func:`blocks` is too long to be read in one piece."""
+    return len(byte_buffer(block[:1])[0]) > BLOCK_BYTES
+
+
+def stretches(block: pa.Array, overhang: re.Pattern = _ANYWHERE) -> Iterator[pa.Array]:
     """One of the :func:`blocks` in parts of bounded size. Each holds a piece of every text.
 
-    Only a block's first text can be long. A part takes ``BLOCK_BYTES`` of it and the ``overhang``
-    that finishes its last word. The other texts are empty in all parts but the last.
+    Only a block's first text can be long. A part takes ``BLOCK_BYTES`` of it and the ``overhang``,
+    if any, that finishes its last word. The other texts are empty in all parts but the last.
     """
     data, offsets = byte_buffer(block)
-    cuts, first_end = [0], offsets[:2].max()
-    while rest := overhang.match(data, cuts[-1] + BLOCK_BYTES, first_end):
-        cuts.append(rest.end())
-    return (from_buffer(data, offsets.clip(*span)) for span in pairwise([*cuts, len(data)]))
+    start, first_end = 0, offsets[:2].max()
+    while rest := overhang.match(data, start + BLOCK_BYTES, first_end):
+        yield from_buffer(data, offsets.clip(start, rest.end()))
+        start = rest.end()
+    yield from_buffer(data, offsets.clip(start, len(data)))
 
 
 def byte_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

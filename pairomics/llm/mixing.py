@@ -9,7 +9,7 @@ sorts, so no source has to fit in a task, and the number of sources is not limit
 A document's size is its number of words between ASCII white space. Null and blank texts have none
 and are never taken, a null source is a source of its own, and repeated rows are separate documents.
 Equal finish times go by ascending id. The same rows and seed give the same mix however they are
-partitioned; no rows give an empty one.
+partitioned; no rows give an empty one. Texts and words of any length are counted in bounded memory.
 """
 
 from collections.abc import Sequence
@@ -88,10 +88,13 @@ def _measure(rows: DataFrame, recipe: Recipe) -> tuple[DataFrame, DataFrame]:
 
 
 def _count_words(texts: pa.Array) -> pa.Array:
-    counts = np.zeros(len(texts), np.int64)
+    counts, in_word = np.zeros(len(texts), np.int64), False
     for data, offsets in map(byte_buffer, stretches(texts)):
-        starts, _ = spaced_words(data, offsets)
+        starts, ends = spaced_words(data, offsets)
         counts += np.diff(np.searchsorted(starts, offsets))
+        if in_word and 0 in starts[:1]:
+            counts[0] -= 1  # The word across the cut was counted on both sides of it.
+        in_word = len(data) in ends[-1:]
     return pa.array(counts)
 
 

@@ -8,21 +8,22 @@ again on a grid with twice as many segments, so no link is lost and no cell cost
 number of comparisons per visitor.
 
 Null and blank texts have the fingerprint zero and are linked like any other. Equal fingerprints,
-such as those of repeated rows, are merged before the join. An empty table gives no rows.
+such as those of repeated rows, are merged before the join. An empty table gives no rows. Texts and
+words of any length are hashed whole, in bounded memory.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import compress, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from xxhash import xxh64_intdigest
+from xxhash import xxh64, xxh64_intdigest
 
 from pairomics.functions.expressions import summarize
-from pairomics.llm.arrays import byte_buffer, map_texts, ranges, stretches
+from pairomics.llm.arrays import byte_buffer, map_texts, ranges, starts_long, stretches
 from pairomics.llm.documents import KEY, keyed, materialize_and_release, without
 from pairomics.llm.words import spaced_words
 from pairomics.operators.components import components_by_joins, smallest_reachable
@@ -77,45 +78,61 @@ def fingerprints(texts: pa.Array, shingle: int) -> pa.Array:
 
     A text with fewer words than ``shingle`` is a single shingle.
     """
-    margins, short = np.zeros((len(texts), _BITS), np.int64), np.ones(len(texts), bool)
-    tails = [b""] * len(texts)
-    for stretch in stretches(texts):
-        pieces = map(bytes.__add__, tails, stretch.to_pylist())
-        plain = [b" ".join(piece.lower().split()) for piece in pieces]
-        votes, n_shingles = _votes(pa.array(plain, pa.large_binary()), shingle)
-        margins += 2 * votes - n_shingles[:, None]
-        short &= n_shingles == 0
-        tails = [_last_words(text, shingle - 1) for text in plain]
+    if not starts_long(texts):
+        return _block_fingerprints(texts, shingle)
+    hashes = _streamed_hashes(texts[:1], shingle)
+    margins = sum(_margins(np.array(part, "<u8"), np.array([len(part)])) for part in hashes)
+    return pa.concat_arrays([_majority(margins), _block_fingerprints(texts[1:], shingle)])
 
-    prints = np.packbits(margins > 0, axis=1, bitorder="little").view("<u8").ravel()
-    prints[short] = [xxh64_intdigest(text, SEED) if text else 0 for text in compress(tails, short)]
-    return pa.array(prints.view("<i8"))
 
-
-def _last_words(plain: bytes, count: int) -> bytes:
-    words = plain.rsplit(b" ", count)[1:]
-    return b" ".join(words) if len(words) == count else plain
-
-
-def _votes(plain: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]:
-    """In how many of each text's whole shingles every bit is set, and how many there are."""
-    data, offsets = byte_buffer(plain)
+def _block_fingerprints(texts: pa.Array, shingle: int) -> pa.Array:
+    plain = [b" ".join(text.lower().split()) for text in texts.to_pylist()]
+    data, offsets = byte_buffer(pa.array(plain, pa.large_binary()))
     starts, ends = spaced_words(data, offsets)
     first_words = np.searchsorted(starts, offsets)
-    n_shingles = np.maximum(np.diff(first_words) - shingle + 1, 0)
-    owner = np.repeat(np.arange(len(plain)), n_shingles)
+    n_words = np.diff(first_words)
+    n_shingles = np.maximum(n_words - shingle + 1, n_words > 0)
     first = ranges(first_words[:-1], n_shingles)
-    last = first + shingle - 1
+    last = first + np.repeat(np.minimum(n_words, shingle), n_shingles) - 1
 
     cuts = map(slice, starts[first].tolist(), ends[last].tolist())
     digests = map(xxh64_intdigest, map(data.tobytes().__getitem__, cuts), repeat(SEED))
-    hash_bytes = np.fromiter(digests, "<u8", len(first)).view(np.uint8).reshape(-1, 8)
+    return _majority(_margins(np.fromiter(digests, "<u8", len(first)), n_shingles))
+
 
+def _streamed_hashes(text: pa.Array, shingle: int) -> Iterator[list[int]]:
+    """The shingle hashes of one long text, a stretch at a time.
+
+    Shingles that reach a cut are hashed on in the next stretch, so not even a word has to fit.
+    """
+    unfinished, in_word = [], False
+    for (stretch,) in stretches(text):
+        piece = stretch.as_py().lower()
+        words = piece.split()
+        rest_of_word = words.pop(0) if in_word and not piece[:1].isspace() else b""
+        in_word = not piece[-1:].isspace()
+        for n_words, state in enumerate(reversed(unfinished), 1):
+            state.update(b" ".join([rest_of_word, *words[: shingle - n_words]]))
+        unfinished += (xxh64(b" ".join(words[at : at + shingle]), SEED) for at in range(len(words)))
+        yield [state.intdigest() for state in unfinished[:-shingle]]
+        del unfinished[:-shingle]
+    yield [state.intdigest() for state in unfinished[:1]]
+
+
+def _margins(hashes: np.ndarray, n_shingles: np.ndarray) -> np.ndarray:
+    """For each text and bit, in how many more of the text's hashes it is set than clear."""
     # Votes are counted a byte at a time, from a histogram of that byte's values in each text.
+    bins = 256 * len(n_shingles)
+    first_bin = np.repeat(np.arange(0, bins, 256), n_shingles)
+    hash_bytes = hashes.view(np.uint8).reshape(-1, 8)
     bits_of = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
-    histograms = (np.bincount(owner * 256 + byte, None, 256 * len(plain)) for byte in hash_bytes.T)
+    histograms = (np.bincount(first_bin + byte, None, bins) for byte in hash_bytes.T)
     votes = np.hstack([histogram.reshape(-1, 256) @ bits_of for histogram in histograms])
-    return votes, n_shingles
+    return 2 * votes - n_shingles[:, None]
+
+
+def _majority(margins: np.ndarray) -> pa.Array:
+    return pa.array(np.packbits(margins > 0, axis=1, bitorder="little").view("<i8").ravel())
 
 
 def link_fingerprints(nodes: DataFrame, max_distance: int, crowd: int = CROWD) -> DataFrame:

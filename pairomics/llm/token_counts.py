@@ -3,10 +3,17 @@
 The bytes of a word form a linked list, and a heap holds its adjacent pairs by rank. The lowest pair
 is merged until none is left; the word then has as many tokens as bytes less merges. Each distinct
 word of a block is counted once, and every worker remembers a bounded number of counts.
+
+A very long word, such as a genome, is merged in overlapping windows, so the heap stays small. Two
+tokenizations that share a token can be joined at it (Berglund and van der Merwe, 2023), which is
+checked at every seam.
 """
 
 import json
+import re
+from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -28,6 +35,15 @@ _REMEMBERED_BYTES = 40
 # The symbol beyond both ends of a word and in its vacated places. It merges with nothing.
 _VOID = 256
 
+# A space or line feed before something visible. Other white space starts with C2 or E1 to E3.
+_UP_TO_SPACE = re.compile(rb"(?s).*?(?=[ \n][^\x00-\x20\xc2\xe1-\xe3])")
+
+# Splitting and merging take over 100 bytes per character, so they see only this many at a time.
+_WINDOW = 2**13
+
+# Whether a word starts at a place depends on no more than this many characters from there on.
+_LOOKAHEAD = 4
+
 
 class Vocabulary(NamedTuple):
     """``ranks[left][right]`` is the rank of a pair, and ``merged[rank]`` the symbol it becomes.
@@ -82,7 +98,8 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per document: ``doc_id``, and the ``n_bytes`` and ``n_tokens`` of its whole text.
 
     No marker is added at either end. Null and empty texts have no tokens, each row is counted by
-    itself, and an empty table gives no rows.
+    itself, and an empty table gives no rows. A run without spaces takes a few bytes of memory per
+    byte; otherwise memory does not follow the length of a text.
     """
     # A worker keeps its copy of a broadcast between tasks, and with it the counts it has learnt.
     shared = docs.sparkSession.sparkContext.broadcast((tuple(vocabulary), {}))
@@ -112,7 +129,7 @@ def token_counts(texts: pa.Array, vocabulary: Vocabulary, known: dict[bytes, int
 def _ordinary_counts(texts: pa.Array, vocabulary: Vocabulary, known: dict) -> np.ndarray:
     counts = np.zeros(len(texts), np.int64)
     for block in blocks(texts):
-        for stretch in stretches(texts[block]):
+        for stretch in stretches(texts[block], _UP_TO_SPACE):
             counts[block] += _count_stretch(stretch, vocabulary, known)
     return counts
 
@@ -151,16 +168,50 @@ def _count_chunk(chunk: bytes, vocabulary: Vocabulary, known: dict) -> int:
         words = [chunk]
     else:
         text = chunk.decode(errors="replace")
-        spans = ByteLevel(add_prefix_space=False).pre_tokenize_str(text)
-        words = [text[start:end].encode() for _, (start, end) in spans]
-    count = sum(known.get(word) or len(word) - count_merges(word, vocabulary) for word in words)
+        words = (text[start:end].encode() for start, end in pairwise(_word_bounds(text)))
+    count = sum(known.get(word) or _count_word(word, vocabulary, _WINDOW) for word in words)
     if len(chunk) <= _REMEMBERED_BYTES:
         known[chunk] = count
     return count
 
 
-def count_merges(word: bytes, vocabulary: Vocabulary) -> int:
-    """How often the lowest-ranked adjacent pair, the leftmost among equals, can be merged."""
+def _word_bounds(text: str) -> Iterator[int]:
+    """Where each word starts, and where the last one ends."""
+    split, at = ByteLevel(add_prefix_space=False).pre_tokenize_str, 0
+    yield 0
+    while at + _WINDOW < len(text):
+        spans = split(text[at : at + _WINDOW])
+        settled = [at + end for _, (_, end) in spans if end <= _WINDOW - _LOOKAHEAD]
+        yield from settled
+        # A long word is a run of one kind of character, and ends alike if read from its middle.
+        at = max([*settled[-1:], at + _WINDOW - 2 * _LOOKAHEAD])
+    yield from (at + end for _, (_, end) in split(text[at:]))
+
+
+def _count_word(word: bytes, vocabulary: Vocabulary, window: int) -> int:
+    """A word's bytes less its merges.
+
+    Each window starts at a token near the end of the one before. If it does not find that token
+    again, the word is counted anew with wider windows.
+    """
+    start = count = 0
+    merges, after = _merge(word[:window], vocabulary)
+    while start + window < len(word):
+        seam = 0
+        while after[seam] < window - window // 8:
+            seam, count = after[seam], count + 1
+        start, shared_bytes = start + seam, after[seam] - seam
+        merges, after = _merge(word[start : start + window], vocabulary)
+        if seam == 0 or after[0] != shared_bytes:
+            return _count_word(word, vocabulary, 2 * window)
+    return count + len(word) - start - merges
+
+
+def _merge(word: bytes, vocabulary: Vocabulary) -> tuple[int, list[int]]:
+    """Merge the lowest-ranked adjacent pair, the leftmost among equals, until none is left.
+
+    Returns the number of merges, and the links from the start of each token to that of the next.
+    """
     ranks, merged, _ = vocabulary
     symbols = [*word, _VOID]
     before, after = list(range(-1, len(word))), list(range(1, len(word) + 1))
@@ -185,4 +236,4 @@ def count_merges(word: bytes, vocabulary: Vocabulary) -> int:
             heappush(heap, (rank, left))
         if (rank := ranks[symbol].get(symbols[right])) is not None:
             heappush(heap, (rank, at))
-    return merges
+    return merges, after

@@ -110,11 +110,21 @@ def test_text_without_spaces_is_cut_between_its_words(piece):
     assert working_memory(term_counts, block) < block.nbytes
 
 
-def test_working_memory_does_not_follow_the_length_of_a_word():
-    short, long = (working_memory(term_counts, as_block(["ACGT" * 2**n])) for n in (20, 22))
+@pytest.mark.parametrize(
+    "compute", [term_counts, mixing._count_words, lambda block: simhash.fingerprints(block, 3)]
+)
+def test_working_memory_does_not_follow_the_length_of_a_word(compute):
+    short, long = (working_memory(compute, as_block(["ACGT" * 2**n])) for n in (20, 22))
     assert long < 1.1 * short
 
 
+@pytest.mark.parametrize("piece", ["ACGT", "日本では、"])
+def test_tokens_of_an_unbroken_run_take_a_few_bytes_per_byte(piece):
+    block = as_block([piece * (2**19 // len(piece.encode()))])
+    peak = working_memory(lambda block: token_counts(block, VOCABULARY, {}), block)
+    assert peak < 8 * block.nbytes
+
+
 def test_a_question_across_a_cut_is_found_whole(spark):
     question = prose(1, 30)
     text = f"{prose(2, BLOCK_BYTES // 5)[: BLOCK_BYTES - 90]} {question} {prose(3, 50)}"

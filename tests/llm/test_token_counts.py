@@ -1,5 +1,7 @@
 import os
+import random
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -32,6 +34,24 @@ def test_counts_equal_the_librarys(texts):
     assert list(token_counts(block, VOCABULARY, {})) == list(map(library_count, texts))
 
 
+RUNS = st.builds(str.__mul__, st.sampled_from([*PIECES, *"=-l0", "ing"]), st.integers(1, 70))
+
+
+@given(st.lists(st.sampled_from(PIECES) | RUNS, max_size=30).map("".join), st.integers(9, 40))
+@settings(max_examples=1000, deadline=None)
+def test_windows_change_no_count(text, window):
+    with patch("pairomics.llm.token_counts._WINDOW", window):
+        (count,) = token_counts(pa.array([text.encode()]), VOCABULARY, {})
+    assert count == library_count(text)
+
+
+@pytest.mark.parametrize("alphabet", ["ACGT", "0123456789", "日本語では、。", "=-'*", "\t\r\n "])
+def test_runs_of_many_windows(alphabet):
+    text = "".join(random.Random(0).choices(alphabet, k=100_000))
+    (count,) = token_counts(pa.array([text.encode()]), VOCABULARY, {})
+    assert count == library_count(text)
+
+
 def test_null_empty_and_unbroken_texts(spark):
     texts = [None, "", "a" * 50_000, "=" * 9999, " " * 5000 + "x", "語" * 5000, "<|endoftext|>" * 2]
     expected = [(n, len((t or "").encode()), library_count(t)) for n, t in enumerate(texts)]
