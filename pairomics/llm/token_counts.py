@@ -35,8 +35,10 @@ _REMEMBERED_BYTES = 40
 # The symbol beyond both ends of a word and in its vacated places. It merges with nothing.
 _VOID = 256
 
-# A space or line feed before something visible. Other white space starts with C2 or E1 to E3.
-_UP_TO_SPACE = re.compile(rb"(?s).*?(?=[ \n][^\x00-\x20\xc2\xe1-\xe3])")
+# Up to the next of the boundaries that `_sure_cuts` recognizes.
+_UP_TO_SURE_CUT = re.compile(
+    rb"(?s).*?(?=[ \n][^\x00-\x20\xc2\xe1-\xe3]|(?<=[A-Za-z])[^A-Za-z\x80-\xff])"
+)
 
 # Splitting and merging take over 100 bytes per character, so they see only this many at a time.
 _WINDOW = 2**13
@@ -98,8 +100,8 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per document: ``doc_id``, and the ``n_bytes`` and ``n_tokens`` of its whole text.
 
     No marker is added at either end. Null and empty texts have no tokens, each row is counted by
-    itself, and an empty table gives no rows. A run without spaces takes a few bytes of memory per
-    byte; otherwise memory does not follow the length of a text.
+    itself, and an empty table gives no rows. An unbroken run, such as a genome or ideographs without
+    spaces, takes a few bytes of memory per byte; otherwise memory does not follow a text's length.
     """
     # A worker keeps its copy of a broadcast between tasks, and with it the counts it has learnt.
     shared = docs.sparkSession.sparkContext.broadcast((tuple(vocabulary), {}))
@@ -129,7 +131,7 @@ def token_counts(texts: pa.Array, vocabulary: Vocabulary, known: dict[bytes, int
 def _ordinary_counts(texts: pa.Array, vocabulary: Vocabulary, known: dict) -> np.ndarray:
     counts = np.zeros(len(texts), np.int64)
     for block in blocks(texts):
-        for stretch in stretches(texts[block], _UP_TO_SPACE):
+        for stretch in stretches(texts[block], _UP_TO_SURE_CUT):
             counts[block] += _count_stretch(stretch, vocabulary, known)
     return counts
 

@@ -118,6 +118,12 @@ def test_working_memory_does_not_follow_the_length_of_a_word(compute):
     assert long < 1.1 * short
 
 
+@pytest.mark.parametrize("piece", ['{"key":[12,"value"]},', "column\tcell\t"])
+def test_tokens_of_text_without_spaces_are_counted_in_stretches(piece):
+    block = as_block([piece * 100_000])
+    assert working_memory(lambda block: token_counts(block, VOCABULARY, {}), block) < block.nbytes
+
+
 @pytest.mark.parametrize("piece", ["ACGT", "日本では、"])
 def test_tokens_of_an_unbroken_run_take_a_few_bytes_per_byte(piece):
     block = as_block([piece * (2**19 // len(piece.encode()))])
