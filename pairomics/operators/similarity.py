@@ -2,15 +2,16 @@
 
 Pairing all studies of every gene would pair nearly all studies through the few genes that nearly
 all measure. A pair needs more than ``min_shared`` genes, though, so each study can set that many of
-its most common genes aside: a pair that matters still meets in another. The genes set aside are
-then looked up only for the pairs that met. The studies of any other common gene are paired in tiles,
-which different tasks take.
+its most common genes aside: a pair that matters still meets in another. The studies of any other
+common gene are paired in tiles, which different tasks take and reduce to moments at once. The genes
+set aside are then compared only for the pairs that met, and the two sets of moments are merged
+(Chan, Golub and LeVeque, 1979).
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairomics.functions.expressions import summarize
+from pairomics.functions.expressions import derive, summarize
 from pairomics.operators.calls import is_significant
 from pairomics.operators.genes import gene_mentions
 from pairomics.operators.ranking import top_k
@@ -36,31 +37,78 @@ def similar_studies(
     values = summarize(
         gene_mentions(called), ["study_id", "gene"], value="avg(log2fc)", hit="bool_or(hit)"
     )
-    values = materialize(values.where("value IS NOT NULL"))
+    return compare_studies(values.where("value IS NOT NULL"), min_shared)
+
+
+def compare_studies(values: DataFrame, min_shared: int) -> DataFrame:
+    """:func:`similar_studies` for any one ``value`` and ``hit`` per ``study_id`` and ``gene``."""
+    values = materialize(values.select("study_id", "gene", "value", "hit"))
     counted = attach(values, summarize(values, ["gene"], studies="count(*)"), ["gene"])
     aside = materialize(top_k(counted, STUDY, [F.desc("studies"), "gene"], min_shared))
     rest = materialize(values.join(aside, ["study_id", "gene"], "left_anti"))
 
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.selectExpr(f"study_id AS study_{name}", "gene", f"struct(value, hit) AS {name}")
+    tiled = tiled_pairs(rest, "gene", "study_id")
+    met = materialize(_moments(derive(tiled, study_a="a.study_id", study_b="b.study_id"), "rest"))
+    completed = _moments(_shared_aside(met.select(_PAIR), aside, rest), "aside")
+    return _merged(met.join(completed, _PAIR, "left")).where(f"shared_genes > {min_shared}")
+
+
+def _shared_aside(pairs: DataFrame, aside: DataFrame, rest: DataFrame) -> DataFrame:
+    """Each pair's rows ``a`` and ``b`` of the shared genes that either study has set aside.
+
+    All studies order genes alike. So a gene that is not on a study's short list can be among its
+    ``rest`` only if it is rarer than all of that list, and no other gene is looked up there.
+    """
+    ranked = derive(aside, rarity="struct(-studies AS fewer, gene)")
+    lists = summarize(
+        ranked, STUDY, genes="collect_list(struct(gene, rarity, value, hit))", rarest="max(rarity)"
+    )
+    lists = materialize(derive(lists, names="genes.gene").withColumnRenamed("study_id", "study"))
+    for side in "ab":
+        sided = lists.toDF(*(f"{name}_{side}" for name in lists.columns))
+        pairs = attach(pairs, sided, [f"study_{side}"])
+
+    columns = [*_PAIR, *(f"struct({side}.value, {side}.hit) AS {side}" for side in "ab")]
+    listed = {side: pairs.selectExpr("*", f"explode(genes_{side}) AS {side}") for side in "ab"}
+    placed = derive(listed["a"], at="int(array_position(names_b, a.gene))").where("at > 0")
+    shared = derive(placed, b="genes_b[at - 1]").selectExpr(*columns)
+    for own, other in ("ab", "ba"):
+        asked = listed[own].where(f"{own}.rarity > rarest_{other}").select(*_PAIR, own, f"{own}.gene")
+        among = rest.selectExpr(f"study_id AS study_{other}", "gene", f"struct(value, hit) {other}")
+        shared = shared.union(attach(asked, among, [f"study_{other}", "gene"]).selectExpr(*columns))
+    return shared
+
+
+def _moments(shared: DataFrame, name: str) -> DataFrame:
+    """Each pair's counts, means, extremes and centred sums of products, as one struct."""
+    fields = [
+        "count(*) AS n",
+        "count_if(a.hit AND b.hit) AS hits",
+        "count(*) * covar_pop(a.value, b.value) AS ab",
+        *(f"count(*) * var_pop({side}.value) AS {side}{side}" for side in "ab"),
+        *(f"{of}({side}.value) AS {of}_{side}" for side in "ab" for of in ("avg", "min", "max")),
+    ]
+    return summarize(shared, _PAIR, **{name: f"struct({', '.join(fields)})"})
+
+
+def _merged(parts: DataFrame) -> DataFrame:
+    """The comparison over the moments ``rest`` and ``aside`` together. The latter may be null."""
+
+    def products(x: str, y: str) -> str:
+        gaps = " * ".join(f"(rest.avg_{side} - aside.avg_{side})" for side in (x, y))
+        between = f"{gaps} * rest.n * aside.n / (rest.n + aside.n)"
+        return f"(rest.{x}{y} + nvl(aside.{x}{y} + {between}, 0))"
+
+    def span(side: str) -> str:
+        highest = f"greatest(rest.max_{side}, aside.max_{side})"
+        return f"{highest} - least(rest.min_{side}, aside.min_{side})"
 
-    met = tiled_pairs(rest, "gene", "study_id").selectExpr(
-        *(f"{name}.study_id AS study_{name}" for name in "ab"),
-        "a.gene",
-        *(f"struct({name}.value, {name}.hit) AS {name}" for name in "ab"),
+    varies = " AND ".join(f"{span(side)} >= {_MIN_SPAN}" for side in "ab")
+    spread = " * ".join(f"sqrt({products(side, side)})" for side in "ab")
+    pearson = f"try_divide({products('a', 'b')}, {spread})"
+    return parts.selectExpr(
+        *_PAIR,
+        "rest.n + nvl(aside.n, 0) AS shared_genes",
+        f"IF({varies}, greatest(-1, least(1, {pearson})), NULL) AS correlation",
+        "rest.hits + nvl(aside.hits, 0) AS shared_hits",
     )
-    pairs = materialize(met.select(_PAIR).distinct())
-    # A gene that both studies set aside is found from the first only.
-    for own, other, among in (("a", "b", values), ("b", "a", rest)):
-        asked = attach(pairs, side(aside, own), [f"study_{own}"])
-        met = met.unionByName(attach(asked, side(among, other), [f"study_{other}", "gene"]))
-
-    varies = " AND ".join(f"max({s}.value) - min({s}.value) >= {_MIN_SPAN}" for s in "ab")
-    pearson = "try_divide(covar_pop(a.value, b.value), stddev_pop(a.value) * stddev_pop(b.value))"
-    return summarize(
-        met,
-        _PAIR,
-        shared_genes="count(*)",
-        correlation=f"IF({varies}, greatest(-1, least(1, {pearson})), NULL)",
-        shared_hits="count_if(a.hit AND b.hit)",
-    ).where(f"shared_genes > {min_shared}")

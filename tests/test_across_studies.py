@@ -1,10 +1,15 @@
 """Pooling and comparing studies."""
 
 import math
+import random
+import statistics
 from fractions import Fraction
 from itertools import combinations
 
+import pytest
+
 from pairomics.operators.meta_analysis import pool_effects, study_effects
+from pairomics.operators.similarity import compare_studies
 from pairomics.operators.tiles import tiled_pairs
 from pairomics.plans.catalog import QUERIES
 from pairomics.settings import DEFAULT_DESIGN, Design
@@ -69,3 +74,32 @@ def test_tiling_changes_no_similarity(spark, sample_dir, monkeypatch):
     monkeypatch.setattr("pairomics.operators.tiles.TILE_ROWS", 2)
     found = QUERIES["study_similarity"](spark, sample_dir)
     assert_same_rows(rows(found), sql_rows(sample_dir, "study_similarity")[1])
+
+
+def compared_in_turn(studies, min_shared):
+    for (a, of_a), (b, of_b) in combinations(enumerate(studies), 2):
+        shared = sorted(of_a.keys() & of_b.keys())
+        if len(shared) > min_shared:
+            x, y = ([study[gene][0] for gene in shared] for study in (of_a, of_b))
+            varies = min(max(x) - min(x), max(y) - min(y)) >= 1e-6
+            hits = sum(of_a[gene][1] and of_b[gene][1] for gene in shared)
+            yield a, b, len(shared), statistics.correlation(x, y) if varies else None, hits
+
+
+@pytest.mark.parametrize("min_shared", [0, 4])
+def test_setting_common_genes_aside_changes_no_comparison(spark, min_shared):
+    draw = random.Random(min_shared)
+    # Studies of unlike depth set different genes aside. Some barely vary, and some not at all.
+    studies = [
+        {
+            f"G{n}": (20 + width * draw.random(), draw.random() < 0.4)
+            for n in range(30)
+            if draw.random() < depth * (1 - n / 35)
+        }
+        for depth in (0.1, 0.3, 0.5, 0.7, 1) * 2
+        for width in (5, 1, 1e-4, 0)
+    ]
+    listed = [(n, gene, *study[gene]) for n, study in enumerate(studies) for gene in study]
+    values = frame(spark, "study_id bigint, gene string, value double, hit boolean", listed)
+    expected = list(compared_in_turn(studies, min_shared))
+    assert_same_rows(rows(compare_studies(values, min_shared)), expected, relative=0, absolute=1e-9)
