@@ -12,9 +12,10 @@ from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from zstandard import ZstdError
 
 from pairomics.functions.expressions import literal, summarize
 from pairomics.llm.seekable import FrameReader, FrameWriter
@@ -93,6 +94,21 @@ class BundleStore:
         dealt = places.repartition(parallelism(places), "bundle", stretch)
         return dealt.sortWithinPartitions("bundle", "frame").mapInArrow(read_frames, "record binary")
 
+    def damaged_frames(self) -> DataFrame:
+        """The ``bundle``, ``frame`` and ``problem`` of each frame of the index that cannot be read."""
+        folder = self._bundles
+
+        def try_frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            files, root = FileSystem.from_uri(folder)
+            for bundle, last in _rows(batches):
+                if found := _frame_problems(files, f"{root}/{bundle}", range(last + 1)):
+                    columns = [[bundle] * len(found), list(found), list(found.values())]
+                    yield pa.record_batch(columns, names=["bundle", "frame", "problem"])
+
+        bundles = summarize(self.index, ["bundle"], last="max(frame)")
+        dealt = bundles.repartition(parallelism(bundles), "bundle")
+        return dealt.mapInArrow(try_frames, "bundle string, frame long, problem string")
+
 
 def arrow_uri(hadoop_uri: str) -> str:
     """An address as Spark gives it, in the form that PyArrow takes."""
@@ -104,6 +120,26 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     return chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
 
 
+def _frame_problems(files: FileSystem, path: str, frames: range) -> dict[int, str]:
+    """A failure of the file system itself is no damage. It is raised, so that Spark tries again."""
+    if files.get_file_info(path).type == FileType.NotFound:
+        return dict.fromkeys(frames, "missing_bundle")
+    problems = {}
+    with files.open_input_file(path) as source:
+        try:
+            reader = FrameReader(source)
+        except ValueError:
+            return dict.fromkeys(frames, "bad_seek_table")
+        if len(reader) != len(frames) or reader.compressed_bytes > source.size():
+            return dict.fromkeys(frames, "bad_seek_table")
+        for number in frames:
+            try:
+                reader.frame(number)
+            except ZstdError:
+                problems[number] = "bad_frame"
+    return problems
+
+
 def _write_bundle(
     rows: Iterator[tuple], folder: str, suffix: str, layout: BundleLayout
 ) -> pa.RecordBatch:

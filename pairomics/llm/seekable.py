@@ -69,6 +69,11 @@ class FrameReader:
     def __len__(self) -> int:
         return len(self._starts) - 1
 
+    @property
+    def compressed_bytes(self) -> int:
+        """The size of all frames together, as the seek table states it."""
+        return self._starts[-1]
+
     def frame(self, number: int) -> bytes:
         """The plain bytes of a frame. Its checksum is verified."""
         start, end = self._starts[number : number + 2]

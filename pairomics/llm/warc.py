@@ -81,6 +81,25 @@ def read_pages(
     return resolved.unionByName(responses.selectExpr(*page, *computed), allowMissingColumns=True)
 
 
+def find_damage(spark: SparkSession, path: str) -> DataFrame:
+    """The ``record_id``, ``bundle``, ``frame`` and ``problem`` of each page that cannot be read.
+
+    A record lies in a ``missing_bundle``, in one with a ``bad_seek_table`` or in a ``bad_frame``, or
+    it is a sound revisit with a ``lost_original``. All other ids of the index can be given to
+    :func:`read_pages`. A sound archive gives no rows, as does an empty one.
+    """
+    store, frame = BundleStore(spark, path), ["bundle", "frame"]
+    damaged = materialize(store.damaged_frames())
+    lost = store.index.join(damaged, frame).select("record_id", *frame, "problem")
+    if damaged.isEmpty():
+        return lost
+    sound = store.index.where("kind = 'revisit'").join(damaged, frame, "left_anti")
+    links = _parsed(store.read(sound)).selectExpr("record_id", "headers['WARC-Refers-To'] original")
+    orphans = attach(links, lost.selectExpr("record_id AS original"), ["original"], "left_semi")
+    orphaned = sound.join(orphans, "record_id", "left_semi")
+    return lost.union(orphaned.selectExpr("record_id", *frame, "'lost_original'"))
+
+
 def _entries(store: BundleStore, ids: DataFrame | None) -> DataFrame:
     if ids is None:
         return store.index

@@ -2,6 +2,7 @@
 
 import hashlib
 import io
+import shutil
 import uuid
 from collections import Counter
 from datetime import UTC, datetime
@@ -13,7 +14,7 @@ import zstandard
 from pairomics.llm import queries
 from pairomics.llm.bundles import BundleLayout, BundleStore, arrow_uri
 from pairomics.llm.seekable import FrameReader, FrameWriter
-from pairomics.llm.warc import REVISIT_PROFILE, read_pages, read_records, write_archive
+from pairomics.llm.warc import REVISIT_PROFILE, find_damage, read_pages, read_records, write_archive
 from pairomics.settings import InvalidInput
 from pairomics.sources.tables import table_path
 from tests.helpers import arrow_table, frame, rows
@@ -118,6 +119,43 @@ def test_a_frame_is_read_without_the_others_and_damage_is_noticed():
             FrameReader(io.BytesIO(file.getvalue()[:length]))
 
 
+def test_sound_and_empty_archives_have_no_damage(spark, archive, tmp_path):
+    write_archive(frame(spark, PAGES, []), tmp_path / "empty")
+    assert rows(find_damage(spark, archive)) == rows(find_damage(spark, tmp_path / "empty")) == []
+
+
+def test_damage_is_traced_to_its_pages_and_all_others_still_read(spark, archive, tmp_path):
+    index = pq.read_table(archive / "index").to_pylist()
+    originals = {
+        headers["WARC-Record-ID"]: headers.get("WARC-Refers-To")
+        for bundle in archive.glob("bundles/*.warc.zst")
+        for headers, _ in plain_records(bundle)
+    }
+    revisited = (entry for entry in index if entry["record_id"] in originals.values())
+    gone, cut, flipped, *_ = sorted({entry["bundle"] for entry in revisited if entry["frame"] == 0})
+    # The copy is deliberately damaged.
+    copy = shutil.copytree(archive, tmp_path / "copy", ignore=shutil.ignore_patterns(gone))
+    (copy / "bundles" / cut).write_bytes((archive / "bundles" / cut).read_bytes()[:-3])
+    data = bytearray((archive / "bundles" / flipped).read_bytes())
+    data[40] ^= 0xFF
+    (copy / "bundles" / flipped).write_bytes(data)
+
+    def problem(entry):
+        if (entry["bundle"], entry["frame"]) == (flipped, 0):
+            return "bad_frame"
+        return {gone: "missing_bundle", cut: "bad_seek_table"}.get(entry["bundle"])
+
+    lost = {entry["record_id"]: problem(entry) for entry in index if problem(entry)}
+    expected = {page: "lost_original" for page in originals if originals[page] in lost} | lost
+    assert len(set(expected.values())) == 4
+    damage = find_damage(spark, copy)
+    assert sorted(rows(damage, "record_id", "problem")) == sorted(expected.items())
+    others = BundleStore(spark, copy).index.join(damage, "record_id", "left_anti")
+    before = dict(rows(read_pages(spark, archive), "record_id", "payload"))
+    after = dict(rows(read_pages(spark, copy, others), "record_id", "payload"))
+    assert after == {page: payload for page, payload in before.items() if page not in expected}
+
+
 def test_an_archive_is_never_overwritten(spark, archive):
     with pytest.raises(InvalidInput):
         write_archive(frame(spark, PAGES, []), archive)
