@@ -3,6 +3,8 @@
 Damage stays within its own record, which is returned with the reason.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pairomics.functions.expressions import derive, literal, summarize
@@ -15,8 +17,10 @@ from pairomics.functions.text import (
     without_mark,
     without_return,
 )
+from pairomics.operators.skew import attach
 from pairomics.settings import InvalidInput
 from pairomics.sources.csv_boundaries import join_lines, with_quotes
+from pairomics.sources.csv_headers import merged_header, shared_header
 from pairomics.sources.text_files import read_placed_lines
 from pairomics.workspace import materialize
 
@@ -30,6 +34,33 @@ def read_records(
     ``stray_quote`` or ``surplus_fields``. A stray quote's record ends with the line that holds it.
     Blank lines are skipped.
     """
+    headers, records = _headers_and_records(spark, path, sep, encoding)
+    header = shared_header(headers)
+    return header, derive(records, problem=record_problem("text", "fields", str(len(header)), sep))
+
+
+def read_records_by_name(
+    spark: SparkSession, path: str, required: Sequence[str], sep: str = ",", encoding: str = "UTF-8"
+) -> tuple[list[str], DataFrame]:
+    """:func:`read_records` for files with headers of their own, under all their columns together.
+
+    A field is null where its file lacks the column. If that is a ``required`` one, all records of
+    the file have the problem ``missing_columns``, and the other files are read as usual.
+    """
+    headers, records = _headers_and_records(spark, path, sep, encoding)
+    header, layouts = merged_header(headers, required)
+    return header, attach(records.withColumnRenamed("fields", "own"), layouts, ["file"]).selectExpr(
+        "place",
+        "file",
+        "text",
+        "transform(picks, at -> get(own, at)) AS fields",
+        f"IF(usable, {record_problem('text', 'own', 'width', sep)}, 'missing_columns') AS problem",
+    )
+
+
+def _headers_and_records(
+    spark: SparkSession, path: str, sep: str, encoding: str
+) -> tuple[DataFrame, DataFrame]:
     if len(sep) != 1 or encoding.upper() not in ("UTF-8", "ISO-8859-1"):
         raise InvalidInput("CSV files need a one-character separator, and UTF-8 or ISO-8859-1")
     decoded = "make_valid_utf8(text)"
@@ -46,13 +77,7 @@ def read_records(
     firsts = summarize(records, ["file"], first="min(struct(place, text))").select("first.*")
     names = f"transform({csv_fields('text', sep)}, name -> {trimmed('name')})"
     headers = materialize(firsts.selectExpr("place", f"{names} AS names"))
-    folded = derive(headers, folded="transform(names, name -> lower(name))")
-    layouts = summarize(folded, ["folded"], names="min_by(names, place)").take(2)
-    if len(layouts) != 1:
-        raise InvalidInput("the files differ in their columns" if layouts else "there is no header")
-    header = layouts[0].names
-    below = records.join(headers, "place", "left_anti")
-    return header, derive(below, problem=record_problem("text", "fields", str(len(header)), sep))
+    return headers, records.join(headers, "place", "left_anti")
 
 
 def record_problem(text: str, fields: str, expected: str, sep: str = ",") -> str:

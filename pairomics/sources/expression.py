@@ -13,7 +13,7 @@ from pairomics.functions.numeric import finite
 from pairomics.functions.text import BYTE_ORDER_MARK, WHITE_SPACE, decimal_number
 from pairomics.operators.ranking import rank_within
 from pairomics.settings import DEFAULT_DESIGN, Design, InvalidInput
-from pairomics.sources.csv_records import read_records
+from pairomics.sources.csv_records import read_records, read_records_by_name
 from pairomics.sources.text_files import number_in_file_order
 from pairomics.workspace import materialize
 
@@ -63,10 +63,15 @@ def load_expression(
     ``bad_id`` that is no integer. Names are matched whatever their case and padding, and other
     columns pass through. A table without ``study_id`` is one study, and one without ``row_id`` is
     numbered in file order.
+
+    Two more options serve archives from many hands. ``decimal=","`` reads ``23,4`` as a number, and
+    a cell with a point, which may group thousands, as missing. ``columns="by_name"`` lets the files
+    differ in the order of their columns and in their extras, and sets aside the records of a file
+    with ``missing_columns``. Without it, files that differ are refused.
     """
     is_csv = str(path).lower().rstrip("/").endswith((".csv", ".csv.gz"))
     if file_format == "csv" or is_csv and not file_format:
-        return _load_csv(spark, str(path), design, options)
+        return _load_csv(spark, str(path), design, **options)
 
     table = normalize_names(spark.read.load(str(path), file_format or "parquet", **options), design)
     require_columns(table, design)
@@ -77,10 +82,24 @@ def load_expression(
     return LoadedTable(_completed(table, design), nothing, counts)
 
 
-def _load_csv(spark: SparkSession, path: str, design: Design, options: dict) -> LoadedTable:
+def _read_csv(
+    spark: SparkSession, path: str, design: Design, columns: str = "same", **options: str
+) -> tuple[list[str], DataFrame]:
     if unknown := options.keys() - {"sep", "encoding"}:
         raise InvalidInput(f"unknown CSV options: {', '.join(sorted(unknown))}")
-    header, records = read_records(spark, path, **options)
+    if columns == "by_name":
+        return read_records_by_name(spark, path, ("gene", *design.samples), **options)
+    if columns != "same":
+        raise InvalidInput("the CSV option columns must be same or by_name")
+    return read_records(spark, path, **options)
+
+
+def _load_csv(
+    spark: SparkSession, path: str, design: Design, decimal: str = ".", **options: str
+) -> LoadedTable:
+    if decimal not in (".", ","):
+        raise InvalidInput("the CSV option decimal must be a point or a comma")
+    header, records = _read_csv(spark, path, design, **options)
     cells = [f"nullif(get(fields, {at}), '')" for at in range(len(header))]
     layout = normalize_names(records.selectExpr(*cells).toDF(*header), design)
     require_columns(layout, design)
@@ -89,6 +108,8 @@ def _load_csv(spark: SparkSession, path: str, design: Design, options: dict) ->
     for at, (name, cell) in enumerate(zip(layout.columns, cells)):
         usable = name and name.lower() not in map(str.lower, columns)
         columns[name if usable else f"{name}_{at}"] = cell
+    if decimal == ",":
+        columns |= {name: f"translate({columns[name]}, ',.', '.,')" for name in design.samples}
     if "row_id" not in columns:
         records, columns = rank_within(records, (), ["place"]), {"row_id": "rank", **columns}
     problem = f"nvl(problem, IF(try_cast({columns['row_id']} AS BIGINT) IS NULL, 'bad_id', NULL))"

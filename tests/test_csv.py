@@ -147,6 +147,48 @@ def test_files_with_different_columns_are_refused(spark, tmp_path):
         read_expression(spark, tmp_path, file_format="csv")
 
 
+def test_files_are_aligned_by_name_and_one_that_lacks_a_column_costs_only_itself(spark, tmp_path):
+    files = {
+        "a": f"{HEADER}{TWO_LINES}\n{DECIMAL_COMMA}\n",
+        "b": "r3,r2,r1,s3,s2,s1, GENE ,Lab,lab\n6,5,4,3,2,1,MYC,north,south\n6,5\n",
+        "c": "Gene,S1,S2,S3,R1,R2,R3\nEGFR,1,2,3,4,5,6,7\n",
+        "d": "Gene,S1,Unseen\nKRAS,1,x\n",
+        "e": 'Gene,"S1,S2,S3,R1,R2,R3\nBRAF,1,2,3,4,5,6\n',
+        "f": "",
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    loaded = load_expression(spark, tmp_path, file_format="csv", columns="by_name")
+    assert "Unseen" not in loaded.intensities.columns
+    assert sorted(rows(loaded.intensities, "row_id", "gene", "Note", "s1", "r3", "Lab", "lab_10")) == [
+        (1, "TP53", "first\nsecond", 10, 13.9, None, None),
+        (3, "MYC", None, 1, 6, "north", "south"),
+        (4, None, None, None, 6, None, None),
+    ]
+    assert sorted(rows(loaded.quarantined, "row_id", "problem")) == [
+        (2, "surplus_fields"),
+        (5, "surplus_fields"),
+        (6, "missing_columns"),
+        (7, "missing_columns"),
+    ]
+    with pytest.raises(InvalidInput, match="no file has"):
+        load_expression(spark, tmp_path / "d", file_format="csv", columns="by_name")
+
+
+def test_decimal_commas_are_read_in_replicates_only(spark, tmp_path):
+    path = tmp_path / "in.csv"
+    path.write_text(HEADER.replace(",", ";") + "P1;TP53;1,5;23,4; -0,5 ;2,3e+01;7;1.234;1,2,3\n")
+    found = read_expression(spark, path, sep=";", decimal=",")
+    expected = ("1,5", 23.4, -0.5, 23, 7, None, None)
+    assert rows(found, "Note", "s1", "s2", "s3", "r1", "r2", "r3") == [expected]
+
+
+@pytest.mark.parametrize("option", ["decimal", "columns", "unknown"])
+def test_senseless_options_are_refused(spark, tmp_path, option):
+    with pytest.raises(InvalidInput, match=option):
+        read_expression(spark, tmp_path / "in.csv", **{option: "?"})
+
+
 def test_exported_results_read_back_unchanged(spark, tables, tmp_path):
     exported = QUERIES["export_results"](spark, tables, str(tmp_path))
     read = read_expression(spark, tmp_path / "results_csv", file_format="csv")
