@@ -28,23 +28,20 @@ def shared_header(headers: DataFrame) -> list[str]:
     return layouts[0].names
 
 
-def merged_header(headers: DataFrame, required: Sequence[str]) -> tuple[list[str], DataFrame]:
+def merged_header(
+    headers: DataFrame, required: Sequence[str], all_or_none: Sequence[str]
+) -> tuple[list[str], DataFrame]:
     """All names in order of first appearance, and the layout of each ``file``.
 
-    A layout has the file's own ``width``, whether it is ``usable`` for having all ``required``
-    names, and its ``picks``: where it holds each of the merged columns, or -1. Names match whatever
-    their case, and the second use of a name in one file matches the second in another. A file that
-    is not usable adds no name.
+    A layout has the file's own ``width`` and its ``picks``: where it holds each of the merged
+    columns, or -1. It is ``usable`` if it has the ``required`` names, and those of ``all_or_none``
+    that another file has. A file without a required name adds none of its own. Names match whatever
+    their case, and the second use of a name in one file matches the second in another.
     """
-    needed = f"CAST({array_of(name.lower() for name in required)} AS ARRAY<STRING>)"
     earlier = "size(filter(slice(folded, 1, at), other -> other = name))"
-    layouts = derive(
-        headers,
-        folded=_FOLDED,
-        keys=f"transform(folded, (name, at) -> concat({earlier}, ':', name))",
-        usable=f"size(array_except({needed}, folded)) = 0",
-    )
-    uses = layouts.where("usable").selectExpr("place", "names", "posexplode(keys) AS (at, key)")
+    numbered = f"transform(folded, (name, at) -> concat({earlier}, ':', name))"
+    layouts = derive(headers, folded=_FOLDED, keys=numbered)
+    uses = layouts.where(_has_all(required)).selectExpr("*", "posexplode(keys) AS (at, key)")
     firsts = summarize(uses, ["key"], first="min(struct(place, at, names[at] AS name))")
     columns = firsts.orderBy("first").take(MAX_COLUMNS + 1)
     if not columns:
@@ -53,5 +50,12 @@ def merged_header(headers: DataFrame, required: Sequence[str]) -> tuple[list[str
         raise InvalidInput(f"the files have more than {MAX_COLUMNS} columns between them")
     keys = array_of(column.key for column in columns)
     picks = f"transform({keys}, key -> int(array_position(keys, key)) - 1) AS picks"
-    layouts = layouts.selectExpr("place.file", "size(names) AS width", "usable", picks)
-    return [column.first.name for column in columns], materialize(layouts)
+    header = [column.first.name for column in columns]
+    in_use = [name for name in header if name.lower() in map(str.lower, all_or_none)]
+    usable = f"{_has_all([*required, *in_use])} AS usable"
+    return header, materialize(layouts.selectExpr("place.file", "size(names) width", usable, picks))
+
+
+def _has_all(names: Sequence[str]) -> str:
+    needed = f"CAST({array_of(map(str.lower, names))} AS ARRAY<STRING>)"
+    return f"size(array_except({needed}, folded)) = 0"

@@ -40,15 +40,20 @@ def read_records(
 
 
 def read_records_by_name(
-    spark: SparkSession, path: str, required: Sequence[str], sep: str = ",", encoding: str = "UTF-8"
+    spark: SparkSession,
+    path: str,
+    required: Sequence[str],
+    all_or_none: Sequence[str] = (),
+    sep: str = ",",
+    encoding: str = "UTF-8",
 ) -> tuple[list[str], DataFrame]:
     """:func:`read_records` for files with headers of their own, under all their columns together.
 
-    A field is null where its file lacks the column. If that is a ``required`` one, all records of
-    the file have the problem ``missing_columns``, and the other files are read as usual.
+    A field is null where its file lacks the column. If that is ``required`` or in ``all_or_none``,
+    all records of the file have the problem ``missing_columns``. Other files are read as usual.
     """
     headers, records = _headers_and_records(spark, path, sep, encoding)
-    header, layouts = merged_header(headers, required)
+    header, layouts = merged_header(headers, required, all_or_none)
     return header, attach(records.withColumnRenamed("fields", "own"), layouts, ["file"]).selectExpr(
         "place",
         "file",

@@ -21,6 +21,15 @@ _log = logging.getLogger(__name__)
 
 _QUARANTINE = "row_id bigint, record_id string, file string, problem string, text string"
 
+# The values that each CSV option may take, with its default first. None leaves the choice open.
+_CSV_OPTIONS = {
+    "sep": None,
+    "encoding": None,
+    "decimal": (".", ","),
+    "columns": ("same", "by_name"),
+    "studies": ("by_column", "by_file"),
+}
+
 
 class LoadedTable(NamedTuple):
     """The usable ``intensities``, the CSV records that had to be ``quarantined``, and ``counts``.
@@ -64,14 +73,15 @@ def load_expression(
     columns pass through. A table without ``study_id`` is one study, and one without ``row_id`` is
     numbered in file order.
 
-    Two more options serve archives from many hands. ``decimal=","`` reads ``23,4`` as a number, and
+    Further options serve archives from many hands. ``decimal=","`` reads ``23,4`` as a number, and
     a cell with a point, which may group thousands, as missing. ``columns="by_name"`` lets the files
     differ in the order of their columns and in their extras, and sets aside the records of a file
-    with ``missing_columns``. Without it, files that differ are refused.
+    with ``missing_columns``. Without it, files that differ are refused. ``studies="by_file"`` makes
+    each file's path its ``study_id``.
     """
     is_csv = str(path).lower().rstrip("/").endswith((".csv", ".csv.gz"))
     if file_format == "csv" or is_csv and not file_format:
-        return _load_csv(spark, str(path), design, **options)
+        return _load_csv(spark, str(path), design, options)
 
     table = normalize_names(spark.read.load(str(path), file_format or "parquet", **options), design)
     require_columns(table, design)
@@ -83,23 +93,22 @@ def load_expression(
 
 
 def _read_csv(
-    spark: SparkSession, path: str, design: Design, columns: str = "same", **options: str
+    spark: SparkSession, path: str, design: Design, options: dict
 ) -> tuple[list[str], DataFrame]:
-    if unknown := options.keys() - {"sep", "encoding"}:
+    if unknown := options.keys() - _CSV_OPTIONS.keys():
         raise InvalidInput(f"unknown CSV options: {', '.join(sorted(unknown))}")
-    if columns == "by_name":
-        return read_records_by_name(spark, path, ("gene", *design.samples), **options)
-    if columns != "same":
-        raise InvalidInput("the CSV option columns must be same or by_name")
-    return read_records(spark, path, **options)
-
-
-def _load_csv(
-    spark: SparkSession, path: str, design: Design, decimal: str = ".", **options: str
-) -> LoadedTable:
-    if decimal not in (".", ","):
-        raise InvalidInput("the CSV option decimal must be a point or a comma")
-    header, records = _read_csv(spark, path, design, **options)
+    for name, value in options.items():
+        if (choices := _CSV_OPTIONS[name]) and value not in choices:
+            raise InvalidInput(f"the CSV option {name} must be {' or '.join(map(repr, choices))}")
+    dialect = {name: options[name] for name in ("sep", "encoding") if name in options}
+    if options.get("columns") != "by_name":
+        return read_records(spark, path, **dialect)
+    ids = ["row_id"] if options.get("studies") == "by_file" else ["row_id", "study_id"]
+    return read_records_by_name(spark, path, ("gene", *design.samples), ids, **dialect)
+
+
+def _load_csv(spark: SparkSession, path: str, design: Design, options: dict) -> LoadedTable:
+    header, records = _read_csv(spark, path, design, options)
     cells = [f"nullif(get(fields, {at}), '')" for at in range(len(header))]
     layout = normalize_names(records.selectExpr(*cells).toDF(*header), design)
     require_columns(layout, design)
@@ -108,7 +117,9 @@ def _load_csv(
     for at, (name, cell) in enumerate(zip(layout.columns, cells)):
         usable = name and name.lower() not in map(str.lower, columns)
         columns[name if usable else f"{name}_{at}"] = cell
-    if decimal == ",":
+    if options.get("studies") == "by_file":
+        columns["study_id"] = "file"
+    if options.get("decimal") == ",":
         columns |= {name: f"translate({columns[name]}, ',.', '.,')" for name in design.samples}
     if "row_id" not in columns:
         records, columns = rank_within(records, (), ["place"]), {"row_id": "rank", **columns}

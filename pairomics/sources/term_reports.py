@@ -12,7 +12,7 @@ from pairomics.functions.expressions import array_of, derive, literal
 from pairomics.functions.text import decimal_number, symbols_in, trimmed
 from pairomics.operators.enrichment import parse_overlap
 from pairomics.settings import InvalidInput
-from pairomics.sources.csv_records import read_records
+from pairomics.sources.csv_records import read_records_by_name
 
 # The headings under which each column is looked for, in lower case.
 HEADINGS = {
@@ -38,19 +38,20 @@ def read_term_reports(
 
     Without a study column, each file is a ``report``. ``restored`` marks an overlap that had become
     a date. A record that cannot be used has its ``file``, its ``text`` and a ``problem``: that of a
-    damaged CSV record, ``no_term``, ``bad_overlap`` or ``bad_p_value``.
+    damaged CSV record, ``no_term``, ``bad_overlap`` or ``bad_p_value``. Each file may have headings
+    of its own, in any order.
     """
-    header, records = read_records(spark, path, sep, encoding)
+    header, records = read_records_by_name(spark, path, ["term"], sep=sep, encoding=encoding)
     places = {heading.lower(): at for at, heading in reversed(list(enumerate(header)))}
-    cells = {
-        column: f"nullif({trimmed(f'get(fields, {places[heading]})')}, '')"
+    filled = {name: f"nullif({trimmed(f'get(fields, {at})')}, '')" for name, at in places.items()}
+    found = {
+        column: [filled[heading] for heading in headings if heading in filled]
         for column, headings in HEADINGS.items()
-        for heading in reversed(headings)
-        if heading in places
     }
-    if missing := [HEADINGS[column][0] for column in _REQUIRED if column not in cells]:
+    if missing := [HEADINGS[column][0] for column in _REQUIRED if not found[column]]:
         raise InvalidInput(f"missing columns: {', '.join(missing)}")
-    cells = dict.fromkeys(HEADINGS, "string(NULL)") | {"report": "file"} | cells
+    found["report"].append("file")
+    cells = {name: f"coalesce({', '.join([*found[name], 'string(NULL)'])})" for name in HEADINGS}
     cells |= {p: decimal_number(cells[p]) for p in ("p_value", "p_adjusted")}
 
     terms = parse_overlap(_restore_overlaps(derive(records, **cells)))

@@ -7,6 +7,7 @@ from functools import partial
 
 import pytest
 
+from pairomics.cli import main
 from pairomics.jobs.analysis import run_analysis
 from pairomics.jobs.csv_files import analyze_csv_files
 from pairomics.plans.catalog import QUERIES
@@ -175,6 +176,31 @@ def test_files_are_aligned_by_name_and_one_that_lacks_a_column_costs_only_itself
         load_expression(spark, tmp_path / "d", file_format="csv", columns="by_name")
 
 
+def test_a_file_without_the_study_column_of_the_others_is_set_aside(spark, tmp_path):
+    (tmp_path / "a").write_text(f"{HEADER}{TWO_LINES}")
+    (tmp_path / "b").write_text(f"Study_ID,{HEADER}7,{TWO_LINES}")
+    loaded = load_expression(spark, tmp_path, file_format="csv", columns="by_name")
+    assert rows(loaded.intensities, "row_id", "study_id") == [(2, "7")]
+    assert rows(loaded.quarantined, "row_id", "problem") == [(1, "missing_columns")]
+
+
+def test_an_archive_of_one_file_per_study_goes_through_the_analysis(spark, tables, tmp_path):
+    folder, out = tmp_path / "in", tmp_path / "out"
+    folder.mkdir()
+    raised, flat = "10;11;12;12;13,5;13,9", "9;9,1;9,2;9,1;9;9,2"
+    (folder / "liver").write_text(f"Gene;S1;S2;S3;R1;R2;R3\nTP53;{raised}\nMYC;{flat}\n")
+    (folder / "lung").write_text(f"R1;R2;R3;S1;S2;S3;Lab;Gene\n{raised};north;TP53\n")
+    reader = ["--format", "csv", "--reader", "sep=;", "decimal=,", "columns=by_name", "studies=by_file"]
+    main(["analyze", str(folder), str(out), "--annotations", tables, *reader])
+
+    def by_study(table, column):
+        return {row["study_id"].rpartition("/")[2]: float(row[column]) for row in written(out / table)}
+
+    assert by_study("summary", "proteins") == {"liver": 2, "lung": 1}
+    changes = by_study("significant_proteins", "log2fc")
+    assert changes == pytest.approx({"liver": 6.4 / 3, "lung": -6.4 / 3})
+
+
 def test_decimal_commas_are_read_in_replicates_only(spark, tmp_path):
     path = tmp_path / "in.csv"
     path.write_text(HEADER.replace(",", ";") + "P1;TP53;1,5;23,4; -0,5 ;2,3e+01;7;1.234;1,2,3\n")
@@ -183,7 +209,7 @@ def test_decimal_commas_are_read_in_replicates_only(spark, tmp_path):
     assert rows(found, "Note", "s1", "s2", "s3", "r1", "r2", "r3") == [expected]
 
 
-@pytest.mark.parametrize("option", ["decimal", "columns", "unknown"])
+@pytest.mark.parametrize("option", ["decimal", "columns", "studies", "unknown"])
 def test_senseless_options_are_refused(spark, tmp_path, option):
     with pytest.raises(InvalidInput, match=option):
         read_expression(spark, tmp_path / "in.csv", **{option: "?"})
