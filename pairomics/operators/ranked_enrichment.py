@@ -23,6 +23,8 @@ from pairomics.settings import STUDY, Keys
 from pairomics.workspace import materialize
 
 _CELLS_AT_ONCE = 2**21
+_CELLS_IN_CACHE = 2**15
+_SIZES_PER_BAND = 512
 _EXTREME = "struct<score: double, member: bigint>"
 
 
@@ -62,14 +64,14 @@ def ranked_enrichment(
         .selectExpr(*ranking, "term", "term_size", "extreme.score", f"{joined(edge)} leading_edge")
     )
 
-    # Sizes of one order of magnitude share a task, so a long ranking is spread over several.
+    # A band of sizes shares its shuffles. Only a ranking with very large terms has several bands.
     asked = summarize(
-        derive(scored, magnitude="length(bin(term_size))"),
-        [*ranking, "magnitude"],
+        derive(scored, band=f"term_size div {_SIZES_PER_BAND}"),
+        [*ranking, "band"],
         asked="collect_set(struct(term_size, score))",
     )
     weights = summarize(ranked, ranking, weights=f"{in_order}.weight")
-    tasks = attach(asked, weights, ranking).repartition(parallelism(asked), *ranking, "magnitude")
+    tasks = attach(asked, weights, ranking).repartition(parallelism(asked), *ranking, "band")
     columns = f"{scored.select(*ranking, 'term_size', 'score').schema.toDDL()}, p_value double"
     p_values = tasks.mapInArrow(partial(_p_values, keys=ranking, draws=draws), columns)
     return attach(scored, p_values, [*ranking, "term_size", "score"])
@@ -120,13 +122,41 @@ def _count_reaching(
 ) -> np.ndarray:
     """How many random sets of each size score at least as much. They are prefixes of shuffles."""
     random, reached = np.random.default_rng(len(weights)), np.zeros(len(sizes), np.int64)
-    at_once = max(_CELLS_AT_ONCE // len(weights), 1)
+    at_once = max(_CELLS_AT_ONCE // sizes.max(), 1)
+    magnitudes = np.abs(scores).round(9)
     for done in range(0, draws, at_once):
-        ordered = np.tile(np.arange(len(weights)), (min(at_once, draws - done), 1))
-        shuffles = random.permuted(ordered, axis=1)
+        shuffles = _shuffles(random, len(weights), min(at_once, draws - done), sizes.max())
         for size in np.unique(sizes):
-            places = np.sort(shuffles[:, :size], axis=1)
-            null = np.sort(np.abs(_extremes(places, weights[places], len(weights))[0]).round(9))
-            below = np.searchsorted(null, np.abs(scores[sizes == size]).round(9))
-            reached[sizes == size] += len(null) - below
+            sets = max(_CELLS_IN_CACHE // size, 1)
+            drawn = (shuffles[at : at + sets, :size] for at in range(0, len(shuffles), sets))
+            null = np.sort(np.concatenate([_magnitudes(weights, some) for some in drawn]).round(9))
+            reached[sizes == size] += len(null) - np.searchsorted(null, magnitudes[sizes == size])
     return reached
+
+
+def _shuffles(random: np.random.Generator, genes: int, draws: int, kept: int) -> np.ndarray:
+    """The first ``kept`` places of each of ``draws`` shuffles."""
+    shuffles = np.empty((draws, kept), np.int32)
+    at_once = max(_CELLS_IN_CACHE // genes, 1)
+    ordered = np.tile(np.arange(genes), (min(at_once, draws), 1))
+    for at in range(0, draws, at_once):
+        shuffles[at : at + at_once] = random.permuted(ordered[: draws - at], axis=1)[:, :kept]
+    return shuffles
+
+
+def _magnitudes(weights: np.ndarray, drawn: np.ndarray) -> np.ndarray:
+    """How far from 0 the sum of :func:`_extremes` gets, for each row of places in any order.
+
+    Sets become columns, so that each step runs over all of them at once, however small they are.
+    """
+    places = np.sort(drawn, axis=1).T.astype(np.intp, order="C")
+    size, gains = len(places), weights.take(places)
+    totals = gains.sum(axis=0)
+    if (flat := ~(totals > 0)).any():
+        gains[:, flat], totals[flat] = 1, size
+    gains /= totals
+    places -= np.arange(size)[:, None]
+    after = gains.cumsum(axis=0)
+    after -= places / max(len(weights) - size, 1)
+    gains -= after
+    return np.maximum(after.max(axis=0), gains.max(axis=0))
