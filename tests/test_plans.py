@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from pairomics.jobs.uploads import call_lines
@@ -10,7 +11,7 @@ from pairomics.plans.catalog import QUERIES
 from pairomics.sources.tables import read_table
 from pairomics.sources.uploads import validate_uploads
 from pairomics.workspace import materialize
-from tests.helpers import final_plan
+from tests.helpers import final_plan, intermediate_files, written
 
 
 @pytest.fixture(autouse=True)
@@ -40,3 +41,19 @@ def test_carriers_are_found_in_the_jvm(spark, tables, name):
 
 def test_networks_need_no_broadcast(spark, tables):
     assert "Broadcast" not in final_plan(QUERIES["node_degree"](spark, tables))
+
+
+def test_the_analysis_stores_only_the_hits_among_the_tested_proteins(
+    spark, tables, tmp_path, configure
+):
+    configure({"spark.sql.files.maxPartitionBytes": "128m"})
+    before = intermediate_files(spark)
+    summary = QUERIES["full_analysis"](spark, tables, str(tmp_path))
+    proteins, hits = summary.selectExpr("sum(proteins)", "sum(significant)").first()
+    stored = map(pq.read_table, intermediate_files(spark) - before)
+    ids = {n for table in stored if "t_stat" in table.schema.names for n in table["row_id"]}
+    assert len(ids) == hits < proteins
+
+    listed = written(tmp_path / "significant_proteins")
+    assert listed == sorted(listed, key=lambda row: (int(row["study_id"]), int(row["rank"])))
+    assert len(listed) == hits and written(tmp_path / "volcano_proteins") == listed
