@@ -1,7 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
 from pairomics.operators.motif_enrichment import fisher_test, heuristic_scores
-from pairomics.operators.motifs import scan_library, scan_motifs
+from pairomics.operators.motifs import library_carriers, newest_sequences, scan_library, scan_motifs
 from tests.helpers import assert_same_rows, frame, rows
 
 
@@ -31,6 +32,28 @@ def test_a_library_is_scanned_whole_and_bad_patterns_are_skipped(spark, page_siz
     assert scan_library(sequences, library.limit(0)).columns == found.columns
 
 
+def test_carriers_are_the_pairs_that_a_full_scan_finds(spark):
+    patterns = ["[A-", None, "", "K*", "K{0,2}", "^A", "A$", "C.", "C.", "W", "(?<=K)C", "A.C"]
+    library = frame(spark, "motif_library", [(f"m{n}", p) for n, p in enumerate(patterns)])
+    # Made-up residues, some with line ends that do not belong there.
+    data = [(n, f"G{n}", text) for n, text in enumerate(["AKKCA", "GA\n", "A\rC", "D", None])]
+    newest = newest_sequences(frame(spark, "protein_sequences", data))
+    expected = sorted(rows(scan_library(newest, library), "gene", "motif"))
+    assert len(expected) == 9
+    assert sorted(rows(library_carriers(newest, library, page_size=6))) == expected
+    assert rows(library_carriers(newest, library.limit(0))) == []
+
+
+def test_more_sequences_are_searched_in_more_tasks_and_not_in_longer_ones(spark, monkeypatch):
+    monkeypatch.setattr("pairomics.operators.motifs._SEARCH_PER_TASK", 200 * 5, raising=False)
+    genes = 200 * 3 * spark.sparkContext.defaultParallelism
+    sequences = frame(spark, "protein_sequences", [(n, f"G{n}", "AKKCA") for n in range(genes)])
+    library = frame(spark, "motif_library", [("m", "KC")])
+    found = library_carriers(newest_sequences(sequences), library)
+    per_task = [size for _, size in rows(found.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == genes and max(per_task) < 300
+
+
 def test_heuristic_score_ranks_depleted_motifs_first(spark):
     cases = [
         ("absent", 0, 10, 0.0, 0.0, 1),
