@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+import re
 from functools import partial
 
 import pytest
@@ -10,6 +11,7 @@ import pytest
 from pairomics.cli import main
 from pairomics.jobs.analysis import run_analysis
 from pairomics.jobs.csv_files import analyze_csv_files
+from pairomics.operators.skew import TASK_ROWS_SETTING
 from pairomics.plans.catalog import QUERIES
 from pairomics.session import configured
 from pairomics.settings import InvalidInput
@@ -19,7 +21,7 @@ from pairomics.sources.expression import load_expression, read_expression
 from pairomics.sources.results import ResultFolder
 from pairomics.sources.text_files import read_placed_lines
 from pairomics.workspace import materialize
-from tests.helpers import assert_same_rows, rows, written
+from tests.helpers import assert_same_rows, current_plan, rows, written
 
 HEADER = "Protein_ID,Gene,Note,S1,S2,S3,R1,R2,R3\n"
 TWO_LINES = 'P1,TP53,"first\nsecond",10,11,12,12,13.5,13.9'
@@ -133,6 +135,32 @@ def test_bad_ids_and_swallowed_separators_are_quarantined(spark, tmp_path):
     assert_same_rows(rows(loaded.quarantined, "row_id", "record_id", "problem"), expected)
 
 
+def test_no_task_sorts_a_whole_file(spark, tmp_path, monkeypatch, configure):
+    tasks = spark.sparkContext.defaultParallelism + 4
+    configure({TASK_ROWS_SETTING: 400 // tasks})
+    monkeypatch.setattr("pairomics.sources.csv_boundaries._BLOCK_LINES", 3, raising=False)
+    plans, stored = [], []
+
+    def watched(df):
+        plans.append(current_plan(df))
+        stored.append(materialize(df))
+        return stored[-1]
+
+    for module in ("csv_boundaries", "csv_records"):
+        monkeypatch.setattr(f"pairomics.sources.{module}.materialize", watched)
+    notes = ['"one",x', '"a\nb",x', '"23.4,x', '"a' + "\nb" * 7 + '",x', '"a\nb","c\nd"']
+    texts = [f'{n},"P",{notes[n % 5]}' for n in range(200)]
+    (tmp_path / "large.csv").write_text("\n".join(["id,protein,note,more", *texts]))
+    records = read_records(spark, str(tmp_path))[1]
+    expected = [(text, "stray_quote" if "23.4" in text else None) for text in texts]
+    assert sorted(rows(records, "text", "problem")) == sorted(expected)
+
+    walks = [table for table in stored if "inside" in table.columns]
+    per_task = [n for table in walks for _, n in rows(table.groupBy("_metadata.file_name").count())]
+    assert max(per_task) < 200
+    assert not re.search(r"SortAggregate.*text#", "\n".join(plans))
+
+
 def test_quotes_that_lie_too_far_apart_make_no_record(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("pairomics.sources.csv_boundaries.MAX_RECORD_LINES", 50)
     lines = ["id,a", '0,"open', *(f"{n},x" for n in range(1, 99)), '99,5"', '100,"a\nb"']
